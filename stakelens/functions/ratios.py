@@ -53,9 +53,14 @@ def rounded(ratio: Column) -> Column:
 
 def at_least(ratio: Column, threshold: float) -> Column:
     """``rounded(ratio) >= threshold``, by moving the threshold instead of rounding each row."""
-    return ratio >= float(Decimal(str(threshold)) - _HALF_UNIT)
+    return _rounds_up_past(ratio, Decimal(str(threshold)) - _HALF_UNIT)
 
 
 def above(ratio: Column, threshold: float) -> Column:
     """``rounded(ratio) > threshold``, by moving the threshold instead of rounding each row."""
-    return ratio >= float(Decimal(str(threshold)) + _HALF_UNIT)
+    return _rounds_up_past(ratio, Decimal(str(threshold)) + _HALF_UNIT)
+
+
+def _rounds_up_past(ratio: Column, midpoint: Decimal) -> Column:
+    # The midpoint itself is rounded away from zero.
+    return ratio >= float(midpoint) if midpoint > 0 else ratio > float(midpoint)

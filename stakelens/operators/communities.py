@@ -37,18 +37,16 @@ def business_circles(edges: DataFrame, densities: Sequence[float] = DENSITIES) -
     ratio = F.col("ratio")
     tie = F.round(F.when(ratio == 0, UNDISCLOSED_TIE).otherwise(clamp(ratio)) * _UNITS).cast("long")
     graph = Graph(edges.select("srcid", "dstid", tie.alias("tie")))
-    ids = store(vertices(graph.edges).select("id", F.col("id").alias("label")))
-    merges = [ids]
-    sizes = ids.rows.select("id", F.lit(1).cast("long").alias("members"))
+    sizes = vertices(graph.edges).withColumn("members", F.lit(1).cast("long"))
     ties = _ties_between(graph.edges, "srcid", "dstid")
+    merges: list[Stored] = []
     for density in densities:
-        merges.append(_join_closest(ties, sizes, density))
-        labels = materialize(
-            sizes.join(merges[-1].rows, "id", "left").withColumn("label", F.coalesce("label", "id"))
-        )
-        sizes = labels.groupBy(F.col("label").alias("id")).agg(F.sum("members").alias("members"))
-        if len(merges) <= len(densities):
+        if merges:
+            labels = merges[-1].rows
+            sizes = labels.groupBy("label").agg(F.sum("members")).toDF("id", "members")
             ties = _ties_between(ties.join_on_both(labels), "src_label", "dst_label")
+        merged = sizes.join(_join_closest(ties, sizes, density), "id", "left")
+        merges.append(store(merged.withColumn("label", F.coalesce("label", "id"))))
     circles = materialize(name_parts(final_labels(merges), "community"))
     inside = (F.col("src_community") == F.col("dst_community")).alias("inside")
     labelled = graph.join_on_both(circles.select("id", "community")).select("*", inside)
@@ -70,7 +68,7 @@ def _ties_between(edges: DataFrame, one: str, other: str) -> Graph:
     )
 
 
-def _join_closest(ties: Graph, sizes: DataFrame, min_density: float) -> Stored:
+def _join_closest(ties: Graph, sizes: DataFrame, min_density: float) -> DataFrame:
     """``(id, label)`` for the circles that merge in this stage."""
     density = F.col("tie") / (F.col("src_members").cast("double") * F.col("dst_members"))
     closeness = F.struct(density.alias("density"), "srcid", "dstid").alias("closeness")
@@ -85,4 +83,4 @@ def _join_closest(ties: Graph, sizes: DataFrame, min_density: float) -> Stored:
         (F.col("returned") != F.col("id")) | (F.col("id") > F.col("parent"))
     )
     tops = follow_to_top(links.withColumn("ratio", F.lit(1.0)))
-    return store(tops.select("id", F.col("top").alias("label")))
+    return tops.select("id", F.col("top").alias("label"))

@@ -47,8 +47,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def final_labels(merges: Sequence[Stored]) -> DataFrame:
-    """Chain successive ``(id, label)`` tables, each relabelling some labels of the one before."""
-    labels = merges[-1].rows
+    """Chain successive ``(id, label)`` tables, each relabelling the labels of the one before.
+
+    A label that is missing from the next table is final.
+    """
+    labels = merges[-1].rows.select("id", "label")
     for earlier in reversed(merges[:-1]):
         later = labels.toDF("label", "later")
         labels = balanced_join(earlier, later, ["label"], "id", "left").select(

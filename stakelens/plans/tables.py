@@ -129,7 +129,7 @@ def insert_partition_multi(spark: SparkSession, folder: str, dt: str = SECOND_DA
     warehouse.overwrite_partitions(target, register.raw_edges().where(is_day_text(F.col("dt"))))
     stand_in = register.table("person_edges").where(F.col("dt") == yesterday(dt))
     warehouse.overwrite_partition(target, stand_in, dt, "person")
-    warehouse.overwrite_partition(target, stand_in.limit(0), dt, "company")
+    warehouse.clear_partition(target, dt, "company")
     return warehouse.read(target)
 
 

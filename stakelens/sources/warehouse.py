@@ -137,11 +137,8 @@ class Warehouse:
         """
         if not self.has_partition(table, *values):
             raise LookupError(f"table {table.name} has no partition {'/'.join(values)}")
-        clause, arguments = self._partition(table, values)
-        details = self.spark.sql(f"DESCRIBE EXTENDED {clause}", arguments)
-        folder = details.where(F.col("col_name") == "Location").first()["data_type"]
         schema = self.read(table).select(*map(_quoted, table.columns)).schema
-        return self.spark.read.schema(schema).format(table.file_format).load(folder)
+        return self.spark.read.load(self._folder_of(table, values), table.file_format, schema)
 
     def overwrite_partition(self, table: Table, rows: DataFrame, *values: str) -> None:
         """Replace one partition, named by its values in declared order, even with no rows.
@@ -151,6 +148,13 @@ class Warehouse:
         """
         clause, arguments = self._partition(table, values)
         self._insert(table, clause, arguments, rows.select(*map(_quoted, table.columns)))
+        # Spark leaves no folder for an emptied partition, and without one it could not be found.
+        filesystem.make_folder(self.spark, self._folder_of(table, values))
+
+    def clear_partition(self, table: Table, *values: str) -> None:
+        """Overwrite one partition with no rows."""
+        nothing = self.spark.range(0).select(*(F.lit(None).alias(name) for name in table.columns))
+        self.overwrite_partition(table, nothing, *values)
 
     def overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has values for, and leave the others alone."""
@@ -159,7 +163,7 @@ class Warehouse:
     def overwrite_days(self, table: Table, rows: DataFrame, days: Sequence[str]) -> None:
         """Replace exactly these partitions of a table partitioned by ``dt``, in one write.
 
-        A day for which there are no rows is emptied.
+        A day for which there are no rows is emptied. The rows may come from the same table.
         """
         if not days:
             return
@@ -167,7 +171,7 @@ class Warehouse:
         wanted = rows.where(F.col("dt").isin(list(days)))
         self.overwrite_partitions(table, wanted.observe(written, F.collect_set("dt").alias("days")))
         for day in sorted(set(days) - set(written.get["days"])):
-            self.overwrite_partition(table, rows.limit(0), day)
+            self.clear_partition(table, day)
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace the table's whole content."""
@@ -182,6 +186,11 @@ class Warehouse:
         self.create(table)
         self.spark.sql(f"INSERT OVERWRITE {clause} SELECT * FROM {{rows}}", arguments, rows=rows)
 
+    def _folder_of(self, table: Table, values: Sequence[str]) -> str:
+        clause, arguments = self._partition(table, values)
+        details = self.spark.sql(f"DESCRIBE EXTENDED {clause}", arguments).collect()
+        return next(line.data_type for line in details if line.col_name == "Location")
+
     def _partition(self, table: Table, values: Sequence[str]) -> tuple[str, dict[str, str]]:
         """SQL that names one partition of a table, and the parameters that go with it."""
         columns = table.partition_columns

@@ -69,7 +69,7 @@ class BatchTable:
     def superseded_folders(self) -> list[str]:
         """Folders that new reads no longer use, for the warehouse's retention tooling to expire."""
         live = self._live()
-        in_use = {*live, *(("keys", batch) for _, batch in live)}
+        in_use = {*live, *(("keys", batch) for _, batch in live[1:])}
         newest = live[-1][1] if live else -math.inf
         return [
             self._folder(kind, batch)
