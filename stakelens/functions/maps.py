@@ -1,4 +1,4 @@
-"""Map columns from company to stake."""
+"""Map columns from company to stake. Their entries are kept in key order."""
 
 from __future__ import annotations
 
@@ -6,24 +6,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def collect_entries(key: str, value: str) -> Column:
-    """Aggregate: a group's ``(key, value)`` entries in key order, skipping null keys.
+def collect_map(key: str, value: str) -> Column:
+    """Aggregate: a group's rows as a map. Keys must not repeat; values may be maps themselves.
 
-    A group with null keys only gives an empty list, which is how holders without holdings
-    keep their row.
+    Rows with a null key are skipped, so a group of such rows gives an empty map. That is how
+    holders without holdings keep their row.
     """
     entry = F.struct(F.col(key).alias("key"), F.col(value).alias("value"))
-    return F.sort_array(F.collect_list(F.when(F.col(key).isNotNull(), entry)))
-
-
-def nested_map(entries: Column) -> Column:
-    """A map of maps from entries whose values are themselves lists of entries."""
-    return F.transform_values(
-        F.map_from_entries(entries), lambda _, inner: F.map_from_entries(inner)
-    )
+    return _in_key_order(F.collect_list(F.when(F.col(key).isNotNull(), entry)))
 
 
 def add_maps(left: Column, right: Column) -> Column:
     """Add two maps key by key. A key found in one only keeps its value; a null map is empty."""
     added = F.map_zip_with(left, right, lambda _, a, b: F.coalesce(a + b, a, b))
-    return F.map_from_entries(F.sort_array(F.map_entries(F.coalesce(added, left, right))))
+    return _in_key_order(F.map_entries(F.coalesce(added, left, right)))
+
+
+def _in_key_order(entries: Column) -> Column:
+    def by_key(one: Column, other: Column) -> Column:
+        return (one["key"] > other["key"]).cast("int") - (one["key"] < other["key"]).cast("int")
+
+    return F.map_from_entries(F.array_sort(entries, by_key))

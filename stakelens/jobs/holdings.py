@@ -10,14 +10,14 @@ from itertools import batched
 from pyspark.sql import functions as F
 
 from stakelens.days import check_day, day_range, yesterday
-from stakelens.operators.edges import collapse, decode, ratio_on, side_by_side
-from stakelens.operators.graph import Graph
+from stakelens.operators.edges import collapse, decode, edges_on, ratio_on, side_by_side
+from stakelens.operators.graph import Graph, Subgraph
 from stakelens.operators.history import DAYS_PER_PASS, daily_stakes
 from stakelens.operators.nested import nested_holdings
 from stakelens.operators.refresh import refresh_routes
 from stakelens.operators.walks import MAX_HOPS, check_hops, routes
 from stakelens.sources.register import Register
-from stakelens.sources.scratch import materialize, scratch_scope
+from stakelens.sources.scratch import scratch_scope
 from stakelens.sources.warehouse import DAY_PARTITION, Field, Table, Warehouse
 
 _ID = Field("id", "bigint", "the holder, a person or a company")
@@ -84,10 +84,9 @@ def refresh_day(register: Register, warehouse: Warehouse, dt: str, degree: int =
     """
     table, before = routes_table(degree), yesterday(dt)
     stored = warehouse.read_partition(table, before)
-    edges = materialize(side_by_side(decode(register.raw_edges(before, dt)), [before, dt]))
-    old, new = F.col(ratio_on(before)), F.col(ratio_on(dt))
-    graph = Graph(edges.where(new.isNotNull()).select("srcid", "dstid", new.alias("ratio")))
-    changed = edges.where(~old.eqNullSafe(new)).select("srcid", "dstid")
+    both_days = Graph(side_by_side(decode(register.raw_edges(before, dt)), [before, dt]))
+    graph = Subgraph(both_days, edges_on(both_days.edges, dt))
+    changed = both_days.edges.where(~F.equal_null(ratio_on(before), ratio_on(dt)))
     warehouse.overwrite_partition(table, refresh_routes(stored, graph, changed, degree), dt)
     return table
 

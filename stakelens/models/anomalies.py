@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from stakelens.days import DAY_MS, end_ms
 from stakelens.functions.ratios import clamp
 from stakelens.models.features import register_features, stable, structure_features
-from stakelens.operators.edges import persons, ratio_on, side_by_side
-from stakelens.operators.graph import Graph
+from stakelens.operators.edges import edges_on, persons, side_by_side
+from stakelens.operators.graph import Graph, Subgraph
 from stakelens.operators.history import edge_differences
 from stakelens.operators.signals import bursts
 from stakelens.sources.scratch import materialize
@@ -63,14 +63,14 @@ def company_profiles(
 ) -> DataFrame:
     """One row per company: its structure on the last day, and how it has been changing."""
     last_day = days[-1]
-    edges = materialize(side_by_side(decoded, days))
-    latest = edges.select("srcid", "dstid", F.col(ratio_on(last_day)).alias("ratio")).dropna()
-    structure = structure_features(Graph(latest), persons(decoded.where(F.col("dt") == last_day)))
+    all_days = Graph(side_by_side(decoded, days))
+    latest = Subgraph(all_days, edges_on(all_days.edges, last_day))
+    structure = structure_features(latest, persons(decoded.where(F.col("dt") == last_day)))
 
     company = F.col("dstid").alias("company_id")
     old, new = (clamp(F.coalesce(name, F.lit(0.0))) for name in ("old_ratio", "new_ratio"))
     movement = (
-        edge_differences(edges, days)
+        edge_differences(all_days.edges, days)
         .groupBy(company)
         .agg(
             F.count(F.lit(1)).alias("edges_changed"),

@@ -10,7 +10,7 @@ from stakelens.functions.ratios import clamp
 from stakelens.models.features import stable
 from stakelens.models.training import SEED, Scored, in_fixed_order, with_vector
 from stakelens.operators.edges import decode
-from stakelens.operators.graph import Graph
+from stakelens.operators.graph import Graph, Subgraph
 from stakelens.sources.scratch import store
 
 FEATURES = (
@@ -73,7 +73,7 @@ def edge_examples(raw_edges: DataFrame) -> DataFrame:
         "holdings": F.col("holder_edges"),
         "usual_ratio": F.try_divide(F.col("holder_sum") - own, F.col("holder_known") - own_count),
     }
-    described = Graph(graph.join_on_company(companies)).join_on_holder(holders)
+    described = Subgraph(graph, graph.join_on_company(companies)).join_on_holder(holders)
     values = [F.coalesce(stable(features[name]), F.lit(-1.0)).alias(name) for name in FEATURES]
     return described.select("srcid", "dstid", "ratio", "held_out", "known", *values)
 

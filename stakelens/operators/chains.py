@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakelens.functions.ratios import at_least, times
 from stakelens.operators.graph import Graph
 from stakelens.operators.owners import OWNER_THRESHOLD
-from stakelens.operators.skew import balanced_join
+from stakelens.operators.skew import HotKeys
 from stakelens.operators.walks import (
     FIRST_RATIO,
     MAX_HOPS,
@@ -24,22 +24,16 @@ from stakelens.operators.walks import (
 )
 from stakelens.sources.scratch import materialize, store
 
-
-def _link(head: Column, rest: Column) -> Column:
-    return F.struct(
-        (head["ratio"] * rest["ratio"]).alias("ratio"),
-        (head["brevity"] + rest["brevity"]).alias("brevity"),
-        F.concat(head["ids"], rest["ids"]).alias("ids"),
-    )
-
-
 # The walk with the largest product; among equals the shortest, then by ids, so reruns agree.
 _STRONGEST = Measure(
-    "strongest",
-    "named_struct('ratio', ratio, 'brevity', -1, 'ids', array(dstid))",
-    "named_struct('ratio', 1D, 'brevity', 0, 'ids', CAST(array() AS array<bigint>))",
-    _link,
-    F.max,
+    name="strongest",
+    of_edge="struct(ratio, -1 AS brevity, array(dstid) AS ids)",
+    of_no_edge="struct(1D AS ratio, 0 AS brevity, CAST(array() AS array<bigint>) AS ids)",
+    along="""struct(
+        {head}.ratio * {rest}.ratio AS ratio,
+        {head}.brevity + {rest}.brevity AS brevity,
+        concat({head}.ids, {rest}.ids) AS ids)""",
+    across="max",
 )
 
 
@@ -69,25 +63,39 @@ def evidence_chains(
     """
     measures = (STAKE, MIN_HOPS, FIRST_RATIO)
     below = materialize(reach(graph, measures, check_hops(max_hops) - 1))
-    signposts = store(prepend(graph.held_by(persons), below, measures))
-    inner_signposts = store(prepend(graph.inner, below, (MIN_HOPS, FIRST_RATIO)))
-    chains = (
-        signposts.rows.groupBy("id", "company")
+    of_persons = _Signposts(prepend(graph.held_by(persons), below, measures, with_leaves=True))
+    of_companies = _Signposts(prepend(graph.inner, below, measures[1:], with_leaves=True))
+    owners = (
+        of_persons.rows.groupBy("id", "company")
         .agg(F.sum("ratio").alias("stake"))
         .where(at_least(F.col("stake"), threshold))
-        .select(
-            "id",
-            "company",
-            F.col("id").alias("person"),
-            F.col("id").cast("string").alias("chain"),
-            F.lit(0).alias("hops"),
-            F.lit(1.0).alias("product"),
-        )
+    )
+    chains = owners.selectExpr(
+        "id", "company", "id AS person", "string(id) AS chain", "0 AS hops", "1D AS product"
     )
     by_length = []
-    for _ in range(max_hops):
-        chains = materialize(
-            balanced_join(signposts, chains, ["id", "company"], spread_by="child")
+    for signposts in [of_persons] + [of_companies] * (max_hops - 1):
+        chains = materialize(signposts.follow(chains, max_hops))
+        by_length.append(chains)
+    return (
+        reduce(DataFrame.unionByName, by_length)
+        .where(F.col("id") == F.col("company"))
+        .select("person", "company", "chain", "hops", F.col("product").alias("ratio"))
+    )
+
+
+class _Signposts:
+    """Stored rows saying that ``id`` reaches ``company`` through ``child`` in ``min_hops``."""
+
+    def __init__(self, routes: DataFrame):
+        table = store(routes)
+        self.rows = table.rows
+        self._hot_pairs = HotKeys.of(table, ["id", "company"], spread_by="child")
+
+    def follow(self, chains: DataFrame, max_hops: int) -> DataFrame:
+        """Move chains that stand at ``id`` one edge on, if they can still arrive in time."""
+        return (
+            self._hot_pairs.join(self.rows, chains)
             .where(F.col("hops") + F.col("min_hops") <= max_hops)
             .select(
                 F.col("child").alias("id"),
@@ -98,10 +106,3 @@ def evidence_chains(
                 times(F.col("product"), F.col("first_ratio")).alias("product"),
             )
         )
-        by_length.append(chains)
-        signposts = inner_signposts
-    return (
-        reduce(DataFrame.unionByName, by_length)
-        .where(F.col("id") == F.col("company"))
-        .select("person", "company", "chain", "hops", F.col("product").alias("ratio"))
-    )

@@ -9,15 +9,16 @@ than going level by level, so its size is counted first, and doubling ends when
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakelens.functions.ratios import above
-from stakelens.operators.graph import Graph
+from stakelens.operators.graph import Graph, Subgraph
 from stakelens.operators.skew import balanced_join
-from stakelens.operators.walks import MAX_HOPS, MIN_HOPS, prepend
-from stakelens.sources.scratch import Stored, store
+from stakelens.operators.walks import MAX_HOPS, MIN_HOPS, merge, prepend, single_edges
+from stakelens.sources.scratch import Stored, materialize, store
 
 # A joined row is merged where it is made; a stored row is shuffled, written and read again.
 _JOINED_ROWS_PER_STORED_ROW = 8
@@ -39,6 +40,11 @@ class _Stretch:
     def open_rows(self) -> int:
         return self.table.metrics["open"]
 
+    def replaced_by(self, successor: _Stretch) -> _Stretch:
+        """Free this stretch and return the one that was computed from it."""
+        self.table.release()
+        return successor
+
     def pays_to_double(self) -> bool:
         """Whether the self-join costs less than rewriting the table once per level."""
         budget = _JOINED_ROWS_PER_STORED_ROW * self.levels * self.table.size
@@ -81,39 +87,48 @@ class _Deepening:
 
 def distances(graph: Graph) -> DataFrame:
     """``(id, company, min_hops)`` for all pairs of different ids linked by a walk of any length."""
-    hops = F.col("min_hops")
-    apart = F.col("id") != F.col("company")
-    edges = graph.edges.select("srcid", "dstid", F.lit(1)).toDF("id", "company", "min_hops")
-    search = _Deepening(_Stretch.of(1, edges.where(apart), hops == 1))
+    search = _Deepening(_distances_within(1, single_edges(graph, (MIN_HOPS,))))
     while search.deepest.open_rows:
-        known, stride = search.deepest, search.stride()
-        # A longer shortest walk passes an id that is exactly as far away as the search has got.
-        frontier = known.table.rows.where(known.is_open).select("id", "company").toDF("start", "id")
-        further = balanced_join(stride.table, frontier, ["id"], spread_by="company").select(
-            F.col("start").alias("id"), "company", (hops + known.levels).alias("min_hops")
-        )
-        shortest = (
-            known.table.rows.unionByName(further.where(apart))
-            .groupBy("id", "company")
-            .agg(F.min(hops).alias("min_hops"))
-        )
-        levels = known.levels + stride.levels
-        search.replace(_Stretch.of(levels, shortest, hops == levels))
+        search.replace(_extend_distances(search.deepest, search.stride()))
     return search.finish()
 
 
 def beyond_depth(graph: Graph, max_hops: int = MAX_HOPS) -> DataFrame:
     """``(id, company, min_hops)``: the links that a look-through of ``max_hops`` levels misses."""
-    direct = graph.edges.select("srcid", "dstid", F.lit(1)).toDF("id", "company", "min_hops")
-    return (
-        prepend(graph, distances(graph.inner), (MIN_HOPS,))
-        .drop("child")
-        .unionByName(direct)
-        .where(F.col("id") != F.col("company"))
-        .groupBy("id", "company")
-        .agg(F.min("min_hops").alias("min_hops"))
-        .where(F.col("min_hops") > max_hops)
-    )
+    measures = (MIN_HOPS,)
+    indirect = prepend(graph, distances(graph.inner), measures).drop("child")
+    shortest = merge(indirect.unionByName(single_edges(graph, measures)), measures)
+    return shortest.where((F.col("min_hops") > max_hops) & (F.col("id") != F.col("company")))
+
+
+def nearest_starts(graph: Graph, starts: DataFrame) -> DataFrame:
+    """``(id, min_hops, start)`` for the distinct ids in ``starts`` and all that they reach.
+
+    One breadth-first search runs from all starts at once; among equally near ones the smallest
+    wins. What has been found leaves the graph, and the search crosses the rest in growing strides.
+    """
+    hops = F.col("min_hops")
+    frontier = materialize(starts.selectExpr("id", "0 AS min_hops", "id AS start"))
+    unfound = Subgraph(graph, graph.join_on_company(frontier.selectExpr("id AS dstid"), "anti"))
+    stride = _distances_within(1, single_edges(unfound, (MIN_HOPS,)))
+    found, depth = [frontier], 0
+    while True:
+        offers = balanced_join(stride.table, frontier.drop("min_hops"), ["id"], spread_by="company")
+        nearest = F.min(F.struct((hops + depth).alias("min_hops"), "start")).alias("nearest")
+        depth += stride.levels
+        reached = store(
+            offers.groupBy("company").agg(nearest).selectExpr("company AS id", "nearest.*"),
+            open=F.count_if(hops == depth),
+        )
+        found.append(reached.rows)
+        if not reached.metrics["open"]:
+            return reduce(DataFrame.unionByName, found)
+        frontier = reached.rows.where(hops == depth)
+        settled = reached.rows.selectExpr("id AS company")
+        rest = balanced_join(stride.table, settled, ["company"], spread_by="id", how="anti")
+        stride = stride.replaced_by(_distances_within(stride.levels, rest))
+        if stride.pays_to_double():
+            stride = stride.replaced_by(_extend_distances(stride, stride))
 
 
 def converged_stakes(
@@ -139,6 +154,21 @@ def converged_stakes(
     )
 
 
+def _distances_within(levels: int, rows: DataFrame) -> _Stretch:
+    apart = rows.where(F.col("id") != F.col("company"))
+    return _Stretch.of(levels, apart, is_open=F.col("min_hops") == levels)
+
+
+def _extend_distances(known: _Stretch, stride: _Stretch) -> _Stretch:
+    """A longer shortest walk passes an id that is exactly as far away as the search has got."""
+    frontier = known.table.rows.where(known.is_open).selectExpr("id AS start", "company AS id")
+    further = balanced_join(stride.table, frontier, ["id"], spread_by="company").selectExpr(
+        "start AS id", "company", f"min_hops + {known.levels} AS min_hops"
+    )
+    shortest = merge(known.table.rows.unionByName(further), (MIN_HOPS,))
+    return _distances_within(known.levels + stride.levels, shortest)
+
+
 def _series(graph: Graph, late_from: int, levels: int) -> DataFrame:
     """Sum ``I + W + ... + W^(levels - 1)`` from every held company.
 

@@ -102,7 +102,7 @@ def control_closure(edges: DataFrame) -> DataFrame:
     holders' votes. A controller that wins nothing in a pass is finished and leaves the loop.
     """
     graph = Graph(edges.where((F.col("ratio") > 0) & (F.col("srcid") != F.col("dstid"))))
-    majorities = Graph(graph.edges.where(above(F.col("ratio"), MAJORITY)))
+    majorities = graph.where(above(F.col("ratio"), MAJORITY))
     subsidiaries = distances(majorities).select("id", "company")
     in_place = majorities.holders().select("id", "id")
     new_voters = subsidiaries.union(in_place).toDF("controller", "company")

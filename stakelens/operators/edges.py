@@ -70,6 +70,11 @@ def side_by_side(decoded: DataFrame, days: Sequence[str]) -> DataFrame:
     return decoded.where(F.col("dt").isin(list(days))).groupBy("srcid", "dstid").agg(*ratios)
 
 
+def edges_on(edges: DataFrame, day: str) -> DataFrame:
+    """``(srcid, dstid, ratio)``: one day out of edges that stand side by side."""
+    return edges.select("srcid", "dstid", F.col(ratio_on(day)).alias("ratio")).dropna()
+
+
 def compare_policies(decoded: DataFrame) -> DataFrame:
     """Per day and pair: its rows, its ratio under both policies, and if both sources list it."""
     return decoded.groupBy("dt", "srcid", "dstid").agg(

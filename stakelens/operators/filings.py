@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakelens.functions.maps import collect_entries, nested_map
+from stakelens.functions.maps import collect_map
 from stakelens.functions.ratios import above, finite_or_zero
 from stakelens.operators.graph import Graph
-from stakelens.operators.walks import MAX_HOPS, prepend, stakes
+from stakelens.operators.walks import MAX_HOPS, merge, prepend, stakes
 
 
 def claims(filings: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def flatten_filings(filings: DataFrame) -> DataFrame:
         .groupBy("filing_id", "holder_id", "company")
         .agg(F.sum("ratio").alias("ratio"))
         .groupBy("filing_id", "holder_id")
-        .agg(F.map_from_entries(collect_entries("company", "ratio")).alias("totals"))
+        .agg(collect_map("company", "ratio").alias("totals"))
     )
 
 
@@ -65,9 +65,9 @@ def merge_filings(filings: DataFrame) -> DataFrame:
         .groupBy("holder_id", "child", "company")
         .agg(F.count_if("opens_filing").alias("n_filings"), F.sum("ratio").alias("ratio"))
         .groupBy("holder_id", "child")
-        .agg(n_filings, collect_entries("company", "ratio").alias("stakes"))
+        .agg(n_filings, collect_map("company", "ratio").alias("stakes"))
         .groupBy("holder_id")
-        .agg(n_filings, nested_map(collect_entries("child", "stakes")).alias("values"))
+        .agg(n_filings, collect_map("child", "stakes").alias("values"))
     )
 
 
@@ -76,9 +76,8 @@ def step_from_filings(graph: Graph, filings: DataFrame) -> DataFrame:
 
     Every direct holder of a company gets that company and what it declares, scaled by its share.
     """
-    itself = graph.companies().select("id", F.col("id").alias("company"), F.lit(1.0).alias("ratio"))
-    state = _declared(filings).unionByName(itself)
-    return prepend(graph, state.groupBy("id", "company").agg(F.sum("ratio").alias("ratio")))
+    itself = _filers(filings).selectExpr("id", "id AS company", "1D AS ratio")
+    return prepend(graph, merge(_declared(filings).unionByName(itself)), with_leaves=True)
 
 
 def discrepancies(
@@ -88,8 +87,7 @@ def discrepancies(
 
     Only holders with a filing are looked through. A missing side is null and compares as 0.
     """
-    filers = filings.select(F.col("holder_id").alias("id")).distinct()
-    computed = stakes(graph, max_hops=max_hops, first=graph.held_by(filers))
+    computed = stakes(graph, max_hops=max_hops, first=graph.held_by(_filers(filings)).stored())
     declared = _declared(filings).withColumnRenamed("ratio", "declared")
     gap = F.coalesce("declared", F.lit(0.0)) - F.coalesce("computed", F.lit(0.0))
     return (
@@ -100,6 +98,11 @@ def discrepancies(
     )
 
 
+def _filers(filings: DataFrame) -> DataFrame:
+    """``(id)``: the holders that have a filing, be it an empty one."""
+    return filings.selectExpr("holder_id AS id").dropna().distinct()
+
+
 def _declared(filings: DataFrame) -> DataFrame:
     """``(id, company, ratio)``: the usable entries, not yet added up."""
     entries = claims(filings).select(F.col("holder_id").alias("id"), "company", "ratio")

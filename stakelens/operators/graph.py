@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakelens.operators.skew import HotKeys
@@ -20,17 +20,19 @@ class Graph:
     """
 
     def __init__(self, edges: DataFrame):
-        self._stored = store(edges)
-        self.edges = self._stored.rows
-        self.size = self._stored.size
+        self._table = store(edges)
+        self.edges = self._table.rows
+        self.size = self._table.size
 
     @cached_property
-    def _hot_holders(self) -> HotKeys:
-        return HotKeys.of(self._stored, ["srcid"], spread_by="dstid")
+    def hot_holders(self) -> HotKeys:
+        """The funds and fronts that hold too many companies for one task."""
+        return HotKeys.of(self._table, ["srcid"], spread_by="dstid")
 
     @cached_property
-    def _hot_companies(self) -> HotKeys:
-        return HotKeys.of(self._stored, ["dstid"], spread_by="srcid")
+    def hot_companies(self) -> HotKeys:
+        """The listed companies that have too many holders for one task."""
+        return HotKeys.of(self._table, ["dstid"], spread_by="srcid")
 
     @cached_property
     def inner(self) -> Graph:
@@ -38,19 +40,27 @@ class Graph:
 
         Most edges start at a person or a top company, so loops run on this much smaller graph.
         """
-        return self.held_by(self.companies())
+        return self.held_by(self.companies()).stored()
 
     def holders(self) -> DataFrame:
         """``(id)``: everyone who holds something."""
-        return self.edges.select(F.col("srcid").alias("id")).distinct()
+        return self.edges.selectExpr("srcid AS id").distinct()
 
     def companies(self) -> DataFrame:
         """``(id)``: everything that is held."""
-        return self.edges.select(F.col("dstid").alias("id")).distinct()
+        return self.edges.selectExpr("dstid AS id").distinct()
 
-    def held_by(self, holders: DataFrame) -> Graph:
+    def where(self, condition: Column) -> Subgraph:
+        """The edges that meet a condition."""
+        return Subgraph(self, self.edges.where(condition))
+
+    def held_by(self, holders: DataFrame) -> Subgraph:
         """The edges that start at the ids in the ``id`` column of ``holders``."""
-        return Graph(self.join_on_holder(holders.select(F.col("id").alias("srcid")), "semi"))
+        return Subgraph(self, self.join_on_holder(holders.selectExpr("id AS srcid"), "semi"))
+
+    def into(self, companies: DataFrame) -> Subgraph:
+        """The edges that end at the ids in the ``id`` column of ``companies``."""
+        return Subgraph(self, self.join_on_company(companies.selectExpr("id AS dstid"), "semi"))
 
     def reversed(self) -> Graph:
         """The same edges, pointing from company to holder."""
@@ -58,25 +68,54 @@ class Graph:
 
     def join_on_holder(self, other: DataFrame, how: str = "inner") -> DataFrame:
         """Join the edges with rows keyed by ``srcid``."""
-        return self._hot_holders.join(self.edges, other, how)
+        return self.hot_holders.join(self.edges, other, how)
 
     def join_on_company(
         self, other: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
     ) -> DataFrame:
         """Join the edges with rows keyed by ``dstid``."""
-        return self._hot_companies.join(self.edges, other, how, also_on)
+        return self.hot_companies.join(self.edges, other, how, also_on)
 
     def join_on_both(self, attributes: DataFrame) -> DataFrame:
         """The edges with both ends in ``attributes``, which has one row per ``id``.
 
         Its other columns are attached twice, as ``src_<name>`` and ``dst_<name>``.
         """
-        source, target = (
-            attributes.toDF(*(f"{end}id" if c == "id" else f"{end}_{c}" for c in attributes.columns))
-            for end in ("src", "dst")
-        )
-        return self._hot_companies.join(self.join_on_holder(source), target)
+
+        def at(end: str) -> DataFrame:
+            names = [f"{end}id" if name == "id" else f"{end}_{name}" for name in attributes.columns]
+            return attributes.toDF(*names)
+
+        return self.hot_companies.join(self.join_on_holder(at("src")), at("dst"))
 
     def release(self) -> None:
         """Free the stored edges. The graph cannot be used afterwards."""
-        self._stored.release()
+        self._table.release()
+
+
+class Subgraph(Graph):
+    """Some or all edges of a graph, perhaps with other columns, computed whenever they are read.
+
+    It runs no job of its own. It has the hubs of the whole graph, and its ``size`` is the whole
+    graph's, as an upper bound.
+    """
+
+    def __init__(self, whole: Graph, edges: DataFrame):
+        self._whole = whole
+        self.edges = edges
+        self.size = whole.size
+
+    @property
+    def hot_holders(self) -> HotKeys:
+        return self._whole.hot_holders
+
+    @property
+    def hot_companies(self) -> HotKeys:
+        return self._whole.hot_companies
+
+    def stored(self) -> Graph:
+        """These edges as a graph of their own, worth it if they are few or are read often."""
+        return Graph(self.edges)
+
+    def release(self) -> None:
+        """There is nothing to free; the whole graph stays usable."""

@@ -10,10 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakelens.functions.maps import add_maps, collect_entries, nested_map
+from stakelens.functions.maps import add_maps, collect_map
 from stakelens.functions.ratios import rounded, times
+from stakelens.operators.edges import ends
 from stakelens.operators.graph import Graph
-from stakelens.operators.walks import HOPS, MAX_HOPS, STAKE, check_hops, reach, stakes
+from stakelens.operators.walks import HOPS, MAX_HOPS, STAKE, check_hops, reach, routes
+
+
+def nested_edges(edges: DataFrame) -> DataFrame:
+    """``(id, values)`` of the direct holdings alone, for every id at either end of an edge."""
+    branches = ends(edges, "ratio").select(
+        "id",
+        F.when(F.col("is_holder"), F.col("other")).alias("child"),
+        F.create_map("other", "ratio").alias("stakes"),
+    )
+    return _nest(branches)
 
 
 def nested_holdings(graph: Graph, max_hops: int = MAX_HOPS) -> DataFrame:
@@ -22,22 +33,21 @@ def nested_holdings(graph: Graph, max_hops: int = MAX_HOPS) -> DataFrame:
     Each company's inner map is assembled once and then scaled per holder, so the shuffles carry
     one row per edge rather than one per stake.
     """
+    if check_hops(max_hops) == 1:
+        return nested_edges(graph.edges)
     below = (
-        reach(graph, (STAKE,), check_hops(max_hops) - 1)
+        reach(graph, (STAKE,), max_hops - 1)
         .groupBy(F.col("id").alias("dstid"))
-        .agg(collect_entries("company", "ratio").alias("below"))
+        .agg(collect_map("company", "ratio").alias("below"))
     )
-    scaled = F.transform(
-        "below", lambda entry: entry.withField("value", times(F.col("ratio"), entry["value"]))
-    )
-    branches = graph.join_on_company(below).select(
-        F.col("srcid").alias("id"), F.col("dstid").alias("child"), scaled.alias("stakes")
-    )
-    return (
-        branches.unionByName(graph.companies(), allowMissingColumns=True)
-        .groupBy("id")
-        .agg(nested_map(collect_entries("child", "stakes")).alias("values"))
+    scaled = F.transform_values("below", lambda _, stake: times(F.col("ratio"), stake))
+    branches = graph.join_on_company(below, "left").select(
+        F.col("srcid").alias("id"),
+        F.col("dstid").alias("child"),
+        F.coalesce(scaled, F.create_map("dstid", "ratio")).alias("stakes"),
     )
+    leaves = graph.companies().join(graph.inner.holders(), "id", "anti")
+    return _nest(branches).unionByName(leaves.withColumn("values", F.create_map()))
 
 
 def explode_holdings(nested: DataFrame) -> DataFrame:
@@ -61,18 +71,19 @@ def merge_routes(holdings: DataFrame) -> DataFrame:
 
 def direct_and_indirect_maps(graph: Graph, max_hops: int = MAX_HOPS) -> DataFrame:
     """``(id, direct, indirect, total)``: each holder's stakes as maps from company to ratio."""
-    parts = (
-        stakes(graph, (HOPS, STAKE), max_hops)
+    return (
+        routes(graph, (HOPS, STAKE), max_hops)
         .groupBy(
             "id",
             F.when(F.col("hops") == 1, F.col("company")).alias("direct"),
             F.when(F.col("hops") > 1, F.col("company")).alias("indirect"),
         )
         .agg(F.sum("ratio").alias("ratio"))
+        .groupBy("id")
+        .agg(*(collect_map(kind, "ratio").alias(kind) for kind in ("direct", "indirect")))
+        .withColumn("total", add_maps(F.col("direct"), F.col("indirect")))
     )
-    maps = [
-        F.map_from_entries(collect_entries(kind, "ratio")).alias(kind)
-        for kind in ("direct", "indirect")
-    ]
-    per_holder = parts.groupBy("id").agg(*maps)
-    return per_holder.withColumn("total", add_maps(F.col("direct"), F.col("indirect")))
+
+
+def _nest(branches: DataFrame) -> DataFrame:
+    return branches.groupBy("id").agg(collect_map("child", "stakes").alias("values"))

@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakelens.operators.closure import nearest_starts
 from stakelens.operators.edges import vertices
 from stakelens.operators.graph import Graph
-from stakelens.sources.scratch import materialize, store
+from stakelens.sources.scratch import materialize
 
-# Layers found are removed from the edges still to search after this many layers.
-_LAYERS_PER_SWEEP = 8
 # Influence scores are stored after this many iterations, to keep plans small.
 _ITERATIONS_PER_PLAN = 5
 
@@ -21,34 +17,15 @@ _ITERATIONS_PER_PLAN = 5
 def layers_to_person(edges: DataFrame, persons: DataFrame) -> DataFrame:
     """``(company, layers, nearest_person)`` for every id that is no person.
 
-    One breadth-first search from all persons at once, in which a company inherits the smallest
-    person of the layer above. Both columns are null where no person stands behind a company.
+    Among equally near persons the smallest id is named. Both columns are null where no person
+    stands behind a company, at any depth.
     """
-    graph = remaining = Graph(edges.select("srcid", "dstid"))
-    frontier = store(persons.select("id", F.col("id").alias("nearest_person")))
-    layers, unswept = [], []
-    for layer in count():
-        layers.append(frontier.rows.withColumn("layers", F.lit(layer)))
-        unswept.append(frontier.rows.select(F.col("id").alias("dstid")))
-        if not frontier.size:
-            break
-        placed = reduce(DataFrame.union, unswept)
-        # The first layer takes most companies, so its edges are swept out at once.
-        if layer % _LAYERS_PER_SWEEP == 1:
-            remaining, unswept = Graph(remaining.join_on_company(placed, "anti")), []
-        reached = (
-            remaining.join_on_holder(frontier.rows.withColumnRenamed("id", "srcid"))
-            .groupBy("dstid")
-            .agg(F.min("nearest_person").alias("nearest_person"))
-        )
-        if unswept:
-            reached = reached.join(placed, "dstid", "anti")
-        frontier = store(reached.withColumnRenamed("dstid", "id"))
+    graph = Graph(edges.select("srcid", "dstid"))
     return (
         vertices(graph.edges)
-        .join(reduce(DataFrame.union, layers), "id", "left")
-        .where(~F.col("layers").eqNullSafe(0))
-        .select(F.col("id").alias("company"), "layers", "nearest_person")
+        .join(nearest_starts(graph, persons), "id", "left")
+        .where(~F.col("min_hops").eqNullSafe(0))
+        .selectExpr("id AS company", "min_hops AS layers", "start AS nearest_person")
     )
 
 

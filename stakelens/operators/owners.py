@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakelens.functions.ratios import above, at_least, rounded
-from stakelens.operators.graph import Graph
+from stakelens.operators.graph import Graph, Subgraph
 from stakelens.operators.skew import balanced_join
 from stakelens.operators.walks import (
     DIRECT_RATIO,
@@ -17,6 +17,8 @@ from stakelens.operators.walks import (
     STAKE,
     append,
     check_hops,
+    inner_stakes,
+    merge,
     routes,
     stakes,
 )
@@ -70,8 +72,8 @@ def top_ultimate_owners(graph: Graph, places: int = 3, max_hops: int = MAX_HOPS)
     Spark applies the limit on ``place`` in each task before the shuffle, so a company with
     millions of owners sends only a few rows per task to the ranking.
     """
-    held_by_others = graph.edges.where(F.col("srcid") != F.col("dstid")).select("dstid").distinct()
-    from_the_top = Graph(graph.join_on_holder(held_by_others.toDF("srcid"), "anti"))
+    held_by_others = graph.where(F.col("srcid") != F.col("dstid")).companies()
+    from_the_top = Subgraph(graph, graph.join_on_holder(held_by_others.toDF("srcid"), "anti"))
     ranking = Window.partitionBy("company").orderBy(rounded(F.col("ratio")).desc(), "id")
     return (
         stakes(graph, max_hops=max_hops, first=from_the_top)
@@ -84,17 +86,11 @@ def top_ultimate_owners(graph: Graph, places: int = 3, max_hops: int = MAX_HOPS)
 
 def owners_by_last_hop(graph: Graph, max_hops: int = MAX_HOPS) -> DataFrame:
     """``(company, shareholder, owner_id, ratio)``: stakes split by the last holder on the walk."""
-    upstream = graph.holders().select("id", F.col("id").alias("company"), F.lit(1.0).alias("ratio"))
+    upstream = graph.holders().selectExpr("id", "id AS company", "1D AS ratio")
     if check_hops(max_hops) > 1:
-        into_holders = Graph(graph.join_on_company(graph.holders().toDF("dstid"), "semi"))
-        upstream = (
-            upstream.unionByName(routes(into_holders, max_hops=max_hops - 1).drop("child"))
-            .groupBy("id", "company")
-            .agg(F.sum("ratio").alias("ratio"))
-        )
-    return append(upstream, graph).select(
-        "company", "shareholder", F.col("id").alias("owner_id"), "ratio"
-    )
+        into_holders = routes(graph.into(graph.holders()).stored(), max_hops=max_hops - 1)
+        upstream = merge(upstream.unionByName(into_holders.drop("child")))
+    return append(upstream, graph).selectExpr("company", "shareholder", "id AS owner_id", "ratio")
 
 
 def person_coverage(graph: Graph, persons: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
@@ -121,7 +117,7 @@ def conduits(graph: Graph, persons: DataFrame, max_hops: int = MAX_HOPS) -> Data
     lengths = range(1, check_hops(max_hops - 1) + 1)
     hops, ratio = F.col("hops"), F.col("ratio")
     inbound = (
-        stakes(graph, (HOPS, STAKE), max_hops - 1, first=graph.held_by(persons))
+        routes(graph, (HOPS, STAKE), max_hops - 1, first=graph.held_by(persons))
         .groupBy("company")
         .agg(
             F.count_distinct("id").alias("persons"),
@@ -130,7 +126,7 @@ def conduits(graph: Graph, persons: DataFrame, max_hops: int = MAX_HOPS) -> Data
         )
     )
     outbound = (
-        stakes(graph, (HOPS, STAKE), max_hops - 1, first=graph.inner)
+        inner_stakes(graph, (HOPS, STAKE), max_hops - 1)
         .groupBy("id", "company")
         .agg(
             F.min("hops").alias("hops"),

@@ -10,17 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stakelens.operators.graph import Graph
-from stakelens.operators.walks import MAX_HOPS, check_hops, routes
+from stakelens.operators.walks import LEVELS_PER_PLAN, MAX_HOPS, check_hops, routes
 from stakelens.sources.scratch import materialize
 
 
 def holders_above(graph: Graph, changed: DataFrame, max_hops: int) -> DataFrame:
-    """``(id)``: everyone with a walk of up to ``max_hops`` edges whose last edge is a changed pair."""
-    found = traders = changed.select("srcid").distinct()
-    for _ in range(check_hops(max_hops) - 1):
-        holders = graph.join_on_company(materialize(found).toDF("dstid"), "semi").select("srcid")
-        found = traders.union(holders).distinct()
-    return materialize(found).toDF("id")
+    """``(id)``: everyone with a walk of up to ``max_hops`` edges that ends in a changed pair."""
+    traders = changed.selectExpr("srcid AS id")
+    found = traders.distinct()
+    for level in range(1, check_hops(max_hops)):
+        if level % LEVELS_PER_PLAN == 0:
+            found = materialize(found)
+        found = traders.union(graph.into(found).edges.select("srcid")).distinct()
+    return found
 
 
 def refresh_routes(
@@ -33,8 +35,8 @@ def refresh_routes(
     """
     stale = changed.select("srcid", "dstid")
     if check_hops(max_hops) > 1:
-        touched = holders_above(graph.inner, changed, max_hops - 1).toDF("dstid")
-        stale = stale.union(graph.join_on_company(touched, "semi").select("srcid", "dstid"))
+        touched = holders_above(graph.inner, changed, max_hops - 1)
+        stale = stale.union(graph.into(touched).edges.select("srcid", "dstid"))
     stale = materialize(stale)
     first = Graph(graph.edges.join(stale, ["srcid", "dstid"], "semi"))
     carried = stored.join(stale.toDF("id", "child"), ["id", "child"], "anti")

@@ -57,7 +57,7 @@ def look_up_stakes(
     for some_days in batched(days, DAYS_PER_PASS):
         graph = Graph(side_by_side(decoded, some_days))
         holders = asked.rows.where(F.col("dt").isin(*some_days)).select("id").distinct()
-        answers.append(daily_stakes(graph, some_days, max_hops, first=graph.held_by(holders)))
+        answers.append(daily_stakes(graph, some_days, max_hops, graph.held_by(holders).stored()))
     return balanced_join(asked, reduce(DataFrame.union, answers), keys, "check_id", "left").select(
         "check_id", "dt", F.col("ratio").isNotNull().alias("linked"), "ratio"
     )
@@ -130,7 +130,7 @@ def list_members(watchlist: DataFrame) -> DataFrame:
 
 def list_exposure(graph: Graph, members: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
     """``(list_name, company, members, max_stake, min_hops)``: what each list's members reach."""
-    first = graph.held_by(members.select("id").distinct())
+    first = graph.held_by(members.select("id").distinct()).stored()
     return (
         stakes(graph, (STAKE, MIN_HOPS), max_hops, first)
         .where(F.col("id") != F.col("company"))

@@ -20,9 +20,11 @@ from stakelens.sources.scratch import Stored, store
 # Session setting: the most rows of one key that a single task should join.
 SLICE_ROWS_SETTING = "spark.stakelens.sliceRows"
 DEFAULT_SLICE_ROWS = 250_000
-# Slices grow with the table so that it never has more hot keys than this. That bounds the list of
-# hot keys, which is broadcast.
+# Slices grow with the table so that it fills no more than this many. That bounds the list of hot
+# keys, which is broadcast.
 MAX_HOT_KEYS = 100_000
+# Key sizes are estimated from about this many rows per slice, which is right to within some 6%.
+_COUNTED_ROWS_PER_SLICE = 250
 
 
 @dataclass(frozen=True)
@@ -35,17 +37,20 @@ class HotKeys:
 
     @classmethod
     def of(cls, table: Stored, keys: Sequence[str], spread_by: str) -> HotKeys:
-        """Count rows per key; a table that fits one slice needs no job.
+        """Estimate the rows per key; a table that fits one slice needs no job.
 
-        ``spread_by`` names a column that varies within a key. A row's slice is a hash of it, so a
-        task that is run again sends every row to the same place.
+        The estimate decides only where rows are joined, never which. ``spread_by`` names a column
+        that varies within a key. A row's slice is a hash of it, so a task that is run again sends
+        every row to the same place.
         """
         setting = table.rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))
         slice_rows = max(int(setting), math.ceil(table.size / MAX_HOT_KEYS))
         if table.size <= slice_rows:
             return cls(tuple(keys), spread_by, None)
-        needed = F.ceil(F.count(F.lit(1)) / slice_rows).cast("int").alias("_slices")
-        hot = store(table.rows.groupBy(*keys).agg(needed).where(F.col("_slices") > 1))
+        one_in = max(1, slice_rows // _COUNTED_ROWS_PER_SLICE)
+        counted = table.rows.where(F.xxhash64(*keys, spread_by) % one_in == 0)
+        needed = F.ceil(F.count(F.lit(1)) * one_in / slice_rows).cast("int").alias("_slices")
+        hot = store(counted.groupBy(*keys).agg(needed).where(F.col("_slices") > 1))
         return cls(tuple(keys), spread_by, hot.rows if hot.size else None)
 
     def join(

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from stakelens.functions.ratios import finite_or_zero
 from stakelens.operators.graph import Graph
-from stakelens.operators.walks import DIRECT_RATIO, MAX_HOPS, STAKE, stakes
+from stakelens.operators.walks import (
+    DIRECT_RATIO,
+    MAX_HOPS,
+    STAKE,
+    check_hops,
+    inner_stakes,
+    stakes,
+)
 
 
 def portfolio_by_industry(
@@ -15,17 +22,26 @@ def portfolio_by_industry(
 ) -> DataFrame:
     """``(id, industry, n_companies, capital_held)`` over the other companies each id reaches.
 
-    A company without a known industry counts under ``unknown``, one without capital as 0.
+    A company without a known industry counts under ``unknown``, one without capital as 0. What
+    lies below a company is valued once, before it is multiplied out over that company's holders.
     """
-    entries = companies.select(F.col("company_id").alias("company"), "industry", "capital")
+    below = graph.companies().selectExpr("id", "id AS company", "1D AS ratio")
+    if check_hops(max_hops) > 1:
+        below = below.unionByName(inner_stakes(graph, (STAKE,), max_hops - 1))
+    entries = companies.selectExpr("company_id AS company", "industry", "capital")
+    valued = below.join(entries, "company", "left").select(
+        F.col("id").alias("dstid"),
+        "company",
+        F.coalesce("industry", F.lit("unknown")).alias("industry"),
+        (F.col("ratio") * finite_or_zero(F.col("capital"))).alias("value"),
+    )
     return (
-        stakes(graph, max_hops=max_hops)
-        .where(F.col("id") != F.col("company"))
-        .join(entries, "company", "left")
-        .groupBy("id", F.coalesce("industry", F.lit("unknown")).alias("industry"))
+        graph.join_on_company(valued)
+        .where(F.col("srcid") != F.col("company"))
+        .groupBy(F.col("srcid").alias("id"), "industry")
         .agg(
-            F.count(F.lit(1)).alias("n_companies"),
-            F.sum(F.col("ratio") * finite_or_zero(F.col("capital"))).alias("capital_held"),
+            F.count_distinct("company").alias("n_companies"),
+            F.sum(F.col("ratio") * F.col("value")).alias("capital_held"),
         )
     )
 

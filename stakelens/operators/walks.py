@@ -9,21 +9,20 @@ below a company is worked out once and then scaled for each of its holders.
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakelens.functions.ratios import at_least, times
+from stakelens.functions.ratios import at_least
 from stakelens.operators.edges import ratio_on
 from stakelens.operators.graph import Graph
 from stakelens.sources.scratch import materialize
 
 MAX_HOPS = 5
 # Deeper look-throughs store their state after this many levels, to keep plans small.
-_LEVELS_PER_PLAN = 4
+LEVELS_PER_PLAN = 4
 # Below this share of all edges, the chosen first edges are followed forward instead of working
 # out the whole graph.
 _SELECTIVE_SHARE = 0.25
@@ -31,31 +30,42 @@ _SELECTIVE_SHARE = 0.25
 
 @dataclass(frozen=True)
 class Measure:
-    """A quantity computed over walks, such as the stake or the shortest length.
+    """A quantity computed over walks, such as the stake or the shortest length, given as SQL.
 
-    ``of_edge`` is its value for a single edge and ``of_no_edge`` that for staying in place, both
-    as SQL. ``along`` combines two consecutive stretches of a walk. ``across`` aggregates over
-    walks with the same ends; without it, walks that differ in this measure stay separate rows.
+    ``of_edge`` is its value for a single edge and ``of_no_edge`` that for staying in place.
+    ``along`` combines two consecutive stretches of a walk, ``{head}`` and ``{rest}``. ``across``
+    names the aggregate over walks with the same ends; without one, walks that differ in this
+    measure stay separate rows.
     """
 
     name: str
     of_edge: str
     of_no_edge: str
-    along: Callable[[Column, Column], Column]
-    across: Callable[[str], Column] | None
+    along: str
+    across: str | None
 
+    def of_both(self, head: str, rest: str) -> str:
+        """The value of a walk, given the values of its two stretches."""
+        return self.along.format(head=head, rest=rest)
 
-STAKE = Measure("ratio", "ratio", "1D", times, F.sum)
-MIN_HOPS = Measure("min_hops", "1", "0", operator.add, F.min)
-HOPS = Measure("hops", "1", "0", operator.add, None)
-WALKS = Measure("walks", "1L", "1L", operator.mul, F.sum)
-DIRECT_RATIO = Measure("direct_ratio", "ratio", "NULL", lambda *_: F.lit(None), F.max)
-FIRST_RATIO = Measure("first_ratio", "ratio", "1D", lambda first, _: first, F.max)
+
+# Adding zero turns the -0.0 of zero times a negative ratio into 0.0.
+STAKE = Measure("ratio", "ratio", "1D", "{head} * {rest} + 0D", "sum")
+# The fewest edges of any walk.
+MIN_HOPS = Measure("min_hops", "1", "0", "{head} + {rest}", "min")
+# Keeps walks of different lengths apart.
+HOPS = Measure("hops", "1", "0", "{head} + {rest}", None)
+# The number of walks.
+WALKS = Measure("walks", "1L", "1L", "{head} * {rest}", "sum")
+# The ratio of the edge between both ends, if there is one.
+DIRECT_RATIO = Measure("direct_ratio", "ratio", "NULL", "NULL", "max")
+# The ratio of a walk's first edge.
+FIRST_RATIO = Measure("first_ratio", "ratio", "1D", "{head}", "max")
 
 
 def stake_on(day: str) -> Measure:
     """The stake on one day of a side-by-side graph; null if every walk lacks an edge that day."""
-    return Measure(ratio_on(day), ratio_on(day), "1D", times, F.sum)
+    return replace(STAKE, name=ratio_on(day), of_edge=ratio_on(day))
 
 
 def check_hops(max_hops: int) -> int:
@@ -74,15 +84,16 @@ def stakes(
 ) -> DataFrame:
     """``(id, company, *measures)`` over all walks of 1 to ``max_hops`` edges.
 
-    ``first`` is the part of the graph that walks may start with, for instance
-    ``graph.held_by(some_holders)``. Rows that fail ``keep`` are dropped after every level.
+    ``first`` is the part of the graph that walks may start with, such as
+    ``graph.held_by(persons)``. If it is stored and turns out small, the work follows what it
+    reaches rather than the whole graph. Rows that fail ``keep`` are dropped after every level.
     """
     first = first or graph
-    walks = _single_edges(first, measures)
+    walks = single_edges(first, measures)
     if check_hops(max_hops) > 1:
-        below = _merge(_walks_below(graph, first, measures, max_hops - 1, keep), measures, keep)
+        below = _below(graph, first, measures, range(1, max_hops), keep)
         walks = walks.unionByName(prepend(first, below, measures).drop("child"))
-    return _merge(walks, measures, keep)
+    return merge(walks, measures, keep)
 
 
 def routes(
@@ -95,8 +106,17 @@ def routes(
 
     The result is the output of a join and is never shuffled.
     """
-    below = reach(graph, measures, check_hops(max_hops) - 1, first)
-    return prepend(first or graph, below, measures)
+    first = first or graph
+    if check_hops(max_hops) == 1:
+        names = [measure.name for measure in measures]
+        return single_edges(first, measures).selectExpr("id", "company AS child", "company", *names)
+    below = reach(graph, measures, max_hops - 1, first)
+    return prepend(first, below, measures, with_leaves=True)
+
+
+def inner_stakes(graph: Graph, measures: Sequence[Measure], max_hops: int) -> DataFrame:
+    """The :func:`stakes` of the holders that are themselves held."""
+    return _below(graph, graph, measures, range(1, check_hops(max_hops) + 1))
 
 
 def reach(
@@ -104,32 +124,39 @@ def reach(
 ) -> DataFrame:
     """``(id, company, *measures)`` over walks of 0 to ``max_hops`` edges from held companies.
 
-    It is complete for the companies that ``first`` holds; each reaches at least itself.
+    It covers the companies that ``first`` holds, each reaching at least itself. Leaves, which
+    hold nothing and are most companies, are left out: see ``with_leaves`` of :func:`prepend`.
     """
-    first = first or graph
-    in_place = [F.expr(measure.of_no_edge).alias(measure.name) for measure in measures]
-    walks = first.companies().select("id", F.col("id").alias("company"), *in_place)
-    if max_hops == 0:
-        return walks
-    return _merge(walks.unionByName(_walks_below(graph, first, measures, max_hops)), measures)
+    return _below(graph, first or graph, measures, range(max_hops + 1))
+
+
+def single_edges(graph: Graph, measures: Sequence[Measure] = (STAKE,)) -> DataFrame:
+    """``(id, company, *measures)``: the walks of one edge."""
+    values = [f"{measure.of_edge} AS {measure.name}" for measure in measures]
+    return graph.edges.selectExpr("srcid AS id", "dstid AS company", *values)
 
 
-def prepend(graph: Graph, walks: DataFrame, measures: Sequence[Measure] = (STAKE,)) -> DataFrame:
+def prepend(
+    graph: Graph,
+    walks: DataFrame,
+    measures: Sequence[Measure] = (STAKE,),
+    with_leaves: bool = False,
+) -> DataFrame:
     """One level: pass each ``(id, company)`` row up to the direct holders of ``id``.
 
-    Returns ``(id, child, company, *measures)``, where ``child`` is the former ``id``.
+    Returns ``(id, child, company, *measures)``, where ``child`` is the former ``id``. If
+    ``with_leaves``, an edge into a company without rows is a walk of its own.
     """
-    rest = walks.select(
-        F.col("id").alias("dstid"),
-        "company",
-        *(F.col(m.name).alias(f"rest_{m.name}") for m in measures),
-    )
-    return graph.join_on_company(rest).select(
-        F.col("srcid").alias("id"),
-        F.col("dstid").alias("child"),
-        "company",
-        *(m.along(F.expr(m.of_edge), F.col(f"rest_{m.name}")).alias(m.name) for m in measures),
-    )
+    rest = walks.selectExpr("id AS dstid", "company", *_prefixed(measures, "rest"))
+    values = []
+    for measure in measures:
+        value = measure.of_both(measure.of_edge, f"rest_{measure.name}")
+        if with_leaves:
+            value = f"if(company IS NULL, {measure.of_edge}, {value})"
+        values.append(f"{value} AS {measure.name}")
+    company = "coalesce(company, dstid) AS company" if with_leaves else "company"
+    joined = graph.join_on_company(rest, "left" if with_leaves else "inner")
+    return joined.selectExpr("srcid AS id", "dstid AS child", company, *values)
 
 
 def append(walks: DataFrame, graph: Graph, measures: Sequence[Measure] = (STAKE,)) -> DataFrame:
@@ -137,19 +164,23 @@ def append(walks: DataFrame, graph: Graph, measures: Sequence[Measure] = (STAKE,
 
     Returns ``(id, shareholder, company, *measures)``; ``shareholder`` is the former ``company``.
     """
-    so_far = walks.select(
-        "id",
-        F.col("company").alias("srcid"),
-        *(F.col(m.name).alias(f"head_{m.name}") for m in measures),
-    )
-    return graph.join_on_holder(so_far).select(
-        "id",
-        F.col("srcid").alias("shareholder"),
-        F.col("dstid").alias("company"),
-        *(m.along(F.col(f"head_{m.name}"), F.expr(m.of_edge)).alias(m.name) for m in measures),
+    so_far = walks.selectExpr("id", "company AS srcid", *_prefixed(measures, "head"))
+    values = [f"{m.of_both('head_' + m.name, m.of_edge)} AS {m.name}" for m in measures]
+    return graph.join_on_holder(so_far).selectExpr(
+        "id", "srcid AS shareholder", "dstid AS company", *values
     )
 
 
+def merge(
+    walks: DataFrame, measures: Sequence[Measure] = (STAKE,), keep: Column | None = None
+) -> DataFrame:
+    """Combine the walks that have the same ends, and drop the rows that then fail ``keep``."""
+    keys = ["id", "company", *(m.name for m in measures if m.across is None)]
+    totals = [F.expr(f"{m.across}({m.name}) AS {m.name}") for m in measures if m.across]
+    merged = walks.groupBy(*keys).agg(*totals) if totals else walks.select(*keys).distinct()
+    return merged if keep is None else merged.where(keep)
+
+
 def pruned_stakes(edges: DataFrame, cutoff: float, max_hops: int = MAX_HOPS) -> DataFrame:
     """``(id, company, ratio)`` without contributions below the cutoff.
 
@@ -162,36 +193,36 @@ def pruned_stakes(edges: DataFrame, cutoff: float, max_hops: int = MAX_HOPS) ->
     return stakes(graph, max_hops=max_hops, keep=material)
 
 
-def _single_edges(graph: Graph, measures: Sequence[Measure]) -> DataFrame:
-    values = [F.expr(measure.of_edge).alias(measure.name) for measure in measures]
-    return graph.edges.select(F.col("srcid").alias("id"), F.col("dstid").alias("company"), *values)
+def _prefixed(measures: Sequence[Measure], prefix: str) -> list[str]:
+    return [f"{measure.name} AS {prefix}_{measure.name}" for measure in measures]
 
 
-def _merge(walks: DataFrame, measures: Sequence[Measure], keep: Column | None = None) -> DataFrame:
-    keys = ["id", "company", *(m.name for m in measures if m.across is None)]
-    totals = [m.across(m.name).alias(m.name) for m in measures if m.across is not None]
-    merged = walks.groupBy(*keys).agg(*totals) if totals else walks.select(*keys).distinct()
-    return merged if keep is None else merged.where(keep)
-
-
-def _walks_below(
+def _below(
     graph: Graph,
     first: Graph,
     measures: Sequence[Measure],
-    max_hops: int,
+    lengths: range,
     keep: Column | None = None,
 ) -> DataFrame:
-    """Walks of 1 to ``max_hops`` edges from the companies that ``first`` holds, not yet merged."""
+    """The merged walks from the companies that ``first`` holds; ``lengths`` starts at 0 or 1.
+
+    Over the whole graph, walks grow at the front, so that all holders of a company share what lies
+    below it. From a few companies they grow at the end, and touch only what those reach.
+    """
     selective = first.size < _SELECTIVE_SHARE * graph.size
-    single = _single_edges(graph.held_by(first.companies()) if selective else graph.inner, measures)
-    walks = single
-    for level in range(1, max_hops):
-        shorter = walks if level == 1 else _merge(walks, measures, keep)
-        if level % _LEVELS_PER_PLAN == 0:
+    second = graph.held_by(first.companies()).stored() if selective else graph.inner
+    walks = single = single_edges(second, measures)
+    for level in range(1, lengths[-1]):
+        shorter = walks if level == 1 else merge(walks, measures, keep)
+        if level % LEVELS_PER_PLAN == 0:
             shorter = materialize(shorter)
         if selective:
             longer = append(shorter, graph, measures).drop("shareholder")
         else:
-            longer = prepend(graph.inner, shorter, measures).drop("child")
+            longer = prepend(second, shorter, measures).drop("child")
         walks = single.unionByName(longer)
-    return walks
+    if 0 in lengths:
+        values = [f"{measure.of_no_edge} AS {measure.name}" for measure in measures]
+        in_place = second.holders().selectExpr("id", "id AS company", *values)
+        walks = in_place.unionByName(walks) if 1 in lengths else in_place
+    return merge(walks, measures, keep)

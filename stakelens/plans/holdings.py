@@ -81,7 +81,7 @@ SELECT id, company, hops, count(*) AS walks, sum(ratio) AS ratio FROM walks GROU
 
 def direct_holdings(spark: SparkSession, folder: str, dt: str = REPORT_DAY) -> DataFrame:
     """Every id's direct holdings in the nested form, where the look-through starts."""
-    return nested.nested_holdings(day_graph(spark, folder, dt), max_hops=1)
+    return nested.nested_edges(day_edges(spark, folder, dt))
 
 
 DIRECT_HOLDINGS_SQL = one_day(max_hops=1) + NESTED

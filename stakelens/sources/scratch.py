@@ -23,6 +23,11 @@ from pyspark.sql import functions as F
 
 from stakelens.sources import filesystem
 
+_WRITE_OPTIONS = {
+    # Ids and ratios are mostly distinct, so dictionaries would be built only to be dropped.
+    "parquet.enable.dictionary": False,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
 _PROCESS_FOLDER = f"stakelens-scratch-{uuid4().hex}"
 _open_scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -101,8 +106,7 @@ def store(rows: DataFrame, **metrics: Column) -> Stored:
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
     observed = rows.observe(observation, F.count(F.lit(1)).alias("size"), *named)
-    # Ids and ratios are mostly distinct, so dictionaries would be built only to be dropped.
-    observed.write.option("parquet.enable.dictionary", False).parquet(folder.path)
+    observed.write.options(**_WRITE_OPTIONS).parquet(folder.path)
     counted = dict(observation.get)
     written = spark.read.schema(rows.schema).parquet(folder.path)
     return Stored(written, counted.pop("size"), counted, folder)

@@ -12,7 +12,7 @@ from stakelens.operators.graph import Graph
 from stakelens.operators.refresh import holders_above
 from stakelens.operators.walks import MAX_HOPS, check_hops, stakes
 from stakelens.sources.register import FolderRegister
-from stakelens.sources.scratch import Stored, scratch_scope
+from stakelens.sources.scratch import Stored, materialize, scratch_scope
 from stakelens.streaming.base import ChangeLogJob
 from stakelens.streaming.tables import INITIAL_BATCH
 
@@ -66,6 +66,6 @@ class CurrentStakes(ChangeLogJob):
         present = batch.rows.where(F.col("ratio").isNotNull()).select(*PAIR, "ratio")
         self.edges.write(batch_id, present, replacing=batch.rows)
         graph = Graph(self.edges.read())
-        affected = holders_above(graph, batch.rows, self.degree)
-        recomputed = stakes(graph, max_hops=self.degree, first=graph.held_by(affected))
+        affected = materialize(holders_above(graph, batch.rows, self.degree))
+        recomputed = stakes(graph, max_hops=self.degree, first=graph.held_by(affected).stored())
         self.table.write(batch_id, recomputed, replacing=affected)
