@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from stakelens.days import check_day
-from stakelens.jobs import disclosure, holdings, intake, upkeep
+from stakelens.jobs import disclosure, holdings, intake, scoring, upkeep
 from stakelens.operators.walks import MAX_HOPS
 from stakelens.plans import reports
 from stakelens.session import build_session
@@ -72,6 +72,7 @@ _JOBS = {
     "daily": holdings.run_daily,
     "publish": holdings.publish_day,
     "refresh": holdings.refresh_day,
+    "verify": holdings.verify_day,
     "backfill": holdings.backfill,
     "validate": intake.validate,
     "snapshots": upkeep.store_snapshots,
@@ -79,6 +80,10 @@ _JOBS = {
     "restate": upkeep.restate,
     "history": upkeep.build_history,
     "owners": disclosure.publish_beneficial_owners,
+    "charts": disclosure.export_charts,
+    "ratios": scoring.publish_ratio_estimates,
+    "shells": scoring.publish_shell_scores,
+    "anomalies": scoring.publish_anomalies,
 }
 
 
@@ -134,10 +139,6 @@ def build_parser() -> ArgumentParser:
     load.add_argument("--only", type=_day, nargs="+", metavar="DAY", help="load just these days")
     _add_warehouse(load)
 
-    charts = _add_command(commands, "charts", disclosure.export_charts, _run_charts)
-    charts.add_argument("--output", required=True, help="folder for the JSON documents")
-    _add_register(charts)
-
     streams = commands.add_parser("stream", help="Run a streaming job.")
     streams = streams.add_subparsers(required=True, metavar="JOB")
     for name, job in _STREAMS.items():
@@ -172,10 +173,6 @@ def _run_load(spark: SparkSession, args: Namespace) -> None:
     intake.load_exports(Warehouse(spark, args.database, args.location), args.exports, args.only)
 
 
-def _run_charts(spark: SparkSession, args: Namespace) -> None:
-    disclosure.export_charts(_register(spark, args), args.output, args.dt)
-
-
 def _run_stream(spark: SparkSession, args: Namespace) -> None:
     job = args.target(FolderRegister(spark, args.source), args.output, **_parameters(args))
     job.run(args.files_per_batch, args.interval)

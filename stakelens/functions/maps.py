@@ -7,23 +7,28 @@ from pyspark.sql import functions as F
 
 
 def collect_map(key: str, value: str) -> Column:
-    """Aggregate: a group's rows as a map. Keys must not repeat; values may be maps themselves.
+    """Aggregate: a group's rows as a map. Keys must not repeat.
 
     Rows with a null key are skipped, so a group of such rows gives an empty map. That is how
     holders without holdings keep their row.
     """
-    entry = F.struct(F.col(key).alias("key"), F.col(value).alias("value"))
-    return _in_key_order(F.collect_list(F.when(F.col(key).isNotNull(), entry)))
+    return F.map_from_entries(F.sort_array(_collect_entries(key, value)))
+
+
+def collect_nested_map(key: str, inner_map: str) -> Column:
+    """Aggregate: like :func:`collect_map`, for values that are maps themselves."""
+    entries = _collect_entries(key, inner_map)
+    # Maps cannot be compared, so the keys are sorted with their positions and the entries follow.
+    keys = F.transform(entries, lambda entry, at: F.struct(entry["key"], at.alias("at")))
+    return F.map_from_entries(F.transform(F.sort_array(keys), lambda key: entries[key["at"]]))
 
 
 def add_maps(left: Column, right: Column) -> Column:
     """Add two maps key by key. A key found in one only keeps its value; a null map is empty."""
     added = F.map_zip_with(left, right, lambda _, a, b: F.coalesce(a + b, a, b))
-    return _in_key_order(F.map_entries(F.coalesce(added, left, right)))
+    return F.map_from_entries(F.sort_array(F.map_entries(F.coalesce(added, left, right))))
 
 
-def _in_key_order(entries: Column) -> Column:
-    def by_key(one: Column, other: Column) -> Column:
-        return (one["key"] > other["key"]).cast("int") - (one["key"] < other["key"]).cast("int")
-
-    return F.map_from_entries(F.array_sort(entries, by_key))
+def _collect_entries(key: str, value: str) -> Column:
+    entry = F.struct(F.col(key).alias("key"), F.col(value).alias("value"))
+    return F.collect_list(F.when(F.col(key).isNotNull(), entry))

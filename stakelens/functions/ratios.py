@@ -24,16 +24,25 @@ def finite_or_zero(number: Column) -> Column:
     return F.when(is_finite(number), number).otherwise(0.0)
 
 
-def read_ratio(text: Column) -> Column:
-    """The number that ratio text stands for: 0 if undisclosed (null), null if unreadable.
+def is_readable(text: Column) -> Column:
+    """True if ratio text is undisclosed (null) or a finite decimal number; never null.
 
-    Readable text is a finite decimal number in ASCII digits, with optional padding, sign,
-    exponent and ``d`` or ``f`` suffix. That is what Spark's cast accepts, less NaN, the
-    infinities and hexadecimal notation.
+    The number is in ASCII digits, with optional padding, sign, exponent and ``d`` or ``f`` suffix.
+    That is what Spark's cast accepts, less NaN, the infinities and hexadecimal notation.
     """
-    number = text.try_cast("double")
+    finite = is_finite(text.try_cast("double")).eqNullSafe(True)
     hexadecimal = text.contains("x") | text.contains("X")
-    return F.when(text.isNull(), 0.0).when(is_finite(number) & ~hexadecimal, number)
+    return text.isNull() | (finite & ~hexadecimal)
+
+
+def ratio_of_readable(text: Column) -> Column:
+    """The number that text stands for once it has passed :func:`is_readable`; 0 if undisclosed."""
+    return F.coalesce(text.try_cast("double"), F.lit(0.0))
+
+
+def read_ratio(text: Column) -> Column:
+    """The number that any ratio text stands for: 0 if undisclosed, null if unreadable."""
+    return F.when(is_readable(text), ratio_of_readable(text))
 
 
 def times(left: Column, right: Column) -> Column:
@@ -47,10 +56,15 @@ def clamp(number: Column, low: float = 0.0, high: float = 1.0) -> Column:
 
 
 def rounded(ratio: Column) -> Column:
-    """The ratio at the precision used for ranking."""
+    """The ratio at the precision at which decisions are taken."""
     return F.round(ratio, DECIMALS)
 
 
+def rank_key(ratio: Column) -> Column:
+    """The ratio in whole units of that precision: it sorts alike, without decimal arithmetic."""
+    return F.rint(ratio * 10.0**DECIMALS)
+
+
 def at_least(ratio: Column, threshold: float) -> Column:
     """``rounded(ratio) >= threshold``, by moving the threshold instead of rounding each row."""
     return _rounds_up_past(ratio, Decimal(str(threshold)) - _HALF_UNIT)

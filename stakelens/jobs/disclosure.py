@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from stakelens.operators.edges import collapse, decode, persons
 from stakelens.operators.graph import Graph
 from stakelens.operators.owners import (
@@ -28,9 +26,17 @@ BENEFICIAL_OWNERS = Table(
         DAY_PARTITION,
     ),
 )
-CHART_SCHEMA = (
-    "company bigint, part int, parts int, "
-    "edges array<struct<tier: int, srcid: bigint, dstid: bigint, ratio: double>>"
+CHARTS = Table(
+    "ownership_charts",
+    "The significant holdings above each company, one JSON document per line",
+    (
+        Field("company", "bigint", "the company at the foot of the chart"),
+        Field("part", "int", "which document of the chart this is, from 1"),
+        Field("parts", "int", "1, unless the chart is too large for one document"),
+        Field("edges", "array<struct<tier:int,srcid:bigint,dstid:bigint,ratio:double>>", "by tier"),
+        DAY_PARTITION,
+    ),
+    file_format="json",
 )
 
 
@@ -45,14 +51,8 @@ def publish_beneficial_owners(register: Register, warehouse: Warehouse, dt: str)
 
 @scratch_scope()
 def export_charts(
-    register: Register, folder: str, dt: str, max_edges: int = MAX_CHART_EDGES
-) -> str:
-    """Write every company's ownership chart as a JSON document.
-
-    The documents follow :data:`CHART_SCHEMA`, one per line, in ``<folder>/dt=<day>``. That path is
-    returned; a rerun replaces it.
-    """
+    register: Register, warehouse: Warehouse, dt: str, max_edges: int = MAX_CHART_EDGES
+) -> None:
+    """Write every company's ownership chart into that day's folder of JSON lines."""
     edges = chart_edges(collapse(decode(register.raw_edges(dt))))
-    path = f"{folder}/dt={dt}"
-    chart_documents(edges, max_edges).write.json(path, mode="overwrite")
-    return path
+    warehouse.overwrite_partition(CHARTS, chart_documents(edges, max_edges), dt)

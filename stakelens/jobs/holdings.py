@@ -10,6 +10,7 @@ from itertools import batched
 from pyspark.sql import functions as F
 
 from stakelens.days import check_day, day_range, yesterday
+from stakelens.operators.checksums import mismatched_holders
 from stakelens.operators.edges import collapse, decode, edges_on, ratio_on, side_by_side
 from stakelens.operators.graph import Graph, Subgraph
 from stakelens.operators.history import DAYS_PER_PASS, daily_stakes
@@ -27,6 +28,10 @@ _RATIO = Field("ratio", "double", "the stake, 1.0 being the whole company")
 _VALUES = Field("values", "map<bigint,map<bigint,double>>", "stakes by first company and company")
 
 
+class StaleResultError(RuntimeError):
+    """A published day does not follow from that day's edges, and should be published again."""
+
+
 def nested_table(dt: str) -> Table:
     """The daily job's result table for one day."""
     return Table(f"nested_holdings_{check_day(dt)}", f"Everyone's stakes on {dt}", (_ID, _VALUES))
@@ -91,6 +96,24 @@ def refresh_day(register: Register, warehouse: Warehouse, dt: str, degree: int =
     return table
 
 
+@scratch_scope()
+def verify_day(register: Register, warehouse: Warehouse, dt: str, degree: int = MAX_HOPS) -> None:
+    """Check a published day against that day's edges, and fail if they disagree.
+
+    A refresh carries rows over from day to day, and with them any error, as when a snapshot is
+    reloaded after its day was published. This finds that without a second look-through.
+    """
+    table = routes_table(degree)
+    published = warehouse.read_partition(table, dt)
+    graph = Graph(collapse(decode(register.raw_edges(dt))))
+    mismatched = mismatched_holders(published, graph, degree)
+    holders, example = mismatched.agg(F.count("id"), F.min("id")).first()
+    if holders:
+        raise StaleResultError(
+            f"{table.name} on {dt} is wrong for {holders} holder(s), such as {example}"
+        )
+
+
 def backfill(
     register: Register,
     warehouse: Warehouse,
@@ -116,7 +139,8 @@ def backfill(
             graph = Graph(side_by_side(decode(register.raw_edges(*some_days)), some_days))
             warehouse.overwrite_days(totals, daily_stakes(graph, some_days, degree), some_days)
         record = warehouse.spark.range(0, 1, numPartitions=1).select(
-            F.current_timestamp().alias("finished_at"), F.explode(F.lit(list(some_days))).alias("dt")
+            F.current_timestamp().alias("finished_at"),
+            F.explode(F.lit(list(some_days))).alias("dt"),
         )
         warehouse.overwrite_partitions(progress, record)
     return pending

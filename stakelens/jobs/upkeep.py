@@ -55,7 +55,9 @@ EDGE_HISTORY = Table(
 )
 
 
-def store_snapshots(register: Register, warehouse: Warehouse, first_day: str, last_day: str) -> None:
+def store_snapshots(
+    register: Register, warehouse: Warehouse, first_day: str, last_day: str
+) -> None:
     """Store the snapshots of a range of days as partitions of the daily edge table."""
     days = day_range(first_day, last_day)
     edges = collapse(decode(register.raw_edges(*days)), per=["dt"])

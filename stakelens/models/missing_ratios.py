@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from stakelens.functions.ratios import clamp
 from stakelens.models.features import stable
 from stakelens.models.training import SEED, Scored, in_fixed_order, with_vector
-from stakelens.operators.edges import decode
+from stakelens.operators.edges import collapse_with_flags
 from stakelens.operators.graph import Graph, Subgraph
 from stakelens.sources.scratch import store
 
@@ -27,6 +29,8 @@ FEATURES = (
 # Disclosed edges whose holder id is a multiple of this are estimated but never trained on.
 HOLD_OUT_EVERY = 10
 
+log = logging.getLogger(__name__)
+
 
 def edge_examples(raw_edges: DataFrame) -> DataFrame:
     """``(srcid, dstid, ratio, held_out, known, *FEATURES)`` for each edge of one day.
@@ -35,18 +39,10 @@ def edge_examples(raw_edges: DataFrame) -> DataFrame:
     edge's own. So a training edge is described exactly as an edge to be estimated would be. The
     strongest is ``even_share``: what the known holders leave over, split among the unknown ones.
     """
-    disclosed = F.bool_or("is_disclosed")
+    disclosed = F.col("is_disclosed")
     held_out = disclosed & (F.col("srcid") % HOLD_OUT_EVERY == 0)
-    graph = Graph(
-        decode(raw_edges.withColumn("is_disclosed", F.col("stock_ratio").isNotNull()))
-        .groupBy("srcid", "dstid")
-        .agg(
-            F.max("ratio").alias("ratio"),
-            held_out.alias("held_out"),
-            F.when(disclosed & ~held_out, clamp(F.max("ratio"))).alias("known"),
-            F.bool_or(F.col("holder_kind") == "person").alias("of_person"),
-        )
-    )
+    split = {"held_out": held_out, "known": F.when(disclosed & ~held_out, clamp(F.col("ratio")))}
+    graph = Graph(collapse_with_flags(raw_edges).withColumns(split))
     known = F.col("known")
     companies, holders = (
         graph.edges.groupBy(end).agg(
@@ -115,4 +111,6 @@ def estimate_ratios(raw_edges: DataFrame) -> Scored:
         held_out_error=F.avg(F.abs(truth - F.col("predicted"))),
         baseline_error=F.avg(F.abs(truth - F.lit(examples.metrics["median"]))),
     )
-    return Scored(estimates.rows.drop("ratio"), {"training_edges": size, **estimates.metrics})
+    report = {"training_edges": size, **estimates.metrics}
+    log.info("quality of the estimated ratios: %s", report)
+    return Scored(estimates.rows.drop("ratio"), report)

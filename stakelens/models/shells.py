@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -17,6 +19,8 @@ FEATURES = (*STRUCTURE, "log_capital", "age")
 # Companies whose id is a multiple of this are scored but never trained on.
 HOLD_OUT_EVERY = 5
 
+log = logging.getLogger(__name__)
+
 
 def latest_verdicts(reviews: DataFrame) -> DataFrame:
     """``(company_id, label)``: each company's most recent decided verdict."""
@@ -62,4 +66,6 @@ def score_shells(
     if counts["held_out_shells"] and counts["held_out_others"]:
         checked = scores.where(held_out & label.isNotNull()).withColumn("label", label.cast("int"))
         area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(checked)
-    return Scored(scores, {**counts, "held_out_auc": area})
+    report = {**counts, "held_out_auc": area}
+    log.info("quality of the shell scores: %s", report)
+    return Scored(scores, report)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,8 +12,6 @@ SEED = 7
 _ROWS_PER_PARTITION = 500_000
 _MIN_PARTITIONS = 8
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Scored:
@@ -23,9 +20,6 @@ class Scored:
     rows: DataFrame
     report: Mapping[str, float | int | None]
 
-    def __post_init__(self) -> None:
-        log.info("held-out quality: %s", dict(self.report))
-
 
 def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the ``features`` vector that Spark ML reads."""

@@ -45,16 +45,20 @@ class _Stretch:
         self.table.release()
         return successor
 
-    def pays_to_double(self) -> bool:
-        """Whether the self-join costs less than rewriting the table once per level."""
-        budget = _JOINED_ROWS_PER_STORED_ROW * self.levels * self.table.size
+    def doubles_within(self, budget: float) -> bool:
+        """Whether the self-join makes at most this many rows, counted without running it."""
         if self.open_rows * self.table.size <= budget:
             return True
         rows = self.table.rows
-        arriving = rows.where(self.is_open).select("company", F.lit(True).alias("arrives"))
-        per_company = (F.count_if("arrives") * 1.0 * F.count_if(~F.col("arrives"))).alias("joined")
-        joined = arriving.union(rows.select("id", F.lit(False))).groupBy("company").agg(per_company)
-        return joined.agg(F.sum("joined")).first()[0] <= budget
+        arriving = rows.where(self.is_open).selectExpr("company AS id", "true AS arrives")
+        leaving = rows.selectExpr("id", "false AS arrives")
+        joined = F.expr("double(count_if(arrives)) * count_if(NOT arrives) AS joined")
+        per_id = arriving.unionByName(leaving).groupBy("id").agg(joined)
+        return per_id.agg(F.sum("joined")).first()[0] <= budget
+
+    def pays_to_double(self) -> bool:
+        """Whether the self-join costs less than rewriting the table once per level."""
+        return self.doubles_within(_JOINED_ROWS_PER_STORED_ROW * self.levels * self.table.size)
 
 
 class _Deepening:
@@ -74,11 +78,13 @@ class _Deepening:
         return next(stride for stride in reversed(self._strides) if stride.levels <= at_most)
 
     def replace(self, deeper: _Stretch) -> None:
+        """Go on from a deeper stretch, freeing the last one unless it serves as a stride."""
         if self.deepest is not self._strides[-1]:
             self.deepest.table.release()
         self.deepest = deeper
 
     def finish(self) -> DataFrame:
+        """Free the strides and return the deepest rows."""
         for stride in self._strides:
             if stride is not self.deepest:
                 stride.table.release()
@@ -93,6 +99,17 @@ def distances(graph: Graph) -> DataFrame:
     return search.finish()
 
 
+def distances_if_few(graph: Graph, max_rows: int) -> DataFrame | None:
+    """:func:`distances`, or ``None`` as soon as a pass would join more than ``max_rows``."""
+    known = _distances_within(1, single_edges(graph, (MIN_HOPS,)))
+    while known.open_rows:
+        if not known.doubles_within(max_rows):
+            known.table.release()
+            return None
+        known = known.replaced_by(_extend_distances(known, known))
+    return known.table.rows
+
+
 def beyond_depth(graph: Graph, max_hops: int = MAX_HOPS) -> DataFrame:
     """``(id, company, min_hops)``: the links that a look-through of ``max_hops`` levels misses."""
     measures = (MIN_HOPS,)
@@ -161,9 +178,11 @@ def _distances_within(levels: int, rows: DataFrame) -> _Stretch:
 
 def _extend_distances(known: _Stretch, stride: _Stretch) -> _Stretch:
     """A longer shortest walk passes an id that is exactly as far away as the search has got."""
-    frontier = known.table.rows.where(known.is_open).selectExpr("id AS start", "company AS id")
+    frontier = known.table.rows.where(known.is_open).selectExpr(
+        "id AS start", "company AS id", "min_hops AS so_far"
+    )
     further = balanced_join(stride.table, frontier, ["id"], spread_by="company").selectExpr(
-        "start AS id", "company", f"min_hops + {known.levels} AS min_hops"
+        "start AS id", "company", "so_far + min_hops AS min_hops"
     )
     shortest = merge(known.table.rows.unionByName(further), (MIN_HOPS,))
     return _distances_within(known.levels + stride.levels, shortest)
@@ -175,33 +194,33 @@ def _series(graph: Graph, late_from: int, levels: int) -> DataFrame:
     A stretch of ``n`` levels holds the first ``n`` terms as ``total``, those from ``W^late_from``
     on also as ``late``, and the next term as ``power``. Null means that there is no such walk.
     """
-    columns = ("id", "company", "total", "late", "power")
-    nothing, zero = F.lit(None).cast("double"), F.lit(0.0)
-    is_open = F.col("power").isNotNull()
-    in_place = graph.companies().select("id", "id", F.lit(1.0), zero, nothing)
-    one_edge = graph.inner.edges.select("srcid", "dstid", nothing, zero, "ratio")
-    series = _Deepening(_Stretch.of(1, in_place.union(one_edge).toDF(*columns), is_open))
+    in_place = graph.companies().selectExpr("id", "id AS company", "1D AS total", "0D AS late")
+    one_edge = single_edges(graph.inner).selectExpr("id", "company", "ratio AS power", "0D AS late")
+    first_term = in_place.unionByName(one_edge, allowMissingColumns=True)
+    series = _Deepening(_Stretch.of(1, first_term, is_open=F.col("power").isNotNull()))
     for goal in (late_from, levels):
         while series.deepest.levels < goal and series.deepest.open_rows:
-            known = series.deepest
-            stride = series.stride(at_most=goal - known.levels)
-            frontier = known.table.rows.where(is_open).select("id", "company", "power")
-            added = F.col("weight") * F.col("total")
-            further = balanced_join(
-                stride.table, frontier.toDF("start", "id", "weight"), ["id"], spread_by="company"
-            ).select(
-                "start",
-                "company",
-                added,
-                added if known.levels >= late_from else zero,
-                F.col("weight") * F.col("power"),
-            )
-            summed = (
-                known.table.rows.withColumn("power", nothing)
-                .union(further)
-                .groupBy("id", "company")
-                .agg(*(F.sum(name).alias(name) for name in columns[2:]))
-                .where(F.col("total").isNotNull() | is_open)
-            )
-            series.replace(_Stretch.of(known.levels + stride.levels, summed, is_open))
+            stride = series.stride(at_most=goal - series.deepest.levels)
+            series.replace(_extend_series(series.deepest, stride, is_late=goal > late_from))
     return series.finish()
+
+
+def _extend_series(known: _Stretch, stride: _Stretch, is_late: bool) -> _Stretch:
+    """The next terms are the known stretch's ``power`` times the terms of the stride."""
+    frontier = known.table.rows.where(known.is_open).selectExpr(
+        "id AS start", "company AS id", "power AS weight"
+    )
+    further = balanced_join(stride.table, frontier, ["id"], spread_by="company").selectExpr(
+        "start AS id",
+        "company",
+        "weight * total AS total",
+        "weight * total AS late" if is_late else "0D AS late",
+        "weight * power AS power",
+    )
+    summed = (
+        further.unionByName(known.table.rows.drop("power"), allowMissingColumns=True)
+        .groupBy("id", "company")
+        .agg(*(F.sum(name).alias(name) for name in ("total", "late", "power")))
+        .where(F.col("total").isNotNull() | known.is_open)
+    )
+    return _Stretch.of(known.levels + stride.levels, summed, known.is_open)

@@ -1,7 +1,7 @@
 """Connected parts of the graph, ignoring direction and respecting it.
 
-Both searches keep one label per id, never a list of pairs, so a part may span most of the graph.
-Their random choices are hashes of ids and come out the same when a task is run again.
+A part may span most of the graph, so it is found with one label per id and never gathered in a
+task. Random choices are hashes of ids and come out the same when a task is run again.
 """
 
 from __future__ import annotations
@@ -13,23 +13,30 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stakelens.operators.closure import distances_if_few
 from stakelens.operators.edges import ends
 from stakelens.operators.graph import Graph
 from stakelens.operators.loops import loop_core
 from stakelens.operators.skew import HotKeys, balanced_join
 from stakelens.sources.scratch import Stored, materialize, store
 
+# Lots are kept for this many passes, so a hub that has taken a low one absorbs all its neighbours.
+_PASSES_PER_DRAW = 3
+# Groups are read off a list of linked pairs only while that takes at most this many rows per edge.
+_PAIRS_PER_EDGE = 10
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(id, component, members)``, a component being named by its smallest id.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every id merges into whichever of
     itself and its neighbours draws the lowest lot. The graph shrinks by a constant factor per
-    pass, however long its chains are.
+    draw, however long its chains are.
     """
     graph = Graph(edges.select("srcid", "dstid"))
     merges = []
-    for seed in count():
+    for passes in count():
+        seed = passes // _PASSES_PER_DRAW
         neighbour = F.min_by("other", _lot(F.col("other"), seed))
         label = F.when(_lot(neighbour, seed) < _lot(F.col("id"), seed), neighbour)
         chosen = ends(graph.edges).groupBy("id").agg(label.otherwise(F.col("id")).alias("label"))
@@ -72,36 +79,54 @@ def name_parts(labels: DataFrame, name: str) -> DataFrame:
 def cross_holding_groups(edges: DataFrame) -> DataFrame:
     """``(company, group_id, members, inside_ratio)``: companies that all reach one another.
 
-    Each pass labels every id with the lowest lot among the ids it reaches, and with the lowest
-    among those that reach it. Where both are the same id, that id's whole group has been found.
-    Members of one group agree in both labels, so every edge between differing labels is cut, and
-    the next pass searches the pieces with new lots.
+    An edge lies inside a group if a walk leads back from its end to its start. Where loops are
+    small, as they mostly are, those walks can simply be listed. Otherwise the graph is first cut
+    by labels, which takes out the large groups at a cost that follows the number of edges.
     """
-    graph = loop_core(Graph(edges.where(F.col("srcid") != F.col("dstid"))))
-    found = []
-    for seed in count():
-        labels = _lowest_reachable(graph, seed)
-        alike = materialize(
-            graph.join_on_both(labels)
-            .where((F.col("src_below") == F.col("dst_below")))
-            .where((F.col("src_above") == F.col("dst_above")))
-            .select("srcid", "dstid", "ratio", "src_below", "src_above")
-        )
-        in_group = F.col("src_below") == F.col("src_above")
-        found.append(alike.where(in_group))
-        graph = Graph(alike.where(~in_group).select("srcid", "dstid", "ratio"))
-        if graph.size:
-            graph = loop_core(graph)
-        if not graph.size:
-            break
+    graph = Graph(edges.where(F.col("srcid") != F.col("dstid")))
+    max_pairs = _PAIRS_PER_EDGE * graph.size
+    graph, found = loop_core(graph), []
+    while (linked := distances_if_few(graph, max_pairs)) is None:
+        members, rest = _cut_by_labels(graph, seed=len(found))
+        found.append(members)
+        graph = loop_core(rest)
+    found.append(_members_by_pairs(graph, linked))
+    groups = name_parts(reduce(DataFrame.unionByName, found), "group_id")
+    return groups.selectExpr("id AS company", "group_id", "members", "inside_ratio")
+
+
+def _members_by_pairs(graph: Graph, linked: DataFrame) -> DataFrame:
+    """``(id, label, inside_ratio)`` for the members of all groups, given who reaches whom."""
+    pair = ["srcid", "dstid"]
+    there = linked.selectExpr("id AS srcid", "company AS dstid")
+    back = linked.selectExpr("company AS srcid", "id AS dstid")
+    return (
+        there.join(back, pair, "semi")
+        .join(graph.edges, pair, "left")
+        .groupBy(F.col("dstid").alias("id"))
+        .agg(F.min(F.least(*pair)).alias("label"), F.sum("ratio").alias("inside_ratio"))
+    )
+
+
+def _cut_by_labels(graph: Graph, seed: int) -> tuple[DataFrame, Graph]:
+    """``(id, label, inside_ratio)`` for some whole groups, and a graph that has all the others.
+
+    Every id is labelled with the lowest lot among the ids it reaches, and with the lowest among
+    those that reach it. Where both are the same id, that id's whole group has been found. Members
+    of one group agree in both labels, so every edge between differing labels is cut.
+    """
+    alike = materialize(
+        graph.join_on_both(_lowest_reachable(graph, seed))
+        .where("src_below = dst_below AND src_above = dst_above")
+        .withColumn("found", F.col("src_below") == F.col("src_above"))
+        .selectExpr("srcid", "dstid", "ratio", "src_below AS label", "found")
+    )
     members = (
-        reduce(DataFrame.union, found)
-        .groupBy(F.col("dstid").alias("id"), F.col("src_below").alias("label"))
+        alike.where("found")
+        .groupBy(F.col("dstid").alias("id"), "label")
         .agg(F.sum("ratio").alias("inside_ratio"))
     )
-    return name_parts(members, "group_id").select(
-        F.col("id").alias("company"), "group_id", "members", "inside_ratio"
-    )
+    return members, Graph(alike.where("NOT found").select("srcid", "dstid", "ratio"))
 
 
 def _lot(ids: Column, seed: int) -> Column:
@@ -110,7 +135,7 @@ def _lot(ids: Column, seed: int) -> Column:
 
 
 def _lowest_reachable(graph: Graph, seed: int) -> DataFrame:
-    """``(id, below, above)``: the ids with the lowest lot down and up from each id, itself included.
+    """``(id, below, above)``: who has the lowest lot down and up from each id, itself included.
 
     An id takes over its neighbours' labels, and also the label of its own label, which lets a low
     lot overtake along a long chain.

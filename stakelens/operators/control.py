@@ -11,9 +11,11 @@ from stakelens.functions.ratios import above, finite_or_zero
 from stakelens.operators.closure import distances
 from stakelens.operators.graph import Graph
 from stakelens.operators.skew import HotKeys, balanced_join
-from stakelens.sources.scratch import materialize, store
+from stakelens.sources.scratch import Stored, materialize, store
 
+# More than this share of the votes gives control.
 MAJORITY = 0.5
+_CONTROL_PAIR = ["controller", "company"]
 
 
 def parents(edges: DataFrame) -> DataFrame:
@@ -35,28 +37,13 @@ def follow_to_top(links: DataFrame) -> DataFrame:
     the depth. While a chain that ends is unfinished, every pass finishes at least one id. The ids
     left when a pass finishes none lie in or below a loop, and ``ends`` is false for them.
     """
-    is_open = ~F.col("ends")
-    start = links.select("id", "parent", "parent", F.lit(1), "ratio", F.lit(False))
-    pointers = store(start.toDF("id", "parent", "top", "depth", "ratio", "ends"))
+    pointers = store(
+        links.selectExpr("id", "parent", "parent AS top", "1 AS depth", "ratio", "false AS ends")
+    )
     unfinished = pointers.size
     while unfinished:
-        targets = pointers.rows.select(
-            F.col("id").alias("top"), F.struct("top", "depth", "ratio", "ends").alias("next")
-        )
-        jumped = (
-            HotKeys.of(pointers, ["top"], spread_by="id")
-            .join(pointers.rows.where(is_open), targets, "left")
-            .select(
-                "id",
-                "parent",
-                F.coalesce("next.top", "top"),
-                F.col("depth") + F.coalesce("next.depth", F.lit(0)),
-                F.col("ratio") * F.coalesce("next.ratio", F.lit(1.0)),
-                F.coalesce("next.ends", F.lit(True)),
-            )
-        )
         previous = pointers
-        pointers = store(pointers.rows.where("ends").union(jumped), open=F.count_if(is_open))
+        pointers = store(_jump(pointers), open=F.count_if(~F.col("ends")))
         previous.release()
         if pointers.metrics["open"] == unfinished:
             break
@@ -64,6 +51,24 @@ def follow_to_top(links: DataFrame) -> DataFrame:
     return pointers.rows
 
 
+def _jump(pointers: Stored) -> DataFrame:
+    """Move every unfinished pointer on by its target's; a target without one is the top."""
+    targets = pointers.rows.selectExpr("id AS top", "struct(top, depth, ratio, ends) AS next")
+    jumped = (
+        HotKeys.of(pointers, ["top"], spread_by="id")
+        .join(pointers.rows.where("NOT ends"), targets, "left")
+        .selectExpr(
+            "id",
+            "parent",
+            "coalesce(next.top, top) AS top",
+            "depth + coalesce(next.depth, 0) AS depth",
+            "ratio * coalesce(next.ratio, 1D) AS ratio",
+            "coalesce(next.ends, true) AS ends",
+        )
+    )
+    return pointers.rows.where("ends").unionByName(jumped)
+
+
 def ultimate_parents(edges: DataFrame) -> DataFrame:
     """``(company, parent_id, top_id, depth, chain_ratio, in_loop)`` for companies with a parent."""
     ends = F.col("ends")
@@ -103,41 +108,43 @@ def control_closure(edges: DataFrame) -> DataFrame:
     """
     graph = Graph(edges.where((F.col("ratio") > 0) & (F.col("srcid") != F.col("dstid"))))
     majorities = graph.where(above(F.col("ratio"), MAJORITY))
-    subsidiaries = distances(majorities).select("id", "company")
-    in_place = majorities.holders().select("id", "id")
-    new_voters = subsidiaries.union(in_place).toDF("controller", "company")
-    is_won = above(F.col("votes"), MAJORITY) & ~F.col("is_voter")
-    carried: list[DataFrame] = []
-    tallies = []
-    while True:
-        cast = graph.join_on_holder(new_voters.toDF("controller", "srcid")).select(
-            "controller", "dstid", "ratio", F.lit(False)
-        )
-        rows = [new_voters.withColumns({"votes": F.lit(0.0), "is_voter": F.lit(True)}), cast]
-        tally = store(
-            reduce(DataFrame.union, rows + carried)
-            .groupBy("controller", "company")
-            .agg(F.sum("votes").alias("votes"), F.bool_or("is_voter").alias("is_voter")),
-            won=F.count_if(is_won),
-        )
-        tallies.append(tally.rows)
-        if not tally.metrics["won"]:
-            break
-        won = tally.rows.where(is_won).select("controller", "company")
-        inherited = won.toDF("controller", "id").join(subsidiaries, "id").drop("id")
+    subsidiaries = distances(majorities).selectExpr("id AS controller", "company")
+    themselves = majorities.holders().selectExpr("id AS controller", "id AS company")
+    tallies = [_count_votes(graph, subsidiaries.unionByName(themselves))]
+    while tallies[-1].metrics["won"]:
+        tally = tallies[-1]
+        won = tally.rows.where("is_won").select(*_CONTROL_PAIR)
+        inherited = won.toDF("controller", "via").join(subsidiaries.toDF("via", "company"), "via")
         new_voters = materialize(
-            won.union(inherited)
+            won.unionByName(inherited.drop("via"))
             .distinct()
-            .join(tally.rows.where("is_voter"), ["controller", "company"], "anti")
+            .join(tally.rows.where("is_voter"), _CONTROL_PAIR, "anti")
         )
         active = won.select("controller").distinct()
-        carried = [
-            balanced_join(tally, active, ["controller"], "company", "semi").select(tally.rows.columns)
-        ]
+        carried = balanced_join(tally, active, ["controller"], spread_by="company", how="semi")
+        tallies.append(_count_votes(graph, new_voters, carried.drop("is_won")))
     # Votes only grow, so the largest count of a pair is its last.
     return (
-        reduce(DataFrame.union, tallies)
-        .where(F.col("is_voter") & (F.col("controller") != F.col("company")))
-        .groupBy("controller", "company")
+        reduce(DataFrame.unionByName, (tally.rows for tally in tallies))
+        .where("is_voter AND controller <> company")
+        .groupBy(*_CONTROL_PAIR)
         .agg(F.max("votes").alias("votes"))
     )
+
+
+def _count_votes(graph: Graph, new_voters: DataFrame, earlier: DataFrame | None = None) -> Stored:
+    """``(controller, company, votes, is_voter, is_won)`` with the new voters' shares added.
+
+    A company is won if the controller has its majority but does not yet vote its shares.
+    """
+    cast = graph.join_on_holder(new_voters.selectExpr("controller", "company AS srcid"))
+    rows = new_voters.selectExpr("*", "0D AS votes", "true AS is_voter").unionByName(
+        cast.selectExpr("controller", "dstid AS company", "ratio AS votes", "false AS is_voter")
+    )
+    tally = (
+        (rows if earlier is None else rows.unionByName(earlier))
+        .groupBy(*_CONTROL_PAIR)
+        .agg(F.sum("votes").alias("votes"), F.bool_or("is_voter").alias("is_voter"))
+        .withColumn("is_won", above(F.col("votes"), MAJORITY) & ~F.col("is_voter"))
+    )
+    return store(tally, won=F.count_if("is_won"))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakelens.functions.ratios import read_ratio
+from stakelens.functions.ratios import is_readable, ratio_of_readable, read_ratio
 
 # What repeated rows of one pair mean: restatements of one holding, or separate lots of shares.
 REPEAT_POLICIES = {"max": F.max, "sum": F.sum}
@@ -31,19 +31,20 @@ def decode(raw: DataFrame, strict: bool = False) -> DataFrame:
     A row without both ids is no edge. An undisclosed ratio is 0 and its edge stays. A row with
     an unreadable ratio is left out or, if ``strict``, fails the job.
     """
-    ratio = read_ratio(F.col("stock_ratio"))
+    text = F.col("stock_ratio")
     if strict:
         complaint = F.format_string(
             "unreadable stock_ratio '%s' on edge %s -> %s", "stock_ratio", "srcid", "dstid"
         )
-        ratio = F.coalesce(ratio, F.raise_error(complaint))
-    typed = raw.where(_has_ids()).withColumn("ratio", ratio).drop("stock_ratio")
-    return typed if strict else typed.where(F.col("ratio").isNotNull())
+        usable, ratio = _has_ids(), F.coalesce(read_ratio(text), F.raise_error(complaint))
+    else:
+        usable, ratio = _has_ids() & is_readable(text), ratio_of_readable(text)
+    return raw.where(usable).withColumn("ratio", ratio).drop("stock_ratio")
 
 
 def rejected(raw: DataFrame) -> DataFrame:
     """The rows that :func:`decode` leaves out, unchanged, with a ``reason``."""
-    unreadable = read_ratio(F.col("stock_ratio")).isNull()
+    unreadable = ~is_readable(F.col("stock_ratio"))
     reason = F.when(_has_ids(), "unreadable_ratio").otherwise("null_id")
     return raw.where(~_has_ids() | unreadable).withColumn("reason", reason)
 
@@ -56,6 +57,23 @@ def collapse(decoded: DataFrame, repeats: str = "max", per: Sequence[str] = ())
     return decoded.groupBy(*per, "srcid", "dstid").agg(ratio)
 
 
+def collapse_with_flags(raw: DataFrame) -> DataFrame:
+    """``(srcid, dstid, ratio, is_disclosed, of_person)``: one day's edges, from its raw rows.
+
+    An edge is disclosed if any of its usable rows gives a ratio, and of a person if any comes from
+    the person source.
+    """
+    return (
+        decode(raw.withColumn("is_disclosed", F.col("stock_ratio").isNotNull()))
+        .groupBy("srcid", "dstid")
+        .agg(
+            F.max("ratio").alias("ratio"),
+            F.bool_or("is_disclosed").alias("is_disclosed"),
+            F.bool_or(_is_person_row()).alias("of_person"),
+        )
+    )
+
+
 def ratio_on(day: str) -> str:
     """The name of a day's column in :func:`side_by_side`."""
     return f"ratio_{day}"
@@ -85,9 +103,15 @@ def compare_policies(decoded: DataFrame) -> DataFrame:
     )
 
 
-def persons(decoded: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """``(*per, id)``: the natural persons, known by holding something in the person source."""
-    return decoded.where(_is_person_row()).select(*per, F.col("srcid").alias("id")).distinct()
+def persons(decoded: DataFrame) -> DataFrame:
+    """``(id)``: the natural persons, known by holding something in the person source."""
+    return decoded.where(_is_person_row()).selectExpr("srcid AS id").distinct()
+
+
+def person_days(decoded: DataFrame, days: Sequence[str]) -> DataFrame:
+    """``(id, is_person)``, with one flag for each of the days: an id's kind may change."""
+    flags = F.array(*(F.bool_or(F.col("dt") == day) for day in days)).alias("is_person")
+    return decoded.where(_is_person_row()).groupBy(F.col("srcid").alias("id")).agg(flags)
 
 
 def vertices(edges: DataFrame) -> DataFrame:

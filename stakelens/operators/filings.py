@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakelens.functions.maps import collect_map
+from stakelens.functions.maps import collect_map, collect_nested_map
 from stakelens.functions.ratios import above, finite_or_zero
 from stakelens.operators.graph import Graph
 from stakelens.operators.walks import MAX_HOPS, merge, prepend, stakes
@@ -67,7 +67,7 @@ def merge_filings(filings: DataFrame) -> DataFrame:
         .groupBy("holder_id", "child")
         .agg(n_filings, collect_map("company", "ratio").alias("stakes"))
         .groupBy("holder_id")
-        .agg(n_filings, collect_map("child", "stakes").alias("values"))
+        .agg(n_filings, collect_nested_map("child", "stakes").alias("values"))
     )
 
 

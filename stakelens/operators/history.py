@@ -14,16 +14,28 @@ from pyspark.sql import functions as F
 
 from stakelens.functions.dates import parse_day
 from stakelens.functions.ratios import at_least
-from stakelens.operators.edges import ratio_on
+from stakelens.operators.edges import person_days, ratio_on, side_by_side
 from stakelens.operators.graph import Graph
 from stakelens.operators.owners import OWNER_THRESHOLD
-from stakelens.operators.walks import MAX_HOPS, stake_on, stakes
+from stakelens.operators.walks import MAX_HOPS, Measure, stake_by, stakes
 from stakelens.sources.scratch import materialize
 
 # The most days to put side by side. Wider rows fall out of whole-stage code generation.
 DAYS_PER_PASS = 16
 
 
+def stake_on(day: str) -> Measure:
+    """The stake on one day; null if every walk lacks an edge that day."""
+    return stake_by(ratio_on(day))
+
+
+def check_comparable(days: Sequence[str]) -> Sequence[str]:
+    """Return the days unchanged, or raise ``ValueError`` if there is nothing to compare."""
+    if len(days) < 2:
+        raise ValueError("a comparison needs at least two days")
+    return days
+
+
 def day_over_day(rows: DataFrame, keys: Sequence[str], days: Sequence[str]) -> DataFrame:
     """``(dt, *keys, old_ratio, new_ratio)`` wherever a day's column differs from the one before."""
     steps = [
@@ -32,10 +44,8 @@ def day_over_day(rows: DataFrame, keys: Sequence[str], days: Sequence[str]) -> D
             F.col(ratio_on(before)).alias("old_ratio"),
             F.col(ratio_on(day)).alias("new_ratio"),
         )
-        for before, day in pairwise(days)
+        for before, day in pairwise(check_comparable(days))
     ]
-    if not steps:
-        raise ValueError("a comparison needs at least two days")
     return (
         rows.select(*keys, F.inline(F.array(*steps)))
         .where(~F.col("old_ratio").eqNullSafe(F.col("new_ratio")))
@@ -110,27 +120,23 @@ def stake_moves(
 
 
 def owner_changes(
-    graph: Graph,
-    daily_persons: DataFrame,
+    decoded: DataFrame,
     days: Sequence[str],
     threshold: float = OWNER_THRESHOLD,
     max_hops: int = MAX_HOPS,
 ) -> DataFrame:
-    """``(dt, company, person, change_kind, ratio)``: beneficial owners gained and lost each day.
-
-    ``daily_persons`` has ``(dt, id)`` rows, because an id need not be a person on every day.
-    """
-    persons = materialize(daily_persons.groupBy("id").agg(F.collect_set("dt").alias("person_on")))
+    """``(dt, company, person, change_kind, ratio)``: beneficial owners gained and lost, daily."""
+    check_comparable(days)
+    graph = Graph(side_by_side(decoded, days))
+    persons = materialize(person_days(decoded, days))
+    columns = [ratio_on(day) for day in days]
     while_owner = {
-        ratio_on(day): F.when(
-            at_least(F.col(ratio_on(day)), threshold) & F.array_contains("person_on", day),
-            F.col(ratio_on(day)),
-        )
-        for day in days
+        name: F.when(at_least(F.col(name), threshold) & F.col("is_person")[position], F.col(name))
+        for position, name in enumerate(columns)
     }
     owned = (
         stakes(graph, [stake_on(day) for day in days], max_hops, first=graph.held_by(persons))
-        .where(at_least(F.greatest(*while_owner), threshold))
+        .where(at_least(F.greatest(*columns), threshold))
         .join(persons, "id")
         .withColumns(while_owner)
     )

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from stakelens.functions.ratios import is_finite, times
 from stakelens.operators.edges import ends
-from stakelens.operators.graph import Graph
+from stakelens.operators.graph import Graph, Subgraph
 from stakelens.operators.walks import MAX_HOPS, MIN_HOPS, STAKE, check_hops, stakes
 from stakelens.sources.scratch import materialize
 
 # Trimming goes on while a pass leaves less than this share of the edges.
 _WORTH_TRIMMING = 0.5
+_NOBODY = "CAST(array() AS array<bigint>)"
 
 
 def loop_core(graph: Graph) -> Graph:
@@ -99,51 +100,60 @@ def loop_free_stakes(graph: Graph, max_hops: int = MAX_HOPS) -> DataFrame:
     in a row of its own. But a walk can come back to an id only along edges that lie on a short
     loop. So ids are remembered along such edges alone, and everywhere else walks merge as usual.
     """
-    marked = _mark_loop_edges(graph, check_hops(max_hops))
-    nobody = F.array().cast("array<bigint>")
-    totals = [F.sum(name).alias(name) for name in ("paths", "path_ratio", "walk_ratio")]
-    in_place = materialize(
-        marked.companies()
-        .select("id", "id", nobody, F.lit(1).cast("long"), F.lit(1.0), F.lit(1.0))
-        .toDF("dstid", "company", "visited", "paths", "path_ratio", "walk_ratio")
+    loop_edges = materialize(_edges_on_short_loops(graph.inner, check_hops(max_hops)))
+    inner = _marked(graph.inner, loop_edges).stored()
+    in_place = materialize(graph.companies()).selectExpr(
+        "id",
+        "id AS company",
+        f"{_NOBODY} AS visited",
+        "1L AS paths",
+        "1D AS path_ratio",
+        "1D AS walk_ratio",
     )
-    visited = F.concat("visited", F.array("dstid"))
-    stays_path = (F.col("paths") > 0) & ~F.array_contains(visited, F.col("srcid"))
-    extended = [
-        F.when(stays_path, F.col("paths")).otherwise(0).alias("paths"),
-        F.when(stays_path, F.col("ratio") * F.col("path_ratio")).otherwise(0.0).alias("path_ratio"),
-        (F.col("ratio") * F.col("walk_ratio")).alias("walk_ratio"),
-    ]
-    remembered = F.when(stays_path & F.col("on_loop"), F.sort_array(visited)).otherwise(nobody)
     below = in_place
     for _ in range(max_hops - 1):
-        below = (
-            marked.inner.join_on_company(below)
-            .select(F.col("srcid").alias("dstid"), "company", remembered.alias("visited"), *extended)
-            .unionByName(in_place)
-            .groupBy("dstid", "company", "visited")
-            .agg(*totals)
-        )
+        longer = _one_edge_earlier(inner, below)
+        below = _add_up(longer.unionByName(in_place), "id", "company", "visited")
     # Edges off the loops, which are nearly all, join the rows merged over what was visited.
-    detailed = materialize(below).withColumn("on_loop", F.lit(True))
-    merged = (
-        detailed.groupBy("dstid", "company")
-        .agg(*totals)
-        .withColumns({"visited": nobody, "on_loop": F.lit(False)})
+    detailed = materialize(below).selectExpr("*", "true AS on_loop")
+    merged = _add_up(detailed, "id", "company").selectExpr(
+        "*", f"{_NOBODY} AS visited", "false AS on_loop"
     )
+    walks = _one_edge_earlier(_marked(graph, loop_edges), detailed.unionByName(merged), "on_loop")
+    return _add_up(walks.where("id <> company"), "id", "company")
+
+
+def _one_edge_earlier(marked: Graph, walks: DataFrame, *also_on: str) -> DataFrame:
+    """Put an edge before each walk. It stays a path unless it had visited the edge's holder."""
     return (
-        marked.join_on_company(detailed.unionByName(merged), also_on=["on_loop"])
-        .where(F.col("srcid") != F.col("company"))
-        .select(F.col("srcid").alias("id"), "company", *extended)
-        .groupBy("id", "company")
-        .agg(*totals)
+        marked.join_on_company(walks.withColumnRenamed("id", "dstid"), also_on=also_on)
+        .withColumn("visited", F.sort_array(F.array_append("visited", F.col("dstid"))))
+        .withColumn("is_path", F.expr("paths > 0 AND NOT array_contains(visited, srcid)"))
+        .selectExpr(
+            "srcid AS id",
+            "company",
+            f"if(is_path AND on_loop, visited, {_NOBODY}) AS visited",
+            "if(is_path, paths, 0) AS paths",
+            "if(is_path, ratio * path_ratio, 0) AS path_ratio",
+            "ratio * walk_ratio AS walk_ratio",
+        )
     )
 
 
-def _mark_loop_edges(graph: Graph, max_hops: int) -> Graph:
-    """The graph with ``on_loop`` set on edges that lie on a loop of up to ``max_hops`` edges."""
-    way_back = stakes(loop_core(graph), (), max(max_hops - 1, 1)).select(
-        F.col("company").alias("srcid"), F.col("id").alias("dstid"), F.lit(True).alias("on_loop")
-    )
-    marked = graph.edges.join(materialize(way_back), ["srcid", "dstid"], "left")
-    return Graph(marked.fillna({"on_loop": False}))
+def _add_up(walks: DataFrame, *keys: str) -> DataFrame:
+    totals = [F.sum(name).alias(name) for name in ("paths", "path_ratio", "walk_ratio")]
+    return walks.groupBy(*keys).agg(*totals)
+
+
+def _edges_on_short_loops(graph: Graph, max_hops: int) -> DataFrame:
+    """``(srcid, dstid)`` of every edge that lies on a loop of up to ``max_hops`` edges."""
+    core = loop_core(graph)
+    way_back = stakes(core, (), max(max_hops - 1, 1)).selectExpr("company AS srcid", "id AS dstid")
+    return way_back.join(core.edges, ["srcid", "dstid"], "semi")
+
+
+def _marked(graph: Graph, loop_edges: DataFrame) -> Subgraph:
+    """The graph with an ``on_loop`` flag."""
+    flags = loop_edges.selectExpr("*", "true AS on_loop")
+    flagged = graph.edges.join(flags, ["srcid", "dstid"], "left")
+    return Subgraph(graph, flagged.fillna({"on_loop": False}))

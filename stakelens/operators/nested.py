@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakelens.functions.maps import add_maps, collect_map
-from stakelens.functions.ratios import rounded, times
+from stakelens.functions.maps import add_maps, collect_map, collect_nested_map
+from stakelens.functions.ratios import rank_key, times
 from stakelens.operators.edges import ends
 from stakelens.operators.graph import Graph
 from stakelens.operators.walks import HOPS, MAX_HOPS, STAKE, check_hops, reach, routes
@@ -61,7 +61,7 @@ def merge_routes(holdings: DataFrame) -> DataFrame:
 
     The main child carries the largest part of the stake; ties go to the smallest id.
     """
-    order = F.struct(-rounded(F.col("ratio")), "child")
+    order = F.struct(-rank_key(F.col("ratio")), "child")
     return holdings.groupBy("id", "company").agg(
         F.sum("ratio").alias("ratio"),
         F.count(F.lit(1)).alias("routes"),
@@ -86,4 +86,4 @@ def direct_and_indirect_maps(graph: Graph, max_hops: int = MAX_HOPS) -> DataFram
 
 
 def _nest(branches: DataFrame) -> DataFrame:
-    return branches.groupBy("id").agg(collect_map("child", "stakes").alias("values"))
+    return branches.groupBy("id").agg(collect_nested_map("child", "stakes").alias("values"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakelens.operators.closure import nearest_starts
-from stakelens.operators.edges import vertices
+from stakelens.operators.edges import ends, vertices
 from stakelens.operators.graph import Graph
 from stakelens.sources.scratch import materialize
 
@@ -38,33 +38,36 @@ def influence(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     """
     if iterations < 2:
         raise ValueError("influence needs at least two iterations")
-    graph = Graph(edges)
-    is_weighted = F.col("ratio") > 0
-    totals = graph.edges.where(is_weighted).groupBy("dstid").agg(F.sum("ratio").alias("total"))
-    weighted = Graph(
-        graph.join_on_company(totals)
-        .where(is_weighted)
-        .select("srcid", "dstid", (damping * F.col("ratio") / F.col("total")).alias("weight"))
-    )
-    floor = 1 - damping
-    own = materialize(weighted.inner.edges.groupBy("srcid").agg(F.sum("weight").alias("weight")))
-    core = Graph(weighted.inner.join_on_company(own.select(F.col("srcid").alias("dstid")), "semi"))
-    surplus = own.toDF("dstid", "surplus")
-    for iteration in range(2, iterations):
-        surplus = (
-            core.join_on_company(surplus)
-            .select("srcid", (F.col("weight") * F.col("surplus")).alias("part"))
-            .union(own.select("srcid", floor * F.col("weight")))
-            .groupBy(F.col("srcid").alias("dstid"))
-            .agg(F.sum("part").alias("surplus"))
-        )
-        if iteration % _ITERATIONS_PER_PLAN == 0:
-            surplus = materialize(surplus)
+    graph, floor = Graph(edges), 1 - damping
+    positive = graph.where(F.col("ratio") > 0)
+    totals = positive.edges.groupBy("dstid").agg(F.sum("ratio").alias("total"))
+    weight = (damping * F.col("ratio") / F.col("total")).alias("weight")
+    weighted = Graph(positive.join_on_company(totals).select("srcid", "dstid", weight))
+    surplus = _surplus_after(weighted.inner, floor, iterations - 1)
     previous_score = floor + F.coalesce("surplus", F.lit(0.0))
     return (
         weighted.join_on_company(surplus, "left")
         .select(F.col("srcid").alias("id"), (F.col("weight") * previous_score).alias("part"))
-        .union(graph.edges.select(F.explode(F.array("srcid", "dstid")), F.lit(0.0)))
+        .unionByName(ends(graph.edges).selectExpr("id", "0D AS part"))
         .groupBy("id")
         .agg((floor + F.sum("part")).alias("score"))
     )
+
+
+def _surplus_after(inner: Graph, floor: float, iterations: int) -> DataFrame:
+    """``(dstid, surplus)``: by how much the held holders' scores exceed the floor."""
+    own = materialize(inner.edges.groupBy("srcid").agg(F.sum("weight").alias("weight")))
+    from_floors = own.select("srcid", (floor * F.col("weight")).alias("part"))
+    core = inner.into(own.selectExpr("srcid AS id")).stored()
+    surplus = own.selectExpr("srcid AS dstid", "weight AS surplus")
+    for done in range(1, iterations):
+        if done % _ITERATIONS_PER_PLAN == 0:
+            surplus = materialize(surplus)
+        surplus = (
+            core.join_on_company(surplus)
+            .selectExpr("srcid", "weight * surplus AS part")
+            .unionByName(from_floors)
+            .groupBy(F.col("srcid").alias("dstid"))
+            .agg(F.sum("part").alias("surplus"))
+        )
+    return surplus

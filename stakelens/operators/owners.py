@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stakelens.functions.ratios import above, at_least, rounded
+from stakelens.functions.ratios import above, at_least, rank_key
 from stakelens.operators.graph import Graph, Subgraph
 from stakelens.operators.skew import balanced_join
 from stakelens.operators.walks import (
@@ -74,7 +74,7 @@ def top_ultimate_owners(graph: Graph, places: int = 3, max_hops: int = MAX_HOPS)
     """
     held_by_others = graph.where(F.col("srcid") != F.col("dstid")).companies()
     from_the_top = Subgraph(graph, graph.join_on_holder(held_by_others.toDF("srcid"), "anti"))
-    ranking = Window.partitionBy("company").orderBy(rounded(F.col("ratio")).desc(), "id")
+    ranking = Window.partitionBy("company").orderBy(rank_key(F.col("ratio")).desc(), "id")
     return (
         stakes(graph, max_hops=max_hops, first=from_the_top)
         .where((F.col("id") != F.col("company")) & above(F.col("ratio"), 0))

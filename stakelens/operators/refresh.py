@@ -28,7 +28,7 @@ def holders_above(graph: Graph, changed: DataFrame, max_hops: int) -> DataFrame:
 def refresh_routes(
     stored: DataFrame, graph: Graph, changed: DataFrame, max_hops: int = MAX_HOPS
 ) -> DataFrame:
-    """``routes(graph)`` from the ``stored`` routes of a graph that differs in the ``changed`` pairs.
+    """``routes(graph)`` from the ``stored`` routes of a graph that differs in ``changed`` pairs.
 
     The unit of work is a branch, the rows of one holder and first company. A fund that traded one
     share keeps all its other branches.

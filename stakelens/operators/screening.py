@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import batched, count
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -153,32 +153,31 @@ def blocked_companies(
     the running totals, so each edge is counted once per list.
     """
     graph = Graph(edges.where(F.col("ratio") > 0))
-    start = members.select("list_name", "id", F.lit(0), F.lit(0.0), F.lit(True))
-    columns = ("list_name", "company", "wave", "blocked_ratio", "is_new")
-    state = store(start.toDF(*columns), new=F.count_if("is_new"))
-    for wave in count(1):
-        if not state.metrics["new"]:
-            break
-        newly_blocked = state.rows.where("is_new").select("list_name", "company")
-        shares = (
-            (graph if wave == 1 else graph.inner)
-            .join_on_holder(newly_blocked.toDF("list_name", "srcid"))
-            .select("list_name", "dstid", F.lit(None), "ratio")
-        )
-        as_blocked = F.max(F.when(F.col("wave").isNotNull(), F.col("blocked_ratio")))
-        totals = (
-            state.rows.drop("is_new")
-            .union(shares)
-            .groupBy("list_name", "company")
-            .agg(
-                F.min("wave").alias("wave"),
-                F.coalesce(as_blocked, F.sum("blocked_ratio")).alias("blocked_ratio"),
-            )
-        )
-        is_new = F.col("wave").isNull() & at_least(F.col("blocked_ratio"), threshold)
-        updated = totals.withColumns(
-            {"wave": F.when(is_new, wave).otherwise(F.col("wave")), "is_new": is_new}
-        )
-        previous, state = state, store(updated, new=F.count_if("is_new"))
+    listed = members.selectExpr("list_name", "id AS company", "0 AS wave", "0D AS blocked_ratio")
+    tally = store(listed.selectExpr("*", "true AS is_blocked", "true AS is_new"))
+    holdings, newly_blocked = graph, tally.size
+    while newly_blocked:
+        previous = tally
+        tally = store(_next_wave(tally.rows, holdings, threshold), new=F.count_if("is_new"))
         previous.release()
-    return state.rows.where(F.col("wave") > 0).drop("is_new")
+        holdings, newly_blocked = graph.inner, tally.metrics["new"]
+    return tally.rows.where("is_blocked AND wave > 0").select(listed.columns)
+
+
+def _next_wave(tally: DataFrame, graph: Graph, threshold: float) -> DataFrame:
+    """Add the newly blocked parties' shares. A company keeps the figures that blocked it."""
+    parties = tally.where("is_new").selectExpr("list_name", "company AS srcid", "wave + 1 AS wave")
+    shares = graph.join_on_holder(parties).selectExpr(
+        "list_name", "dstid AS company", "wave", "ratio AS blocked_ratio", "false AS is_blocked"
+    )
+    figures = [
+        F.expr(f"coalesce(max({name}) FILTER (WHERE is_blocked), {total}({name})) AS {name}")
+        for name, total in (("wave", "max"), ("blocked_ratio", "sum"))
+    ]
+    was_blocked, is_over = F.col("is_blocked"), at_least(F.col("blocked_ratio"), threshold)
+    return (
+        shares.unionByName(tally.drop("is_new"))
+        .groupBy("list_name", "company")
+        .agg(*figures, F.bool_or("is_blocked").alias("is_blocked"))
+        .withColumns({"is_new": is_over & ~was_blocked, "is_blocked": is_over | was_blocked})
+    )

@@ -65,7 +65,8 @@ def co_investors(edges: DataFrame, min_ratio: float = SIGNIFICANT_RATIO) -> Data
     )
     # Of the two withheld companies only the less crowded can be in the other portfolio.
     to_check = F.least("withheld_a", "withheld_b")
-    partner = F.when(to_check == F.col("withheld_a"), F.col("holder_b")).otherwise(F.col("holder_a"))
+    withheld_by_a = to_check == F.col("withheld_a")
+    partner = F.when(withheld_by_a, F.col("holder_b")).otherwise(F.col("holder_a"))
     candidates = (
         left.join(right, ["dstid", "block"])
         .where(F.col("holder_a") < F.col("holder_b"))

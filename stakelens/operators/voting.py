@@ -26,47 +26,60 @@ def banzhaf_power(edges: DataFrame) -> DataFrame:
     All other holders vote yes or no at random. Most companies have a majority holder, who decides
     everything. For the others, ballots are played through among the largest holders, while all
     the rest vote as one normally distributed crowd and get power in proportion to their shares. So
-    no task ever holds more than a fixed number of a company's holders.
+    every holder has a row, and no task ever holds more than a fixed number of a company's holders.
     """
     ratio = F.col("ratio")
     graph = Graph(edges.where((ratio > 0) & (F.col("srcid") != F.col("dstid"))))
+    holdings = graph.join_on_company(materialize(_company_totals(graph.edges)))
+    decided = holdings.where("majority IS NOT NULL").selectExpr(
+        "dstid", "srcid", "double(ratio = majority) AS power"
+    )
+    is_full = F.size("seats") == _SEATS
+    boards = store(_boards(holdings.where("majority IS NULL")), full=F.count_if(is_full))
+    seated = boards.rows.select("dstid", F.inline(F.arrays_zip("seats", "powers")))
+    powers = decided.unionByName(seated.selectExpr("dstid", "seats.srcid", "powers AS power"))
+    if boards.metrics["full"]:
+        powers = powers.unionByName(_crowd_powers(graph, boards.rows.where(is_full)))
+    return powers.selectExpr("dstid AS company", "srcid AS holder", "power")
+
+
+def _company_totals(edges: DataFrame) -> DataFrame:
+    """``(dstid, total, squares, majority)``; ``majority`` is a ratio that decides alone."""
+    ratio = F.col("ratio")
     total, largest = F.sum(ratio), F.max(ratio)
     half = rounded(total / 2)
     has_majority = (rounded(largest) > half) & (rounded(total - largest) <= half)
-    totals = materialize(
-        graph.edges.groupBy("dstid").agg(
-            total.alias("total"),
-            F.sum(ratio * ratio).alias("squares"),
-            F.when((F.count(F.lit(1)) == 1) | has_majority, largest).alias("majority"),
-        )
-    )
-    holdings = graph.join_on_company(totals)
-    decided = holdings.where(F.col("majority").isNotNull()).select(
-        "dstid", "srcid", (ratio == F.col("majority")).cast("double")
+    return edges.groupBy("dstid").agg(
+        total.alias("total"),
+        F.sum(ratio * ratio).alias("squares"),
+        F.when((F.count(F.lit(1)) == 1) | has_majority, largest).alias("majority"),
     )
 
-    seat = F.struct("ratio", "srcid")
+
+def _boards(holdings: DataFrame) -> DataFrame:
+    """``(dstid, seats, powers)``: the largest holders, smallest first, and their power."""
     by_size = Window.partitionBy("dstid").orderBy(F.desc("ratio"), F.desc("srcid"))
-    is_full = F.size("seats") == _SEATS
-    boards = store(
-        holdings.where(F.col("majority").isNull())
-        .withColumn("place", F.row_number().over(by_size))
+    # Boards are small but costly, and adaptive execution would pack them into few tasks by size.
+    tasks = int(holdings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    powers = _play_ballots()("seats.ratio", "total", "squares")
+    return (
+        holdings.withColumn("place", F.row_number().over(by_size))
         .where(F.col("place") <= _SEATS)
         .groupBy("dstid", "total", "squares")
-        .agg(F.sort_array(F.collect_list(seat)).alias("seats"))
-        .withColumn("powers", _play_ballots()("seats.ratio", "total", "squares")),
-        full=F.count_if(is_full),
+        .agg(F.sort_array(F.collect_list(F.struct("ratio", "srcid"))).alias("seats"))
+        .repartition(tasks, F.xxhash64("dstid"))
+        .select("dstid", "seats", powers.alias("powers"))
+    )
+
+
+def _crowd_powers(graph: Graph, full_boards: DataFrame) -> DataFrame:
+    """``(dstid, srcid, power)`` for holders without a seat, in proportion to the smallest seat."""
+    last_seats = full_boards.selectExpr("dstid", "seats[0] AS last_seat", "powers[0] AS last_power")
+    return (
+        graph.join_on_company(last_seats)
+        .where(F.struct("ratio", "srcid") < F.col("last_seat"))
+        .selectExpr("dstid", "srcid", "last_power * ratio / last_seat.ratio AS power")
     )
-    seated = boards.rows.select("dstid", F.inline(F.arrays_zip("seats", "powers")))
-    powers = decided.union(seated.select("dstid", "seats.srcid", "powers"))
-    if boards.metrics["full"]:
-        last_seats = boards.rows.where(is_full).select(
-            "dstid", F.col("seats")[0].alias("last_seat"), F.col("powers")[0].alias("last_power")
-        )
-        crowd = graph.join_on_company(last_seats).where(seat < F.col("last_seat"))
-        in_proportion = F.col("last_power") * ratio / F.col("last_seat.ratio")
-        powers = powers.union(crowd.select("dstid", "srcid", in_proportion))
-    return powers.toDF("company", "holder", "power")
 
 
 def _play_ballots() -> Callable[..., Column]:

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakelens.functions.ratios import at_least
-from stakelens.operators.edges import ratio_on
 from stakelens.operators.graph import Graph
 from stakelens.sources.scratch import materialize
 
@@ -63,9 +62,9 @@ DIRECT_RATIO = Measure("direct_ratio", "ratio", "NULL", "NULL", "max")
 FIRST_RATIO = Measure("first_ratio", "ratio", "1D", "{head}", "max")
 
 
-def stake_on(day: str) -> Measure:
-    """The stake on one day of a side-by-side graph; null if every walk lacks an edge that day."""
-    return replace(STAKE, name=ratio_on(day), of_edge=ratio_on(day))
+def stake_by(column: str) -> Measure:
+    """The stake by another ratio column of the edges; null if every walk has a null ratio."""
+    return replace(STAKE, name=column, of_edge=column)
 
 
 def check_hops(max_hops: int) -> int:

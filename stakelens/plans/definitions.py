@@ -52,16 +52,16 @@ days AS (
 
 def day_of(millis: str) -> str:
     """The UTC date of an epoch millisecond, null outside the years 1600 to 9000."""
-    return f"""
-    CAST(epoch_ms(CASE WHEN {millis} >= epoch_ms(TIMESTAMP '1600-01-01')
-                        AND {millis} < epoch_ms(TIMESTAMP '9001-01-01') THEN {millis} END) AS DATE)"""
+    first, end = (f"epoch_ms(TIMESTAMP '{year}-01-01')" for year in (1600, 9001))
+    return f"CAST(epoch_ms(if({millis} >= {first} AND {millis} < {end}, {millis}, NULL)) AS DATE)"
 
 
 def walks(max_hops: int = 5) -> str:
     """``walks`` and ``stakes`` over a table ``edges`` that has a ``dt``; days never mix."""
     return f"""
 walks AS (
-    SELECT dt, srcid AS id, dstid AS child, dstid AS company, [srcid, dstid] AS ids, 1 AS hops, ratio
+    SELECT dt, srcid AS id, dstid AS child, dstid AS company, [srcid, dstid] AS ids,
+           1 AS hops, ratio
     FROM edges
     UNION ALL
     SELECT w.dt, id, child, dstid, list_append(ids, dstid), hops + 1, w.ratio * e.ratio

@@ -68,6 +68,16 @@ FROM kept GROUP BY ALL
 """
 
 
+def edges_collapsed_sum(spark: SparkSession, folder: str, dt: str = REPORT_DAY) -> DataFrame:
+    """One day's edges for sources whose repeated rows are separate lots that add up."""
+    return edges.collapse(decoded_edges(spark, folder, dt), repeats="sum")
+
+
+EDGES_COLLAPSED_SUM_SQL = f"""{EDGE_ROWS}
+SELECT srcid, dstid, sum(ratio) AS ratio FROM kept WHERE dt = '{REPORT_DAY}' GROUP BY ALL
+"""
+
+
 def edge_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The defects of every daily load, counted by kind."""
     return edges.audit(FolderRegister(spark, folder).raw_edges())

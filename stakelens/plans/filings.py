@@ -72,7 +72,8 @@ FROM (
 
 def declared_vs_computed(spark: SparkSession, folder: str, dt: str = REPORT_DAY) -> DataFrame:
     """Where holders' declared stakes differ from those computed from the register."""
-    return filings.discrepancies(day_graph(spark, folder, dt), table(spark, folder, "stake_filings"))
+    declared = table(spark, folder, "stake_filings")
+    return filings.discrepancies(day_graph(spark, folder, dt), declared)
 
 
 DECLARED_VS_COMPUTED_SQL = f"""{ONE_DAY}, {_CLAIMS},

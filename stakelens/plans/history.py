@@ -9,7 +9,7 @@ from stakelens.days import day_range, end_ms, yesterday
 from stakelens.functions.dates import shift_day
 from stakelens.jobs import upkeep
 from stakelens.operators import changes, history
-from stakelens.operators.edges import persons, side_by_side
+from stakelens.operators.edges import side_by_side
 from stakelens.operators.graph import Graph
 from stakelens.plans.definitions import CHANGES, EVERY_DAY, LAST_PER_PAIR, ONE_DAY, day_of
 from stakelens.plans.inputs import (
@@ -45,7 +45,8 @@ WITH digits AS (
     FROM companies
 ),
 meant AS (
-    SELECT *, make_date(n // 10000, 1, 1) + to_months(n // 100 % 100 - 1) + to_days(n % 100 - 1) AS d
+    SELECT *,
+           make_date(n // 10000, 1, 1) + to_months(n // 100 % 100 - 1) + to_days(n % 100 - 1) AS d
     FROM digits
 )
 SELECT company_id, strftime(d, '%Y%m%d') AS founded_day, strftime(d, '%Y%m%d') <> founded AS rolled,
@@ -103,7 +104,8 @@ def edge_history_intervals(
 
 EDGE_HISTORY_INTERVALS_SQL = f"""{EVERY_DAY},
 marked AS (
-    SELECT *, coalesce(lag(dt) OVER pair = day_before AND lag(ratio) OVER pair = ratio, false) AS goes_on
+    SELECT *, coalesce(lag(dt) OVER pair = day_before AND lag(ratio) OVER pair = ratio, false)
+              AS goes_on
     FROM edges JOIN days USING (dt) WINDOW pair AS (PARTITION BY srcid, dstid ORDER BY dt)
 ),
 runs AS (
@@ -123,7 +125,9 @@ def stake_daily_moves(spark: SparkSession, folder: str, dt: str = REPORT_DAY) ->
 
 
 STAKE_DAILY_MOVES_SQL = f"""{EVERY_DAY},
-earlier AS (SELECT id, company, ratio AS old_ratio FROM stakes WHERE dt = '{yesterday(REPORT_DAY)}'),
+earlier AS (
+    SELECT id, company, ratio AS old_ratio FROM stakes WHERE dt = '{yesterday(REPORT_DAY)}'
+),
 later AS (SELECT id, company, ratio AS new_ratio FROM stakes WHERE dt = '{REPORT_DAY}'),
 traders AS (
     SELECT srcid FROM edges WHERE dt IN ('{yesterday(REPORT_DAY)}', '{REPORT_DAY}')
@@ -140,9 +144,7 @@ def beneficial_owner_changes(
 ) -> DataFrame:
     """Who became, or stopped being, a beneficial owner of a company, day by day."""
     days = day_range(first_day, last_day)
-    decoded = decoded_edges(spark, folder, *days)
-    graph = Graph(side_by_side(decoded, days))
-    return history.owner_changes(graph, persons(decoded, per=["dt"]), days)
+    return history.owner_changes(decoded_edges(spark, folder, *days), days)
 
 
 BENEFICIAL_OWNER_CHANGES_SQL = f"""{EVERY_DAY},

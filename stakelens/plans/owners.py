@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakelens.jobs import disclosure
-from stakelens.operators import chains, owners
-from stakelens.plans.definitions import ONE_DAY, one_day
+from stakelens.operators import chains, owners, undisclosed
+from stakelens.operators.edges import collapse_with_flags, decode, persons
+from stakelens.plans.definitions import EDGE_ROWS, ONE_DAY, one_day, walks
 from stakelens.plans.inputs import REPORT_DAY, day_graph, edges_and_persons, graph_and_persons
 from stakelens.sources.register import FolderRegister
-from stakelens.sources.scratch import new_output_folder
 from stakelens.sources.warehouse import Warehouse
 
 
@@ -29,6 +29,34 @@ WHERE round(ratio, 12) >= 0.25
 """
 
 
+def possible_beneficial_owners(spark: SparkSession, folder: str, dt: str = REPORT_DAY) -> DataFrame:
+    """Persons who fall short of a quarter by disclosed ratios, but may reach it by the others."""
+    raw = FolderRegister(spark, folder).raw_edges(dt)
+    return undisclosed.possible_owners(collapse_with_flags(raw), persons(decode(raw)))
+
+
+# The two bounds stand in for days, whose walks never mix.
+POSSIBLE_BENEFICIAL_OWNERS_SQL = f"""{EDGE_ROWS},
+today AS (SELECT * FROM kept WHERE dt = '{REPORT_DAY}'),
+pairs AS (
+    SELECT srcid, dstid, least(greatest(max(ratio), 0), 1) AS ratio, count(stock_ratio) > 0 AS known
+    FROM today GROUP BY ALL
+),
+edges AS (
+    SELECT 'min' AS dt, srcid, dstid, ratio FROM pairs
+    UNION ALL
+    SELECT 'max', srcid, dstid,
+           if(known, ratio, greatest(1 - sum(ratio) OVER (PARTITION BY dstid), 0))
+    FROM pairs
+),
+{walks()}
+SELECT company, id AS person, max(ratio) FILTER (dt = 'min') AS ratio_min,
+       max(ratio) FILTER (dt = 'max') AS ratio_max
+FROM stakes WHERE id IN (SELECT srcid FROM today WHERE holder_kind = 'person')
+GROUP BY company, id HAVING round(ratio_min, 12) < 0.25 AND round(ratio_max, 12) >= 0.25
+"""
+
+
 def top_ultimate_owners(spark: SparkSession, folder: str, dt: str = REPORT_DAY) -> DataFrame:
     """Each company's three largest owners among those that nobody else holds."""
     return owners.top_ultimate_owners(day_graph(spark, folder, dt))
@@ -102,9 +130,9 @@ WHERE round(stakes.ratio, 12) >= 0.25
 
 def ownership_chart_export(spark: SparkSession, folder: str, dt: str = REPORT_DAY) -> DataFrame:
     """Export each company's chart of significant owners as JSON, and return the edges written."""
-    path = disclosure.export_charts(FolderRegister(spark, folder), new_output_folder(spark), dt)
-    documents = spark.read.schema(disclosure.CHART_SCHEMA).json(path, mode="FAILFAST")
-    edges = documents.select("company", F.inline("edges"))
+    warehouse = Warehouse.fresh(spark)
+    disclosure.export_charts(FolderRegister(spark, folder), warehouse, dt)
+    edges = warehouse.read(disclosure.CHARTS).select("company", F.inline("edges"))
     return edges.select("company", "srcid", "dstid", "ratio", "tier")
 
 

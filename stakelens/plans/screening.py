@@ -72,7 +72,9 @@ WHERE list_name IS NOT NULL AND id <> company GROUP BY ALL
 """
 
 
-def watchlist_blocked_companies(spark: SparkSession, folder: str, dt: str = REPORT_DAY) -> DataFrame:
+def watchlist_blocked_companies(
+    spark: SparkSession, folder: str, dt: str = REPORT_DAY
+) -> DataFrame:
     """Companies held half or more by listed parties together, and onward through those."""
     members = screening.list_members(table(spark, folder, "watchlist"))
     return screening.blocked_companies(day_edges(spark, folder, dt), members)

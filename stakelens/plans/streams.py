@@ -59,7 +59,7 @@ WHERE event_day IS NOT NULL GROUP BY ALL
 
 
 def stream_threshold_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """An alert whenever a direct holding crosses 5, 25 or 50 percent, corrected for late changes."""
+    """An alert when a direct holding crosses 5, 25 or 50 percent, corrected for late changes."""
     return ThresholdAlerts(FolderRegister(spark, folder), new_output_folder(spark)).run()
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stakelens.days import end_ms, start_ms, tomorrow, yesterday
 from stakelens.functions.dates import is_day_text
 from stakelens.jobs import holdings, intake, upkeep
+from stakelens.operators.checksums import mismatched_holders
 from stakelens.operators.nested import explode_holdings, merge_routes
 from stakelens.operators.walks import MAX_HOPS
 from stakelens.plans.definitions import (
@@ -21,7 +22,7 @@ from stakelens.plans.definitions import (
     one_day,
     walks,
 )
-from stakelens.plans.inputs import FIRST_DAY, LAST_DAY, REPORT_DAY, table
+from stakelens.plans.inputs import FIRST_DAY, LAST_DAY, REPORT_DAY, day_graph, table
 from stakelens.sources.register import FolderRegister
 from stakelens.sources.warehouse import Warehouse
 
@@ -102,6 +103,14 @@ def holdings_incremental_refresh(spark: SparkSession, folder: str, dt: str = LAS
 HOLDINGS_INCREMENTAL_REFRESH_SQL = f"{one_day(LAST_DAY)} {ROUTES}"
 
 
+def holdings_outdated(spark: SparkSession, folder: str, dt: str = LAST_DAY) -> DataFrame:
+    """Publish the day before, and find by checksums whose stakes no longer fit this day's edges."""
+    warehouse, before = Warehouse.fresh(spark), yesterday(dt)
+    published = holdings.publish_day(FolderRegister(spark, folder), warehouse, before)
+    rows = warehouse.read_partition(published, before)
+    return mismatched_holders(rows, day_graph(spark, folder, dt))
+
+
 def insert_partition(spark: SparkSession, folder: str, dt: str = REPORT_DAY) -> DataFrame:
     """Load the company source by day, then repair one day with the rows of the day before."""
     source, warehouse = table(spark, folder, "company_edges"), Warehouse.fresh(spark)

@@ -29,13 +29,12 @@ _ROWS_PER_FILE = 2_000_000
 
 
 def write_export(edges: DataFrame, folder: str) -> None:
-    """Export rows of one edge source, replacing the folders of the days they cover."""
+    """Export rows of one edge source into a folder that does not exist yet."""
     (
         edges.select("srcid", "dstid", "stock_ratio", "dt")
-        .write.options(**_DIALECT)
-        .options(maxRecordsPerFile=_ROWS_PER_FILE, partitionOverwriteMode="dynamic")
+        .write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
         .partitionBy("dt")
-        .csv(folder, mode="overwrite")
+        .csv(folder)
     )
 
 

@@ -30,7 +30,8 @@ class DailyChangeCounts(ChangeLogJob):
     def __init__(self, register: FolderRegister, folder: str):
         super().__init__(register, folder)
         counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
-        self.table = self._table("counts", f"event_dt string, holder_kind string, {counts}", *self._KEY)
+        schema = f"event_dt string, holder_kind string, {counts}"
+        self.table = self._table("counts", schema, *self._KEY)
 
     def select(self, log: DataFrame) -> DataFrame:
         event_day = date_of_millis(F.col("event_ms"))
@@ -45,12 +46,12 @@ class DailyChangeCounts(ChangeLogJob):
         return first_deliveries(entries)
 
     def apply(self, batch: Stored, batch_id: int) -> None:
-        increments = batch.rows.select(
-            *self._KEY, F.lit(1), F.col("is_delete").cast("int"), F.col("is_late").cast("int")
+        increments = batch.rows.selectExpr(
+            *self._KEY, "1 AS n_changes", "int(is_delete) AS n_deletes", "int(is_late) AS n_late"
         )
         earlier = self.table.read(before=batch_id)
         totals = [F.sum(name).alias(name) for name in self._COUNTS]
-        counts = earlier.union(increments).groupBy(*self._KEY).agg(*totals)
+        counts = earlier.unionByName(increments).groupBy(*self._KEY).agg(*totals)
         self.table.write(batch_id, counts, replacing=earlier)
 
 
@@ -107,7 +108,9 @@ class ChangeBursts(_HistoryJob):
 
     def __init__(self, register: FolderRegister, folder: str):
         super().__init__(register, folder)
-        schema = "company bigint, first_ms bigint, last_ms bigint, n_changes bigint, n_holders bigint"
+        schema = (
+            "company bigint, first_ms bigint, last_ms bigint, n_changes bigint, n_holders bigint"
+        )
         self.table = self._table("bursts", schema, "company")
 
     def findings(self, changes: DataFrame) -> DataFrame:

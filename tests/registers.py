@@ -46,7 +46,8 @@ def write_table(path: Path, name: str, rows: Iterable[tuple]) -> None:
     branches = pa.list_(pa.struct({"child": pa.int64(), "stakes": stakes}))
     plain = {"bigint": pa.int64(), "string": pa.string(), "double": pa.float64()}
     plain["boolean"] = pa.bool_()
-    schema = pa.schema({column: plain.get(kind, branches) for column, kind in COLUMNS[name].items()})
+    types = {column: plain.get(kind, branches) for column, kind in COLUMNS[name].items()}
+    schema = pa.schema(types)
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), path)
 
@@ -75,7 +76,7 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
     return {
         **_snapshots(chance, holdings),
         "edge_changes": _change_log(chance, holdings),
-        "companies": [_entry(chance, company) for company in [*companies[:-4], FRONT_PERSON, 77777]],
+        "companies": [_entry(chance, firm) for firm in [*companies[:-4], FRONT_PERSON, 77777]],
         "stake_filings": _filings(chance, anyone),
         "pair_checks": [(n, *pair, chance.choice(asked)) for n, pair in enumerate(pairs)],
         "watchlist": [(anyone(), chance.choice(["fraud", "Fraud", "", None])) for _ in range(60)],

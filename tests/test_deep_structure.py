@@ -5,7 +5,7 @@ from itertools import combinations, pairwise, permutations
 
 import pytest
 
-from stakelens.operators import closure
+from stakelens.operators import closure, components
 from stakelens.operators.communities import business_circles
 from stakelens.operators.components import connected_components, cross_holding_groups
 from stakelens.operators.control import control_closure, ultimate_parents
@@ -49,7 +49,9 @@ def test_layers_are_counted_down_a_long_chain(spark, edges):
     assert_rows(layers_to_person(rows, spark.range(1)), expected)
 
 
-def test_loops_in_a_row_are_separate_groups(edges):
+@pytest.mark.parametrize("pairs_per_edge", [0, 10, 10_000], ids=["labels", "both", "pairs"])
+def test_loops_in_a_row_are_separate_groups(edges, monkeypatch, pairs_per_edge):
+    monkeypatch.setattr(components, "_PAIRS_PER_EDGE", pairs_per_edge)
     ids = shuffled_ids(100)
     groups = [ids[:60], *(ids[start : start + 4] for start in range(60, 100, 4))]
     inside = [edge for group in groups for edge in chain_of([*group, group[0]], 0.5)]

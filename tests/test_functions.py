@@ -63,7 +63,8 @@ def test_days_roll_over_and_shift(evaluate):
         "20190229": "20190302",
         "20181301": "20190102",
         "20150000": "20141201",
-        **dict.fromkeys(["99991231", "15991231", "2016-07-04", " 20200101", "20200101\n", "", None]),
+        **dict.fromkeys(["99991231", "15991231", "2016-07-04", " 20200101", "20200101\n", ""]),
+        None: None,
     }
     assert evaluate(lambda day: shift_day(day, 1), expected, "string") == expected
 

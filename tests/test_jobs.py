@@ -1,13 +1,13 @@
 """Batch jobs: what they write, and what happens when they fail or run again."""
 
 import json
-from pathlib import Path
 
 import pytest
 
-from stakelens.jobs import disclosure, holdings, intake, upkeep
 from stakelens.days import DAY_MS, start_ms
+from stakelens.jobs import disclosure, holdings, intake, scoring, upkeep
 from stakelens.sources.register import CatalogRegister, FolderRegister
+from stakelens.sources.warehouse import Warehouse
 from tests.compare import assert_rows
 from tests.registers import write_register
 
@@ -66,6 +66,16 @@ def test_refresh_needs_the_day_before_and_can_be_repeated(register, warehouse):
     assert files_of(warehouse, table, ONE) == earlier
 
 
+def test_verification_notices_a_snapshot_that_was_reloaded(register, warehouse):
+    holders = [(1, 2, "0.5", ONE), (7, 8, "1", ONE)]
+    loaded = register(person_edges=holders, company_edges=[(2, 3, "0.5", ONE)])
+    reloaded = register(person_edges=holders, company_edges=[(2, 4, "0.5", ONE)])
+    holdings.publish_day(loaded, warehouse, ONE)
+    holdings.verify_day(loaded, warehouse, ONE)
+    with pytest.raises(holdings.StaleResultError, match="2 holder.*such as 1"):
+        holdings.verify_day(reloaded, warehouse, ONE)
+
+
 def test_backfill_skips_finished_days_and_redoes_half_written_ones(register, warehouse, frame):
     source = register(person_edges=[(1, 2, "0.5", ONE), (2, 3, "0.25", THREE)])
     totals = holdings.totals_table(5)
@@ -85,7 +95,10 @@ def test_validation_puts_each_row_in_one_table_and_a_rerun_replaces_both(registe
     rows = [(1, 2, None, ONE), (1, 1, "-2", ONE), (None, 2, "?", ONE), (1, 2, "", ONE)]
     intake.validate(register(company_edges=rows), warehouse)
     accepted = [("company", 1, 2, 0.0, ONE), ("company", 1, 1, -2.0, ONE)]
-    refused = [("company", ONE, None, 2, "?", "null_id"), ("company", ONE, 1, 2, "", "unreadable_ratio")]
+    refused = [
+        ("company", ONE, None, 2, "?", "null_id"),
+        ("company", ONE, 1, 2, "", "unreadable_ratio"),
+    ]
     assert_rows(warehouse.read(intake.ACCEPTED_EDGES), accepted)
     assert_rows(warehouse.read(intake.QUARANTINE), refused)
 
@@ -172,13 +185,34 @@ def test_owner_register_is_replaced_day_by_day(register, warehouse):
     assert_rows(warehouse.read(disclosure.BENEFICIAL_OWNERS), [(2, 1, None, 0.25, False, ONE)])
 
 
-def test_only_an_oversized_chart_is_split(register, tmp_path):
+def test_only_an_oversized_chart_is_split(spark, register, tmp_path):
     crowded = [(person, 1, "0.1", ONE) for person in range(100, 140)]
     source = register(person_edges=[*crowded, (7, 2, "0.05", ONE), (8, 2, "0.04", ONE)])
-    path = Path(disclosure.export_charts(source, str(tmp_path), ONE, max_edges=10))
+    disclosure.export_charts(source, Warehouse(spark, "charts", tmp_path), ONE, max_edges=10)
+    path = tmp_path / disclosure.CHARTS.name / f"dt={ONE}"
     lines = [line for file in path.glob("*.json") for line in file.read_text().splitlines()]
     *large, small = sorted(map(json.loads, lines), key=lambda document: document["company"])
     edge = {"tier": 1, "srcid": 7, "dstid": 2, "ratio": 0.05}
     assert small == {"company": 2, "part": 1, "parts": 1, "edges": [edge]}
-    assert sorted((chart["part"], chart["parts"]) for chart in large) == [(n, 4) for n in (1, 2, 3, 4)]
+    numbering = sorted((chart["part"], chart["parts"]) for chart in large)
+    assert numbering == [(1, 4), (2, 4), (3, 4), (4, 4)]
     assert sorted(e["srcid"] for chart in large for e in chart["edges"]) == list(range(100, 140))
+
+
+def test_scores_are_published_with_their_quality(register, warehouse):
+    source = register(
+        person_edges=[(1, 2, None, TWO), (10, 2, "0.9", TWO)],
+        companies=[(2, None, None, None, None, None)],
+        company_reviews=[(1, 2, False)],
+    )
+    scoring.publish_ratio_estimates(source, warehouse, TWO)
+    scoring.publish_shell_scores(source, warehouse, TWO)
+    scoring.publish_anomalies(source, warehouse, ONE, TWO)
+    estimates = [(1, 2, False, 0.5, TWO), (10, 2, True, 0.5, TWO)]
+    assert_rows(warehouse.read(scoring.RATIO_ESTIMATES), estimates)
+    assert_rows(warehouse.read(scoring.SHELL_SCORES), [(2, False, False, 1 / 3, TWO)])
+    assert_rows(warehouse.read(scoring.ANOMALIES), [(2, 1, 0.0, [], TWO)])
+    record = warehouse.read(scoring.MODEL_QUALITY).collect()
+    quality = {(row.scores, row.metric): row.value for row in record}
+    assert quality["ratio_estimates", "held_out_error"] == pytest.approx(0.4)
+    assert quality["shell_scores", "held_out_auc"] is None

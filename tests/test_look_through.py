@@ -6,10 +6,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from stakelens.operators.checksums import mismatched_holders
 from stakelens.operators.edges import collapse, decode
 from stakelens.operators.graph import Graph
 from stakelens.operators.nested import explode_holdings, merge_routes, nested_holdings
 from stakelens.operators.refresh import refresh_routes
+from stakelens.operators.undisclosed import possible_owners
 from stakelens.operators.walks import routes, stakes
 from tests.brute_force import all_walks
 from tests.compare import assert_rows
@@ -112,3 +114,23 @@ def test_a_refresh_recomputes_only_branches_that_reach_the_change(edges):
     marked = routes(graph).withColumn("ratio", F.lit(-1.0))
     recomputed = refresh_routes(marked, graph, edges([(7, 8, 1.0)])).where("ratio > 0")
     assert_rows(recomputed.select("id", "child").distinct(), [(n, n + 1) for n in range(3, 8)])
+
+
+@pytest.mark.parametrize("max_hops", [1, 5])
+def test_checksums_find_wrong_missing_doubled_and_misplaced_stakes(frame, edges, max_hops):
+    rows = [(holder, company, 0.5) for holder, company, _ in random_edges(5)]
+    right = listed_routes(rows, max_hops)
+    wrong, missing, doubled, misplaced, *_ = {row[0]: row for row in right}.values()
+    damaged = [row for row in right if row not in (wrong, missing, misplaced)]
+    damaged += [(*wrong[:3], wrong[3] * 1.001), doubled, (*misplaced[:2], 99, misplaced[3])]
+    published = frame(damaged, "id long, child long, company long, ratio double")
+    found = mismatched_holders(published, Graph(edges(rows)), max_hops).select("id")
+    assert_rows(found, [row[:1] for row in (wrong, missing, doubled, misplaced)])
+
+
+def test_an_undisclosed_ratio_may_be_all_that_the_others_leave_over(spark, frame):
+    # Company 10 has 60% unaccounted for, and company 20 only 10%.
+    rows = [(1, 5, 0.5, True), (5, 10, 0.0, False), (2, 10, 0.4, True)]
+    rows += [(1, 20, 0.0, False), (2, 20, 0.9, True)]
+    flagged = frame(rows, "srcid long, dstid long, ratio double, is_disclosed boolean")
+    assert_rows(possible_owners(flagged, persons=spark.range(1, 3)), [(10, 1, 0.0, 0.3)])

@@ -26,7 +26,8 @@ def test_estimated_ratios_beat_the_median(spark, data_root):
     disclosed = {(s, d): ratio for s, d, ratio, known in fetch(folder, DISCLOSURE) if known}
     median = statistics.median(ratio for (srcid, _), ratio in disclosed.items() if srcid % 10)
     scored = estimate_ratios(FolderRegister(spark, folder).raw_edges(REPORT_DAY))
-    checked = [(disclosed[row[:2]], row.predicted) for row in scored.rows.where("held_out").collect()]
+    held_out = scored.rows.where("held_out").collect()
+    checked = [(disclosed[row[:2]], row.predicted) for row in held_out]
     checked = [(truth, guess) for truth, guess in checked if 0 <= truth <= 1]
     error = statistics.mean(abs(truth - guess) for truth, guess in checked)
     baseline = statistics.mean(abs(truth - median) for truth, _ in checked)
@@ -37,7 +38,8 @@ def test_estimated_ratios_beat_the_median(spark, data_root):
 
 def test_held_out_ratios_do_not_influence_estimates(spark, odd_folder, tmp_path):
     rows = estimates.missing_ratio_model(spark, odd_folder).collect()
-    wanted = [(s, d, known) for s, d, _, known in fetch(odd_folder, DISCLOSURE) if not known or s % 10 == 0]
+    pairs = fetch(odd_folder, DISCLOSURE)
+    wanted = [(s, d, known) for s, d, _, known in pairs if not known or s % 10 == 0]
     assert_rows([row[:3] for row in rows], wanted)
     assert all(0 <= row.predicted <= 1 for row in rows)
 
@@ -53,7 +55,8 @@ def test_held_out_ratios_do_not_influence_estimates(spark, odd_folder, tmp_path)
 def test_shell_scores_rank_held_out_verdicts(spark, data_root):
     folder = str(data_root / "sf0.1")
     companies, reviews = (table(spark, folder, name) for name in ("companies", "company_reviews"))
-    scored = score_shells(*graph_and_persons(spark, folder, REPORT_DAY), companies, reviews, REPORT_DAY)
+    graph, persons = graph_and_persons(spark, folder, REPORT_DAY)
+    scored = score_shells(graph, persons, companies, reviews, REPORT_DAY)
     checked = scored.rows.where("held_out AND label IS NOT NULL").collect()
     others = sorted(row.score for row in checked if not row.label)
     shells = [row.score for row in checked if row.label]
@@ -84,7 +87,8 @@ def test_models_answer_without_anything_to_learn_from(spark, tmp_path):
         companies=[(2, None, None, None, None, None)],
         company_reviews=[(1, 2, False)],
     )
-    assert_rows(estimates.missing_ratio_model(spark, folder), [(1, 2, False, 0.5), (10, 2, True, 0.5)])
+    even_shares = [(1, 2, False, 0.5), (10, 2, True, 0.5)]
+    assert_rows(estimates.missing_ratio_model(spark, folder), even_shares)
     assert_rows(estimates.shell_company_model(spark, folder), [(2, False, False, 1 / 3)])
 
 

@@ -6,7 +6,7 @@ from itertools import pairwise
 
 import pytest
 
-from stakelens.plans import edges, estimates, holdings, owners, screening, structure
+from stakelens.plans import edges, estimates, holdings, owners, screening, structure, tables
 from tests import brute_force
 from tests.brute_force import all_walks, fetch, read_edges
 from tests.compare import assert_rows
@@ -18,7 +18,8 @@ def test_control_closure(spark, folder):
 
 
 def test_blocked_companies(spark, folder):
-    members = fetch(folder, "SELECT list_name, entity_id FROM watchlist WHERE COLUMNS(*) IS NOT NULL")
+    listed = "SELECT list_name, entity_id FROM watchlist WHERE COLUMNS(*) IS NOT NULL"
+    members = fetch(folder, listed)
     expected = list(brute_force.blocked(read_edges(folder), members))
     assert max(wave for _, _, wave, _ in expected) > 1
     assert_rows(screening.watchlist_blocked_companies(spark, folder), expected)
@@ -70,6 +71,20 @@ def test_pruned_stakes_keep_every_material_walk(spark, folder):
         assert material[pair] - 1e-9 <= ratio <= full[pair] + 1e-9
 
 
+def test_outdated_holders(spark, folder):
+    moved, held = Counter(), Counter()
+    for sign, day in ((-1, DAYS[-2]), (1, DAYS[-1])):
+        for holder, company, ratio in fetch(folder, "SELECT id, company, ratio FROM stakes", day):
+            moved[holder, company] += sign * ratio
+            held[holder] += abs(ratio)
+    clearly, slightly = (
+        {holder for (holder, _), move in moved.items() if abs(move) > share * held[holder]}
+        for share in (1e-6, 1e-12)
+    )
+    found = {row.id for row in tables.holdings_outdated(spark, folder).collect()}
+    assert clearly and clearly <= found <= slightly < set(held)
+
+
 def test_voting_power(spark, folder):
     shareholders = defaultdict(dict)
     for holder, company, ratio in read_edges(folder):
@@ -97,7 +112,8 @@ def test_reach_counts(spark, folder):
 
 
 def test_stake_quantiles(spark, folder):
-    groups = dict(fetch(folder, "SELECT min_hops, list(ratio ORDER BY ratio) FROM stakes GROUP BY 1"))
+    by_distance = "SELECT min_hops, list(ratio ORDER BY ratio) FROM stakes GROUP BY min_hops"
+    groups = dict(fetch(folder, by_distance))
     rows = sorted(estimates.approx_stake_quantiles(spark, folder).collect())
     percentiles = (10, 25, 50, 75, 90, 99)
     assert [row[:2] for row in rows] == [(h, pct) for h in sorted(groups) for pct in percentiles]

@@ -94,7 +94,8 @@ def test_voting_power_among_more_holders_than_seats(edges):
     expected = {(c, n): power for c, r in companies.items() for n, power in enumerate(banzhaf(r))}
     found = banzhaf_power(edges([*rows, (0, -4, 1e-15)])).collect()
     assert len(found) == len(rows) + 1
-    assert {row[:2]: row.power for row in found} == pytest.approx({**expected, (-4, 0): 1}, abs=0.02)
+    expected[-4, 0] = 1
+    assert {row[:2]: row.power for row in found} == pytest.approx(expected, abs=0.02)
 
 
 def test_the_day_filter_reaches_both_scans(spark, odd_folder, plan_of):
@@ -103,7 +104,8 @@ def test_the_day_filter_reaches_both_scans(spark, odd_folder, plan_of):
 
 def test_the_look_through_uses_equi_joins_and_no_python(edges, plan_of):
     plan = plan_of(routes(Graph(edges([(1, 2, 0.5), (2, 3, 0.5)]))))
-    assert not any(word in plan for word in ("Cartesian", "NestedLoop", "Python", "SinglePartition"))
+    for unwanted in ("Cartesian", "NestedLoop", "Python", "SinglePartition"):
+        assert unwanted not in plan
 
 
 def test_rankings_are_cut_before_the_shuffle(spark, odd_folder, plan_of):

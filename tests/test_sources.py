@@ -49,10 +49,11 @@ def test_text_exports_keep_every_value(spark, frame, tmp_path):
     texts += [None, "null", "\\N", '""', "long " * 5000, *READABLE, *UNREADABLE]
     rows = [(n, None, text, "20240101") for n, text in enumerate(texts)]
     rows += [(None, None, None, "00000102"), (SMALLEST_ID, LARGEST_ID, "", "00000102")] * 2
-    write_export(frame(rows, EDGE_ROW), str(tmp_path))
-    days = exported_days(spark, str(tmp_path))
+    folder = str(tmp_path / "export")
+    write_export(frame(rows, EDGE_ROW), folder)
+    days = exported_days(spark, folder)
     assert days == ["00000102", "20240101"]
-    assert_rows(read_export(spark, str(tmp_path), days), rows)
+    assert_rows(read_export(spark, folder, days), rows)
 
 
 @pytest.mark.parametrize(

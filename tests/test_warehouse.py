@@ -55,7 +55,8 @@ def test_wrong_partition_values_are_refused_before_writing(spark, warehouse, fra
 def test_only_the_named_partition_is_overwritten(warehouse, frame, configure, mode):
     configure("spark.sql.sources.partitionOverwriteMode", mode)
     loaded = [(1, 2, day, kind) for day in ("d1", "d2") for kind in ("x", "it's")]
-    warehouse.overwrite_partitions(TWO_LEVELS, frame(loaded, "a int, b int, dt string, kind string"))
+    schema = "a int, b int, dt string, kind string"
+    warehouse.overwrite_partitions(TWO_LEVELS, frame(loaded, schema))
     offered = frame([("extra", 8, "d9", 7)], "other string, b int, dt string, a int")
     for _ in range(2):
         warehouse.overwrite_partition(TWO_LEVELS, offered, "d1", "it's")
