@@ -1,8 +1,12 @@
-"""Business circles: tightly tied parts of the ownership network, with or without a majority."""
+"""Business circles: tightly tied parts of the ownership network, with or without a majority.
 
-from __future__ import annotations
+Circles grow by affinity clustering (Bateni et al., 2017) on the ratios, ignoring direction: in each
+stage, every circle joins the neighbour that it is closest to. Two bars keep that from chaining the
+whole network together. Unlike modularity, neither depends on the size of the graph, so circles do
+not coarsen as the register grows.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,53 +14,44 @@ from pyspark.sql import functions as F
 from stakelens.functions.ratios import clamp
 from stakelens.operators.components import final_labels, name_parts
 from stakelens.operators.control import follow_to_top
-from stakelens.operators.edges import ends, vertices
+from stakelens.operators.edges import ends
 from stakelens.operators.graph import Graph
 from stakelens.operators.skew import balanced_join
 from stakelens.sources.scratch import Stored, materialize, store
 
-# The average tie per pair of members that two circles need to merge, stage by stage.
-DENSITIES = (0.01, 0.01, 0.005, 0.002)
+STAGES = 3
+# Two circles merge only if their tie is this much per pair of members. So a listed company does
+# not absorb its small shareholders.
+MIN_DENSITY = 0.002
+# Their tie must also be this part of all ties of one of them. So a single holding does not fuse
+# two circles that are each well knit.
+MIN_SHARE = 0.1
 # An undisclosed ratio is stored as 0 but is still a tie, of this strength.
 UNDISCLOSED_TIE = 0.01
 # Ties are counted in whole millionths, so their sums do not depend on the order of addition.
 _UNITS = 1_000_000
 
 
-def business_circles(edges: DataFrame, densities: Sequence[float] = DENSITIES) -> DataFrame:
+def business_circles(edges: DataFrame, stages: int = STAGES) -> DataFrame:
     """``(id, community, members, inside_share)`` for every id; its smallest id names a circle.
 
-    Average-linkage affinity clustering (Bateni et al., 2017) on the ratios, ignoring direction.
-    In each stage every circle joins the neighbour it is most densely tied to, if that density
-    reaches the stage's bar. Density falls with the sizes of both circles, so thin cross-holdings
-    do not chain the network together, and a listed company does not absorb its small shareholders.
-    Unlike modularity, the bar does not depend on the size of the graph. Every circle is connected.
-
-    ``inside_share`` is the part of an id's own ties that stays in its circle.
+    Every circle is connected. ``inside_share`` is the part of an id's own ties that stays in it.
     """
     ratio = F.col("ratio")
-    tie = F.round(F.when(ratio == 0, UNDISCLOSED_TIE).otherwise(clamp(ratio)) * _UNITS).cast("long")
+    tie = F.rint(F.when(ratio == 0, UNDISCLOSED_TIE).otherwise(clamp(ratio)) * _UNITS).cast("long")
     graph = Graph(edges.select("srcid", "dstid", tie.alias("tie")))
-    sizes = vertices(graph.edges).withColumn("members", F.lit(1).cast("long"))
+    alone = ends(graph.edges, "tie").groupBy("id").agg(F.sum("tie").alias("strength"))
     ties = _ties_between(graph.edges, "srcid", "dstid")
-    merges: list[Stored] = []
-    for density in densities:
-        if merges:
-            labels = merges[-1].rows
-            sizes = labels.groupBy("label").agg(F.sum("members")).toDF("id", "members")
-            ties = _ties_between(ties.join_on_both(labels), "src_label", "dst_label")
-        merged = sizes.join(_join_closest(ties, sizes, density), "id", "left")
-        merges.append(store(merged.withColumn("label", F.coalesce("label", "id"))))
-    circles = materialize(name_parts(final_labels(merges), "community"))
-    inside = (F.col("src_community") == F.col("dst_community")).alias("inside")
-    labelled = graph.join_on_both(circles.select("id", "community")).select("*", inside)
-    share = F.try_divide(F.sum(F.when(F.col("inside"), F.col("tie"))), F.sum("tie"))
-    shares = (
-        ends(labelled, "tie", "inside")
-        .groupBy("id")
-        .agg(F.coalesce(share, F.lit(0.0)).alias("inside_share"))
-    )
-    return circles.join(shares, "id")
+    merges = [_join_closest(alone.selectExpr("*", "1L AS members"), ties)]
+    for _ in range(stages - 1):
+        labels = merges[-1].rows
+        circles = labels.groupBy(F.col("label").alias("id")).agg(
+            F.sum("strength").alias("strength"), F.sum("members").alias("members")
+        )
+        ties = _ties_between(ties.join_on_both(labels), "src_label", "dst_label")
+        merges.append(_join_closest(circles, ties))
+    named = materialize(name_parts(final_labels(merges), "community"))
+    return named.join(_inside_shares(graph, named.select("id", "community")), "id")
 
 
 def _ties_between(edges: DataFrame, one: str, other: str) -> Graph:
@@ -68,19 +63,38 @@ def _ties_between(edges: DataFrame, one: str, other: str) -> Graph:
     )
 
 
-def _join_closest(ties: Graph, sizes: DataFrame, min_density: float) -> DataFrame:
-    """``(id, label)`` for the circles that merge in this stage."""
-    density = F.col("tie") / (F.col("src_members").cast("double") * F.col("dst_members"))
-    closeness = F.struct(density.alias("density"), "srcid", "dstid").alias("closeness")
-    dense = ties.join_on_both(sizes).where(density >= min_density * _UNITS).select("*", closeness)
-    choices = store(
-        ends(dense, "closeness").groupBy("id").agg(F.max_by("other", "closeness").alias("parent"))
-    )
+def _join_closest(circles: DataFrame, ties: Graph) -> Stored:
+    """The circles ``(id, strength, members)`` with the ``label`` of the circle they merge into."""
+    choices = store(_closest_neighbours(circles, ties))
     # Closeness orders all ties strictly, so the only loops are two circles choosing each other.
     # The smaller of the two drops its choice and becomes the top of the merged circle.
-    returned = choices.rows.toDF("parent", "returned")
-    links = balanced_join(choices, returned, ["parent"], spread_by="id").where(
-        (F.col("returned") != F.col("id")) | (F.col("id") > F.col("parent"))
+    returned = choices.rows.selectExpr("id AS parent", "parent AS returned")
+    links = balanced_join(choices, returned, ["parent"], spread_by="id")
+    forest = links.where("returned <> id OR id > parent")
+    tops = follow_to_top(forest.withColumn("ratio", F.lit(1.0)))
+    merged = circles.join(tops.select("id", "top"), "id", "left")
+    return store(merged.selectExpr("id", "strength", "members", "coalesce(top, id) AS label"))
+
+
+def _closest_neighbours(circles: DataFrame, ties: Graph) -> DataFrame:
+    """``(id, parent)``: of the ties that clear both bars, the one that both ends need most."""
+    tie = F.col("tie").cast("double")
+    is_dense = tie / F.col("src_members") / F.col("dst_members") >= MIN_DENSITY * _UNITS
+    is_material = tie >= MIN_SHARE * F.least("src_strength", "dst_strength")
+    mutual_share = (tie / F.col("src_strength")) * (tie / F.col("dst_strength"))
+    eligible = (
+        ties.join_on_both(circles)
+        .where(is_dense & is_material)
+        .withColumn("closeness", F.struct(mutual_share, "srcid", "dstid"))
+    )
+    closest = F.max_by("other", "closeness").alias("parent")
+    return ends(eligible, "closeness").groupBy("id").agg(closest)
+
+
+def _inside_shares(graph: Graph, communities: DataFrame) -> DataFrame:
+    """``(id, inside_share)``; it is 0 for an id whose ties have no strength."""
+    ties = graph.join_on_both(communities).selectExpr(
+        "srcid", "dstid", "tie", "if(src_community = dst_community, tie, 0) AS inside"
     )
-    tops = follow_to_top(links.withColumn("ratio", F.lit(1.0)))
-    return tops.select("id", F.col("top").alias("label"))
+    share = F.coalesce(F.try_divide(F.sum("inside"), F.sum("tie")), F.lit(0.0))
+    return ends(ties, "tie", "inside").groupBy("id").agg(share.alias("inside_share"))

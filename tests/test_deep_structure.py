@@ -97,3 +97,11 @@ def test_planted_circles_are_recovered(edges):
     rows += [(member, 1000, 1e-5) for member in range(0, 300, 3)]
     found = business_circles(edges(rows)).select("id", "community", "members")
     assert_rows(found, [(n, n - n % 10, 10) for n in range(300)] + [(1000, 1000, 1)])
+
+
+def test_one_large_holding_does_not_fuse_two_well_knit_circles(edges):
+    circles = [range(start, start + 6) for start in range(0, 120, 6)]
+    rows = [(*pair, 0.15) for circle in circles for pair in permutations(circle, 2)]
+    rows += [(one[0], other[3], 0.2) for one, other in pairwise(circles)]
+    found = business_circles(edges(rows)).select("id", "community", "members")
+    assert_rows(found, [(n, n - n % 6, 6) for n in range(120)])
