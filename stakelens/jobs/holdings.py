@@ -5,6 +5,7 @@ Table names carry the depth, so results of different depths are never mixed in o
 
 from __future__ import annotations
 
+import logging
 from itertools import batched
 
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ _COMPANY = Field("company", "bigint", "the company held")
 _RATIO = Field("ratio", "double", "the stake, 1.0 being the whole company")
 _VALUES = Field("values", "map<bigint,map<bigint,double>>", "stakes by first company and company")
 
+log = logging.getLogger(__name__)
+
 
 class StaleResultError(RuntimeError):
     """A published day does not follow from that day's edges, and should be published again."""
@@ -134,6 +137,7 @@ def backfill(
     recorded = warehouse.read(progress).where(F.col("dt").between(first_day, last_day))
     finished = {row.dt for row in recorded.select("dt").collect()}
     pending = [day for day in days if day not in finished][:max_days]
+    log.info("%d of %d days were finished; writing %d", len(finished), len(days), len(pending))
     for some_days in batched(pending, days_per_pass):
         with scratch_scope():
             graph = Graph(side_by_side(decode(register.raw_edges(*some_days)), some_days))

@@ -100,14 +100,14 @@ def rank_anomalies(profiles: DataFrame) -> DataFrame:
 
     The score is in bits, and 0 for a company that is in the commonest bin of every feature.
     """
-    peer_group = F.least(_doublings("holders"), F.lit(4))
+    bins, peer_group = _bins(), F.least(_doublings("holders"), F.lit(4))
     cells = [
         F.struct(
-            F.lit(name).alias("feature"),
+            F.lit(at).alias("feature"),
             (F.lit(-1) if name == "holders" else peer_group).cast("int").alias("peers"),
             value.cast("int").alias("bin"),
         )
-        for name, value in _bins().items()
+        for at, (name, value) in enumerate(bins.items())
     ]
     binned = materialize(profiles).select("company_id", F.inline(F.array(*cells)))
     commonest = F.max("count").over(Window.partitionBy("feature", "peers"))
@@ -116,13 +116,17 @@ def rank_anomalies(profiles: DataFrame) -> DataFrame:
         .count()
         .withColumn("bits", F.log2(commonest / F.col("count")))
     )
-    notable = F.when(F.col("bits") >= _REASON_BITS, F.struct("bits", "feature"))
-    reasons = F.slice(F.sort_array(F.collect_list(notable), asc=False), 1, _MAX_REASONS)
+    rarities = [
+        F.expr(f"struct(max(bits) FILTER (WHERE feature = {at}) AS bits, '{name}' AS name)")
+        for at, name in enumerate(bins)
+    ]
+    notable = F.filter(F.array(*rarities), lambda rarity: rarity["bits"] >= _REASON_BITS)
+    reasons = F.slice(F.sort_array(notable, asc=False), 1, _MAX_REASONS)
     # The histograms have at most 64 bins for each of 5 peer groups and 14 features.
     scores = (
         binned.join(F.broadcast(histograms), ["feature", "peers", "bin"])
         .groupBy(F.col("company_id").alias("company"))
-        .agg(F.round(F.sum("bits"), 2).alias("score"), reasons["feature"].alias("reasons"))
+        .agg(F.round(F.sum("bits"), 2).alias("score"), reasons["name"].alias("reasons"))
     )
     return _with_rank(materialize(scores)).select("company", "rank", "score", "reasons")
 

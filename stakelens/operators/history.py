@@ -17,6 +17,7 @@ from stakelens.functions.ratios import at_least
 from stakelens.operators.edges import person_days, ratio_on, side_by_side
 from stakelens.operators.graph import Graph
 from stakelens.operators.owners import OWNER_THRESHOLD
+from stakelens.operators.refresh import holders_above
 from stakelens.operators.walks import MAX_HOPS, Measure, stake_by, stakes
 from stakelens.sources.scratch import materialize
 
@@ -29,11 +30,10 @@ def stake_on(day: str) -> Measure:
     return stake_by(ratio_on(day))
 
 
-def check_comparable(days: Sequence[str]) -> Sequence[str]:
-    """Return the days unchanged, or raise ``ValueError`` if there is nothing to compare."""
-    if len(days) < 2:
-        raise ValueError("a comparison needs at least two days")
-    return days
+def overlapping_spans(days: Sequence[str]) -> list[Sequence[str]]:
+    """Cut a range into spans that fit side by side, each starting on the day the last one ends."""
+    starts = range(0, max(len(days) - 1, 1), DAYS_PER_PASS - 1)
+    return [days[start : start + DAYS_PER_PASS] for start in starts]
 
 
 def day_over_day(rows: DataFrame, keys: Sequence[str], days: Sequence[str]) -> DataFrame:
@@ -44,8 +44,10 @@ def day_over_day(rows: DataFrame, keys: Sequence[str], days: Sequence[str]) -> D
             F.col(ratio_on(before)).alias("old_ratio"),
             F.col(ratio_on(day)).alias("new_ratio"),
         )
-        for before, day in pairwise(check_comparable(days))
+        for before, day in pairwise(days)
     ]
+    if not steps:
+        raise ValueError("a comparison needs at least two days")
     return (
         rows.select(*keys, F.inline(F.array(*steps)))
         .where(~F.col("old_ratio").eqNullSafe(F.col("new_ratio")))
@@ -100,15 +102,17 @@ def stake_moves(
 ) -> DataFrame:
     """``(id, company, old_ratio, new_ratio, passive)``: stakes that moved between two days.
 
-    A move is passive if the holder's own direct holdings did not change.
+    Only the holders above a changed edge are looked through. A move is passive if the holder's
+    own direct holdings did not change.
     """
     old, new = F.col(ratio_on(before)), F.col(ratio_on(day))
-    traders = graph.edges.where(~old.eqNullSafe(new)).select(F.col("srcid").alias("id")).distinct()
+    changed = graph.where(~old.eqNullSafe(new))
+    first = graph.held_by(holders_above(graph, changed.edges, max_hops)).stored()
     move = F.abs(F.coalesce(new, F.lit(0.0)) - F.coalesce(old, F.lit(0.0)))
     return (
-        stakes(graph, (stake_on(before), stake_on(day)), max_hops)
+        stakes(graph, (stake_on(before), stake_on(day)), max_hops, first)
         .where(at_least(move, min_move))
-        .join(materialize(traders).withColumn("traded", F.lit(True)), "id", "left")
+        .join(materialize(changed.holders()).withColumn("traded", F.lit(True)), "id", "left")
         .select(
             "id",
             "company",
@@ -126,7 +130,6 @@ def owner_changes(
     max_hops: int = MAX_HOPS,
 ) -> DataFrame:
     """``(dt, company, person, change_kind, ratio)``: beneficial owners gained and lost, daily."""
-    check_comparable(days)
     graph = Graph(side_by_side(decoded, days))
     persons = materialize(person_days(decoded, days))
     columns = [ratio_on(day) for day in days]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stakelens.functions.ratios import is_finite, times
 from stakelens.operators.edges import ends
 from stakelens.operators.graph import Graph, Subgraph
-from stakelens.operators.walks import MAX_HOPS, MIN_HOPS, STAKE, check_hops, stakes
+from stakelens.operators.walks import MAX_HOPS, check_hops, stakes
 from stakelens.sources.scratch import materialize
 
 # Trimming goes on while a pass leaves less than this share of the edges.
@@ -36,21 +36,65 @@ def loop_core(graph: Graph) -> Graph:
 
 
 def self_ownership(graph: Graph, companies: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
-    """``(company, ratio, shortest_loop, circular_capital)``: each company's stake in itself."""
-    capitals = companies.where(is_finite(F.col("capital"))).select(
-        F.col("company_id").alias("company"), "capital"
+    """``(company, ratio, shortest_loop, circular_capital)``: each company's stake in itself.
+
+    A walk back to a company is cut where it first meets its best-connected id. Both parts are
+    searched from that id, so the many companies around a hub are never paired with one another.
+    """
+    ranked = _ranked(loop_core(graph))
+    back = _walks_at_top(ranked, check_hops(max_hops), leaving=True)
+    there = _walks_at_top(ranked, max_hops - 1, leaving=False).selectExpr(
+        "top", "company", "hops AS hops_there", "product AS product_there"
     )
-    return (
-        stakes(loop_core(graph), (STAKE, MIN_HOPS), max_hops)
-        .where(F.col("id") == F.col("company"))
-        .join(capitals, "company", "left")
-        .select(
+    closed = (
+        back.join(there, ["top", "company"], "left")
+        .where("hops_there IS NOT NULL OR company = top.id")
+        .selectExpr(
             "company",
-            "ratio",
-            F.col("min_hops").alias("shortest_loop"),
-            times(F.col("ratio"), F.col("capital")).alias("circular_capital"),
+            "hops + coalesce(hops_there, 0) AS hops",
+            "product * coalesce(product_there, 1) AS product",
         )
     )
+    capitals = companies.where(is_finite(F.col("capital")))
+    return (
+        closed.where(F.col("hops") <= max_hops)
+        .groupBy("company")
+        .agg(F.sum("product").alias("ratio"), F.min("hops").alias("shortest_loop"))
+        .join(capitals.selectExpr("company_id AS company", "capital"), "company", "left")
+        .withColumn("circular_capital", times(F.col("ratio"), F.col("capital")))
+        .drop("capital")
+    )
+
+
+def _ranked(graph: Graph) -> Graph:
+    """The edges with ``src_rank`` and ``dst_rank``, which order ids by their number of edges."""
+    rank = F.struct(F.count(F.lit(1)).alias("degree"), "id").alias("rank")
+    return Graph(graph.join_on_both(ends(graph.edges).groupBy("id").agg(rank)))
+
+
+def _walks_at_top(ranked: Graph, max_hops: int, leaving: bool) -> DataFrame:
+    """``(top, company, hops, product)``: walks on which no id outranks the one at the ``top`` end.
+
+    Walks ``leaving`` the top may pass it again. The others arrive there for the first time.
+    """
+    if leaving:
+        near, far, follow, allowed = "src", "dst", ranked.join_on_holder, "dst_rank <= top"
+    else:
+        near, far, follow, allowed = "dst", "src", ranked.join_on_company, "src_rank < top"
+    walks = single = (
+        ranked.edges.withColumnRenamed(f"{near}_rank", "top")
+        .where(allowed)
+        .selectExpr("top", f"{far}id AS company", "1 AS hops", "ratio AS product")
+    )
+    for _ in range(max_hops - 1):
+        walks = (
+            follow(walks.withColumnRenamed("company", f"{near}id"))
+            .where(allowed)
+            .groupBy("top", F.col(f"{far}id").alias("company"), F.expr("hops + 1 AS hops"))
+            .agg(F.expr("sum(product * ratio) AS product"))
+            .unionByName(single)
+        )
+    return walks
 
 
 def rings(edges: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
@@ -61,9 +105,7 @@ def rings(edges: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
     """
     if max_hops < 2:
         raise ValueError("a ring has at least two edges")
-    core = loop_core(Graph(edges.where(F.col("srcid") != F.col("dstid"))))
-    rank = F.struct(F.count(F.lit(1)).alias("degree"), "id").alias("rank")
-    ranked = Graph(core.join_on_both(ends(core.edges).groupBy("id").agg(rank)))
+    ranked = _ranked(loop_core(Graph(edges.where(F.col("srcid") != F.col("dstid")))))
     paths = ranked.edges.where(F.col("dst_rank") < F.col("src_rank")).select(
         F.col("src_rank").alias("start"),
         F.col("dstid").alias("srcid"),
@@ -86,7 +128,7 @@ def rings(edges: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
     open_rings = reduce(DataFrame.unionByName, by_length).withColumn("dstid", F.col("start.id"))
     smallest_at = F.array_position("ids", F.array_min("ids")).cast("int")
     rotated = F.slice(F.concat("ids", "ids"), smallest_at, F.size("ids"))
-    return open_rings.join(core.edges, ["srcid", "dstid"]).select(
+    return open_rings.join(ranked.edges, ["srcid", "dstid"]).select(
         F.array_join(rotated.cast("array<string>"), ">").alias("ring"),
         F.size("ids").alias("hops"),
         times(F.col("product"), F.col("ratio")).alias("ratio"),

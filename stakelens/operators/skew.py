@@ -17,9 +17,13 @@ from pyspark.sql import functions as F
 
 from stakelens.sources.scratch import Stored, store
 
-# Session setting: the most rows of one key that a single task should join.
+# Session setting: the most rows of one key that are joined in one place. It is small because each
+# of those rows may meet thousands of partners.
 SLICE_ROWS_SETTING = "spark.stakelens.sliceRows"
-DEFAULT_SLICE_ROWS = 250_000
+DEFAULT_SLICE_ROWS = 10_000
+# Session setting: a table of up to this many rows is not searched for hot keys.
+SMALL_TABLE_SETTING = "spark.stakelens.smallTableRows"
+DEFAULT_SMALL_TABLE_ROWS = 250_000
 # Slices grow with the table so that it fills no more than this many. That bounds the list of hot
 # keys, which is broadcast.
 MAX_HOT_KEYS = 100_000
@@ -37,15 +41,17 @@ class HotKeys:
 
     @classmethod
     def of(cls, table: Stored, keys: Sequence[str], spread_by: str) -> HotKeys:
-        """Estimate the rows per key; a table that fits one slice needs no job.
+        """Estimate the rows per key; a small table needs no job.
 
         The estimate decides only where rows are joined, never which. ``spread_by`` names a column
         that varies within a key. A row's slice is a hash of it, so a task that is run again sends
         every row to the same place.
         """
-        setting = table.rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))
-        slice_rows = max(int(setting), math.ceil(table.size / MAX_HOT_KEYS))
-        if table.size <= slice_rows:
+        settings = table.rows.sparkSession.conf
+        small_table = int(settings.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_ROWS)))
+        slice_rows = int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        slice_rows = max(slice_rows, math.ceil(table.size / MAX_HOT_KEYS))
+        if table.size <= max(small_table, slice_rows):
             return cls(tuple(keys), spread_by, None)
         one_in = max(1, slice_rows // _COUNTED_ROWS_PER_SLICE)
         counted = table.rows.where(F.xxhash64(*keys, spread_by) % one_in == 0)

@@ -60,7 +60,7 @@ def _boards(holdings: DataFrame) -> DataFrame:
     """``(dstid, seats, powers)``: the largest holders, smallest first, and their power."""
     by_size = Window.partitionBy("dstid").orderBy(F.desc("ratio"), F.desc("srcid"))
     # Boards are small but costly, and adaptive execution would pack them into few tasks by size.
-    tasks = int(holdings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = holdings.sparkSession.sparkContext.defaultParallelism
     powers = _play_ballots()("seats.ratio", "total", "squares")
     return (
         holdings.withColumn("place", F.row_number().over(by_size))

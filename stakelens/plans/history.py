@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,8 +78,10 @@ def edge_daily_diff(
     spark: SparkSession, folder: str, first_day: str = FIRST_DAY, last_day: str = LAST_DAY
 ) -> DataFrame:
     """The direct holdings added, removed and changed from each snapshot to the next."""
-    days = day_range(first_day, last_day)
-    return history.edge_differences(side_by_side(decoded_edges(spark, folder), days), days)
+    decoded = decoded_edges(spark, folder)
+    spans = history.overlapping_spans(day_range(first_day, last_day))
+    parts = [history.edge_differences(side_by_side(decoded, days), days) for days in spans]
+    return reduce(DataFrame.unionByName, parts)
 
 
 EDGE_DAILY_DIFF_SQL = f"""{EVERY_DAY},
@@ -143,8 +147,9 @@ def beneficial_owner_changes(
     spark: SparkSession, folder: str, first_day: str = FIRST_DAY, last_day: str = LAST_DAY
 ) -> DataFrame:
     """Who became, or stopped being, a beneficial owner of a company, day by day."""
-    days = day_range(first_day, last_day)
-    return history.owner_changes(decoded_edges(spark, folder, *days), days)
+    spans = history.overlapping_spans(day_range(first_day, last_day))
+    parts = [history.owner_changes(decoded_edges(spark, folder, *days), days) for days in spans]
+    return reduce(DataFrame.unionByName, parts)
 
 
 BENEFICIAL_OWNER_CHANGES_SQL = f"""{EVERY_DAY},

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from uuid import uuid4
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from stakelens.sources import filesystem
 from stakelens.sources.scratch import new_output_folder
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Field:
@@ -185,6 +188,7 @@ class Warehouse:
     def _insert(self, table: Table, clause: str, arguments: dict, rows: DataFrame) -> None:
         self.create(table)
         self.spark.sql(f"INSERT OVERWRITE {clause} SELECT * FROM {{rows}}", arguments, rows=rows)
+        log.info("wrote %s.%s", self.database, "/".join([table.name, *arguments.values()]))
 
     def _folder_of(self, table: Table, values: Sequence[str]) -> str:
         clause, arguments = self._partition(table, values)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from stakelens.sources.register import FolderRegister
 from stakelens.sources.scratch import Stored, scratch_scope, store
 from stakelens.streaming.tables import BatchTable
 
+log = logging.getLogger(__name__)
+
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch that first brings it. Needs update output mode.
@@ -104,3 +107,4 @@ class ChangeLogJob(StreamJob):
         batch = store(rows).in_session(self.spark)
         if batch.size:
             self.apply(batch, batch_id)
+        log.info("%s: batch %d brought %d new rows", type(self).__name__, batch_id, batch.size)

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from stakelens.operators.skew import SLICE_ROWS_SETTING
+from stakelens.operators.skew import SLICE_ROWS_SETTING, SMALL_TABLE_SETTING
 from stakelens.session import build_session
 from stakelens.sources.warehouse import Warehouse
 from tests.registers import odd_tables, write_register
@@ -18,8 +18,11 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "8",
+            # Tables are tiny here, and every task would otherwise clear pages sized for large ones.
+            "spark.buffer.pageSize": "1m",
+            SMALL_TABLE_SETTING: "0",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Far from UTC, and without a 30 December 2011: no result may depend on either.

@@ -4,6 +4,7 @@ import inspect
 
 import pytest
 
+from stakelens.operators import history
 from stakelens.plans import reports
 from tests.compare import assert_matches_sql
 from tests.registers import write_register
@@ -21,6 +22,12 @@ def test_report_matches_its_sql(spark, folder, name):
     assert_matches_sql(REPORTS[name](spark, folder), STATEMENTS[name], folder)
 
 
+@pytest.mark.parametrize("name", ["edge_daily_diff", "beneficial_owner_changes"])
+def test_a_long_range_of_days_is_compared_in_spans(spark, odd_folder, monkeypatch, name):
+    monkeypatch.setattr(history, "DAYS_PER_PASS", 4)
+    assert_matches_sql(REPORTS[name](spark, odd_folder), STATEMENTS[name], odd_folder)
+
+
 @pytest.fixture(scope="module")
 def empty_folder(tmp_path_factory):
     return write_register(tmp_path_factory.mktemp("empty"))

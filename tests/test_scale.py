@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from stakelens.operators import shareholders
+from stakelens.operators.components import cross_holding_groups
 from stakelens.operators.graph import Graph
-from stakelens.operators.loops import rings
+from stakelens.operators.loops import rings, self_ownership
 from stakelens.operators.signals import with_previous
-from stakelens.operators.skew import SLICE_ROWS_SETTING, balanced_join
+from stakelens.operators.skew import DEFAULT_SLICE_ROWS, SLICE_ROWS_SETTING, HotKeys, balanced_join
 from stakelens.operators.voting import banzhaf_power
 from stakelens.operators.walks import routes
 from stakelens.plans.inputs import REPORT_DAY, day_edges
@@ -88,6 +89,29 @@ def test_rings_around_a_hub_do_not_multiply(spark):
     assert_rows(found.groupBy("hops", "ratio").count(), [(2, 0.25, 100_000)])
 
 
+def test_self_ownership_around_a_hub_does_not_pair_the_spokes(spark, frame):
+    spokes, up, down = 2**17, 2.0**-17, 0.5
+    ids = spark.range(1, spokes + 1)
+    both_ways = ids.select("id", F.lit(0), F.lit(up)).union(ids.select(F.lit(0), "id", F.lit(down)))
+    companies = frame([], "company_id bigint, capital double")
+    found = self_ownership(Graph(both_ways.toDF("srcid", "dstid", "ratio")), companies)
+    expected = [(0.5 + 0.25, 2, 1), (up * down * (1 + 0.5), 2, spokes)]
+    assert_rows(found.groupBy("ratio", "shortest_loop").count(), expected)
+
+
+def test_one_giant_cross_holding_group_is_found_without_listing_its_pairs(spark):
+    spokes = spark.range(1, 50_001)
+    both_ways = spokes.select("id", F.lit(0)).union(spokes.select(F.lit(0), "id"))
+    found = cross_holding_groups(both_ways.toDF("srcid", "dstid").withColumn("ratio", F.lit(0.5)))
+    assert_rows(found.groupBy("group_id", "members").count(), [(0, 50_001, 50_001)])
+
+
+def test_estimated_slices_fit_the_sizes_of_hot_keys(spark):
+    third_in_one_key = spark.range(600_000).selectExpr("if(id % 3 = 0, -1, id div 1000) k", "id")
+    ((key, slices),) = HotKeys.of(store(third_in_one_key), ["k"], spread_by="id").slices.collect()
+    assert (key, slices) == (-1, pytest.approx(200_000 / DEFAULT_SLICE_ROWS, rel=0.1))
+
+
 def test_voting_power_among_more_holders_than_seats(edges):
     companies = {-1: [0.02, 0.01] + [0.001] * 900, -2: [0.001] * 601, -3: [0.3, 0.3] + [1e-6] * 700}
     rows = [(n, company, r) for company, ratios in companies.items() for n, r in enumerate(ratios)]
