@@ -78,11 +78,15 @@ def structure_features(graph: Graph, persons: DataFrame) -> DataFrame:
 def _traced_to_persons(graph: Graph, held_by_persons: DataFrame) -> DataFrame:
     """The summed stake of all persons in each company, passed down as one number per company."""
     traced = direct = held_by_persons.toDF("srcid", "traced")
+    inherited = clamp(F.col("ratio")) * F.col("traced")
     for _ in range(MAX_HOPS - 1):
-        inherited = graph.inner.join_on_holder(traced).select(
-            "dstid", clamp(F.col("ratio")) * F.col("traced")
+        traced = (
+            graph.inner.join_on_holder(traced)
+            .select(F.col("dstid").alias("srcid"), inherited.alias("traced"))
+            .unionByName(direct)
+            .groupBy("srcid")
+            .agg(F.sum("traced").alias("traced"))
         )
-        traced = direct.union(inherited).groupBy("srcid").agg(F.sum("traced").alias("traced"))
     return traced.select("srcid", stable(F.col("traced"))).toDF("dstid", "traced_to_persons")
 
 

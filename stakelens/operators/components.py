@@ -141,19 +141,22 @@ def _lowest_reachable(graph: Graph, seed: int) -> DataFrame:
     lot overtake along a long chain.
     """
     links = store(ends(graph.edges).withColumnRenamed("is_holder", "down"))
-    hubs = HotKeys.of(links, ["other", "down"], spread_by="id")
     lowest = F.min_by("label", _lot(F.col("label"), seed)).alias("label")
-    own = links.rows.select("id", F.explode(F.lit([True, False])).alias("down"), "id")
-    offers = own.toDF("id", "down", "label").union(links.rows.select("id", "down", "other"))
+    offers = links.rows.selectExpr("id", "down", "explode(array(id, other)) AS label")
     labels = store(offers.groupBy("id", "down").agg(lowest), changed=F.count(F.lit(1)))
+    hubs = HotKeys.of(links, ["other", "down"], spread_by="id")
     while labels.metrics["changed"]:
-        current = labels.rows.select("id", "down", "label")
-        known = current.toDF("other", "down", "label")
-        sources = links.rows.unionByName(current.toDF("id", "down", "other"))
+        known = labels.rows.selectExpr("id AS other", "down", "label AS offer")
+        of_labels = balanced_join(
+            labels, known.withColumnRenamed("other", "label"), ["label", "down"], spread_by="id"
+        )
+        offers = [
+            source.selectExpr("id", "down", "offer AS label", "NULL AS before")
+            for source in (hubs.join(links.rows, known), of_labels)
+        ]
+        own = labels.rows.selectExpr("id", "down", "label", "label AS before")
         improved = (
-            hubs.join(sources, known)
-            .select("id", "down", "label")
-            .unionByName(current.withColumn("before", F.col("label")), allowMissingColumns=True)
+            reduce(DataFrame.unionByName, offers, own)
             .groupBy("id", "down")
             .agg(lowest, F.max("before").alias("before"))
         )

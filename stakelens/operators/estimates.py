@@ -30,25 +30,29 @@ def reach_counts(edges: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
     so the cost follows the number of edges even where the exact look-through would be huge.
     """
     graph = Graph(edges.select("srcid", "dstid"))
-    down = _count_reached(graph, check_hops(max_hops)).toDF("id", "reaches")
-    up = _count_reached(graph.reversed(), max_hops).toDF("id", "reached_by")
+    down = _count_reached(graph, check_hops(max_hops), upward=False).toDF("id", "reaches")
+    up = _count_reached(graph, max_hops, upward=True).toDF("id", "reached_by")
     return down.join(up, "id", "full").fillna(0, ["reaches", "reached_by"])
 
 
-def _count_reached(graph: Graph, max_hops: int) -> DataFrame:
-    own = F.hll_sketch_agg("dstid", _SKETCH_BITS)
-    sketches = None
-    for level in range(1, max_hops + 1):
-        part = graph if level == max_hops else graph.inner
-        if sketches is None:
-            sketches = part.edges.groupBy("srcid").agg(own.alias("sketch"))
-        else:
-            sketches = (
-                part.join_on_company(sketches.toDF("dstid", "below"), "left")
-                .groupBy("srcid")
-                .agg(F.hll_union(own, F.hll_union_agg("below")).alias("sketch"))
-            )
-    return sketches.select("srcid", F.hll_sketch_estimate("sketch"))
+def _count_reached(graph: Graph, max_hops: int, upward: bool) -> DataFrame:
+    """Each id with its count. A level unites an id's neighbours with all that they had reached."""
+    if upward:
+        near, far, join = "dstid", "srcid", Graph.join_on_holder
+        onward = graph.into(graph.holders()).stored()
+    else:
+        near, far, join = "srcid", "dstid", Graph.join_on_company
+        onward = graph.inner
+    neighbours = F.hll_sketch_agg(far, _SKETCH_BITS)
+    first, *further = [onward] * (max_hops - 1) + [graph]
+    sketches = first.edges.groupBy(near).agg(neighbours.alias("sketch"))
+    for level in further:
+        sketches = (
+            join(level, sketches.toDF(far, "beyond"), "left")
+            .groupBy(near)
+            .agg(F.hll_union(neighbours, F.hll_union_agg("beyond")).alias("sketch"))
+        )
+    return sketches.select(near, F.hll_sketch_estimate("sketch"))
 
 
 def stake_quantiles(
@@ -104,19 +108,19 @@ def _daily_holder_sketches(
         .groupBy("srcid", "dstid")
         .agg(F.bit_or(day_bit).alias("edge_days"))
     )
-    own = industries.withColumn("days", F.lit(-1).cast("long"))
-    passed_up = ("srcid", "industry", F.col("edge_days").bitwiseAND(F.col("days")).alias("days"))
-    below = own
+    below = own = industries.withColumn("days", F.lit(2 ** len(days) - 1).cast("long"))
     for _ in range(max_hops - 1):
         below = (
-            own.union(graph.inner.join_on_company(below).select(*passed_up))
+            graph.inner.join_on_company(below)
+            .selectExpr("srcid AS dstid", "industry", "edge_days & days AS days")
+            .unionByName(own)
             .groupBy("dstid", "industry")
             .agg(F.bit_or("days").alias("days"))
         )
     return (
         graph.join_on_company(materialize(below))
-        .select(*passed_up, F.posexplode(calendar).alias("position", "dt"))
-        .where(F.bit_get("days", "position") == 1)
+        .select("*", F.posexplode(calendar).alias("position", "dt"))
+        .where("bit_get(edge_days & days, position) = 1")
         .groupBy("industry", "dt")
         .agg(F.hll_sketch_agg("srcid", _SKETCH_BITS).alias("sketch"))
     )

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from stakelens.operators.skew import HotKeys
 from stakelens.sources.scratch import store
@@ -62,10 +61,6 @@ class Graph:
         """The edges that end at the ids in the ``id`` column of ``companies``."""
         return Subgraph(self, self.join_on_company(companies.selectExpr("id AS dstid"), "semi"))
 
-    def reversed(self) -> Graph:
-        """The same edges, pointing from company to holder."""
-        return Graph(self.edges.withColumns({"srcid": F.col("dstid"), "dstid": F.col("srcid")}))
-
     def join_on_holder(self, other: DataFrame, how: str = "inner") -> DataFrame:
         """Join the edges with rows keyed by ``srcid``."""
         return self.hot_holders.join(self.edges, other, how)

@@ -36,7 +36,7 @@ def answerable_days(requests: DataFrame, raw_edges: DataFrame) -> list[str]:
     """The calendar days that are asked about and have a snapshot."""
     snapshots = raw_edges.select("dt").distinct().withColumn("asked", F.lit(False))
     days = (
-        snapshots.union(requests.select("dt", F.lit(True)))
+        snapshots.unionByName(requests.selectExpr("dt", "true AS asked"))
         .groupBy("dt")
         .agg((F.bool_or("asked") & ~F.bool_and("asked")).alias("in_both"))
         .where("in_both")

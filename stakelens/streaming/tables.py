@@ -6,9 +6,12 @@ they replace. Reading takes one anti-join, and a full snapshot every few batches
 
 ::
 
-    <path>/rows-<batch>      rows added by a batch; complete once it has its success marker
+    <path>/rows-<batch>      rows added by a batch
     <path>/keys-<batch>      keys whose rows from earlier batches no longer count
     <path>/snapshot-<batch>  the whole table after that batch
+
+Every attempt writes a new subfolder, which counts once it has its success marker. Nothing is ever
+overwritten or deleted, so neither readers nor stray tasks of a failed run get in the way.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +42,7 @@ class BatchTable:
 
     def has_batch(self, batch_id: int) -> bool:
         """True if this batch, or a later one, has been written completely."""
-        written = self._complete("rows") + self._complete("snapshot")
+        written = self._complete("rows") | self._complete("snapshot")
         return any(batch >= batch_id for batch in written)
 
     def write(self, batch_id: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
@@ -58,44 +62,43 @@ class BatchTable:
         """The table now, or as it was before a given batch."""
         live = self._live(before)
         reader = self.spark.read.schema(f"{self.schema}, _batch bigint")
-        rows = reader.parquet(*(self._folder(kind, batch) for kind, batch in live))
-        later = {batch for _, batch in live[1:]}.intersection(self._complete("keys"))
-        if later:
-            keys = reader.parquet(*(self._folder("keys", batch) for batch in sorted(later)))
+        rows = reader.parquet(*live.values())
+        later = list(live)[1:]
+        withdrawals = [path for batch, path in self._complete("keys").items() if batch in later]
+        if withdrawals:
+            keys = reader.parquet(*withdrawals)
             same_key = [rows[name] == keys[name] for name in self.key]
             rows = rows.join(keys, [*same_key, rows["_batch"] < keys["_batch"]], "anti")
         return rows.drop("_batch")
 
     def superseded_folders(self) -> list[str]:
         """Folders that new reads no longer use, for the warehouse's retention tooling to expire."""
-        live = self._live()
-        in_use = {*live, *(("keys", batch) for _, batch in live[1:])}
-        newest = live[-1][1] if live else -math.inf
+        newest = max(self._complete("snapshot"), default=-math.inf)
         return [
-            self._folder(kind, batch)
+            f"{self.path}/{kind}-{batch}"
             for kind in ("snapshot", "rows", "keys")
             for batch in self._complete(kind)
-            if batch <= newest and (kind, batch) not in in_use
-        ]
-
-    def _live(self, before: float = math.inf) -> list[tuple[str, int]]:
-        """The last snapshot, if any, and the batches after it, oldest first."""
-        snapshots = [batch for batch in self._complete("snapshot") if batch < before][-1:]
-        since = max(snapshots, default=-math.inf)
-        return [("snapshot", batch) for batch in snapshots] + [
-            ("rows", batch) for batch in self._complete("rows") if since < batch < before
+            if batch <= newest and (kind, batch) != ("snapshot", newest)
         ]
 
-    def _complete(self, kind: str) -> list[int]:
-        markers = filesystem.glob(self.spark, f"{self.path}/{kind}-*/_SUCCESS")
-        return sorted(int(path.split("/")[-2].removeprefix(f"{kind}-")) for path in markers)
-
-    def _folder(self, kind: str, batch_id: int) -> str:
-        return f"{self.path}/{kind}-{batch_id}"
+    def _live(self, before: float = math.inf) -> dict[int, str]:
+        """The folders of the last snapshot, if any, and of the batches after it, oldest first."""
+        snapshots = self._complete("snapshot")
+        since = max((batch for batch in snapshots if batch < before), default=-math.inf)
+        folders = sorted((self._complete("rows") | snapshots).items())
+        return {batch: folder for batch, folder in folders if since <= batch < before}
+
+    def _complete(self, kind: str) -> dict[int, str]:
+        """The folder of a finished attempt for each batch that has one, oldest batch first."""
+        attempts = {}
+        for marker in filesystem.glob(self.spark, f"{self.path}/{kind}-*/*/_SUCCESS"):
+            batch = int(marker.split("/")[-3].removeprefix(f"{kind}-"))
+            attempts[batch] = marker.removesuffix("/_SUCCESS")
+        return dict(sorted(attempts.items()))
 
     def _save(self, kind: str, batch_id: int, rows: DataFrame) -> None:
         (
             rows.withColumn("_batch", F.lit(batch_id).cast("long"))
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .parquet(self._folder(kind, batch_id), mode="overwrite")
+            .parquet(f"{self.path}/{kind}-{batch_id}/{uuid4().hex}")
         )

@@ -2,7 +2,6 @@
 
 import os
 import shutil
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -138,7 +137,8 @@ def test_a_half_written_batch_is_invisible_and_redone(spark, frame, tmp_path):
     first, second, redone = (frame([(1, value)], table.schema) for value in range(3))
     table.write(0, first, replacing=first)
     table.write(1, second, replacing=second)
-    Path(tmp_path, "rows-1", "_SUCCESS").unlink()
+    (marker,) = tmp_path.glob("rows-1/*/_SUCCESS")
+    marker.unlink()
     assert_rows(table.read(), [(1, 0)])
     table.write(1, redone, replacing=redone)
     table.write(1, second, replacing=second)
