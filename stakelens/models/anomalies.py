@@ -7,7 +7,7 @@ among two. A company's score adds up how rare its bins are, and the rarest ones
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,6 +27,7 @@ LOG_DAYS = 90
 # A feature is named as a reason if its bin is at least 2^4 times rarer than the commonest.
 _REASON_BITS = 4
 _MAX_REASONS = 3
+_MAX_BINS = 64
 
 
 def _doublings(name: str) -> Column:
@@ -38,7 +39,7 @@ def _fifths(name: str) -> Column:
 
 
 def _bins() -> dict[str, Column]:
-    """The bin of each feature. None has more than 64, whatever the data."""
+    """The bin of each feature, from 0 and below :data:`_MAX_BINS` whatever the data."""
     counted = (
         "holders",
         "undisclosed_holders",
@@ -53,7 +54,7 @@ def _bins() -> dict[str, Column]:
     return {
         **{name: _doublings(name) for name in counted},
         **{name: _fifths(name) for name in shares},
-        "log_capital": F.floor(clamp(F.col("log_capital"), -1, 20)),
+        "log_capital": F.floor(clamp(F.col("log_capital") + 1, 0, 21)),
         "age": F.floor(F.log2(F.col("age") + 2)),
     }
 
@@ -100,35 +101,50 @@ def rank_anomalies(profiles: DataFrame) -> DataFrame:
 
     The score is in bits, and 0 for a company that is in the commonest bin of every feature.
     """
-    bins, peer_group = _bins(), F.least(_doublings("holders"), F.lit(4))
-    cells = [
-        F.struct(
-            F.lit(at).alias("feature"),
-            (F.lit(-1) if name == "holders" else peer_group).cast("int").alias("peers"),
-            value.cast("int").alias("bin"),
-        )
-        for at, (name, value) in enumerate(bins.items())
-    ]
-    binned = materialize(profiles).select("company_id", F.inline(F.array(*cells)))
-    commonest = F.max("count").over(Window.partitionBy("feature", "peers"))
+    cells = _cells()
+    binned = materialize(profiles.withColumns(cells).select("company_id", *cells))
+    rarities = _learn_rarities(binned, list(cells))
+    bits = {name: _looked_up(F.col(name), rarities[name]) for name in cells}
+    findings = F.array(*(F.expr(f"struct({name} AS bits, '{name}' AS name)") for name in cells))
+    notable = F.filter(findings, lambda finding: finding["bits"] >= _REASON_BITS)
+    scores = binned.withColumns(bits).select(
+        F.col("company_id").alias("company"),
+        F.round(sum(map(F.col, cells)), 2).alias("score"),
+        F.slice(F.sort_array(notable, asc=False), 1, _MAX_REASONS)["name"].alias("reasons"),
+    )
+    return _with_rank(materialize(scores)).select("company", "rank", "score", "reasons")
+
+
+def _cells() -> dict[str, Column]:
+    """Each feature's peer group and bin as one number. The number of holders has a single group."""
+    peer_group = F.least(_doublings("holders"), F.lit(4))
+    return {
+        name: (bin_ if name == "holders" else peer_group * _MAX_BINS + bin_).cast("int")
+        for name, bin_ in _bins().items()
+    }
+
+
+def _learn_rarities(binned: DataFrame, features: Sequence[str]) -> dict[str, dict[int, float]]:
+    """By how many bits each cell is rarer than the commonest of its feature and peer group.
+
+    Only the histograms are collected: at most 64 bins for each of 5 peer groups and 14 features.
+    """
+    peers = Window.partitionBy("feature", F.floor(F.col("cell") / _MAX_BINS))
     histograms = (
-        binned.groupBy("feature", "peers", "bin")
+        binned.select(F.posexplode(F.array(*features)).alias("feature", "cell"))
+        .groupBy("feature", "cell")
         .count()
-        .withColumn("bits", F.log2(commonest / F.col("count")))
-    )
-    rarities = [
-        F.expr(f"struct(max(bits) FILTER (WHERE feature = {at}) AS bits, '{name}' AS name)")
-        for at, name in enumerate(bins)
-    ]
-    notable = F.filter(F.array(*rarities), lambda rarity: rarity["bits"] >= _REASON_BITS)
-    reasons = F.slice(F.sort_array(notable, asc=False), 1, _MAX_REASONS)
-    # The histograms have at most 64 bins for each of 5 peer groups and 14 features.
-    scores = (
-        binned.join(F.broadcast(histograms), ["feature", "peers", "bin"])
-        .groupBy(F.col("company_id").alias("company"))
-        .agg(F.round(F.sum("bits"), 2).alias("score"), reasons["name"].alias("reasons"))
+        .select("feature", "cell", F.log2(F.max("count").over(peers) / F.col("count")))
     )
-    return _with_rank(materialize(scores)).select("company", "rank", "score", "reasons")
+    rarities = {name: {} for name in features}
+    for feature, cell, bits in histograms.collect():
+        rarities[features[feature]][cell] = bits
+    return rarities
+
+
+def _looked_up(cell: Column, bits: Mapping[int, float]) -> Column:
+    entries = ", ".join(f"{key}, {value!r}D" for key, value in sorted(bits.items()))
+    return F.expr(f"map({entries})").cast("map<int, double>")[cell]
 
 
 def _with_rank(scores: DataFrame) -> DataFrame:

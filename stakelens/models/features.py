@@ -30,7 +30,7 @@ STRUCTURE = (
 
 def stable(number: Column) -> Column:
     """A sum without the last digits, which depend on the order in which tasks finish."""
-    return F.round(number, 9)
+    return F.rint(number * 1e9) / 1e9
 
 
 def structure_features(graph: Graph, persons: DataFrame) -> DataFrame:

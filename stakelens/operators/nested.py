@@ -46,8 +46,7 @@ def nested_holdings(graph: Graph, max_hops: int = MAX_HOPS) -> DataFrame:
         F.col("dstid").alias("child"),
         F.coalesce(scaled, F.create_map("dstid", "ratio")).alias("stakes"),
     )
-    leaves = graph.companies().join(graph.inner.holders(), "id", "anti")
-    return _nest(branches).unionByName(leaves.withColumn("values", F.create_map()))
+    return _nest(branches.unionByName(graph.companies(), allowMissingColumns=True))
 
 
 def explode_holdings(nested: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ class HotKeys:
         """``rows.join(other, keys, how)`` for rows of the counted table.
 
         Rows of a hot key are dealt over its slices, and their partners in ``other`` are copied to
-        each slice. All other keys join as usual.
+        each slice. Rows with a null key have no partners and go anywhere. All others join as usual.
         """
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"a {how} join would repeat the copied rows")
@@ -73,7 +73,9 @@ class HotKeys:
         if self.slices is None:
             return rows.join(other, on, how)
         slices = F.coalesce("_slices", F.lit(1))
-        own_slice = F.pmod(F.xxhash64(self.spread_by), slices).cast("int")
+        lot = F.hash(self.spread_by)
+        has_key = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in self.keys))
+        own_slice = F.when(has_key, F.pmod(lot, slices)).otherwise(lot)
         every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
         dealt, copied = (
             side.join(F.broadcast(self.slices), list(self.keys), "left")

@@ -18,6 +18,8 @@ from stakelens.sources.scratch import materialize, store
 _EXACT_HOLDERS = 14
 # This many of the largest holders vote one by one. No further holder's power can exceed 0.036.
 _SEATS = 512
+# Ballots of several companies are played together, in arrays of about this many numbers.
+_BALLOTS_AT_ONCE = 2**17
 
 
 def banzhaf_power(edges: DataFrame) -> DataFrame:
@@ -86,10 +88,11 @@ def _play_ballots() -> Callable[..., Column]:
     """A vectorised function from seated ratios and company totals to each seat's power.
 
     It is a closure, so Spark ships it whole and executors need not have this package installed.
+    Arrays have a row per company, except ``yes``, which has a row per seat and a column per ballot.
     """
 
     def ballots_for(seats: int) -> tuple[np.ndarray, np.ndarray]:
-        """Who votes yes, by seat and ballot, and the crowd's swing in each ballot."""
+        """Who votes yes, and the crowd's swing in each ballot."""
         random = np.random.default_rng(seats)
         if seats <= _EXACT_HOLDERS:
             yes = (np.arange(2**seats) >> np.arange(seats)[:, None]) & 1
@@ -97,6 +100,24 @@ def _play_ballots() -> Callable[..., Column]:
             yes = random.integers(0, 2, (seats, 2**_EXACT_HOLDERS), dtype=np.int8)
         return yes.astype(float), random.standard_normal(yes.shape[1])
 
+    def crowd_votes(ratios, total, squares, swing) -> np.ndarray:
+        """The yes votes of the holders without a seat, per ballot."""
+        crowd = total - ratios.sum(1, keepdims=True)
+        variance = squares - (ratios**2).sum(1, keepdims=True)
+        return (crowd + np.sqrt(variance.clip(0, crowd**2)) * swing) / 2
+
+    def decisive_shares(ratios, margin, yes) -> np.ndarray:
+        """The share of ballots that each seat tips. A motion passes at a margin above zero."""
+        if len(yes) <= _EXACT_HOLDERS:
+            # Over all ballots, that is the passes with its yes less the passes with its no.
+            return (margin > 0) @ (2 * yes - 1).T * 2 / yes.shape[1]
+        shares = np.empty_like(ratios)
+        for seat, votes in enumerate(yes):
+            own = ratios[:, seat, None]
+            without = margin - own * votes
+            shares[:, seat] = ((without <= 0) & (without > -own)).mean(1)
+        return shares
+
     @F.pandas_udf("array<double>")
     def play(seats: pd.Series, totals: pd.Series, squares: pd.Series) -> pd.Series:
         powers = np.empty(len(seats), dtype=object)
@@ -104,22 +125,13 @@ def _play_ballots() -> Callable[..., Column]:
         for size in np.unique(sizes):
             yes, swing = ballots_for(int(size))
             alike = np.flatnonzero(sizes == size)
-            for chunk in np.array_split(alike, 1 + len(alike) * len(swing) // 2**17):
-                ratios = np.stack(seats.to_numpy()[chunk])
-                total = totals.to_numpy()[chunk, None]
+            for rows in np.array_split(alike, 1 + len(alike) * len(swing) // _BALLOTS_AT_ONCE):
+                ratios, total = np.stack(seats.to_numpy()[rows]), totals.to_numpy()[rows, None]
                 votes = ratios @ yes
                 if size == _SEATS:
-                    variance = squares.to_numpy()[chunk, None] - (ratios**2).sum(1, keepdims=True)
-                    crowd = total - ratios.sum(1, keepdims=True)
-                    votes += (crowd + np.sqrt(variance.clip(0, crowd**2)) * swing) / 2
-                # A motion passes when this margin is above zero.
+                    votes += crowd_votes(ratios, total, squares.to_numpy()[rows, None], swing)
                 margin = votes - np.round(total / 2, DECIMALS) - 0.5 * 10.0**-DECIMALS
-                decisive = np.empty_like(ratios)
-                for place in range(size):
-                    own = ratios[:, place, None]
-                    without = margin - own * yes[place]
-                    decisive[:, place] = ((without <= 0) & (without > -own)).mean(1)
-                for row, power in zip(chunk, decisive):
+                for row, power in zip(rows, decisive_shares(ratios, margin, yes)):
                     powers[row] = power
         return pd.Series(powers)
 

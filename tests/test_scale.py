@@ -45,6 +45,13 @@ def test_a_balanced_join_equals_the_plain_one(frame, as_if_large, how):
     assert_rows(joined, rows.join(other, "k", how).collect())
 
 
+def test_rows_without_a_key_are_spread_over_tasks(spark, separate_tasks):
+    rows = store(spark.range(40_000).selectExpr("if(id < 10, id, NULL) AS k", "id"))
+    joined = balanced_join(rows, spark.range(5).toDF("k"), ["k"], "id", "left")
+    per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 40_000 and max(per_task) < 10_000
+
+
 def test_a_balanced_join_cannot_keep_unmatched_partners(spark):
     with pytest.raises(ValueError, match="full"):
         balanced_join(store(spark.range(1)), spark.range(1), ["id"], "id", "full")
