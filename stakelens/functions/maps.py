@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Maps with more entries than this are built apart from the others.
+LARGE_MAP = 500
+
 
 def collect_map(key: str, value: str) -> Column:
     """Aggregate: a group's rows as a map. Keys must not repeat.
@@ -12,7 +15,8 @@ def collect_map(key: str, value: str) -> Column:
     Rows with a null key are skipped, so a group of such rows gives an empty map. That is how
     holders without holdings keep their row.
     """
-    return F.map_from_entries(F.sort_array(_collect_entries(key, value)))
+    entries = _collect_entries(key, value)
+    return _map_of(F.sort_array(entries), F.size(entries))
 
 
 def collect_nested_map(key: str, inner_map: str) -> Column:
@@ -20,15 +24,28 @@ def collect_nested_map(key: str, inner_map: str) -> Column:
     entries = _collect_entries(key, inner_map)
     # Maps cannot be compared, so the keys are sorted with their positions and the entries follow.
     keys = F.transform(entries, lambda entry, at: F.struct(entry["key"], at.alias("at")))
-    return F.map_from_entries(F.transform(F.sort_array(keys), lambda key: entries[key["at"]]))
+    in_order = F.transform(F.sort_array(keys), lambda place: entries[place["at"]])
+    return _map_of(in_order, F.size(entries))
 
 
 def add_maps(left: Column, right: Column) -> Column:
     """Add two maps key by key. A key found in one only keeps its value; a null map is empty."""
     added = F.map_zip_with(left, right, lambda _, a, b: F.coalesce(a + b, a, b))
-    return F.map_from_entries(F.sort_array(F.map_entries(F.coalesce(added, left, right))))
+    entries = F.sort_array(F.map_entries(F.coalesce(added, left, right)))
+    return _map_of(entries, F.greatest(F.size(left), F.size(right)))
 
 
 def _collect_entries(key: str, value: str) -> Column:
     entry = F.struct(F.col(key).alias("key"), F.col(value).alias("value"))
     return F.collect_list(F.when(F.col(key).isNotNull(), entry))
+
+
+def _map_of(entries: Column, size: Column) -> Column:
+    """``map_from_entries`` for columns in which a few maps are huge.
+
+    Each of Spark's map functions keeps one hash table, which never shrinks and is wiped for every
+    row. After a fund's map, every small holder would cost as much as the fund. So large maps go
+    through a second function, with a table of its own.
+    """
+    large = F.map_from_arrays(entries["key"], entries["value"])
+    return F.when(size > LARGE_MAP, large).otherwise(F.map_from_entries(entries))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stakelens.functions.ratios import above, at_least, rank_key
 from stakelens.operators.graph import Graph, Subgraph
-from stakelens.operators.skew import balanced_join
+from stakelens.operators.skew import in_parts
 from stakelens.operators.walks import (
     DIRECT_RATIO,
     FIRST_RATIO,
@@ -22,7 +22,6 @@ from stakelens.operators.walks import (
     routes,
     stakes,
 )
-from stakelens.sources.scratch import materialize, store
 
 # From this stake on, a holder counts as an owner of the company.
 OWNER_THRESHOLD = 0.25
@@ -169,14 +168,9 @@ def chart_documents(charts: DataFrame, max_edges: int = MAX_CHART_EDGES) -> Data
 
     A chart too large for one document is dealt over ``parts`` of about ``max_edges`` each.
     """
-    stored = store(charts)
-    parts = F.ceil(F.count(F.lit(1)) / max_edges).cast("int").alias("parts")
-    oversized = stored.rows.groupBy("company").agg(parts).where(F.col("parts") > 1)
-    part = (F.pmod(F.xxhash64("srcid", "dstid"), F.col("parts")) + 1).cast("int").alias("part")
     edge = F.struct("tier", "srcid", "dstid", "ratio")
     return (
-        balanced_join(stored, materialize(oversized), ["company"], "srcid", "left")
-        .fillna({"parts": 1})
-        .groupBy("company", part, "parts")
+        in_parts(charts, "company", ["srcid", "dstid"], max_edges)
+        .groupBy("company", "part", "parts")
         .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
     )

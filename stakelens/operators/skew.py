@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large part of all rows.
+"""Joins and groups that stay balanced when one key holds a large part of all rows.
 
 A listed company has millions of holders and a fund millions of holdings. Adaptive execution
 splits an oversized partition only when both join sides come straight from a shuffle, and it looks
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -91,3 +91,25 @@ def balanced_join(
 ) -> DataFrame:
     """Join a stored table once, splitting its hot keys."""
     return HotKeys.of(table, keys, spread_by).join(table.rows, other, how)
+
+
+def in_parts(rows: DataFrame, key: str, spread_by: Sequence[str], max_rows: int) -> DataFrame:
+    """Add ``part`` and ``parts``, so that a key's rows can be gathered without a task overflowing.
+
+    A key has a single part unless it has more than ``max_rows`` rows. Then they are dealt over
+    parts of about that size, numbered from 1, by a hash of the ``spread_by`` columns.
+    """
+    table = store(rows)
+    oversized = None
+    if table.size > max_rows:
+        needed = F.ceil(F.count(F.lit(1)) / max_rows).cast("int").alias("parts")
+        oversized = store(table.rows.groupBy(key).agg(needed).where(F.col("parts") > 1))
+    if oversized is None or not oversized.size:
+        return table.rows.selectExpr("*", "1 AS part", "1 AS parts")
+    with_lots = replace(table, rows=table.rows.withColumn("_lot", F.xxhash64(*spread_by)))
+    return (
+        balanced_join(with_lots, oversized.rows, [key], spread_by="_lot", how="left")
+        .fillna({"parts": 1})
+        .withColumn("part", (F.pmod("_lot", "parts") + 1).cast("int"))
+        .drop("_lot")
+    )

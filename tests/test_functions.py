@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stakelens import days
 from stakelens.functions.dates import date_of_millis, format_day, shift_day
-from stakelens.functions.maps import add_maps
+from stakelens.functions.maps import LARGE_MAP, add_maps, collect_map, collect_nested_map
 from stakelens.functions.ratios import above, at_least, read_ratio, rounded
 from tests.registers import READABLE, UNREADABLE
 
@@ -95,3 +95,15 @@ def test_day_parameters():
 def test_invalid_day_parameters_are_refused(text):
     with pytest.raises(ValueError):
         days.check_day(text)
+
+
+@pytest.mark.parametrize("size", [3, LARGE_MAP + 1])
+def test_small_and_large_maps_are_collected_in_key_order(frame, size):
+    rows = frame([(key, 0.5) for key in [None, *range(size, 0, -1)]], "k long, v double")
+    maps = rows.withColumn("inner", F.create_map(F.lit(0), "v")).agg(
+        collect_map("k", "v").alias("flat"), collect_nested_map("k", "inner").alias("nested")
+    )
+    doubled = add_maps(F.col("flat"), F.col("flat"))
+    entries = maps.select(*map(F.map_entries, ["flat", "nested", doubled])).first()
+    for found, value in zip(entries, [0.5, {0: 0.5}, 1.0], strict=True):
+        assert found == [(key, value) for key in range(1, size + 1)]

@@ -1,21 +1,25 @@
 """Hot keys are spread over tasks, and plans have the shape that large data needs."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from stakelens.operators import shareholders
 from stakelens.operators.components import cross_holding_groups
+from stakelens.operators.filings import merge_filings
 from stakelens.operators.graph import Graph
 from stakelens.operators.loops import rings, self_ownership
+from stakelens.operators.nested import explode_holdings, nested_holdings
 from stakelens.operators.signals import with_previous
 from stakelens.operators.skew import DEFAULT_SLICE_ROWS, SLICE_ROWS_SETTING, HotKeys, balanced_join
 from stakelens.operators.voting import banzhaf_power
 from stakelens.operators.walks import routes
 from stakelens.plans.inputs import REPORT_DAY, day_edges
 from stakelens.plans.owners import top_ultimate_owners
-from stakelens.sources.scratch import store
+from stakelens.sources.register import schema_of
+from stakelens.sources.scratch import materialize, store
 from tests.brute_force import banzhaf
 from tests.compare import assert_rows
 
@@ -65,6 +69,29 @@ def test_the_holders_of_a_listed_company_are_spread_over_tasks(edges, configure,
     assert max(per_task) < sum(per_task) / 4
 
 
+@pytest.mark.parametrize("max_hops", [1, 5])
+def test_a_holder_too_large_for_one_row_is_continued_in_others(edges, as_if_large, max_hops):
+    fund = [(0, company, 0.5) for company in range(10, 310)]
+    graph = Graph(edges([*fund, (1, 0, 0.5), (10, 2, 0.5), (3, 10, 0.5)]))
+    nested = materialize(nested_holdings(graph, max_hops, max_stakes=100))
+    assert_rows(explode_holdings(nested), routes(graph, max_hops=max_hops).collect())
+    rows = nested.collect()
+    assert max(sum(map(len, row.values.values())) for row in rows) < 130
+    rows_per_id = Counter(row.id for row in rows)
+    assert len(rows_per_id) == 304
+    continued = {holder for holder, n in rows_per_id.items() if n > 1}
+    assert continued == ({0, 1} if max_hops > 1 else {0})
+
+
+def test_filings_too_large_for_one_row_add_up_over_several(frame):
+    filings = [(n, 7, [(n % 3, [(n, 0.5), (n + 3, 0.25)])]) for n in range(90)]
+    filed = frame(filings, schema_of("stake_filings"))
+    whole, split = (materialize(merge_filings(filed, limit)) for limit in (1000, 20))
+    assert_rows(split.agg(F.count("holder_id"), F.sum("n_filings")), [(5, 90)])
+    flat = [explode_holdings(rows.withColumnRenamed("holder_id", "id")) for rows in (split, whole)]
+    assert_rows(flat[0], flat[1].collect())
+
+
 def test_previous_values_cross_the_borders_of_chunks(frame, separate_tasks):
     rows = [(0, n, n) for n in range(3)] + [(1, n, n if n % 7 else None) for n in range(500)]
     rows += [(key, 0, key) for key in range(2, 100)]
