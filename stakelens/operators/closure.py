@@ -122,7 +122,8 @@ def nearest_starts(graph: Graph, starts: DataFrame) -> DataFrame:
     """``(id, min_hops, start)`` for the distinct ids in ``starts`` and all that they reach.
 
     One breadth-first search runs from all starts at once; among equally near ones the smallest
-    wins. What has been found leaves the graph, and the search crosses the rest in growing strides.
+    wins. What has been found leaves the graph, and the search crosses the rest in strides that
+    double for as long as their table stays within a small multiple of the edges.
     """
     hops = F.col("min_hops")
     frontier = materialize(starts.selectExpr("id", "0 AS min_hops", "id AS start"))
@@ -144,7 +145,7 @@ def nearest_starts(graph: Graph, starts: DataFrame) -> DataFrame:
         settled = reached.rows.selectExpr("id AS company")
         rest = balanced_join(stride.table, settled, ["company"], spread_by="id", how="anti")
         stride = stride.replaced_by(_distances_within(stride.levels, rest))
-        if stride.pays_to_double():
+        if stride.doubles_within(_JOINED_ROWS_PER_STORED_ROW * graph.size):
             stride = stride.replaced_by(_extend_distances(stride, stride))
 
 

@@ -35,7 +35,7 @@ def refresh_routes(
     """
     stale = changed.select("srcid", "dstid")
     if check_hops(max_hops) > 1:
-        touched = holders_above(graph.inner, changed, max_hops - 1)
+        touched = holders_above(graph, changed, max_hops - 1)
         stale = stale.union(graph.into(touched).edges.select("srcid", "dstid"))
     stale = materialize(stale)
     first = Graph(graph.edges.join(stale, ["srcid", "dstid"], "semi"))

@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 _STARTUP_SETTINGS = {
     # Iterative operators build many plans; recording a Python call site per column slows that.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops repeat the same stages. With these two, their code is compiled and warmed up only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -82,12 +82,13 @@ def banzhaf(ratios: Sequence[float]) -> list[float]:
     """Each holder's power from all ballots, or from very many where there are too many holders."""
     weights, size = np.array(ratios), len(ratios)
     if size <= 17:
-        ballots = (np.arange(2**size)[:, None] >> np.arange(size)) & 1
+        ballots = (np.arange(2**size) >> np.arange(size)[:, None]) & 1
     else:
-        ballots = np.random.default_rng(2024).integers(0, 2, (2**17, size), dtype=np.int8)
-    votes, half = ballots @ weights, round(weights.sum() / 2, 12)
+        ballots = np.random.default_rng(2024).integers(0, 2, (size, 2**17), dtype=np.int8)
+    votes = sum(own * weight for own, weight in zip(ballots, weights))
+    half = round(weights.sum() / 2, 12)
     powers = []
-    for own, weight in zip(ballots.T, weights):
+    for own, weight in zip(ballots, weights):
         others = votes - own * weight
         powers.append(np.mean((others.round(12) <= half) & ((others + weight).round(12) > half)))
     return powers

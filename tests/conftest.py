@@ -12,6 +12,8 @@ from stakelens.session import build_session
 from stakelens.sources.warehouse import Warehouse
 from tests.registers import odd_tables, write_register
 
+AS_IF_LARGE = {SLICE_ROWS_SETTING: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -55,8 +57,8 @@ def configure(spark):
 @pytest.fixture
 def as_if_large(configure):
     """Take the paths that large data takes: hot keys are split and joins are shuffled."""
-    configure(SLICE_ROWS_SETTING, 8)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    for key, value in AS_IF_LARGE.items():
+        configure(key, value)
 
 
 @pytest.fixture(scope="session")

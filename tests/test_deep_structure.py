@@ -49,6 +49,14 @@ def test_layers_are_counted_down_a_long_chain(spark, edges):
     assert_rows(layers_to_person(rows, spark.range(1)), expected)
 
 
+def test_the_smallest_of_equally_near_persons_is_found_far_down(spark, edges):
+    long, other, short = range(100, 400), range(500, 537), range(600, 650)
+    rows = chain_of([2, *long]) + chain_of([1, *other, long[37]]) + chain_of([3, *short, long[200]])
+    expected = [(long[n], n + 1, 2 if n < 37 else 1) for n in range(200)]
+    expected += [(long[n], n - 149, 3) for n in range(200, 300)]
+    assert_rows(layers_to_person(edges(rows), spark.range(1, 4)).where("company < 500"), expected)
+
+
 @pytest.mark.parametrize("pairs_per_edge", [0, 10, 10_000], ids=["labels", "both", "pairs"])
 def test_loops_in_a_row_are_separate_groups(edges, monkeypatch, pairs_per_edge):
     monkeypatch.setattr(components, "_PAIRS_PER_EDGE", pairs_per_edge)

@@ -1,12 +1,15 @@
 """Every report that SQL can state returns what its SQL says."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from stakelens.operators import history
 from stakelens.plans import reports
+from stakelens.session import RECOMMENDED_SETTINGS
+from stakelens.sources.scratch import materialize
 from tests.compare import assert_matches_sql
+from tests.conftest import AS_IF_LARGE
 from tests.registers import write_register
 
 REPORTS = reports()
@@ -17,22 +20,37 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_report_matches_its_sql(spark, folder, name):
-    assert_matches_sql(REPORTS[name](spark, folder), STATEMENTS[name], folder)
+@pytest.fixture(scope="module")
+def folders(data_root, odd_folder, tmp_path_factory):
+    empty = write_register(tmp_path_factory.mktemp("empty"))
+    return {"sample": str(data_root / "sf0.001"), "odd": odd_folder, "empty": empty}
 
 
-@pytest.mark.parametrize("name", ["edge_daily_diff", "beneficial_owner_changes"])
-def test_a_long_range_of_days_is_compared_in_spans(spark, odd_folder, monkeypatch, name):
-    monkeypatch.setattr(history, "DAYS_PER_PASS", 4)
-    assert_matches_sql(REPORTS[name](spark, odd_folder), STATEMENTS[name], odd_folder)
+@pytest.fixture(scope="module")
+def result_of(request, spark, folders):
+    """Run the selected tests' reports side by side, since small ones leave most cores idle."""
+    large = spark.newSession()
+    for key, value in (RECOMMENDED_SETTINGS | AS_IF_LARGE).items():
+        large.conf.set(key, value)
 
+    def run(name, register):
+        return materialize(REPORTS[name](large if register == "odd" else spark, folders[register]))
 
-@pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory):
-    return write_register(tmp_path_factory.mktemp("empty"))
+    selected = [test for test in request.session.items if "result_of" in test.fixturenames]
+    cases = [(test.callspec.params["name"], test.callspec.params["register"]) for test in selected]
+    pool = ThreadPoolExecutor(5)
+    runs = {case: pool.submit(run, *case) for case in cases}
+    yield lambda name, register: runs[name, register].result()
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("register", ["sample", "odd"])
+def test_report_matches_its_sql(result_of, folders, register, name):
+    assert_matches_sql(result_of(name, register), STATEMENTS[name], folders[register])
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_on_an_empty_register_is_empty(spark, empty_folder, name):
-    assert REPORTS[name](spark, empty_folder).collect() == []
+@pytest.mark.parametrize("register", ["empty"])
+def test_report_on_an_empty_register_is_empty(result_of, register, name):
+    assert result_of(name, register).collect() == []

@@ -16,12 +16,13 @@ from stakelens.operators.signals import with_previous
 from stakelens.operators.skew import DEFAULT_SLICE_ROWS, SLICE_ROWS_SETTING, HotKeys, balanced_join
 from stakelens.operators.voting import banzhaf_power
 from stakelens.operators.walks import routes
+from stakelens.plans import history
 from stakelens.plans.inputs import REPORT_DAY, day_edges
 from stakelens.plans.owners import top_ultimate_owners
 from stakelens.sources.register import schema_of
 from stakelens.sources.scratch import materialize, store
 from tests.brute_force import banzhaf
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 
 
 @pytest.fixture
@@ -156,6 +157,19 @@ def test_voting_power_among_more_holders_than_seats(edges):
     assert {row[:2]: row.power for row in found} == pytest.approx(expected, abs=0.02)
 
 
+@pytest.mark.parametrize(
+    ("report", "sql"),
+    [
+        (history.edge_daily_diff, history.EDGE_DAILY_DIFF_SQL),
+        (history.beneficial_owner_changes, history.BENEFICIAL_OWNER_CHANGES_SQL),
+    ],
+    ids=["edges", "owners"],
+)
+def test_a_long_range_of_days_is_compared_in_spans(spark, odd_folder, monkeypatch, report, sql):
+    monkeypatch.setattr("stakelens.operators.history.DAYS_PER_PASS", 4)
+    assert_matches_sql(report(spark, odd_folder), sql, odd_folder)
+
+
 def test_the_day_filter_reaches_both_scans(spark, odd_folder, plan_of):
     assert plan_of(day_edges(spark, odd_folder, REPORT_DAY)).count(f"EqualTo(dt,{REPORT_DAY})") == 2
 
