@@ -1,6 +1,6 @@
 """Jobs that compute look-through stakes and publish them.
 
-Table names carry the depth, so results of different depths are never mixed in one table.
+The names of partitioned tables carry the depth, so days of different depths are never mixed.
 """
 
 from __future__ import annotations
@@ -115,6 +115,7 @@ def verify_day(register: Register, warehouse: Warehouse, dt: str, degree: int =
         raise StaleResultError(
             f"{table.name} on {dt} is wrong for {holders} holder(s), such as {example}"
         )
+    log.info("%s on %s fits that day's edges", table.name, dt)
 
 
 def backfill(

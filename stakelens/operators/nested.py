@@ -24,7 +24,9 @@ MAX_ROW_STAKES = 25_000_000
 def nested_edges(edges: DataFrame, max_stakes: int = MAX_ROW_STAKES) -> DataFrame:
     """``(id, values)`` of the direct holdings alone, for every id at either end of an edge."""
     dealt = in_parts(edges, "srcid", ["dstid"], max_stakes)
-    branches = dealt.selectExpr("srcid AS id", "part", "dstid AS child", "map(dstid, ratio) stakes")
+    branches = dealt.selectExpr(
+        "srcid AS id", "part", "dstid AS child", "map(dstid, ratio) AS stakes"
+    )
     return _nest(branches, dealt.selectExpr("dstid AS id").distinct())
 
 

@@ -100,12 +100,13 @@ def in_parts(rows: DataFrame, key: str, spread_by: Sequence[str], max_rows: int)
     parts of about that size, numbered from 1, by a hash of the ``spread_by`` columns.
     """
     table = store(rows)
-    oversized = None
-    if table.size > max_rows:
-        needed = F.ceil(F.count(F.lit(1)) / max_rows).cast("int").alias("parts")
-        oversized = store(table.rows.groupBy(key).agg(needed).where(F.col("parts") > 1))
-    if oversized is None or not oversized.size:
-        return table.rows.selectExpr("*", "1 AS part", "1 AS parts")
+    undivided = table.rows.selectExpr("*", "1 AS part", "1 AS parts")
+    if table.size <= max_rows:
+        return undivided
+    needed = F.ceil(F.count(F.lit(1)) / max_rows).cast("int").alias("parts")
+    oversized = store(table.rows.groupBy(key).agg(needed).where(F.col("parts") > 1))
+    if not oversized.size:
+        return undivided
     with_lots = replace(table, rows=table.rows.withColumn("_lot", F.xxhash64(*spread_by)))
     return (
         balanced_join(with_lots, oversized.rows, [key], spread_by="_lot", how="left")
