@@ -1,0 +1,55 @@
+"""Sliding windows and ranges over the words or bytes of one text."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+
+# Odd multipliers with well-mixed bits: the golden ratio's, and one of SplitMix64.
+_LEFT, _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+
+
+def window_hashes(items: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every ``width`` consecutive items, which are unsigned 64-bit hashes themselves."""
+    return _by_doubling(items, width, _hash_pairs)
+
+
+def window_minima(items: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive items."""
+    return _by_doubling(items, width, np.minimum)
+
+
+def covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` places lie in any of the ranges, which may overlap and stick out."""
+    marks = np.zeros(size, bool)
+    if len(starts):
+        starts, stops = np.sort(starts), np.sort(stops)
+        gaps = np.flatnonzero(starts[1:] > stops[:-1])
+        for start, stop in zip([starts[0], *starts[gaps + 1]], [*stops[gaps], stops[-1]]):
+            marks[max(start, 0) : max(stop, 0)] = True
+    return marks
+
+
+def runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and stops of the longest runs of true marks."""
+    padded = np.concatenate([[False], marks, [False]])
+    changes = np.flatnonzero(padded[1:] != padded[:-1])
+    return changes[::2], changes[1::2]
+
+
+def _by_doubling(items: np.ndarray, width: int, combine: Callable) -> np.ndarray:
+    """Widen windows by combining two of the width so far, which may overlap."""
+    reached = 1
+    while step := min(reached, width - reached):
+        items = combine(items[:-step], items[step:])
+        reached += step
+    return items
+
+
+def _hash_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    mixed = left * _LEFT
+    mixed += right
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= _SPREAD
+    return mixed
