@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from stakelens.llm.batches import annotate, expand
-from stakelens.llm.dedup.windows import covered, runs, window_hashes
+from stakelens.llm.windows import covered, runs, window_hashes
 from stakelens.llm.tables import ROW_KEY, keyed_texts, stage, unpack, with_findings
 
 # Smallest covers are searched for up to this period; beyond it they are laid out by a rule.

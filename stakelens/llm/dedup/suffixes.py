@@ -30,7 +30,7 @@ from xxhash import xxh64_intdigest
 from stakelens.llm.batches import annotate, expand, offsets, slices
 from stakelens.llm.dedup.external import Workspace
 from stakelens.llm.dedup.induced_sort import MAX_COMMON, sort_suffixes
-from stakelens.llm.dedup.windows import covered, runs, window_hashes, window_minima
+from stakelens.llm.windows import covered, runs, window_hashes, window_minima
 from stakelens.llm.tables import ROW_KEY, keyed_texts, look_up, stage, unpack, with_findings
 
 _BYTE_HASHES = np.array([xxh64_intdigest(bytes([byte])) for byte in range(256)], np.uint64)
