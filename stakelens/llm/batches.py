@@ -118,7 +118,7 @@ def _joined(pieces: Sequence) -> np.ndarray | list:
 
 def _to_python(values: pa.Array) -> list:
     """A column's values. Lists of numbers become numpy arrays, and an empty one where null."""
-    if not pa.types.is_nested(values.type):
+    if not (pa.types.is_list(values.type) and pa.types.is_primitive(values.type.value_type)):
         return values.to_pylist()
     items = values.flatten().to_numpy(zero_copy_only=False)
     bounds = offsets(pc.list_value_length(values).fill_null(0).to_numpy())
