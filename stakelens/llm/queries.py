@@ -19,6 +19,10 @@ from stakelens.llm.dedup.simhash import near_duplicate_groups
 from stakelens.llm.dedup.substrings import remove_repeated_words
 from stakelens.llm.dedup.suffixes import remove_repeated_bytes
 from stakelens.llm.mixing import cyclic_weights, plan_mix, with_sizes
+from stakelens.llm.privacy.detection import find_personal_data, fit_tagger, spans_as_text
+from stakelens.llm.privacy.patterns import KINDS
+from stakelens.llm.privacy.surrogates import planted_examples
+from stakelens.llm.quality.ordinal import fit_quality_model, grade_documents
 from stakelens.llm.quality.rules import measure, screen
 from stakelens.llm.tables import WHITE_SPACE, read_table
 from stakelens.llm.tokens.dataset import read_tokens, write_tokens
@@ -29,6 +33,21 @@ from stakelens.sources.scratch import new_output_folder
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+# The grades that the raters' two labels make.
+JUNK, TOXIC, CLEAN = range(3)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data: the patterns' matches counted by kind, and all spans."""
+    docs = _texts(spark, folder)
+    kinds = F.col("base_spans.kind")
+    counts = {f"n_{kind}": F.size(kinds) - F.size(F.array_remove(kinds, kind)) for kind in KINDS}
+    return find_personal_data(docs, fit_tagger(planted_examples(docs))).select(
+        "doc_id",
+        *(count.cast("long").alias(name) for name, count in counts.items()),
+        F.sha2(spans_as_text("base_spans"), 256).alias("base_sha256"),
+        spans_as_text("spans").alias("spans"),
+    )
 
 
 def piece_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -55,6 +74,15 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_vectors(read_table(spark, folder, "embeddings"), min_cosine=0.98)
 
 
+def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's expected grade from junk to clean; those more likely clean than not stay."""
+    docs, quality, toxic = _texts(spark, folder), F.col("quality"), F.col("toxic")
+    if_well_formed = F.when(toxic == 1, TOXIC).when(toxic == 0, CLEAN)
+    grade = F.when(quality == 0, JUNK).when(quality == 1, if_well_formed)
+    ratings = read_table(spark, folder, "labels").select("doc_id", grade.alias("grade"))
+    return grade_documents(docs, fit_quality_model(docs, ratings), min_grade=CLEAN).drop("text")
+
+
 def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every text without the runs of 35 words that occur more than once."""
     cut = remove_repeated_words(_texts(spark, folder), window=35)
