@@ -4,12 +4,7 @@ from __future__ import annotations
 
 from stakelens.operators.edges import collapse, decode, persons
 from stakelens.operators.graph import Graph
-from stakelens.operators.owners import (
-    MAX_CHART_EDGES,
-    beneficial_owners,
-    chart_documents,
-    chart_edges,
-)
+from stakelens.operators.owners import beneficial_owners, chart_documents, chart_edges
 from stakelens.sources.register import Register
 from stakelens.sources.scratch import scratch_scope
 from stakelens.sources.warehouse import DAY_PARTITION, Field, Table, Warehouse
@@ -31,8 +26,6 @@ CHARTS = Table(
     "The significant holdings above each company, one JSON document per line",
     (
         Field("company", "bigint", "the company at the foot of the chart"),
-        Field("part", "int", "which document of the chart this is, from 1"),
-        Field("parts", "int", "1, unless the chart is too large for one document"),
         Field("edges", "array<struct<tier:int,srcid:bigint,dstid:bigint,ratio:double>>", "by tier"),
         DAY_PARTITION,
     ),
@@ -50,9 +43,7 @@ def publish_beneficial_owners(register: Register, warehouse: Warehouse, dt: str)
 
 
 @scratch_scope()
-def export_charts(
-    register: Register, warehouse: Warehouse, dt: str, max_edges: int = MAX_CHART_EDGES
-) -> None:
+def export_charts(register: Register, warehouse: Warehouse, dt: str) -> None:
     """Write every company's ownership chart into that day's folder of JSON lines."""
     edges = chart_edges(collapse(decode(register.raw_edges(dt))))
-    warehouse.overwrite_partition(CHARTS, chart_documents(edges, max_edges), dt)
+    warehouse.overwrite_partition(CHARTS, chart_documents(edges), dt)

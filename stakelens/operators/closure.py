@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stakelens.functions.ratios import above
 from stakelens.operators.graph import Graph, Subgraph
-from stakelens.operators.skew import balanced_join
+from stakelens.operators.skew import balanced_join, spread_join
 from stakelens.operators.walks import MAX_HOPS, MIN_HOPS, merge, prepend, single_edges
 from stakelens.sources.scratch import Stored, materialize, store
 
@@ -163,7 +163,7 @@ def converged_stakes(
     graph = Graph(edges.where(F.col("ratio").between(0, 1)))
     below = _series(graph, max_hops - last_hops, max_hops).withColumnRenamed("id", "dstid")
     return (
-        graph.join_on_company(below.where(F.col("total").isNotNull()))
+        graph.multiply(below.where(F.col("total").isNotNull()), ["dstid"])
         .groupBy(F.col("srcid").alias("id"), "company")
         .agg(
             F.sum(F.col("ratio") * F.col("total")).alias("ratio"),
@@ -182,7 +182,7 @@ def _extend_distances(known: _Stretch, stride: _Stretch) -> _Stretch:
     frontier = known.table.rows.where(known.is_open).selectExpr(
         "id AS start", "company AS id", "min_hops AS so_far"
     )
-    further = balanced_join(stride.table, frontier, ["id"], spread_by="company").selectExpr(
+    further = spread_join(stride.table, frontier, ["id"]).selectExpr(
         "start AS id", "company", "so_far + min_hops AS min_hops"
     )
     shortest = merge(known.table.rows.unionByName(further), (MIN_HOPS,))
@@ -211,7 +211,7 @@ def _extend_series(known: _Stretch, stride: _Stretch, is_late: bool) -> _Stretch
     frontier = known.table.rows.where(known.is_open).selectExpr(
         "id AS start", "company AS id", "power AS weight"
     )
-    further = balanced_join(stride.table, frontier, ["id"], spread_by="company").selectExpr(
+    further = spread_join(stride.table, frontier, ["id"]).selectExpr(
         "start AS id",
         "company",
         "weight * total AS total",

@@ -114,7 +114,9 @@ def control_closure(edges: DataFrame) -> DataFrame:
     while tallies[-1].metrics["won"]:
         tally = tallies[-1]
         won = tally.rows.where("is_won").select(*_CONTROL_PAIR)
-        inherited = won.toDF("controller", "via").join(subsidiaries.toDF("via", "company"), "via")
+        inherited = graph.join_derived(
+            won.toDF("controller", "via"), subsidiaries.toDF("via", "company"), "via"
+        )
         new_voters = materialize(
             won.unionByName(inherited.drop("via"))
             .distinct()
@@ -137,7 +139,7 @@ def _count_votes(graph: Graph, new_voters: DataFrame, earlier: DataFrame | None
 
     A company is won if the controller has its majority but does not yet vote its shares.
     """
-    cast = graph.join_on_holder(new_voters.selectExpr("controller", "company AS srcid"))
+    cast = graph.multiply(new_voters.selectExpr("controller", "company AS srcid"), ["srcid"])
     rows = new_voters.selectExpr("*", "0D AS votes", "true AS is_voter").unionByName(
         cast.selectExpr("controller", "dstid AS company", "ratio AS votes", "false AS is_voter")
     )

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from stakelens.functions.maps import collect_map, collect_nested_map
 from stakelens.functions.ratios import above, finite_or_zero
 from stakelens.operators.graph import Graph
-from stakelens.operators.nested import MAX_ROW_STAKES
-from stakelens.operators.skew import in_parts
 from stakelens.operators.walks import MAX_HOPS, merge, prepend, stakes
 
 
@@ -54,27 +52,22 @@ def flatten_filings(filings: DataFrame) -> DataFrame:
     )
 
 
-def merge_filings(filings: DataFrame, max_stakes: int = MAX_ROW_STAKES) -> DataFrame:
+def merge_filings(filings: DataFrame) -> DataFrame:
     """``(holder_id, n_filings, values)``: a holder's filings added up key by key.
 
     Entries are summed as rows, spread over all tasks, before any map is built. Only the distinct
-    entries come together, however often a holder has filed. If they are too many for one row, the
-    holder gets several, whose counts and maps add up.
+    entries come together, however often a holder has filed.
     """
     n_filings = F.sum("n_filings").alias("n_filings")
-    entries = (
+    return (
         claims(filings.where(F.col("holder_id").isNotNull()))
         .withColumn("company", F.when(F.col("child").isNotNull(), F.col("company")))
         .groupBy("holder_id", "child", "company")
         .agg(F.count_if("opens_filing").alias("n_filings"), F.sum("ratio").alias("ratio"))
-    )
-    return (
-        in_parts(entries, "holder_id", ["child", "company"], max_stakes)
-        .groupBy("holder_id", "part", "child")
+        .groupBy("holder_id", "child")
         .agg(n_filings, collect_map("company", "ratio").alias("stakes"))
-        .groupBy("holder_id", "part")
+        .groupBy("holder_id")
         .agg(n_filings, collect_nested_map("child", "stakes").alias("values"))
-        .drop("part")
     )
 
 

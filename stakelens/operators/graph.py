@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 
-from stakelens.operators.skew import HotKeys
-from stakelens.sources.scratch import store
+from stakelens.operators.skew import HotKeys, spread_join
+from stakelens.sources.scratch import Stored, store
 
 
 class Graph:
@@ -19,19 +20,19 @@ class Graph:
     """
 
     def __init__(self, edges: DataFrame):
-        self._table = store(edges)
-        self.edges = self._table.rows
-        self.size = self._table.size
+        self.table = store(edges)
+        self.edges = self.table.rows
+        self.size = self.table.size
 
     @cached_property
     def hot_holders(self) -> HotKeys:
         """The funds and fronts that hold too many companies for one task."""
-        return HotKeys.of(self._table, ["srcid"], spread_by="dstid")
+        return HotKeys.of(self.table, ["srcid"], spread_by="dstid")
 
     @cached_property
     def hot_companies(self) -> HotKeys:
         """The listed companies that have too many holders for one task."""
-        return HotKeys.of(self._table, ["dstid"], spread_by="srcid")
+        return HotKeys.of(self.table, ["dstid"], spread_by="srcid")
 
     @cached_property
     def inner(self) -> Graph:
@@ -62,14 +63,28 @@ class Graph:
         return Subgraph(self, self.join_on_company(companies.selectExpr("id AS dstid"), "semi"))
 
     def join_on_holder(self, other: DataFrame, how: str = "inner") -> DataFrame:
-        """Join the edges with rows keyed by ``srcid``."""
+        """Join the edges with rows keyed by ``srcid``, of which no holder has more than a few."""
         return self.hot_holders.join(self.edges, other, how)
 
-    def join_on_company(
-        self, other: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
+    def join_on_company(self, other: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the edges with rows keyed by ``dstid``, of which no company has more than a few."""
+        return self.hot_companies.join(self.edges, other, how)
+
+    def multiply(
+        self,
+        other: Stored | DataFrame,
+        keys: Sequence[str],
+        how: str = "inner",
+        weight: Column | None = None,
+    ) -> DataFrame:
+        """Join the edges with any number of rows per key, splitting keys by what they produce."""
+        return spread_join(self.table, other, keys, how, weight)
+
+    def join_derived(
+        self, left: DataFrame, right: DataFrame, key: str, how: str = "inner"
     ) -> DataFrame:
-        """Join the edges with rows keyed by ``dstid``."""
-        return self.hot_companies.join(self.edges, other, how, also_on)
+        """Join rows that were computed from this graph, and so have its hubs, with others."""
+        return spread_join(left, right, [key], how, scale=self.table)
 
     def join_on_both(self, attributes: DataFrame) -> DataFrame:
         """The edges with both ends in ``attributes``, which has one row per ``id``.
@@ -85,7 +100,7 @@ class Graph:
 
     def release(self) -> None:
         """Free the stored edges. The graph cannot be used afterwards."""
-        self._table.release()
+        self.table.release()
 
 
 class Subgraph(Graph):
@@ -97,6 +112,7 @@ class Subgraph(Graph):
 
     def __init__(self, whole: Graph, edges: DataFrame):
         self._whole = whole
+        self.table = replace(whole.table, rows=edges)
         self.edges = edges
         self.size = whole.size
 

@@ -18,7 +18,7 @@ from stakelens.operators.edges import person_days, ratio_on, side_by_side
 from stakelens.operators.graph import Graph
 from stakelens.operators.owners import OWNER_THRESHOLD
 from stakelens.operators.refresh import holders_above
-from stakelens.operators.walks import MAX_HOPS, Measure, stake_by, stakes
+from stakelens.operators.walks import MAX_HOPS, Measure, stake_by, stakes, stakes_reaching
 from stakelens.sources.scratch import materialize
 
 # The most days to put side by side. Wider rows fall out of whole-stage code generation.
@@ -85,12 +85,16 @@ def validity_periods(daily_edges: DataFrame, last_day: str) -> DataFrame:
 
 
 def daily_stakes(
-    graph: Graph, days: Sequence[str], max_hops: int = MAX_HOPS, first: Graph | None = None
+    graph: Graph,
+    days: Sequence[str],
+    max_hops: int = MAX_HOPS,
+    first: Graph | None = None,
+    into: DataFrame | None = None,
 ) -> DataFrame:
     """``(dt, id, company, ratio)``: every day's stakes from one pass over a side-by-side graph."""
     per_day = [F.struct(F.lit(d).alias("dt"), F.col(ratio_on(d)).alias("ratio")) for d in days]
     return (
-        stakes(graph, [stake_on(day) for day in days], max_hops, first)
+        stakes(graph, [stake_on(day) for day in days], max_hops, first, into=into)
         .select("id", "company", F.inline(F.array(*per_day)))
         .where(F.col("ratio").isNotNull())
         .select("dt", "id", "company", "ratio")
@@ -109,17 +113,15 @@ def stake_moves(
     changed = graph.where(~old.eqNullSafe(new))
     first = graph.held_by(holders_above(graph, changed.edges, max_hops)).stored()
     move = F.abs(F.coalesce(new, F.lit(0.0)) - F.coalesce(old, F.lit(0.0)))
-    return (
-        stakes(graph, (stake_on(before), stake_on(day)), max_hops, first)
-        .where(at_least(move, min_move))
-        .join(materialize(changed.holders()).withColumn("traded", F.lit(True)), "id", "left")
-        .select(
-            "id",
-            "company",
-            old.alias("old_ratio"),
-            new.alias("new_ratio"),
-            F.col("traded").isNull().alias("passive"),
-        )
+    both_days = stakes(graph, (stake_on(before), stake_on(day)), max_hops, first)
+    traders = materialize(changed.holders()).withColumn("traded", F.lit(True))
+    moved = both_days.where(at_least(move, min_move))
+    return graph.join_derived(moved, traders, "id", "left").select(
+        "id",
+        "company",
+        old.alias("old_ratio"),
+        new.alias("new_ratio"),
+        F.col("traded").isNull().alias("passive"),
     )
 
 
@@ -132,17 +134,13 @@ def owner_changes(
     """``(dt, company, person, change_kind, ratio)``: beneficial owners gained and lost, daily."""
     graph = Graph(side_by_side(decoded, days))
     persons = materialize(person_days(decoded, days))
-    columns = [ratio_on(day) for day in days]
     while_owner = {
         name: F.when(at_least(F.col(name), threshold) & F.col("is_person")[position], F.col(name))
-        for position, name in enumerate(columns)
+        for position, name in enumerate(map(ratio_on, days))
     }
-    owned = (
-        stakes(graph, [stake_on(day) for day in days], max_hops, first=graph.held_by(persons))
-        .where(at_least(F.greatest(*columns), threshold))
-        .join(persons, "id")
-        .withColumns(while_owner)
-    )
+    measures = [stake_on(day) for day in days]
+    large = stakes_reaching(graph, threshold, measures, max_hops, graph.held_by(persons))
+    owned = graph.join_derived(large, persons, "id").withColumns(while_owner)
     was_owner = F.col("old_ratio").isNotNull()
     return (
         day_over_day(owned, ["company", "id"], days)

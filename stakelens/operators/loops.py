@@ -78,9 +78,9 @@ def _walks_at_top(ranked: Graph, max_hops: int, leaving: bool) -> DataFrame:
     Walks ``leaving`` the top may pass it again. The others arrive there for the first time.
     """
     if leaving:
-        near, far, follow, allowed = "src", "dst", ranked.join_on_holder, "dst_rank <= top"
+        near, far, allowed = "src", "dst", "dst_rank <= top"
     else:
-        near, far, follow, allowed = "dst", "src", ranked.join_on_company, "src_rank < top"
+        near, far, allowed = "dst", "src", "src_rank < top"
     walks = single = (
         ranked.edges.withColumnRenamed(f"{near}_rank", "top")
         .where(allowed)
@@ -88,7 +88,7 @@ def _walks_at_top(ranked: Graph, max_hops: int, leaving: bool) -> DataFrame:
     )
     for _ in range(max_hops - 1):
         walks = (
-            follow(walks.withColumnRenamed("company", f"{near}id"))
+            ranked.multiply(walks.withColumnRenamed("company", f"{near}id"), [f"{near}id"])
             .where(allowed)
             .groupBy("top", F.col(f"{far}id").alias("company"), F.expr("hops + 1 AS hops"))
             .agg(F.expr("sum(product * ratio) AS product"))
@@ -115,7 +115,7 @@ def rings(edges: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
     by_length = [paths]
     for _ in range(max_hops - 2):
         paths = materialize(
-            ranked.join_on_holder(paths)
+            ranked.multiply(paths, ["srcid"])
             .where((F.col("dst_rank") < F.col("start")) & ~F.array_contains("ids", F.col("dstid")))
             .select(
                 "start",
@@ -168,7 +168,7 @@ def loop_free_stakes(graph: Graph, max_hops: int = MAX_HOPS) -> DataFrame:
 def _one_edge_earlier(marked: Graph, walks: DataFrame, *also_on: str) -> DataFrame:
     """Put an edge before each walk. It stays a path unless it had visited the edge's holder."""
     return (
-        marked.join_on_company(walks.withColumnRenamed("id", "dstid"), also_on=also_on)
+        marked.multiply(walks.withColumnRenamed("id", "dstid"), ["dstid", *also_on])
         .withColumn("visited", F.sort_array(F.array_append("visited", F.col("dstid"))))
         .withColumn("is_path", F.expr("paths > 0 AND NOT array_contains(visited, srcid)"))
         .selectExpr(

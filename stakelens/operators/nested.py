@@ -1,8 +1,8 @@
 """The nested result form: one row ``(id, values)`` per id, ``values[child][company] = stake``.
 
-It suits lookups by holder, and is built in the very last step. A holder with more stakes than one
-row can hold is continued in further rows with the same id. Each stake stands in exactly one of
-them, so :func:`explode_holdings` gives the same flat rows either way.
+It suits lookups by holder. Stakes are summed as flat rows, and gathered only in the very last step.
+A holder whose stakes exceed the 2 GB of a Spark row, some 30 million of them, fails the job; the
+flat form of :func:`stakelens.operators.walks.routes` has no such limit.
 """
 
 from __future__ import annotations
@@ -12,40 +12,44 @@ from pyspark.sql import functions as F
 
 from stakelens.functions.maps import add_maps, collect_map, collect_nested_map
 from stakelens.functions.ratios import rank_key, times
-from stakelens.operators.graph import Graph, Subgraph
-from stakelens.operators.skew import balanced_join, in_parts
-from stakelens.operators.walks import HOPS, MAX_HOPS, STAKE, check_hops, prepend, reach, routes
-from stakelens.sources.scratch import Stored, store
+from stakelens.operators.edges import ends
+from stakelens.operators.graph import Graph
+from stakelens.operators.walks import HOPS, MAX_HOPS, STAKE, check_hops, reach, routes
 
-# A stake takes up to 72 bytes in a nested map, and Spark's rows end at 2 GB.
-MAX_ROW_STAKES = 25_000_000
 
-
-def nested_edges(edges: DataFrame, max_stakes: int = MAX_ROW_STAKES) -> DataFrame:
+def nested_edges(edges: DataFrame) -> DataFrame:
     """``(id, values)`` of the direct holdings alone, for every id at either end of an edge."""
-    dealt = in_parts(edges, "srcid", ["dstid"], max_stakes)
-    branches = dealt.selectExpr(
-        "srcid AS id", "part", "dstid AS child", "map(dstid, ratio) AS stakes"
+    return _nest(
+        ends(edges, "ratio").selectExpr(
+            "id", "if(is_holder, other, NULL) AS child", "map(other, ratio) AS stakes"
+        )
     )
-    return _nest(branches, dealt.selectExpr("dstid AS id").distinct())
 
 
-def nested_holdings(
-    graph: Graph, max_hops: int = MAX_HOPS, max_stakes: int = MAX_ROW_STAKES
-) -> DataFrame:
+def nested_holdings(graph: Graph, max_hops: int = MAX_HOPS) -> DataFrame:
     """``(id, values)`` for every id of the graph; an id holding nothing has an empty map."""
     if check_hops(max_hops) == 1:
-        return nested_edges(graph.edges, max_stakes)
-    below = store(reach(graph, (STAKE,), max_hops - 1))
-    giants = _giants(graph, below, max_stakes)
-    if giants is None:
-        return _nest(_whole_branches(graph, below.rows), graph.companies())
-    others = Subgraph(graph, graph.join_on_holder(giants.toDF("srcid"), "anti"))
-    below_others = balanced_join(below, others.companies(), ["id"], spread_by="company", how="semi")
-    branches = _whole_branches(others, below_others).unionByName(
-        _split_branches(graph.held_by(giants), below.rows, max_stakes)
+        return nested_edges(graph.edges)
+    return _nest(branches(graph, max_hops).unionByName(graph.companies(), allowMissingColumns=True))
+
+
+def branches(graph: Graph, max_hops: int = MAX_HOPS) -> DataFrame:
+    """``(id, child, stakes)``: for each edge, the map of the stakes that run through it.
+
+    Each company's inner map is assembled once and then scaled per holder, so no shuffle carries
+    a row per stake. A company's holders are spread over tasks by the size of that map.
+    """
+    inner_maps = (
+        reach(graph, (STAKE,), max_hops - 1)
+        .groupBy(F.col("id").alias("dstid"))
+        .agg(collect_map("company", "ratio").alias("below"))
+    )
+    scaled = F.transform_values("below", lambda _, stake: times(F.col("ratio"), stake))
+    return graph.multiply(inner_maps, ["dstid"], "left", weight=F.size("below")).select(
+        F.col("srcid").alias("id"),
+        F.col("dstid").alias("child"),
+        F.coalesce(scaled, F.create_map("dstid", "ratio")).alias("stakes"),
     )
-    return _nest(branches, graph.companies())
 
 
 def explode_holdings(nested: DataFrame) -> DataFrame:
@@ -67,74 +71,20 @@ def merge_routes(holdings: DataFrame) -> DataFrame:
     )
 
 
-def direct_and_indirect_maps(
-    graph: Graph, max_hops: int = MAX_HOPS, max_stakes: int = MAX_ROW_STAKES
-) -> DataFrame:
+def direct_and_indirect_maps(graph: Graph, max_hops: int = MAX_HOPS) -> DataFrame:
     """``(id, direct, indirect, total)``: each holder's stakes as maps from company to ratio."""
-    by_kind = (
+    return (
         routes(graph, (HOPS, STAKE), max_hops)
         .groupBy("id", "company", (F.col("hops") == 1).alias("is_direct"))
         .agg(F.sum("ratio").alias("ratio"))
-    )
-    return (
-        in_parts(by_kind, "id", ["company"], max_stakes)
         .withColumn("direct", F.when(F.col("is_direct"), F.col("company")))
         .withColumn("indirect", F.when(~F.col("is_direct"), F.col("company")))
-        .groupBy("id", "part")
+        .groupBy("id")
         .agg(*(collect_map(kind, "ratio").alias(kind) for kind in ("direct", "indirect")))
         .withColumn("total", add_maps(F.col("direct"), F.col("indirect")))
-        .drop("part")
-    )
-
-
-def _giants(graph: Graph, below: Stored, max_stakes: int) -> DataFrame | None:
-    """``(id)``: the holders with too many stakes for one row, or ``None`` if there are none."""
-    if below.size + graph.size <= max_stakes:
-        return None
-    sizes = below.rows.groupBy(F.col("id").alias("dstid")).count()
-    giants = store(
-        graph.join_on_company(sizes, "left")
-        .groupBy(F.col("srcid").alias("id"))
-        .agg(F.sum(F.coalesce("count", F.lit(1))).alias("stakes"))
-        .where(F.col("stakes") > max_stakes)
-        .select("id")
     )
-    return giants.rows if giants.size else None
 
 
-def _whole_branches(graph: Graph, below: DataFrame) -> DataFrame:
-    """``(id, part, child, stakes)``, one row per edge.
-
-    Each company's inner map is assembled once and then scaled per holder, so no shuffle carries
-    a row per stake.
-    """
-    inner_maps = below.groupBy(F.col("id").alias("dstid")).agg(
-        collect_map("company", "ratio").alias("below")
-    )
-    scaled = F.transform_values("below", lambda _, stake: times(F.col("ratio"), stake))
-    return graph.join_on_company(inner_maps, "left").select(
-        F.col("srcid").alias("id"),
-        F.lit(1).alias("part"),
-        F.col("dstid").alias("child"),
-        F.coalesce(scaled, F.create_map("dstid", "ratio")).alias("stakes"),
-    )
-
-
-def _split_branches(graph: Graph, below: DataFrame, max_stakes: int) -> DataFrame:
-    """``(id, part, child, stakes)``, from flat stakes that are first dealt over parts."""
-    flat = prepend(graph, below, with_leaves=True)
-    return (
-        in_parts(flat, "id", ["child", "company"], max_stakes)
-        .groupBy("id", "part", "child")
-        .agg(collect_map("company", "ratio").alias("stakes"))
-    )
-
-
-def _nest(branches: DataFrame, companies: DataFrame) -> DataFrame:
-    """Gather branches into rows; the ``companies`` that have none get an empty map."""
-    return (
-        branches.unionByName(companies.selectExpr("id", "1 AS part"), allowMissingColumns=True)
-        .groupBy("id", "part")
-        .agg(collect_nested_map("child", "stakes").alias("values"))
-        .drop("part")
-    )
+def _nest(rows: DataFrame) -> DataFrame:
+    """Gather ``(id, child, stakes)`` by id; an id with only null children gets an empty map."""
+    return rows.groupBy("id").agg(collect_nested_map("child", "stakes").alias("values"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from stakelens.functions.ratios import above, at_least, rank_key
 from stakelens.operators.graph import Graph, Subgraph
-from stakelens.operators.skew import in_parts
 from stakelens.operators.walks import (
     DIRECT_RATIO,
     FIRST_RATIO,
@@ -21,21 +20,23 @@ from stakelens.operators.walks import (
     merge,
     routes,
     stakes,
+    stakes_reaching,
 )
 
 # From this stake on, a holder counts as an owner of the company.
 OWNER_THRESHOLD = 0.25
 # From this direct ratio on, a holding counts as significant.
 SIGNIFICANT_RATIO = 0.05
-# A chart with more edges than this, some 20 MB of JSON, is continued in further documents.
-MAX_CHART_EDGES = 250_000
 
 
 def large_stakes(
-    graph: Graph, threshold: float = OWNER_THRESHOLD, max_hops: int = MAX_HOPS
+    graph: Graph,
+    threshold: float = OWNER_THRESHOLD,
+    max_hops: int = MAX_HOPS,
+    into: DataFrame | None = None,
 ) -> DataFrame:
-    """``(id, company, ratio)``: the stakes that reach the threshold."""
-    return stakes(graph, max_hops=max_hops).where(at_least(F.col("ratio"), threshold))
+    """``(id, company, ratio)``: the stakes that reach the threshold, in all companies or ``into``."""
+    return stakes_reaching(graph, threshold, max_hops=max_hops, into=into)
 
 
 def beneficial_owners(
@@ -49,11 +50,10 @@ def beneficial_owners(
 
     ``needs_look_through`` marks owners whom the list of direct shareholders would not reveal.
     """
-    held = stakes(graph, (STAKE, DIRECT_RATIO), max_hops, first=graph.held_by(persons))
     names = companies.select(F.col("company_id").alias("company"), "company_name")
     owns_directly = F.coalesce(at_least(F.col("direct_ratio"), threshold), F.lit(False))
     return (
-        held.where(at_least(F.col("ratio"), threshold))
+        stakes_reaching(graph, threshold, (STAKE, DIRECT_RATIO), max_hops, graph.held_by(persons))
         .join(names, "company", "left")
         .select(
             "company",
@@ -163,14 +163,7 @@ def chart_edges(
     )
 
 
-def chart_documents(charts: DataFrame, max_edges: int = MAX_CHART_EDGES) -> DataFrame:
-    """``(company, part, parts, edges)``: one document per company from :func:`chart_edges`.
-
-    A chart too large for one document is dealt over ``parts`` of about ``max_edges`` each.
-    """
+def chart_documents(charts: DataFrame) -> DataFrame:
+    """``(company, edges)``: one document per company from :func:`chart_edges`."""
     edge = F.struct("tier", "srcid", "dstid", "ratio")
-    return (
-        in_parts(charts, "company", ["srcid", "dstid"], max_edges)
-        .groupBy("company", "part", "parts")
-        .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    )
+    return charts.groupBy("company").agg(F.sort_array(F.collect_list(edge)).alias("edges"))

@@ -49,20 +49,29 @@ def look_up_stakes(
 ) -> DataFrame:
     """``(check_id, dt, linked, ratio)``: each request's stake on its day, if that is in ``days``.
 
-    Only the holders that somebody asks about are looked through, and each of them once.
+    Only the holders that somebody asks about are looked through, each of them once, and only
+    towards the companies that somebody asks about.
     """
     keys = ["dt", "id", "company"]
     asked = store(requests)
     answers = [asked.rows.select(*keys, F.lit(0.0).alias("ratio")).limit(0)]
     for some_days in batched(days, DAYS_PER_PASS):
         graph = Graph(side_by_side(decoded, some_days))
-        holders = asked.rows.where(F.col("dt").isin(*some_days)).select("id").distinct()
-        answers.append(daily_stakes(graph, some_days, max_hops, graph.held_by(holders).stored()))
+        due = asked.rows.where(F.col("dt").isin(*some_days))
+        first = graph.held_by(due.select("id").distinct()).stored()
+        companies = materialize(due.selectExpr("company AS id").distinct())
+        answers.append(daily_stakes(graph, some_days, max_hops, first, into=companies))
     return balanced_join(asked, reduce(DataFrame.union, answers), keys, "check_id", "left").select(
         "check_id", "dt", F.col("ratio").isNotNull().alias("linked"), "ratio"
     )
 
 
+def parties(checks: DataFrame) -> DataFrame:
+    """``(id)``: everyone who is named in a request, stored."""
+    named = checks.select(F.explode(F.array("left_id", "right_id")).alias("id"))
+    return materialize(named.dropna().distinct())
+
+
 def related_parties(checks: DataFrame, ownership: DataFrame) -> DataFrame:
     """``(check_id, relation, common_owner)``, given who owns what as ``(id, company)`` rows.
 
@@ -131,10 +140,9 @@ def list_members(watchlist: DataFrame) -> DataFrame:
 def list_exposure(graph: Graph, members: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
     """``(list_name, company, members, max_stake, min_hops)``: what each list's members reach."""
     first = graph.held_by(members.select("id").distinct()).stored()
+    reached = stakes(graph, (STAKE, MIN_HOPS), max_hops, first)
     return (
-        stakes(graph, (STAKE, MIN_HOPS), max_hops, first)
-        .where(F.col("id") != F.col("company"))
-        .join(members, "id")
+        graph.join_derived(reached.where(F.col("id") != F.col("company")), members, "id")
         .groupBy("list_name", "company")
         .agg(
             F.count(F.lit(1)).alias("members"),
@@ -166,8 +174,8 @@ def blocked_companies(
 
 def _next_wave(tally: DataFrame, graph: Graph, threshold: float) -> DataFrame:
     """Add the newly blocked parties' shares. A company keeps the figures that blocked it."""
-    parties = tally.where("is_new").selectExpr("list_name", "company AS srcid", "wave + 1 AS wave")
-    shares = graph.join_on_holder(parties).selectExpr(
+    blocked = tally.where("is_new").selectExpr("list_name", "company AS srcid", "wave + 1 AS wave")
+    shares = graph.join_on_holder(blocked).selectExpr(
         "list_name", "dstid AS company", "wave", "ratio AS blocked_ratio", "false AS is_blocked"
     )
     figures = [

@@ -3,22 +3,22 @@
 A listed company has millions of holders and a fund millions of holdings. Adaptive execution
 splits an oversized partition only when both join sides come straight from a shuffle, and it looks
 at bytes read, not at the rows that a key multiplies into. So joins against stored tables split
-their hot keys here, before the shuffle.
+their hot keys here, before the shuffle: :class:`HotKeys` where each row has few partners, and
+:func:`spread_join` where either side may have many.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakelens.sources.scratch import Stored, store
 
-# Session setting: the most rows of one key that are joined in one place. It is small because each
-# of those rows may meet thousands of partners.
+# Session setting: the most rows of one key that are joined in one place.
 SLICE_ROWS_SETTING = "spark.stakelens.sliceRows"
 DEFAULT_SLICE_ROWS = 10_000
 # Session setting: a table of up to this many rows is not searched for hot keys.
@@ -27,8 +27,14 @@ DEFAULT_SMALL_TABLE_ROWS = 250_000
 # Slices grow with the table so that it fills no more than this many. That bounds the list of hot
 # keys, which is broadcast.
 MAX_HOT_KEYS = 100_000
+# A list of ids is broadcast up to this length.
+MAX_BROADCAST_IDS = 1_000_000
 # Key sizes are estimated from about this many rows per slice, which is right to within some 6%.
 _COUNTED_ROWS_PER_SLICE = 250
+# A key may produce this many slices' worth of joined rows in one place.
+_SLICES_PER_CELL = 5
+# More cells of one key than this many per shuffle partition would not even out the tasks further.
+_CELLS_PER_PARTITION = 32
 
 
 @dataclass(frozen=True)
@@ -47,21 +53,16 @@ class HotKeys:
         that varies within a key. A row's slice is a hash of it, so a task that is run again sends
         every row to the same place.
         """
-        settings = table.rows.sparkSession.conf
-        small_table = int(settings.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_ROWS)))
-        slice_rows = int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        slice_rows = max(slice_rows, math.ceil(table.size / MAX_HOT_KEYS))
-        if table.size <= max(small_table, slice_rows):
+        if _is_small(table):
             return cls(tuple(keys), spread_by, None)
+        slice_rows = max(_slice_rows(table), math.ceil(table.size / MAX_HOT_KEYS))
         one_in = max(1, slice_rows // _COUNTED_ROWS_PER_SLICE)
         counted = table.rows.where(F.xxhash64(*keys, spread_by) % one_in == 0)
         needed = F.ceil(F.count(F.lit(1)) * one_in / slice_rows).cast("int").alias("_slices")
         hot = store(counted.groupBy(*keys).agg(needed).where(F.col("_slices") > 1))
         return cls(tuple(keys), spread_by, hot.rows if hot.size else None)
 
-    def join(
-        self, rows: DataFrame, other: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
-    ) -> DataFrame:
+    def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
         """``rows.join(other, keys, how)`` for rows of the counted table.
 
         Rows of a hot key are dealt over its slices, and their partners in ``other`` are copied to
@@ -69,7 +70,7 @@ class HotKeys:
         """
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"a {how} join would repeat the copied rows")
-        on = [*self.keys, *also_on]
+        on = list(self.keys)
         if self.slices is None:
             return rows.join(other, on, how)
         slices = F.coalesce("_slices", F.lit(1))
@@ -78,7 +79,7 @@ class HotKeys:
         own_slice = F.when(has_key, F.pmod(lot, slices)).otherwise(lot)
         every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
         dealt, copied = (
-            side.join(F.broadcast(self.slices), list(self.keys), "left")
+            side.join(F.broadcast(self.slices), on, "left")
             .withColumn("_slice", position)
             .drop("_slices")
             for side, position in ((rows, own_slice), (other, every_slice))
@@ -93,24 +94,92 @@ def balanced_join(
     return HotKeys.of(table, keys, spread_by).join(table.rows, other, how)
 
 
-def in_parts(rows: DataFrame, key: str, spread_by: Sequence[str], max_rows: int) -> DataFrame:
-    """Add ``part`` and ``parts``, so that a key's rows can be gathered without a task overflowing.
+def spread_join(
+    left: Stored | DataFrame,
+    right: Stored | DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    weight: Column | None = None,
+    scale: Stored | None = None,
+) -> DataFrame:
+    """An inner or left join that splits each key by the number of rows it produces.
+
+    A fund with 300 holders and 30,000 holdings is large on neither side, yet makes nine million
+    rows. So both sides are counted, and such a key gets a grid of cells: each left row goes to one
+    row of the grid and each right row to one column, so that every pair meets in exactly one cell.
+    ``weight`` is how many rows a right row counts for, such as the size of a map.
 
-    A key has a single part unless it has more than ``max_rows`` rows. Then they are dealt over
-    parts of about that size, numbered from 1, by a hash of the ``spread_by`` columns.
+    Sides that are not yet stored are stored first. None of this is done if ``scale``, the table
+    that the sides derive from and by default the left one, is small.
     """
-    table = store(rows)
-    undivided = table.rows.selectExpr("*", "1 AS part", "1 AS parts")
-    if table.size <= max_rows:
-        return undivided
-    needed = F.ceil(F.count(F.lit(1)) / max_rows).cast("int").alias("parts")
-    oversized = store(table.rows.groupBy(key).agg(needed).where(F.col("parts") > 1))
-    if not oversized.size:
-        return undivided
-    with_lots = replace(table, rows=table.rows.withColumn("_lot", F.xxhash64(*spread_by)))
+    if how not in ("inner", "left"):
+        raise ValueError(f"a {how} join would repeat the copied rows")
+    keys = list(keys)
+    if _is_small(scale or left):
+        left, right = (side.rows if isinstance(side, Stored) else side for side in (left, right))
+        return left.join(right, keys, how)
+    left, right = (side if isinstance(side, Stored) else store(side) for side in (left, right))
+    partitions = int(left.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grids = store(_grids(left, right, keys, F.lit(1) if weight is None else weight, partitions))
+    if not grids.size:
+        return left.rows.join(right.rows, keys, how)
+
+    def on_grid(rows: DataFrame, own: str, every: str) -> DataFrame:
+        # Sums of doubles may come out differently when a task is run again; ids do not.
+        exact = [name for name, kind in rows.dtypes if "double" not in kind and "map<" not in kind]
+        return (
+            rows.join(F.broadcast(grids.rows), keys, "left")
+            .fillna({"_rows": 1, "_columns": 1})
+            .withColumn(own, F.pmod(F.hash(*exact), f"{own}s"))
+            .withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)))
+            # A set number of partitions is not merged again for being small in bytes.
+            .repartition(partitions, *keys, "_row", "_column")
+        )
+
+    partners = on_grid(right.rows, "_column", "_row").drop("_columns")
+    joined = on_grid(left.rows, "_row", "_column").drop("_rows").join(
+        partners, [*keys, "_row", "_column"], how
+    )
+    # A key with several columns has partners, though not every column need have got one.
+    complete = joined.where("_rows IS NOT NULL OR _columns = 1")
+    return complete.drop("_row", "_rows", "_column", "_columns")
+
+
+def semi_join(rows: DataFrame, wanted: Stored) -> DataFrame:
+    """The rows whose ids are among the distinct ones of ``wanted``, however many any one has."""
+    keys = wanted.rows.columns
+    if wanted.size <= MAX_BROADCAST_IDS:
+        return rows.join(F.broadcast(wanted.rows), keys, "semi")
+    return spread_join(rows, wanted, keys, scale=wanted)
+
+
+def _grids(
+    left: Stored, right: Stored, keys: list[str], weight: Column, partitions: int
+) -> DataFrame:
+    """``(*keys, _rows, _columns)`` for the keys that need several cells, shaped to copy least."""
+    sides = left.rows.select(*keys).unionByName(
+        right.rows.select(*keys, weight.cast("double").alias("_weight")), allowMissingColumns=True
+    )
+    n_left, n_right = F.count_if(F.isnull("_weight")), F.greatest(F.count("_weight"), F.lit(1))
+    load = F.greatest(F.sum("_weight"), F.lit(1.0))
+    needed = F.ceil(n_left * load / (_SLICES_PER_CELL * _slice_rows(left)))
+    cells = F.least(needed, F.lit(_CELLS_PER_PARTITION * partitions))
+    height = F.ceil(F.least(F.greatest(F.sqrt(cells * n_left / load), cells / n_right), cells, n_left))
+    width = F.least(F.ceil(F.try_divide(cells, height)), n_right)
     return (
-        balanced_join(with_lots, oversized.rows, [key], spread_by="_lot", how="left")
-        .fillna({"parts": 1})
-        .withColumn("part", (F.pmod("_lot", "parts") + 1).cast("int"))
-        .drop("_lot")
+        sides.groupBy(*keys)
+        .agg(needed.alias("_needed"), height.alias("_rows"), width.alias("_columns"))
+        .where(F.col("_needed") > 1)
+        .orderBy(F.desc("_needed"), *keys)
+        .limit(MAX_HOT_KEYS)
+        .drop("_needed")
     )
+
+
+def _slice_rows(table: Stored) -> int:
+    return int(table.rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
+def _is_small(table: Stored) -> bool:
+    limit = table.rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_ROWS))
+    return table.size <= max(int(limit), _slice_rows(table))

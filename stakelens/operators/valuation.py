@@ -29,14 +29,14 @@ def portfolio_by_industry(
     if check_hops(max_hops) > 1:
         below = below.unionByName(inner_stakes(graph, (STAKE,), max_hops - 1))
     entries = companies.selectExpr("company_id AS company", "industry", "capital")
-    valued = below.join(entries, "company", "left").select(
+    valued = graph.join_derived(below, entries, "company", "left").select(
         F.col("id").alias("dstid"),
         "company",
         F.coalesce("industry", F.lit("unknown")).alias("industry"),
         (F.col("ratio") * finite_or_zero(F.col("capital"))).alias("value"),
     )
     return (
-        graph.join_on_company(valued)
+        graph.multiply(valued, ["dstid"])
         .where(F.col("srcid") != F.col("company"))
         .groupBy(F.col("srcid").alias("id"), "industry")
         .agg(
@@ -61,15 +61,18 @@ def province_flows(graph: Graph, companies: DataFrame, max_hops: int = MAX_HOPS)
         finite_or_zero(F.col("capital")).alias("capital"),
     )
     direct_ratio = F.coalesce("direct_ratio", F.lit(0.0))
+    linked = stakes(graph, (STAKE, DIRECT_RATIO), max_hops, first=graph.held_by(holders))
+    flows = {
+        "pairs": F.lit(1),
+        "direct_capital": direct_ratio * F.col("capital"),
+        "total_capital": F.col("ratio") * F.col("capital"),
+    }
+    # A fund is reduced to one row per province before it meets its own entry.
     return (
-        stakes(graph, (STAKE, DIRECT_RATIO), max_hops, first=graph.held_by(holders))
-        .where(F.col("id") != F.col("company"))
-        .join(held, "company")
+        graph.join_derived(linked.where(F.col("id") != F.col("company")), held, "company")
+        .groupBy("id", "company_province")
+        .agg(*(F.sum(flow).alias(name) for name, flow in flows.items()))
         .join(holders, "id")
         .groupBy("holder_province", "company_province")
-        .agg(
-            F.count(F.lit(1)).alias("pairs"),
-            F.sum(direct_ratio * F.col("capital")).alias("direct_capital"),
-            F.sum(F.col("ratio") * F.col("capital")).alias("total_capital"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in flows))
     )

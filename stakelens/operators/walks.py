@@ -25,6 +25,8 @@ LEVELS_PER_PLAN = 4
 # Below this share of all edges, the chosen first edges are followed forward instead of working
 # out the whole graph.
 _SELECTIVE_SHARE = 0.25
+# Bounds on stakes are widened by this factor, which is more than sums of doubles can be off by.
+_ROUNDING_ROOM = 1 + 1e-6
 
 
 @dataclass(frozen=True)
@@ -80,19 +82,64 @@ def stakes(
     max_hops: int = MAX_HOPS,
     first: Graph | None = None,
     keep: Column | None = None,
+    into: DataFrame | None = None,
 ) -> DataFrame:
     """``(id, company, *measures)`` over all walks of 1 to ``max_hops`` edges.
 
     ``first`` is the part of the graph that walks may start with, such as
     ``graph.held_by(persons)``. If it is stored and turns out small, the work follows what it
     reaches rather than the whole graph. Rows that fail ``keep`` are dropped after every level.
+    ``into`` has the distinct ``id`` of each company that is asked about; walks that end elsewhere
+    are dropped before they are passed up to the holders.
     """
     first = first or graph
-    walks = single_edges(first, measures)
+    below = None
     if check_hops(max_hops) > 1:
-        below = _below(graph, first, measures, range(1, max_hops), keep)
-        walks = walks.unionByName(prepend(first, below, measures).drop("child"))
-    return merge(walks, measures, keep)
+        below = _below(graph, first, measures, range(1, max_hops), keep, into)
+    return _outermost_level(first, below, measures, keep, into)
+
+
+def stakes_reaching(
+    graph: Graph,
+    threshold: float,
+    measures: Sequence[Measure] = (STAKE,),
+    max_hops: int = MAX_HOPS,
+    first: Graph | None = None,
+    into: DataFrame | None = None,
+) -> DataFrame:
+    """The rows of :func:`stakes` in which any stake among the measures reaches the threshold.
+
+    Only the :func:`possible_holders` are expanded, so the small holders of a listed company are
+    never multiplied by all that it holds.
+    """
+    first, below = first or graph, None
+    shares = [measure for measure in measures if measure.along == STAKE.along]
+    if check_hops(max_hops) > 1:
+        below = materialize(_below(graph, first, measures, range(1, max_hops), into=into))
+        first = first.held_by(possible_holders(first, below, threshold, shares)).stored()
+    largest = _greatest([F.col(share.name) for share in shares])
+    return _outermost_level(first, below, measures, at_least(largest, threshold), into)
+
+
+def possible_holders(
+    graph: Graph, below: DataFrame, threshold: float, shares: Sequence[Measure] = (STAKE,)
+) -> DataFrame:
+    """``(id)``: the holders that may reach the threshold, given the stakes ``below`` their companies.
+
+    Through one company, a holder has at most its ratio times that company's largest stake, itself
+    counting as 1. The bound adds these up in absolute values, so it holds for any ratios.
+    """
+    itself = (F.col("id") == F.col("company")).cast("int")
+    peak = F.max(_greatest([F.abs(F.col(share.name) + itself) for share in shares]))
+    peaks = below.groupBy(F.col("id").alias("dstid")).agg(peak.alias("peak"))
+    ratio = _greatest([F.abs(F.expr(share.of_edge)) for share in shares])
+    return (
+        graph.join_on_company(peaks.where(F.col("peak") > 1), "left")
+        .groupBy(F.col("srcid").alias("id"))
+        .agg(F.sum(ratio * F.coalesce("peak", F.lit(1.0))).alias("bound"))
+        .where(at_least(F.col("bound") * _ROUNDING_ROOM, threshold))
+        .select("id")
+    )
 
 
 def routes(
@@ -154,7 +201,7 @@ def prepend(
             value = f"if(company IS NULL, {measure.of_edge}, {value})"
         values.append(f"{value} AS {measure.name}")
     company = "coalesce(company, dstid) AS company" if with_leaves else "company"
-    joined = graph.join_on_company(rest, "left" if with_leaves else "inner")
+    joined = graph.multiply(rest, ["dstid"], "left" if with_leaves else "inner")
     return joined.selectExpr("srcid AS id", "dstid AS child", company, *values)
 
 
@@ -165,7 +212,7 @@ def append(walks: DataFrame, graph: Graph, measures: Sequence[Measure] = (STAKE,
     """
     so_far = walks.selectExpr("id", "company AS srcid", *_prefixed(measures, "head"))
     values = [f"{m.of_both('head_' + m.name, m.of_edge)} AS {m.name}" for m in measures]
-    return graph.join_on_holder(so_far).selectExpr(
+    return graph.multiply(so_far, ["srcid"]).selectExpr(
         "id", "srcid AS shareholder", "dstid AS company", *values
     )
 
@@ -196,12 +243,30 @@ def _prefixed(measures: Sequence[Measure], prefix: str) -> list[str]:
     return [f"{measure.name} AS {prefix}_{measure.name}" for measure in measures]
 
 
+def _greatest(values: Sequence[Column]) -> Column:
+    return F.greatest(*values) if len(values) > 1 else values[0]
+
+
+def _outermost_level(
+    first: Graph,
+    below: DataFrame | None,
+    measures: Sequence[Measure],
+    keep: Column | None,
+    into: DataFrame | None,
+) -> DataFrame:
+    walks = single_edges(first if into is None else first.into(into), measures)
+    if below is not None:
+        walks = walks.unionByName(prepend(first, below, measures).drop("child"))
+    return merge(walks, measures, keep)
+
+
 def _below(
     graph: Graph,
     first: Graph,
     measures: Sequence[Measure],
     lengths: range,
     keep: Column | None = None,
+    into: DataFrame | None = None,
 ) -> DataFrame:
     """The merged walks from the companies that ``first`` holds; ``lengths`` starts at 0 or 1.
 
@@ -210,7 +275,8 @@ def _below(
     """
     selective = first.size < _SELECTIVE_SHARE * graph.size
     second = graph.held_by(first.companies()).stored() if selective else graph.inner
-    walks = single = single_edges(second, measures)
+    last = second if selective or into is None else second.into(into).stored()
+    walks = single = single_edges(last, measures)
     for level in range(1, lengths[-1]):
         shorter = walks if level == 1 else merge(walks, measures, keep)
         if level % LEVELS_PER_PLAN == 0:
@@ -220,6 +286,8 @@ def _below(
         else:
             longer = prepend(second, shorter, measures).drop("child")
         walks = single.unionByName(longer)
+    if selective and into is not None:
+        walks = graph.join_derived(walks, into.toDF("company"), "company")
     if 0 in lengths:
         values = [f"{measure.of_no_edge} AS {measure.name}" for measure in measures]
         in_place = second.holders().selectExpr("id", "id AS company", *values)

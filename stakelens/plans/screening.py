@@ -35,8 +35,9 @@ FROM requests LEFT JOIN stakes USING (dt, id, company)
 
 def related_party_check(spark: SparkSession, folder: str, dt: str = REPORT_DAY) -> DataFrame:
     """Whether one party of each requested pair owns the other, or both share an owner."""
-    ownership = large_stakes(day_graph(spark, folder, dt))
-    return screening.related_parties(table(spark, folder, "pair_checks"), ownership)
+    checks = table(spark, folder, "pair_checks")
+    ownership = large_stakes(day_graph(spark, folder, dt), into=screening.parties(checks))
+    return screening.related_parties(checks, ownership)
 
 
 RELATED_PARTY_CHECK_SQL = f"""{ONE_DAY},
