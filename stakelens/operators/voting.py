@@ -6,133 +6,109 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakelens.functions.ratios import DECIMALS, rounded
 from stakelens.operators.graph import Graph
+from stakelens.operators.skew import balanced_join
 from stakelens.sources.scratch import materialize, store
 
-# Up to this many holders, every ballot is tried. Beyond, as many ballots as that makes are drawn
-# at random, for a standard error of at most 0.004.
-_EXACT_HOLDERS = 14
-# This many of the largest holders vote one by one. No further holder's power can exceed 0.036.
-_SEATS = 512
-# Ballots of several companies are played together, in arrays of about this many numbers.
-_BALLOTS_AT_ONCE = 2**17
+# This many ballots give a standard error of at most 0.004.
+BALLOTS = 2**14
+# A company's holders are dealt over benches of about this many. That changes no one's power.
+BENCH_SIZE = 1_000
+# The increment and the two rounds of the SplitMix64 generator.
+_INCREMENT = 0x9E3779B97F4A7C15
+_ROUNDS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
 
 
-def banzhaf_power(edges: DataFrame) -> DataFrame:
+def banzhaf_power(edges: DataFrame, bench_size: int = BENCH_SIZE) -> DataFrame:
     """``(company, holder, power)``: the chance that the holder tips a majority vote.
 
     All other holders vote yes or no at random. Most companies have a majority holder, who decides
-    everything. For the others, ballots are played through among the largest holders, while all
-    the rest vote as one normally distributed crowd and get power in proportion to their shares. So
-    every holder has a row, and no task ever holds more than a fixed number of a company's holders.
+    everything. In the others every holder takes part in the same ballots, with votes that follow
+    from a hash of its id. Yes votes are added up per bench and then per company, and each bench
+    holds its members against those sums. So no task has more than a bench of a company's holders.
     """
-    ratio = F.col("ratio")
-    graph = Graph(edges.where((ratio > 0) & (F.col("srcid") != F.col("dstid"))))
-    holdings = graph.join_on_company(materialize(_company_totals(graph.edges)))
+    graph = Graph(edges.where((F.col("ratio") > 0) & (F.col("srcid") != F.col("dstid"))))
+    holdings = graph.join_on_company(materialize(_company_totals(graph.edges, bench_size)))
     decided = holdings.where("majority IS NOT NULL").selectExpr(
-        "dstid", "srcid", "double(ratio = majority) AS power"
+        "dstid AS company", "srcid AS holder", "double(ratio = majority) AS power"
     )
-    is_full = F.size("seats") == _SEATS
-    boards = store(_boards(holdings.where("majority IS NULL")), full=F.count_if(is_full))
-    seated = boards.rows.select("dstid", F.inline(F.arrays_zip("seats", "powers")))
-    powers = decided.unionByName(seated.selectExpr("dstid", "seats.srcid", "powers AS power"))
-    if boards.metrics["full"]:
-        powers = powers.unionByName(_crowd_powers(graph, boards.rows.where(is_full)))
-    return powers.selectExpr("dstid AS company", "srcid AS holder", "power")
-
-
-def _company_totals(edges: DataFrame) -> DataFrame:
-    """``(dstid, total, squares, majority)``; ``majority`` is a ratio that decides alone."""
-    ratio = F.col("ratio")
-    total, largest = F.sum(ratio), F.max(ratio)
+    seat = F.struct("srcid", "ratio", F.xxhash64("srcid", "dstid").alias("lot"))
+    benches = store(
+        holdings.where("majority IS NULL")
+        .groupBy("dstid", "half", "benches", F.pmod(F.hash("srcid"), "benches").alias("bench"))
+        .agg(F.sort_array(F.collect_list(seat)).alias("seats"))
+    )
+    count_votes, find_powers = _ballots()
+    # Benches are small but costly, and adaptive execution would pack them into few tasks by size.
+    tasks = edges.sparkSession.sparkContext.defaultParallelism
+    bench_votes = F.posexplode(count_votes("seats.lot", "seats.ratio")).alias("ballot", "votes")
+    tallies = materialize(
+        benches.rows.where("benches > 1")
+        .repartition(tasks, "dstid", "bench")
+        .select("dstid", bench_votes)
+        .groupBy("dstid", "ballot")
+        .agg(F.sum("votes").alias("votes"))
+        .groupBy("dstid")
+        .agg(F.sort_array(F.collect_list(F.struct("ballot", "votes")))["votes"].alias("tally"))
+    )
+    contested = (
+        balanced_join(benches, tallies, ["dstid"], spread_by="bench", how="left")
+        .repartition(tasks, "dstid", "bench")
+        .withColumn("power", find_powers("seats.lot", "seats.ratio", "half", "tally"))
+        .select("dstid", F.inline(F.arrays_zip("seats", "power")))
+        .selectExpr("dstid AS company", "seats.srcid AS holder", "power")
+    )
+    return decided.unionByName(contested)
+
+
+def _company_totals(edges: DataFrame, bench_size: int) -> DataFrame:
+    """``(dstid, half, benches, majority)``; ``majority`` is a ratio that decides alone."""
+    holders, total, largest = F.count(F.lit(1)), F.sum("ratio"), F.max("ratio")
     half = rounded(total / 2)
     has_majority = (rounded(largest) > half) & (rounded(total - largest) <= half)
     return edges.groupBy("dstid").agg(
-        total.alias("total"),
-        F.sum(ratio * ratio).alias("squares"),
-        F.when((F.count(F.lit(1)) == 1) | has_majority, largest).alias("majority"),
+        half.alias("half"),
+        F.ceil(holders / bench_size).alias("benches"),
+        F.when((holders == 1) | has_majority, largest).alias("majority"),
     )
 
 
-def _boards(holdings: DataFrame) -> DataFrame:
-    """``(dstid, seats, powers)``: the largest holders, smallest first, and their power."""
-    by_size = Window.partitionBy("dstid").orderBy(F.desc("ratio"), F.desc("srcid"))
-    # Boards are small but costly, and adaptive execution would pack them into few tasks by size.
-    tasks = holdings.sparkSession.sparkContext.defaultParallelism
-    powers = _play_ballots()("seats.ratio", "total", "squares")
-    return (
-        holdings.withColumn("place", F.row_number().over(by_size))
-        .where(F.col("place") <= _SEATS)
-        .groupBy("dstid", "total", "squares")
-        .agg(F.sort_array(F.collect_list(F.struct("ratio", "srcid"))).alias("seats"))
-        .repartition(tasks, F.xxhash64("dstid"))
-        .select("dstid", "seats", powers.alias("powers"))
-    )
-
+def _ballots() -> tuple[Callable[..., Column], Callable[..., Column]]:
+    """Two vectorised functions of a bench: its yes votes per ballot, and each seat's power.
 
-def _crowd_powers(graph: Graph, full_boards: DataFrame) -> DataFrame:
-    """``(dstid, srcid, power)`` for holders without a seat, in proportion to the smallest seat."""
-    last_seats = full_boards.selectExpr("dstid", "seats[0] AS last_seat", "powers[0] AS last_power")
-    return (
-        graph.join_on_company(last_seats)
-        .where(F.struct("ratio", "srcid") < F.col("last_seat"))
-        .selectExpr("dstid", "srcid", "last_power * ratio / last_seat.ratio AS power")
-    )
+    They are closures, so Spark ships them whole and executors need not have this package installed.
+    """
 
+    def says_yes(lot: int) -> np.ndarray:
+        state = np.arange(BALLOTS // 64, dtype=np.uint64) * _INCREMENT + int(lot) % 2**64
+        for shift, factor in _ROUNDS:
+            state = (state ^ state >> shift) * factor
+        return np.unpackbits((state ^ state >> 31).view(np.uint8)).view(bool)
 
-def _play_ballots() -> Callable[..., Column]:
-    """A vectorised function from seated ratios and company totals to each seat's power.
+    def votes_of(lots: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+        return sum(ratio * says_yes(lot) for lot, ratio in zip(lots, ratios))
 
-    It is a closure, so Spark ships it whole and executors need not have this package installed.
-    Arrays have a row per company, except ``yes``, which has a row per seat and a column per ballot.
-    """
+    def powers_of(lots, ratios, half: float, tally: np.ndarray | None) -> list[float]:
+        """A company with one bench has no ``tally``. A motion passes at a margin above zero."""
+        margin = (votes_of(lots, ratios) if tally is None else tally) - half - 0.5 * 10.0**-DECIMALS
+        passes, distance = margin > 0, np.abs(margin)
+        return [
+            np.count_nonzero((says_yes(lot) == passes) & (distance < ratio)) / BALLOTS
+            for lot, ratio in zip(lots, ratios)
+        ]
 
-    def ballots_for(seats: int) -> tuple[np.ndarray, np.ndarray]:
-        """Who votes yes, and the crowd's swing in each ballot."""
-        random = np.random.default_rng(seats)
-        if seats <= _EXACT_HOLDERS:
-            yes = (np.arange(2**seats) >> np.arange(seats)[:, None]) & 1
-        else:
-            yes = random.integers(0, 2, (seats, 2**_EXACT_HOLDERS), dtype=np.int8)
-        return yes.astype(float), random.standard_normal(yes.shape[1])
-
-    def crowd_votes(ratios, total, squares, swing) -> np.ndarray:
-        """The yes votes of the holders without a seat, per ballot."""
-        crowd = total - ratios.sum(1, keepdims=True)
-        variance = squares - (ratios**2).sum(1, keepdims=True)
-        return (crowd + np.sqrt(variance.clip(0, crowd**2)) * swing) / 2
-
-    def decisive_shares(ratios, margin, yes) -> np.ndarray:
-        """The share of ballots that each seat tips. A motion passes at a margin above zero."""
-        if len(yes) <= _EXACT_HOLDERS:
-            # Over all ballots, that is the passes with its yes less the passes with its no.
-            return (margin > 0) @ (2 * yes - 1).T * 2 / yes.shape[1]
-        shares = np.empty_like(ratios)
-        for seat, votes in enumerate(yes):
-            own = ratios[:, seat, None]
-            without = margin - own * votes
-            shares[:, seat] = ((without <= 0) & (without > -own)).mean(1)
-        return shares
+    @F.pandas_udf("array<double>")
+    def count_votes(lots: pd.Series, ratios: pd.Series) -> pd.Series:
+        return pd.Series(list(map(votes_of, lots, ratios)), dtype=object)
 
     @F.pandas_udf("array<double>")
-    def play(seats: pd.Series, totals: pd.Series, squares: pd.Series) -> pd.Series:
-        powers = np.empty(len(seats), dtype=object)
-        sizes = seats.map(len).to_numpy()
-        for size in np.unique(sizes):
-            yes, swing = ballots_for(int(size))
-            alike = np.flatnonzero(sizes == size)
-            for rows in np.array_split(alike, 1 + len(alike) * len(swing) // _BALLOTS_AT_ONCE):
-                ratios, total = np.stack(seats.to_numpy()[rows]), totals.to_numpy()[rows, None]
-                votes = ratios @ yes
-                if size == _SEATS:
-                    votes += crowd_votes(ratios, total, squares.to_numpy()[rows, None], swing)
-                margin = votes - np.round(total / 2, DECIMALS) - 0.5 * 10.0**-DECIMALS
-                for row, power in zip(rows, decisive_shares(ratios, margin, yes)):
-                    powers[row] = power
-        return pd.Series(powers)
-
-    return play
+    def find_powers(
+        lots: pd.Series, ratios: pd.Series, halves: pd.Series, tallies: pd.Series
+    ) -> pd.Series:
+        return pd.Series(list(map(powers_of, lots, ratios, halves, tallies)), dtype=object)
+
+    return count_votes, find_powers

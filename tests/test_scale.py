@@ -1,7 +1,7 @@
 """Hot keys are spread over tasks, and plans have the shape that large data needs."""
 
+import math
 import random
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,11 +11,30 @@ from stakelens.operators.components import cross_holding_groups
 from stakelens.operators.filings import merge_filings
 from stakelens.operators.graph import Graph
 from stakelens.operators.loops import rings, self_ownership
-from stakelens.operators.nested import explode_holdings, nested_holdings
+from stakelens.operators.nested import (
+    branches,
+    direct_and_indirect_maps,
+    explode_holdings,
+    nested_holdings,
+)
 from stakelens.operators.signals import with_previous
-from stakelens.operators.skew import DEFAULT_SLICE_ROWS, SLICE_ROWS_SETTING, HotKeys, balanced_join
+from stakelens.operators.skew import (
+    DEFAULT_SLICE_ROWS,
+    SLICE_ROWS_SETTING,
+    HotKeys,
+    balanced_join,
+    spread_join,
+)
 from stakelens.operators.voting import banzhaf_power
-from stakelens.operators.walks import routes
+from stakelens.operators.walks import (
+    STAKE,
+    inner_stakes,
+    possible_holders,
+    prepend,
+    routes,
+    stakes,
+    stakes_reaching,
+)
 from stakelens.plans import history
 from stakelens.plans.inputs import REPORT_DAY, day_edges
 from stakelens.plans.owners import top_ultimate_owners
@@ -70,27 +89,76 @@ def test_the_holders_of_a_listed_company_are_spread_over_tasks(edges, configure,
     assert max(per_task) < sum(per_task) / 4
 
 
-@pytest.mark.parametrize("max_hops", [1, 5])
-def test_a_holder_too_large_for_one_row_is_continued_in_others(edges, as_if_large, max_hops):
-    fund = [(0, company, 0.5) for company in range(10, 310)]
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_spread_join_equals_the_plain_one(frame, as_if_large, how):
+    sizes = {1: (60, 1), 2: (1, 90), 3: (30, 30), 4: (60, 0), 5: (0, 60), 6: (2, 2), None: (60, 3)}
+    rows = frame([(k, n) for k, (count, _) in sizes.items() for n in range(count)], "k int, n int")
+    # The partners of a key repeat, so some columns of its grid get none.
+    other = frame([(k, n % 2) for k, (_, count) in sizes.items() for n in range(count)], "k int, v int")
+    assert_rows(spread_join(store(rows), other, ["k"], how), rows.join(other, "k", how).collect())
+
+
+@pytest.mark.parametrize("adaptive", [False, True])
+def test_a_held_fund_is_spread_by_the_rows_it_produces(spark, configure, request, adaptive):
+    configure(SLICE_ROWS_SETTING, 1000)
+    if not adaptive:
+        request.getfixturevalue("separate_tasks")
+    holders = spark.range(1, 301).selectExpr("-id AS srcid", "0L AS dstid", "0.001D AS ratio")
+    graph = Graph(holders.union(spark.range(1, 5001).selectExpr("0L", "id", "0.5D")))
+    joins = [
+        routes(graph, max_hops=2).withColumn("n", F.lit(1)),
+        prepend(graph, inner_stakes(graph, (STAKE,), 1)).withColumn("n", F.lit(1)),
+        branches(graph, max_hops=2).withColumn("n", F.size("stakes")),
+    ]
+    for joined in joins:
+        per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).sum("n").collect()]
+        assert sum(per_task) >= 300 * 5000
+        assert max(per_task) < sum(per_task) / 4
+
+
+@pytest.mark.parametrize("max_hops", [1, 3])
+def test_a_large_holder_is_one_nested_row(edges, as_if_large, max_hops):
+    fund = [(0, company, 0.5) for company in range(10, 3010)]
     graph = Graph(edges([*fund, (1, 0, 0.5), (10, 2, 0.5), (3, 10, 0.5)]))
-    nested = materialize(nested_holdings(graph, max_hops, max_stakes=100))
+    nested = materialize(nested_holdings(graph, max_hops))
     assert_rows(explode_holdings(nested), routes(graph, max_hops=max_hops).collect())
-    rows = nested.collect()
-    assert max(sum(map(len, row.values.values())) for row in rows) < 130
-    rows_per_id = Counter(row.id for row in rows)
-    assert len(rows_per_id) == 304
-    continued = {holder for holder, n in rows_per_id.items() if n > 1}
-    assert continued == ({0, 1} if max_hops > 1 else {0})
+    assert sorted(row.id for row in nested.collect()) == [0, 1, 2, 3, *range(10, 3010)]
+
+
+def test_a_large_holder_has_one_row_of_added_maps(edges, as_if_large):
+    graph = Graph(edges([(1, 0, 0.5), *((0, company, 0.5) for company in range(10, 3010))]))
+    sizes = map(F.size, ("direct", "indirect", "total"))
+    found = direct_and_indirect_maps(graph, max_hops=2).select("id", *sizes)
+    assert_rows(found, [(0, 3000, 0, 3000), (1, 1, 3000, 3001)])
+
 
+def test_a_frequent_filer_has_one_row(frame, as_if_large):
+    filings = [(n, 7, [(n % 3, [(n, 0.5), (n + 3, 0.25)])]) for n in range(3000)]
+    (row,) = merge_filings(frame(filings, schema_of("stake_filings"))).collect()
+    assert (row.holder_id, row.n_filings) == (7, 3000)
+    assert row.values[0] == {0: 0.5, **dict.fromkeys(range(3, 3000, 3), 0.75), 3000: 0.25}
 
-def test_filings_too_large_for_one_row_add_up_over_several(frame):
-    filings = [(n, 7, [(n % 3, [(n, 0.5), (n + 3, 0.25)])]) for n in range(90)]
-    filed = frame(filings, schema_of("stake_filings"))
-    whole, split = (materialize(merge_filings(filed, limit)) for limit in (1000, 20))
-    assert_rows(split.agg(F.count("holder_id"), F.sum("n_filings")), [(5, 90)])
-    flat = [explode_holdings(rows.withColumnRenamed("holder_id", "id")) for rows in (split, whole)]
-    assert_rows(flat[0], flat[1].collect())
+
+def test_the_tiny_holders_of_a_listed_company_are_not_expanded(edges):
+    listed = [(holder, 0, 0.001) for holder in range(100, 600)]
+    listed += [(0, company, 0.9) for company in range(1000, 1200)]
+    by_negatives = [(2, 20, -0.5), (20, 21, -0.5)]
+    by_excess = [(3, 30, 0.05), (30, 31, 5.0)]
+    by_sum = [(4, 40, 0.1), (4, 41, 0.15), (40, 41, 1.0)]
+    by_loop = [(5, 50, 0.05), (50, 50, 1.0)]
+    graph = Graph(edges([*listed, (1, 0, 0.25), *by_negatives, *by_excess, *by_sum, *by_loop]))
+    expanded = possible_holders(graph, inner_stakes(graph, (STAKE,), 4), 0.25)
+    assert {row.id for row in expanded.collect()} == {0, 1, 2, 3, 4, 5, 20, 30, 40, 50}
+    owners = stakes_reaching(graph, 0.25).where("id BETWEEN 1 AND 5")
+    assert_rows(owners, [(1, 0, 0.25), (2, 21, 0.25), (3, 31, 0.25), (4, 41, 0.25), (5, 50, 0.25)])
+
+
+@pytest.mark.parametrize("holders", [[0], range(30)], ids=["few", "all"])
+def test_stakes_into_requested_companies_are_those_of_the_whole(edges, frame, holders):
+    graph = Graph(edges([(n, (n + step) % 30, 0.5) for n in range(30) for step in (1, 3)]))
+    first = graph.held_by(frame([(n,) for n in holders], "id bigint")).stored()
+    requested = stakes(graph, first=first, into=frame([(1,), (7,), (None,)], "id bigint"))
+    assert_rows(requested, stakes(graph, first=first).where("company IN (1, 7)").collect())
 
 
 def test_previous_values_cross_the_borders_of_chunks(frame, separate_tasks):
@@ -147,7 +215,7 @@ def test_estimated_slices_fit_the_sizes_of_hot_keys(spark):
     assert (key, slices) == (-1, pytest.approx(200_000 / DEFAULT_SLICE_ROWS, rel=0.1))
 
 
-def test_voting_power_among_more_holders_than_seats(edges):
+def test_voting_power_among_hundreds_of_holders(edges):
     companies = {-1: [0.02, 0.01] + [0.001] * 900, -2: [0.001] * 601, -3: [0.3, 0.3] + [1e-6] * 700}
     rows = [(n, company, r) for company, ratios in companies.items() for n, r in enumerate(ratios)]
     expected = {(c, n): power for c, r in companies.items() for n, power in enumerate(banzhaf(r))}
@@ -157,6 +225,16 @@ def test_voting_power_among_more_holders_than_seats(edges):
     assert {row[:2]: row.power for row in found} == pytest.approx(expected, abs=0.02)
 
 
+def test_voting_power_of_equal_holders_does_not_depend_on_their_benches(edges):
+    rows = edges([(holder, -size, 1e-4) for size in (513, 5000) for holder in range(size)])
+    found = banzhaf_power(rows).collect()
+    assert len(found) == 5513
+    for size in (513, 5000):
+        exact = math.comb(size - 1, size // 2) / 2 ** (size - 1)
+        assert all(abs(row.power - exact) < 0.006 for row in found if row.company == -size)
+    assert_rows(banzhaf_power(rows, bench_size=200), found)
+
+
 @pytest.mark.parametrize(
     ("report", "sql"),
     [
