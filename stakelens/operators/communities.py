@@ -1,9 +1,9 @@
 """Business circles: tightly tied parts of the ownership network, with or without a majority.
 
 Circles grow by affinity clustering (Bateni et al., 2017) on the ratios, ignoring direction: in each
-stage, every circle joins the neighbour that it is closest to. Two bars keep that from chaining the
-whole network together. Unlike modularity, neither depends on the size of the graph, so circles do
-not coarsen as the register grows.
+stage, every circle joins the neighbour that it is closest to, until a stage merges nothing. Two bars
+keep that from chaining the whole network together. Unlike modularity, neither depends on the size of
+the graph, so circles do not coarsen as the register grows.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from stakelens.operators.graph import Graph
 from stakelens.operators.skew import balanced_join
 from stakelens.sources.scratch import Stored, materialize, store
 
-STAGES = 3
 # Two circles merge only if their tie is this much per pair of members. So a listed company does
 # not absorb its small shareholders.
 MIN_DENSITY = 0.002
@@ -32,7 +31,7 @@ UNDISCLOSED_TIE = 0.01
 _UNITS = 1_000_000
 
 
-def business_circles(edges: DataFrame, stages: int = STAGES) -> DataFrame:
+def business_circles(edges: DataFrame) -> DataFrame:
     """``(id, community, members, inside_share)`` for every id; its smallest id names a circle.
 
     Every circle is connected. ``inside_share`` is the part of an id's own ties that stays in it.
@@ -42,15 +41,17 @@ def business_circles(edges: DataFrame, stages: int = STAGES) -> DataFrame:
     graph = Graph(edges.select("srcid", "dstid", tie.alias("tie")))
     alone = ends(graph.edges, "tie").groupBy("id").agg(F.sum("tie").alias("strength"))
     ties = _ties_between(graph.edges, "srcid", "dstid")
-    merges = [_join_closest(alone.selectExpr("*", "1L AS members"), ties)]
-    for _ in range(stages - 1):
+    circles = materialize(alone.selectExpr("*", "1L AS members"))
+    unmerged, merges = circles.selectExpr("id", "id AS label"), []
+    while (choices := store(_closest_neighbours(circles, ties))).size:
+        merges.append(_join_chosen(circles, choices))
         labels = merges[-1].rows
         circles = labels.groupBy(F.col("label").alias("id")).agg(
             F.sum("strength").alias("strength"), F.sum("members").alias("members")
         )
-        ties = _ties_between(ties.join_on_both(labels), "src_label", "dst_label")
-        merges.append(_join_closest(circles, ties))
-    named = materialize(name_parts(final_labels(merges), "community"))
+        previous, ties = ties, _ties_between(ties.join_on_both(labels), "src_label", "dst_label")
+        previous.release()
+    named = materialize(name_parts(final_labels(merges) if merges else unmerged, "community"))
     return named.join(_inside_shares(graph, named.select("id", "community")), "id")
 
 
@@ -63,9 +64,8 @@ def _ties_between(edges: DataFrame, one: str, other: str) -> Graph:
     )
 
 
-def _join_closest(circles: DataFrame, ties: Graph) -> Stored:
+def _join_chosen(circles: DataFrame, choices: Stored) -> Stored:
     """The circles ``(id, strength, members)`` with the ``label`` of the circle they merge into."""
-    choices = store(_closest_neighbours(circles, ties))
     # Closeness orders all ties strictly, so the only loops are two circles choosing each other.
     # The smaller of the two drops its choice and becomes the top of the merged circle.
     returned = choices.rows.selectExpr("id AS parent", "parent AS returned")

@@ -113,3 +113,10 @@ def test_one_large_holding_does_not_fuse_two_well_knit_circles(edges):
     rows += [(one[0], other[3], 0.2) for one, other in pairwise(circles)]
     found = business_circles(edges(rows)).select("id", "community", "members")
     assert_rows(found, [(n, n - n % 6, 6) for n in range(120)])
+
+
+def test_circles_go_on_merging_for_as_many_stages_as_it_takes(edges):
+    # Pairs, pairs of pairs and so on, each level a little less tightly tied than the one below.
+    rows = [(n, n ^ 1 << level, 0.9 - level / 100) for n in range(32) for level in range(5)]
+    found = business_circles(edges(rows)).select("id", "community", "members")
+    assert_rows(found, [(n, 0, 32) for n in range(32)])
