@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stakelens.days import DAY_MS, end_ms
+from stakelens.days import DAY_MS
 from stakelens.functions.ratios import clamp
 from stakelens.models.features import register_features, stable, structure_features
 from stakelens.operators.edges import edges_on, persons, side_by_side
@@ -22,8 +22,6 @@ from stakelens.operators.history import edge_differences
 from stakelens.operators.signals import bursts
 from stakelens.sources.scratch import materialize
 
-# The change log counts for this many days up to the last snapshot.
-LOG_DAYS = 90
 # A feature is named as a reason if its bin is at least 2^4 times rarer than the commonest.
 _REASON_BITS = 4
 _MAX_REASONS = 3
@@ -62,7 +60,10 @@ def _bins() -> dict[str, Column]:
 def company_profiles(
     decoded: DataFrame, companies: DataFrame, changes: DataFrame, days: Sequence[str]
 ) -> DataFrame:
-    """One row per company: its structure on the last day, and how it has been changing."""
+    """One row per company: its structure on the last day, and how it has been changing.
+
+    Changes are those between the snapshots of ``days``, and all entries of the log.
+    """
     last_day = days[-1]
     all_days = Graph(side_by_side(decoded, days))
     latest = Subgraph(all_days, edges_on(all_days.edges, last_day))
@@ -78,15 +79,14 @@ def company_profiles(
             stable(F.sum(F.abs(new - old))).alias("ratio_moved"),
         )
     )
-    until = end_ms(last_day)
-    recent = changes.where(F.col("logged_ms").between(until - LOG_DAYS * DAY_MS, until - 1))
-    recent = materialize(recent.distinct())
-    activity = recent.groupBy(company).agg(
+    log = materialize(changes.distinct())
+    delay = F.col("logged_ms").cast("double") - F.col("event_ms")
+    activity = log.groupBy(company).agg(
         F.count(F.lit(1)).alias("logged_changes"),
-        F.count_if(F.col("event_ms") < F.col("logged_ms") - DAY_MS).alias("late_changes"),
+        F.count_if(delay > DAY_MS).alias("late_changes"),
     )
     busiest = (
-        bursts(recent)
+        bursts(log)
         .groupBy(F.col("company").alias("company_id"))
         .agg(F.max("n_changes").alias("largest_burst"))
     )

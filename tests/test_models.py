@@ -6,11 +6,13 @@ from bisect import bisect_left, bisect_right
 import pyarrow.parquet as pq
 import pytest
 
-from stakelens.days import start_ms
+from stakelens.days import DAY_MS, start_ms
+from stakelens.models.anomalies import company_profiles
 from stakelens.models.missing_ratios import estimate_ratios
 from stakelens.models.shells import score_shells
+from stakelens.operators.changes import usable_changes
 from stakelens.plans import estimates
-from stakelens.plans.inputs import REPORT_DAY, graph_and_persons, table
+from stakelens.plans.inputs import REPORT_DAY, decoded_edges, graph_and_persons, table
 from stakelens.sources.register import COLUMNS, FolderRegister
 from tests.brute_force import fetch
 from tests.compare import assert_rows, tuples
@@ -107,6 +109,23 @@ def test_a_planted_anomaly_ranks_near_the_top(spark, data_root, tmp_path):
     assert {"held_total", "ratio_moved", "edges_changed"} & set(found.reasons)
 
 
+def test_old_and_late_logged_changes_count_in_a_profile(spark, tmp_path):
+    last_day, long_ago = start_ms(DAYS[-1]), start_ms("20200101")
+    folder = write_register(
+        tmp_path,
+        person_edges=[(1, company, "0.5", DAYS[-1]) for company in (2, 3)],
+        edge_changes=[
+            (1, "person", 1, 2, "0.5", False, long_ago, long_ago),
+            (2, "person", 1, 3, "0.5", False, last_day, last_day + 4 * DAY_MS),
+        ],
+    )
+    changes = usable_changes(table(spark, folder, "edge_changes"))
+    companies = table(spark, folder, "companies")
+    profiles = company_profiles(decoded_edges(spark, folder), companies, changes, DAYS)
+    counted = profiles.select("company_id", "logged_changes", "late_changes")
+    assert_rows(counted, [(2, 1, 0), (3, 1, 1)])
+
+
 def test_anomaly_ranks_follow_the_scores(spark, odd_folder, as_if_large):
     rows = estimates.ownership_anomalies(spark, odd_folder).collect()
     registered = {company for (company,) in fetch(odd_folder, "SELECT company_id FROM companies")}
