@@ -34,3 +34,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that match a glob pattern."""
     files, location = resolve(spark, pattern)
     return [status.getPath().toString() for status in files.globStatus(location) or []]
+
+
+def move_content(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder's data files and subfolders into another on the same file system."""
+    files, destination = resolve(spark, target)
+    files.mkdirs(destination)
+    for path in glob(spark, f"{source}/[^_]*"):
+        if not files.rename(resolve(spark, path)[1], destination.suffix(path[path.rindex("/") :])):
+            raise OSError(f"could not move {path} to {target}")

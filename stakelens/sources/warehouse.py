@@ -1,9 +1,14 @@
-"""Output tables: declared once, created when missing, overwritten a partition at a time."""
+"""Output tables: declared once, created when missing, overwritten a partition at a time.
+
+Every overwrite writes its rows to a staging folder first, and replaces the earlier files only once
+that has succeeded. So a run that fails while computing or writing leaves the table as it was.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from uuid import uuid4
 
@@ -149,15 +154,16 @@ class Warehouse:
         Ordinary columns are taken from ``rows`` by name. Other columns are ignored, so the
         given values win over any partition columns that the rows carry.
         """
-        clause, arguments = self._partition(table, values)
-        self._insert(table, clause, arguments, rows.select(*map(_quoted, table.columns)))
-        # Spark leaves no folder for an emptied partition, and without one it could not be found.
-        filesystem.make_folder(self.spark, self._folder_of(table, values))
+        self._partition(table, values)
+        with self._staged(table, rows, []) as staging:
+            self.clear_partition(table, *values)
+            filesystem.move_content(self.spark, staging, self._folder_of(table, values))
 
     def clear_partition(self, table: Table, *values: str) -> None:
         """Overwrite one partition with no rows."""
-        nothing = self.spark.range(0).select(*(F.lit(None).alias(name) for name in table.columns))
-        self.overwrite_partition(table, nothing, *values)
+        self._insert(table, *self._partition(table, values), self._no_rows(table.columns))
+        # Spark leaves no folder for an emptied partition, and without one it could not be found.
+        filesystem.make_folder(self.spark, self._folder_of(table, values))
 
     def overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has values for, and leave the others alone."""
@@ -178,7 +184,28 @@ class Warehouse:
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace the table's whole content."""
-        self._overwrite(table, rows, "static")
+        with self._staged(table, rows, table.partition_columns) as staging:
+            self._overwrite(table, self._no_rows(table.columns + table.partition_columns), "static")
+            filesystem.move_content(self.spark, staging, self._folder_of(table))
+            if table.partition_columns:
+                self.spark.catalog.recoverPartitions(self.name_of(table))
+
+    @contextmanager
+    def _staged(self, table: Table, rows: DataFrame, partition_by: list[str]) -> Iterator[str]:
+        """A new folder beside the table's, with the rows in the table's format and types."""
+        names = [_quoted(name) for name in table.columns + partition_by]
+        typed = rows.select(*names).to(self.read(table).select(*names).schema)
+        staging = f"{self._folder_of(table)}.staging-{uuid4().hex}"
+        try:
+            typed.write.save(staging, table.file_format, partitionBy=partition_by)
+            yield staging
+        finally:
+            files, location = filesystem.resolve(self.spark, staging)
+            files.delete(location, True)
+        self.spark.catalog.refreshTable(self.name_of(table))
+
+    def _no_rows(self, columns: Sequence[str]) -> DataFrame:
+        return self.spark.range(0).select(*(F.lit(None).alias(name) for name in columns))
 
     def _overwrite(self, table: Table, rows: DataFrame, mode: str) -> None:
         clause = f"{self.name_of(table)} WITH ('partitionOverwriteMode' = '{mode}')"
@@ -190,8 +217,8 @@ class Warehouse:
         self.spark.sql(f"INSERT OVERWRITE {clause} SELECT * FROM {{rows}}", arguments, rows=rows)
         log.info("wrote %s.%s", self.database, "/".join([table.name, *arguments.values()]))
 
-    def _folder_of(self, table: Table, values: Sequence[str]) -> str:
-        clause, arguments = self._partition(table, values)
+    def _folder_of(self, table: Table, values: Sequence[str] = ()) -> str:
+        clause, arguments = self._partition(table, values) if values else (self.name_of(table), {})
         details = self.spark.sql(f"DESCRIBE EXTENDED {clause}", arguments).collect()
         return next(line.data_type for line in details if line.col_name == "Location")
 

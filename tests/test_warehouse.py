@@ -75,6 +75,25 @@ def test_overwrites_do_not_depend_on_the_session_mode(warehouse, two_days, confi
     assert_rows(warehouse.read(DAILY), [(1, "20240101")])
 
 
+@pytest.mark.parametrize("scope", ["plain table", "partitioned table", "partition", "days"])
+def test_an_overwrite_that_fails_midway_keeps_the_earlier_rows(spark, warehouse, two_days, scope):
+    plain = Table("plain", "", (Field("n", "bigint"), Field("dt", "string")))
+    table = plain if scope == "plain table" else DAILY
+    warehouse.overwrite(table, two_days)
+    failing = spark.range(1000, numPartitions=4).selectExpr(
+        "if(id = 900, raise_error('disk full'), id) AS n", "'20240101' AS dt"
+    )
+    with pytest.raises(Exception, match="disk full"):
+        if scope == "partition":
+            warehouse.overwrite_partition(table, failing, "20240101")
+        elif scope == "days":
+            warehouse.overwrite_days(table, failing, ["20240101"])
+        else:
+            warehouse.overwrite(table, failing)
+    spark.catalog.refreshTable(warehouse.name_of(table))
+    assert_rows(warehouse.read(table), two_days.collect())
+
+
 def test_a_named_day_without_rows_is_emptied(warehouse, two_days):
     warehouse.overwrite(DAILY, two_days)
     warehouse.overwrite_days(DAILY, two_days.where("n = 1"), ["20240102", "20240103"])
