@@ -14,12 +14,12 @@ from stakelens.days import check_day, day_range, yesterday
 from stakelens.operators.checksums import mismatched_holders
 from stakelens.operators.edges import collapse, decode, edges_on, ratio_on, side_by_side
 from stakelens.operators.graph import Graph, Subgraph
-from stakelens.operators.history import DAYS_PER_PASS, daily_stakes
+from stakelens.operators.history import DAYS_PER_PASS, stake_on
 from stakelens.operators.nested import nested_holdings
 from stakelens.operators.refresh import refresh_routes
-from stakelens.operators.walks import MAX_HOPS, check_hops, routes
+from stakelens.operators.walks import MAX_HOPS, check_hops, routes, stakes
 from stakelens.sources.register import Register
-from stakelens.sources.scratch import scratch_scope
+from stakelens.sources.scratch import materialize, scratch_scope
 from stakelens.sources.warehouse import DAY_PARTITION, Field, Table, Warehouse
 
 _ID = Field("id", "bigint", "the holder, a person or a company")
@@ -129,7 +129,7 @@ def backfill(
 ) -> list[str]:
     """Write total stakes for the days of a range that are not yet finished, and return them.
 
-    A day is recorded as finished only after its partition is complete, so a restart redoes a
+    Each day is recorded as finished as soon as its partition is complete, so a restart redoes a
     half-written day and skips the rest. One look-through serves up to ``days_per_pass`` days.
     ``max_days`` stops the run early, for instance to fit a maintenance window.
     """
@@ -139,13 +139,13 @@ def backfill(
     finished = {row.dt for row in recorded.select("dt").collect()}
     pending = [day for day in days if day not in finished][:max_days]
     log.info("%d of %d days were finished; writing %d", len(finished), len(days), len(pending))
+    record = warehouse.spark.range(0, 1, numPartitions=1).selectExpr("now() AS finished_at")
     for some_days in batched(pending, days_per_pass):
         with scratch_scope():
             graph = Graph(side_by_side(decode(register.raw_edges(*some_days)), some_days))
-            warehouse.overwrite_days(totals, daily_stakes(graph, some_days, degree), some_days)
-        record = warehouse.spark.range(0, 1, numPartitions=1).select(
-            F.current_timestamp().alias("finished_at"),
-            F.explode(F.lit(list(some_days))).alias("dt"),
-        )
-        warehouse.overwrite_partitions(progress, record)
+            all_days = materialize(stakes(graph, [stake_on(day) for day in some_days], degree))
+            for day in some_days:
+                rows = all_days.select("id", "company", F.col(ratio_on(day)).alias("ratio"))
+                warehouse.overwrite_partition(totals, rows.where(F.col("ratio").isNotNull()), day)
+                warehouse.overwrite_partitions(progress, record.withColumn("dt", F.lit(day)))
     return pending

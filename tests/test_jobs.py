@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from stakelens.days import DAY_MS, start_ms
+from stakelens.days import DAY_MS, day_range, start_ms
 from stakelens.jobs import disclosure, holdings, intake, scoring, upkeep
 from stakelens.sources.register import CatalogRegister, FolderRegister
 from stakelens.sources.warehouse import Warehouse
@@ -90,6 +90,23 @@ def test_backfill_skips_finished_days_and_redoes_half_written_ones(register, war
     assert files_of(warehouse, totals, ONE) == finished
 
 
+def test_a_backfill_that_crashes_keeps_its_finished_days(register, warehouse, monkeypatch):
+    days = day_range(ONE, "20240105")
+    source = register(person_edges=[(1, 2, "0.5", day) for day in days])
+    overwrite = Warehouse.overwrite_partition
+
+    def crash_on_the_third_day(self, table, rows, day):
+        if day == THREE:
+            raise OSError("machine lost")
+        overwrite(self, table, rows, day)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
+        patch.setattr(Warehouse, "overwrite_partition", crash_on_the_third_day)
+        holdings.backfill(source, warehouse, days[0], days[-1])
+    assert holdings.backfill(source, warehouse, days[0], days[-1]) == days[2:]
+    assert_rows(warehouse.read(holdings.totals_table(5)), [(1, 2, 0.5, day) for day in days])
+
+
 def test_validation_puts_each_row_in_one_table_and_a_rerun_replaces_both(register, warehouse):
     intake.validate(register(person_edges=[(7, 8, "1", TWO), (7, 8, "n/a", TWO)]), warehouse)
     rows = [(1, 2, None, ONE), (1, 1, "-2", ONE), (None, 2, "?", ONE), (1, 2, "", ONE)]
@@ -185,18 +202,16 @@ def test_owner_register_is_replaced_day_by_day(register, warehouse):
     assert_rows(warehouse.read(disclosure.BENEFICIAL_OWNERS), [(2, 1, None, 0.25, False, ONE)])
 
 
-def test_only_an_oversized_chart_is_split(spark, register, tmp_path):
-    crowded = [(person, 1, "0.1", ONE) for person in range(100, 140)]
+def test_every_company_has_one_chart_document(spark, register, tmp_path):
+    holders = range(100, 20_100)
+    crowded = [(person, 1, "0.1", ONE) for person in holders]
     source = register(person_edges=[*crowded, (7, 2, "0.05", ONE), (8, 2, "0.04", ONE)])
-    disclosure.export_charts(source, Warehouse(spark, "charts", tmp_path), ONE, max_edges=10)
+    disclosure.export_charts(source, Warehouse(spark, "charts", tmp_path), ONE)
     path = tmp_path / disclosure.CHARTS.name / f"dt={ONE}"
     lines = [line for file in path.glob("*.json") for line in file.read_text().splitlines()]
-    *large, small = sorted(map(json.loads, lines), key=lambda document: document["company"])
-    edge = {"tier": 1, "srcid": 7, "dstid": 2, "ratio": 0.05}
-    assert small == {"company": 2, "part": 1, "parts": 1, "edges": [edge]}
-    numbering = sorted((chart["part"], chart["parts"]) for chart in large)
-    assert numbering == [(1, 4), (2, 4), (3, 4), (4, 4)]
-    assert sorted(e["srcid"] for chart in large for e in chart["edges"]) == list(range(100, 140))
+    large, small = sorted(map(json.loads, lines), key=lambda document: document["company"])
+    assert small == {"company": 2, "edges": [{"tier": 1, "srcid": 7, "dstid": 2, "ratio": 0.05}]}
+    assert [edge["srcid"] for edge in large["edges"]] == list(holders)
 
 
 def test_scores_are_published_with_their_quality(register, warehouse):
