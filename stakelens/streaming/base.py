@@ -6,9 +6,9 @@ import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from stakelens.session import STATE_SETTINGS
 from stakelens.sources.register import FolderRegister
 from stakelens.sources.scratch import Stored, scratch_scope, store
 from stakelens.streaming.tables import BatchTable
@@ -17,19 +17,8 @@ log = logging.getLogger(__name__)
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it. Needs update output mode.
-
-    On a stream, ``dropDuplicates`` sends every copy of a row to the same task. An aggregation
-    merges copies before the shuffle instead. Every batch has its own timestamp, which a replay
-    keeps, so a row is new if it has been seen under a single timestamp.
-    """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    """Each entry of the change log once, in the batch that first brings it."""
+    return stream.dropDuplicates(["change_id"])
 
 
 class StreamJob(ABC):
@@ -52,8 +41,12 @@ class StreamJob(ABC):
         """Go on from any saved progress, and return the result once the job has stopped.
 
         It stops when it has caught up or, if it polls at an ``interval`` such as ``"1 minute"``,
-        when its queries are stopped through ``spark.streams``.
+        when its queries are stopped through ``spark.streams``. State is kept in RocksDB unless the
+        session names another store.
         """
+        for key, value in STATE_SETTINGS.items():
+            if self.spark.conf.get(key, None) is None:
+                self.spark.conf.set(key, value)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         queries = []
         try:
@@ -97,8 +90,8 @@ class ChangeLogJob(StreamJob):
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _table(self, name: str, schema: str, *key: str) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/{name}", schema, key)
+    def _table(self, name: str, schema: str, *key: str, bucket_by: str | None = None) -> BatchTable:
+        return BatchTable(self.spark, f"{self.folder}/{name}", schema, key, bucket_by)
 
     @scratch_scope()
     def _run_batch(self, rows: DataFrame, batch_id: int) -> None:

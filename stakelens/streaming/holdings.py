@@ -9,12 +9,11 @@ from stakelens.days import check_day, end_ms
 from stakelens.operators.changes import PAIR, deciding_changes, usable_changes
 from stakelens.operators.edges import collapse, decode
 from stakelens.operators.graph import Graph
-from stakelens.operators.refresh import holders_above
 from stakelens.operators.walks import MAX_HOPS, check_hops, stakes
 from stakelens.sources.register import FolderRegister
-from stakelens.sources.scratch import Stored, materialize, scratch_scope
+from stakelens.sources.scratch import Stored, scratch_scope, store
 from stakelens.streaming.base import ChangeLogJob
-from stakelens.streaming.tables import INITIAL_BATCH
+from stakelens.streaming.tables import INITIAL_BATCH, BatchTable
 
 _EDGE = "srcid bigint, dstid bigint, ratio double"
 
@@ -41,14 +40,16 @@ class CurrentEdges(ChangeLogJob):
 class CurrentStakes(ChangeLogJob):
     """Total stakes on one day's snapshot plus all changes logged after that day.
 
-    A batch replaces its pairs in :attr:`edges`, and the stakes of the holders above them.
+    The edges are kept twice, in buckets by holder and by company. A batch replaces its pairs in
+    both, climbs to the holders above them, and redoes their stakes on the edges below those.
     """
 
     def __init__(self, register: FolderRegister, folder: str, dt: str, degree: int = MAX_HOPS):
         super().__init__(register, folder)
         self.dt = check_day(dt)
         self.degree = check_hops(degree)
-        self.edges = self._table("edges", _EDGE, *PAIR)
+        self.by_holder = self._table("edges_by_holder", _EDGE, *PAIR, bucket_by="srcid")
+        self.by_company = self._table("edges_by_company", _EDGE, *PAIR, bucket_by="dstid")
         self.table = self._table("stakes", "id bigint, company bigint, ratio double", "id")
 
     @scratch_scope()
@@ -56,7 +57,8 @@ class CurrentStakes(ChangeLogJob):
         """Store the snapshot's edges and stakes, unless an earlier run has."""
         if not self.table.has_batch(INITIAL_BATCH):
             graph = Graph(collapse(decode(self.register.raw_edges(self.dt))))
-            self.edges.write(INITIAL_BATCH, graph.edges)
+            for edges in (self.by_holder, self.by_company):
+                edges.write(INITIAL_BATCH, graph.edges)
             self.table.write(INITIAL_BATCH, stakes(graph, max_hops=self.degree))
 
     def select(self, log: DataFrame) -> DataFrame:
@@ -64,8 +66,22 @@ class CurrentStakes(ChangeLogJob):
 
     def apply(self, batch: Stored, batch_id: int) -> None:
         present = batch.rows.where(F.col("ratio").isNotNull()).select(*PAIR, "ratio")
-        self.edges.write(batch_id, present, replacing=batch.rows)
-        graph = Graph(self.edges.read())
-        affected = materialize(holders_above(graph, batch.rows, self.degree))
-        recomputed = stakes(graph, max_hops=self.degree, first=graph.held_by(affected).stored())
+        for edges in (self.by_holder, self.by_company):
+            edges.write(batch_id, present, replacing=batch.rows)
+        affected = _reached(self.by_company, batch.rows.select("srcid"), "srcid", self.degree - 1)
+        on_the_way = _reached(self.by_holder, affected, "dstid", self.degree - 1)
+        graph = Graph(self.by_holder.rows_of(on_the_way))
+        recomputed = stakes(graph, max_hops=self.degree, first=graph.held_by(affected))
         self.table.write(batch_id, recomputed, replacing=affected)
+
+
+def _reached(edges: BatchTable, starts: DataFrame, far_end: str, max_hops: int) -> DataFrame:
+    """``(id)``: the starts, and all ids that up to ``max_hops`` edges lead to at their far end."""
+    found = frontier = store(starts.toDF("id").distinct()).rows
+    for _ in range(max_hops):
+        neighbours = edges.rows_of(frontier).select(F.col(far_end).alias("id")).distinct()
+        new = store(neighbours.join(found, "id", "anti"))
+        if not new.size:
+            break
+        found, frontier = found.union(new.rows), new.rows
+    return found

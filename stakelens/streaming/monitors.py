@@ -14,7 +14,7 @@ from stakelens.operators.edges import collapse, decode
 from stakelens.operators.graph import Graph
 from stakelens.operators.owners import large_stakes
 from stakelens.operators.signals import bursts, threshold_crossings
-from stakelens.operators.skew import balanced_join
+from stakelens.operators.skew import spread_join
 from stakelens.sources.register import FolderRegister
 from stakelens.sources.scratch import Stored, materialize, scratch_scope
 from stakelens.streaming.base import ChangeLogJob, first_deliveries
@@ -58,17 +58,17 @@ class DailyChangeCounts(ChangeLogJob):
 class _HistoryJob(ChangeLogJob):
     """A job whose findings depend on the order of changes, which a late change can upset.
 
-    All changes are kept in :attr:`history`. A batch redoes the findings of the keys it touches.
+    All changes are kept in :attr:`history`. A batch redoes the findings of the keys it touches,
+    and reads only their buckets of the history.
     """
 
-    # The columns of a change that correspond to the key of the findings.
-    scope: tuple[str, ...]
+    # The column in which changes agree if they bear on the same findings; ``pair`` hashes both ids.
+    scope: str
 
     def __init__(self, register: FolderRegister, folder: str):
         super().__init__(register, folder)
-        self.history = self._table(
-            "history", "change_id bigint, srcid bigint, dstid bigint, ratio double, event_ms bigint"
-        )
+        schema = "change_id bigint, srcid bigint, dstid bigint, ratio double, event_ms bigint"
+        self.history = self._table("history", f"{schema}, pair bigint", bucket_by=self.scope)
 
     @abstractmethod
     def findings(self, changes: DataFrame) -> DataFrame:
@@ -78,16 +78,17 @@ class _HistoryJob(ChangeLogJob):
         return first_deliveries(usable_changes(log).drop("logged_ms"))
 
     def apply(self, batch: Stored, batch_id: int) -> None:
-        self.history.write(batch_id, batch.rows)
-        touched = materialize(batch.rows.select(*self.scope).distinct())
-        changes = self.history.read().join(touched, list(self.scope), "semi")
-        self.table.write(batch_id, self.findings(changes), replacing=touched.toDF(*self.table.key))
+        changes = batch.rows.withColumn("pair", F.xxhash64(*PAIR))
+        self.history.write(batch_id, changes)
+        touched = materialize(self.history.rows_of(changes.select(self.scope)))
+        keys = touched.withColumn("company", F.col("dstid"))
+        self.table.write(batch_id, self.findings(touched), replacing=keys)
 
 
 class ThresholdAlerts(_HistoryJob):
     """Alerts for direct holdings that cross a disclosure threshold, withdrawn when overtaken."""
 
-    scope = PAIR
+    scope = "pair"
 
     def __init__(self, register: FolderRegister, folder: str):
         super().__init__(register, folder)
@@ -104,7 +105,7 @@ class ThresholdAlerts(_HistoryJob):
 class ChangeBursts(_HistoryJob):
     """Bursts of shareholder changes in a company; a late change may join two of them."""
 
-    scope = ("dstid",)
+    scope = "dstid"
 
     def __init__(self, register: FolderRegister, folder: str):
         super().__init__(register, folder)
@@ -124,7 +125,7 @@ class OwnerNotices(ChangeLogJob):
         super().__init__(register, folder)
         self.dt = check_day(dt)
         stake = "owner_id bigint, company bigint, ratio double"
-        self.owners = self._table("owners", stake)
+        self.owners = self._table("owners", stake, bucket_by="company")
         self.table = self._table("notices", f"change_id bigint, {stake}")
 
     @scratch_scope()
@@ -133,15 +134,16 @@ class OwnerNotices(ChangeLogJob):
         if not self.owners.has_batch(INITIAL_BATCH):
             graph = Graph(collapse(decode(self.register.raw_edges(self.dt))))
             owners = large_stakes(graph).withColumnRenamed("id", "owner_id")
-            self.owners.write(INITIAL_BATCH, owners)
+            self.owners.write(INITIAL_BATCH, materialize(owners))
 
     def select(self, log: DataFrame) -> DataFrame:
         changes = usable_changes(log).select("change_id", "srcid", F.col("dstid").alias("company"))
         return first_deliveries(changes)
 
     def apply(self, batch: Stored, batch_id: int) -> None:
+        owners = self.owners.rows_of(batch.rows.select("company"))
         notices = (
-            balanced_join(batch, self.owners.read(), ["company"], spread_by="change_id")
+            spread_join(batch, owners, ["company"])
             .where(F.col("owner_id") != F.col("srcid"))
             .select("change_id", "owner_id", "company", "ratio")
         )

@@ -2,13 +2,14 @@
 
 Parquet files cannot be changed in place, and rewriting a large table for every small batch would
 cost more than all other work. So a batch writes only its own rows, and the keys whose earlier rows
-they replace. Reading takes one anti-join, and a full snapshot every few batches keeps that small.
+they replace. Reading takes one anti-join. Every few batches a snapshot opens a new generation, and
+only the newest generation is ever listed or read.
 
 ::
 
-    <path>/rows-<batch>      rows added by a batch
-    <path>/keys-<batch>      keys whose rows from earlier batches no longer count
-    <path>/snapshot-<batch>  the whole table after that batch
+    <path>/generation-<n>/snapshot-<batch>  the whole table after that batch
+    <path>/generation-<n>/rows-<batch>      rows added by a later batch
+    <path>/generation-<n>/keys-<batch>      keys whose rows from earlier batches no longer count
 
 Every attempt writes a new subfolder, which counts once it has its success marker. Nothing is ever
 overwritten or deleted, so neither readers nor stray tasks of a failed run get in the way.
@@ -17,88 +18,129 @@ overwritten or deleted, so neither readers nor stray tasks of a failed run get i
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass, field
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakelens.operators.skew import semi_join
 from stakelens.sources import filesystem
+from stakelens.sources.scratch import store
 
 # The batch number of what a table holds before its stream starts.
 INITIAL_BATCH = -1
+# Numbers of buckets are powers of two up to this one, so a bucket of any folder is a remainder of
+# the finest one.
+_MAX_BUCKETS = 1 << 16
 
 
-@dataclass(frozen=True)
+@dataclass
 class BatchTable:
-    """A table at ``path`` with a DDL ``schema``, whose rows are replaced by ``key``."""
+    """A table at ``path`` with a DDL ``schema``, whose rows are replaced by ``key``.
+
+    With ``bucket_by``, which must be part of any key, each folder is partitioned by a hash of that
+    column into buckets of about ``bucket_rows``, so that :meth:`rows_of` reads only a few.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str] = ()
+    bucket_by: str | None = None
+    bucket_rows: int = 100_000
     batches_per_snapshot: int = 25
+    _generation: int | None = field(default=None, init=False)
 
     def has_batch(self, batch_id: int) -> bool:
         """True if this batch, or a later one, has been written completely."""
-        written = self._complete("rows") | self._complete("snapshot")
-        return any(batch >= batch_id for batch in written)
+        return any(batch >= batch_id for batch in self._folders(self._newest())[0])
 
     def write(self, batch_id: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Add rows, and withdraw all earlier rows whose key is in ``replacing``.
 
         A batch that was complete before a restart is left alone; a half-written one is redone.
         """
-        if self.has_batch(batch_id):
+        generation = self._newest()
+        written, _ = self._folders(generation)
+        if any(batch >= batch_id for batch in written):
             return
-        if replacing is not None and self.has_batch(INITIAL_BATCH):
-            self._save("keys", batch_id, replacing.select(*self.key).distinct())
-        self._save("rows", batch_id, rows)
-        if len(self._live()) > self.batches_per_snapshot:
-            self._save("snapshot", batch_id, self.read())
-
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The table now, or as it was before a given batch."""
-        live = self._live(before)
-        reader = self.spark.read.schema(f"{self.schema}, _batch bigint")
-        rows = reader.parquet(*live.values())
-        later = list(live)[1:]
-        withdrawals = [path for batch, path in self._complete("keys").items() if batch in later]
-        if withdrawals:
-            keys = reader.parquet(*withdrawals)
+        if len(written) > self.batches_per_snapshot:
+            generation += 1
+            self._save(generation, "snapshot", max(written), self.read())
+        if replacing is not None and written:
+            self._save(generation, "keys", batch_id, replacing.select(*self.key).distinct())
+        self._save(generation, "rows", batch_id, rows)
+
+    def read(self, before: float = math.inf, buckets: Collection[int] | None = None) -> DataFrame:
+        """The table now, or as it was before a batch that came after the last snapshot."""
+        written, withdrawn = self._folders(self._newest())
+        live = sorted(batch for batch in written if batch < before)
+        rows = self._load([written[batch] for batch in live], buckets)
+        if withdrawals := [withdrawn[batch] for batch in live[1:] if batch in withdrawn]:
+            keys = self._load(withdrawals, buckets)
             same_key = [rows[name] == keys[name] for name in self.key]
             rows = rows.join(keys, [*same_key, rows["_batch"] < keys["_batch"]], "anti")
         return rows.drop("_batch")
 
+    def rows_of(self, ids: DataFrame) -> DataFrame:
+        """The rows whose ``bucket_by`` is in the one column of ``ids``, from their buckets alone."""
+        distinct = ids.toDF(self.bucket_by).distinct()
+        wanted = store(distinct, buckets=F.collect_set(self._bucket(_MAX_BUCKETS)))
+        return semi_join(self.read(buckets=wanted.metrics["buckets"]), wanted)
+
     def superseded_folders(self) -> list[str]:
         """Folders that new reads no longer use, for the warehouse's retention tooling to expire."""
-        newest = max(self._complete("snapshot"), default=-math.inf)
-        return [
-            f"{self.path}/{kind}-{batch}"
-            for kind in ("snapshot", "rows", "keys")
-            for batch in self._complete(kind)
-            if batch <= newest and (kind, batch) != ("snapshot", newest)
-        ]
-
-    def _live(self, before: float = math.inf) -> dict[int, str]:
-        """The folders of the last snapshot, if any, and of the batches after it, oldest first."""
-        snapshots = self._complete("snapshot")
-        since = max((batch for batch in snapshots if batch < before), default=-math.inf)
-        folders = sorted((self._complete("rows") | snapshots).items())
-        return {batch: folder for batch, folder in folders if since <= batch < before}
-
-    def _complete(self, kind: str) -> dict[int, str]:
-        """The folder of a finished attempt for each batch that has one, oldest batch first."""
-        attempts = {}
-        for marker in filesystem.glob(self.spark, f"{self.path}/{kind}-*/*/_SUCCESS"):
-            batch = int(marker.split("/")[-3].removeprefix(f"{kind}-"))
-            attempts[batch] = marker.removesuffix("/_SUCCESS")
-        return dict(sorted(attempts.items()))
-
-    def _save(self, kind: str, batch_id: int, rows: DataFrame) -> None:
-        (
-            rows.withColumn("_batch", F.lit(batch_id).cast("long"))
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .parquet(f"{self.path}/{kind}-{batch_id}/{uuid4().hex}")
+        newest = self._newest()
+        folders = filesystem.glob(self.spark, f"{self.path}/generation-*")
+        return [folder for folder in folders if _number(folder) < newest]
+
+    def _newest(self) -> int:
+        """The newest generation. All are listed only once; after that, just the next is tried."""
+        if self._generation is None or not self._folders(self._generation)[0]:
+            begun = map(_number, filesystem.glob(self.spark, f"{self.path}/generation-*"))
+            self._generation = max(max(begun, default=0) - 1, 0)
+        while self._folders(self._generation + 1)[0]:
+            self._generation += 1
+        return self._generation
+
+    def _folders(self, generation: int) -> tuple[dict[int, str], dict[int, str]]:
+        """By batch, the folders of finished attempts: those with rows, and those with keys."""
+        rows, keys = {}, {}
+        for marker in filesystem.glob(self.spark, f"{self.path}/generation-{generation}/*/*/_SUCCESS"):
+            kind, batch = marker.split("/")[-3].split("-", 1)
+            (keys if kind == "keys" else rows)[int(batch)] = marker.removesuffix("/_SUCCESS")
+        return rows, keys
+
+    def _load(self, folders: Iterable[str], buckets: Collection[int] | None) -> DataFrame:
+        paths = []
+        for folder in folders:
+            if buckets is None or _number(folder) == 1:
+                paths.append(folder)
+            else:
+                wanted = {bucket % _number(folder) for bucket in buckets}
+                paths += filesystem.glob(self.spark, f"{folder}/bucket={{{','.join(map(str, wanted))}}}")
+        reader = self.spark.read.schema(f"{self.schema}, _batch bigint")
+        return reader.parquet(*paths, recursiveFileLookup=True)
+
+    def _save(self, generation: int, kind: str, batch_id: int, rows: DataFrame) -> None:
+        """An attempt's folder ends in its number of buckets."""
+        n_buckets = 1
+        if self.bucket_by:
+            n_buckets = min(_MAX_BUCKETS, 1 << (rows.count() // self.bucket_rows).bit_length())
+        rows = rows.withColumn("_batch", F.lit(batch_id).cast("long"))
+        writer = rows.write
+        if n_buckets > 1:
+            dealt = rows.withColumn("bucket", self._bucket(n_buckets)).hint("rebalance", "bucket")
+            writer = dealt.write.partitionBy("bucket")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
+            f"{self.path}/generation-{generation}/{kind}-{batch_id}/{uuid4().hex}-{n_buckets}"
         )
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.bucket_by).cast("long")), F.lit(n_buckets))
+
+
+def _number(folder: str) -> int:
+    return int(folder.rpartition("-")[2])

@@ -2,11 +2,13 @@
 
 import os
 import shutil
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from stakelens.plans import streams
+from stakelens.sources import filesystem
 from stakelens.sources.register import FolderRegister
 from stakelens.streaming.holdings import CurrentEdges, CurrentStakes
 from stakelens.streaming.ingest import SnapshotIngest
@@ -125,10 +127,13 @@ def test_table_replaces_by_key_across_snapshots(spark, frame, tmp_path):
     for batch_id, rows in enumerate(batches):
         updates = frame(rows, table.schema)
         table.write(batch_id, updates.dropna(), replacing=updates)
-    assert_rows(table.read(before=2), [(1, 0), (1, 1), (2, 0), (3, 1)])
+        if batch_id == 2:
+            assert_rows(table.read(before=2), [(1, 0), (1, 1), (2, 0), (3, 1)])
+    assert_rows(table.read(before=5), [(1, 2), (3, 1), (4, 4)])
     for folder in table.superseded_folders():
-        shutil.rmtree(folder)
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["keys-5", "rows-5", "snapshot-4"]
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert sorted(path.name for path in tmp_path.glob("*/*")) == ["keys-5", "rows-5", "snapshot-4"]
+    assert_rows(replace(table).read(), [(1, 2), (3, 5), (4, 4)])
     assert_rows(table.read(), [(1, 2), (3, 5), (4, 4)])
 
 
@@ -137,9 +142,45 @@ def test_a_half_written_batch_is_invisible_and_redone(spark, frame, tmp_path):
     first, second, redone = (frame([(1, value)], table.schema) for value in range(3))
     table.write(0, first, replacing=first)
     table.write(1, second, replacing=second)
-    (marker,) = tmp_path.glob("rows-1/*/_SUCCESS")
+    (marker,) = tmp_path.glob("*/rows-1/*/_SUCCESS")
     marker.unlink()
     assert_rows(table.read(), [(1, 0)])
     table.write(1, redone, replacing=redone)
     table.write(1, second, replacing=second)
     assert_rows(table.read(), [(1, 2)])
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, frame, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "k bigint, v bigint", ["k"], "k", bucket_rows=100)
+    table.write(0, spark.range(3000).selectExpr("id div 2 AS k", "id AS v"))
+    update = frame([(7, -1)], table.schema)
+    table.write(1, update, replacing=update)
+    found = table.rows_of(frame([(7,), (8,), (8,), (-5,)], "k bigint"))
+    assert_rows(found, [(7, -1), (8, 16), (8, 17)])
+    assert len([path for path in found.inputFiles() if "bucket=" in path]) <= 3
+    assert len(list(tmp_path.glob("*/rows-0/*/bucket=*"))) == 32
+    assert table.read().count() == 2999
+    assert table.rows_of(frame([], "k bigint")).collect() == []
+
+
+def test_listings_do_not_grow_with_the_age_of_a_table(spark, tmp_path, monkeypatch):
+    table = BatchTable(spark, str(tmp_path), "id bigint", batches_per_snapshot=2)
+    glob, listed = filesystem.glob, []
+
+    def counting_glob(session, pattern):
+        listed[-1] += len(found := glob(session, pattern))
+        return found
+
+    monkeypatch.setattr(filesystem, "glob", counting_glob)
+    for batch_id in range(12):
+        listed.append(0)
+        table.write(batch_id, spark.range(1, numPartitions=1))
+    assert max(listed[8:]) <= max(listed[:6])
+    assert table.read().count() == 12
+
+
+def test_state_is_kept_on_disk_in_a_plain_session(spark, tmp_path):
+    inbox = Inbox(spark.newSession(), tmp_path)
+    inbox.deliver([change(1, "0.5", hour=1)] * 2)
+    assert_rows(inbox.run(DailyChangeCounts), [("19700101", "person", 1, 0, 0)])
+    assert "RocksDB" in (inbox.output / "progress/changes/offsets/0").read_text()
