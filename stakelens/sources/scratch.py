@@ -10,7 +10,6 @@ Nothing outside that folder is ever deleted.
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -33,15 +32,14 @@ _open_scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder. Only a local session may fall back on a temporary one."""
+    """The cluster's checkpoint folder. A local session without one works below its warehouse."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stakelens-"))
-    return context.getCheckpointDir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/stakelens-checkpoints"
 
 
 def new_output_folder(spark: SparkSession) -> str:
