@@ -1,9 +1,9 @@
 """Business circles: tightly tied parts of the ownership network, with or without a majority.
 
 Circles grow by affinity clustering (Bateni et al., 2017) on the ratios, ignoring direction: in each
-stage, every circle joins the neighbour that it is closest to, until a stage merges nothing. Two bars
-keep that from chaining the whole network together. Unlike modularity, neither depends on the size of
-the graph, so circles do not coarsen as the register grows.
+stage, every circle joins the neighbour that it is closest to, until a stage merges nothing. Two
+bars keep that from chaining the whole network together. Unlike modularity, neither depends on the
+size of the graph, so circles do not coarsen as the register grows.
 """
 
 from __future__ import annotations

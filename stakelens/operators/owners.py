@@ -35,7 +35,7 @@ def large_stakes(
     max_hops: int = MAX_HOPS,
     into: DataFrame | None = None,
 ) -> DataFrame:
-    """``(id, company, ratio)``: the stakes that reach the threshold, in all companies or ``into``."""
+    """``(id, company, ratio)``: the stakes that reach the threshold, ``into`` some or all."""
     return stakes_reaching(graph, threshold, max_hops=max_hops, into=into)
 
 

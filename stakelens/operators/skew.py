@@ -164,7 +164,8 @@ def _grids(
     load = F.greatest(F.sum("_weight"), F.lit(1.0))
     needed = F.ceil(n_left * load / (_SLICES_PER_CELL * _slice_rows(left)))
     cells = F.least(needed, F.lit(_CELLS_PER_PARTITION * partitions))
-    height = F.ceil(F.least(F.greatest(F.sqrt(cells * n_left / load), cells / n_right), cells, n_left))
+    even = F.sqrt(cells * n_left / load)
+    height = F.ceil(F.least(F.greatest(even, cells / n_right), cells, n_left))
     width = F.least(F.ceil(F.try_divide(cells, height)), n_right)
     return (
         sides.groupBy(*keys)

@@ -124,7 +124,7 @@ def stakes_reaching(
 def possible_holders(
     graph: Graph, below: DataFrame, threshold: float, shares: Sequence[Measure] = (STAKE,)
 ) -> DataFrame:
-    """``(id)``: the holders that may reach the threshold, given the stakes ``below`` their companies.
+    """``(id)``: the holders that may reach the threshold, given the stakes ``below`` the edges.
 
     Through one company, a holder has at most its ratio times that company's largest stake, itself
     counting as 1. The bound adds these up in absolute values, so it holds for any ratios.

@@ -85,7 +85,7 @@ class BatchTable:
         return rows.drop("_batch")
 
     def rows_of(self, ids: DataFrame) -> DataFrame:
-        """The rows whose ``bucket_by`` is in the one column of ``ids``, from their buckets alone."""
+        """The rows whose ``bucket_by`` is in the one column of ``ids``, read from their buckets."""
         distinct = ids.toDF(self.bucket_by).distinct()
         wanted = store(distinct, buckets=F.collect_set(self._bucket(_MAX_BUCKETS)))
         return semi_join(self.read(buckets=wanted.metrics["buckets"]), wanted)
@@ -108,7 +108,8 @@ class BatchTable:
     def _folders(self, generation: int) -> tuple[dict[int, str], dict[int, str]]:
         """By batch, the folders of finished attempts: those with rows, and those with keys."""
         rows, keys = {}, {}
-        for marker in filesystem.glob(self.spark, f"{self.path}/generation-{generation}/*/*/_SUCCESS"):
+        markers = f"{self.path}/generation-{generation}/*/*/_SUCCESS"
+        for marker in filesystem.glob(self.spark, markers):
             kind, batch = marker.split("/")[-3].split("-", 1)
             (keys if kind == "keys" else rows)[int(batch)] = marker.removesuffix("/_SUCCESS")
         return rows, keys
@@ -120,7 +121,8 @@ class BatchTable:
                 paths.append(folder)
             else:
                 wanted = {bucket % _number(folder) for bucket in buckets}
-                paths += filesystem.glob(self.spark, f"{folder}/bucket={{{','.join(map(str, wanted))}}}")
+                listed = ",".join(map(str, wanted))
+                paths += filesystem.glob(self.spark, f"{folder}/bucket={{{listed}}}")
         reader = self.spark.read.schema(f"{self.schema}, _batch bigint")
         return reader.parquet(*paths, recursiveFileLookup=True)
 

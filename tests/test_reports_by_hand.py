@@ -19,7 +19,8 @@ NOON = start_ms(DAY) + DAY_MS // 2
 
 
 def held(*edges, on=(DAY,)):
-    return [(s, d, None if ratio is None else str(ratio), day) for s, d, ratio in edges for day in on]
+    spelled = [(s, d, None if ratio is None else str(ratio)) for s, d, ratio in edges]
+    return [(*edge, day) for edge in spelled for day in on]
 
 
 def company(company_id, capital=None, industry=None, province=None):
@@ -51,9 +52,8 @@ CASES = {
     ),
     "cap_table_check": (
         {
-            "person_edges": held(
-                (1, 5, 0.501), (2, 5, 0.5), (1, 6, 0.999), (1, 7, 0.998), (7, 7, None), (1, 8, 1.002)
-            )
+            "person_edges": held((1, 5, 0.501), (2, 5, 0.5), (1, 6, 0.999), (1, 7, 0.998)),
+            "company_edges": held((7, 7, None), (1, 8, 1.002)),
         },
         [
             (DAY, 5, 2, 1.001, 0.501, 0.501001, "complete"),

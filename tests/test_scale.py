@@ -94,7 +94,7 @@ def test_a_spread_join_equals_the_plain_one(frame, as_if_large, how):
     sizes = {1: (60, 1), 2: (1, 90), 3: (30, 30), 4: (60, 0), 5: (0, 60), 6: (2, 2), None: (60, 3)}
     rows = frame([(k, n) for k, (count, _) in sizes.items() for n in range(count)], "k int, n int")
     # The partners of a key repeat, so some columns of its grid get none.
-    other = frame([(k, n % 2) for k, (_, count) in sizes.items() for n in range(count)], "k int, v int")
+    other = frame([(k, n % 2) for k in sizes for n in range(sizes[k][1])], "k int, v int")
     assert_rows(spread_join(store(rows), other, ["k"], how), rows.join(other, "k", how).collect())
 
 
