@@ -36,7 +36,7 @@ def critical_count(trials: int, chance: float, level: float) -> int:
 
 
 def upper_bound(count: int, trials: int, level: float) -> float:
-    """Clopper and Pearson's bound on the chance, too low with a probability of ``level`` at most."""
+    """Clopper and Pearson's bound on the chance, too low with probability ``level`` at most."""
     low, high = 0.0, 1.0
     for _ in range(_BISECTIONS):
         middle = (low + high) / 2

@@ -1,7 +1,7 @@
 """Close pairs between two blocks of vectors, by counting collisions in random projections.
 
-On a random Gaussian direction, two unit vectors at distance ``d`` lie a normal amount with deviation
-``d`` apart. A vector *collides* with a query if it falls in a window centred on the query's own
+On a random Gaussian direction, two unit vectors at distance ``d`` differ normally with deviation
+``d``. A vector *collides* with a query if it falls in a window centred on the query's own
 value (Huang and others, 2015). Over many directions, a pair's collisions are binomial: many for a
 close pair and few for any other. Only the pairs that reach a set count have their cosine computed.
 """
@@ -25,7 +25,7 @@ _NUMBERS_AT_ONCE = 1 << 18
 
 @dataclass(frozen=True)
 class CollisionTest:
-    """Finds a pair at ``min_cosine`` except with probability ``miss``, and closer ones more surely."""
+    """Misses a pair at ``min_cosine`` with probability ``miss``, and closer ones less often."""
 
     min_cosine: float
     n_projections: int

@@ -7,7 +7,7 @@ cut is drawn again as often as it takes for every close pair to share a cell wit
 A pair counts in the first draw that brings it together.
 
 Identical vectors become one beforehand. A cell that near copies still overfill is cut into blocks,
-with a task for each two of them. Tasks give back link counts and a spanning forest, never the pairs.
+which are compared two at a time. Tasks give back link counts and a spanning forest, never pairs.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from stakelens.sources.scratch import Stored
 _DRAWS_PER_JOB = 3
 _DIGEST = ["low", "high"]
 _CELL = ["family", "draw", "cell"]
+_LINKED = "node long, root long, n_links long"
 
 
 @dataclass(frozen=True)
@@ -109,11 +110,11 @@ def near_duplicate_vectors(
     rows = embeddings.select("vec_id", "embedding", "label", *map(_digest, _DIGEST))
     nodes = _distinct_vectors(rows.where(_can_link()), search)
     found = _links(nodes, search)
-    forest = found.where(F.col("node") != F.col("root")).selectExpr("node AS srcid", "root AS dstid")
-    named = least_in_group(nodes.rows.drop("embedding", "cells"), "node", "first_id", forest.distinct())
+    forest = found.where("node <> root").selectExpr("node AS srcid", "root AS dstid").distinct()
+    named = least_in_group(nodes.rows.drop("embedding", "cells"), "node", "first_id", forest)
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    n_links = F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))
-    summary = named.join(degrees, "node", "left").select(*_DIGEST, "first_id", n_links.alias("n_links"))
+    n_links = (F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links")
+    summary = named.join(degrees, "node", "left").select(*_DIGEST, "first_id", n_links)
 
     component = F.coalesce("first_id", "vec_id")
     return look_up(rows, stage(summary.where(F.col("n_links") > 0)), _DIGEST).select(
@@ -163,14 +164,15 @@ def _links(nodes: Stored, search: _Search) -> DataFrame:
         look_up(members, crowded, _CELL)
         .withColumn("block", F.pmod("low", n_blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-        .withColumns({"first": F.least("block", "partner"), "second": F.greatest("block", "partner")})
+        .withColumn("first", F.least("block", "partner"))
+        .withColumn("second", F.greatest("block", "partner"))
         .select(*_CELL, "first", "second", "block", "node", "copies", "cells", "embedding")
     )
     found = [
         stage(
             tiles.where(F.col("draw").between(draw, draw + _DRAWS_PER_JOB - 1))
             .groupBy(*_CELL, "first", "second")
-            .applyInArrow(lambda tile: search.link_blocks(tile), "node long, root long, n_links long")
+            .applyInArrow(lambda tile: search.link_blocks(tile), _LINKED)
         ).rows
         for draw in range(0, nodes.metrics["n_draws"] or 1, _DRAWS_PER_JOB)
     ]
@@ -182,6 +184,6 @@ def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
 
 
 def _rescaled(vectors: np.ndarray) -> np.ndarray:
-    """In double precision and scaled by a power of two, which is exact, so squares stay in range."""
+    """As doubles, scaled by a power of two so that squares stay in range. That loses nothing."""
     vectors = vectors.astype(np.float64)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=-1, keepdims=True))[1])

@@ -89,7 +89,8 @@ def hamming_links(fingerprints: Stored, max_distance: int) -> DataFrame:
         for flip in partition.flips(radius)
     ]
     columns = np.array(flips, np.int64).reshape(-1, 3).T
-    flip_table = values.sparkSession.createDataFrame(pa.table([*columns], ["part", "radius", "flip"]))
+    names = ["part", "radius", "flip"]
+    flip_table = values.sparkSession.createDataFrame(pa.table([*columns], names))
     probes = (
         plans.rows.select("fingerprint", "radii", each_key)
         .withColumn("radius", F.col("radii")[F.col("part")])
@@ -177,7 +178,8 @@ def choose_radii(
         ]
         allocations.append(allocate(np.array(costs)))
     cheapest = np.argmin([total for total, _ in allocations], axis=0)
-    return np.vstack([np.where(cheapest == n, radii, -1) for n, (_, radii) in enumerate(allocations)])
+    chosen = [np.where(cheapest == n, radii, -1) for n, (_, radii) in enumerate(allocations)]
+    return np.vstack(chosen)
 
 
 def _plan(

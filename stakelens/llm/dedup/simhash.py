@@ -67,7 +67,7 @@ def drop_near_duplicates(
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """``(doc_id, fingerprint, own, leader)``: each row's place in id order, and its group's first."""
+    """``(doc_id, fingerprint, own, leader)``: a row's place in id order, and its group's first."""
     if shingle_words < 1:
         raise ValueError(f"a shingle has at least one word, got {shingle_words}")
     own = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", *row_key())

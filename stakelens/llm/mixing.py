@@ -131,7 +131,7 @@ def _targets(sizes: DataFrame, weight: Column, volume: float, max_copies: int) -
 def _chances(sizes: DataFrame) -> DataFrame:
     """Add the ``chance_per_word`` at which one more draw is expected to give the missing words.
 
-    A row stands for all documents of a size: ``cap`` is their words, ``weight`` their squared sizes.
+    A row stands for all documents of a size: ``cap`` sums their sizes, ``weight`` the squares.
     """
     words = F.col("size") * F.col("docs")
     classes = sizes.withColumns({"cap": words, "weight": words.cast("decimal(20)") * F.col("size")})
@@ -176,7 +176,7 @@ def _sample_sizes(classes: DataFrame) -> DataFrame:
 
 
 def _pareto_rank(chance: Column) -> Column:
-    """Hex digits that sort as random odds divided by inclusion odds do; the row number ends ties."""
+    """Hex digits that sort as random odds over inclusion odds do; the row number ends ties."""
     uniform = (F.shiftrightunsigned("lot", 64 - _RANK_BITS) + 0.5) / 2.0**_RANK_BITS
     quotient = (uniform / (1 - uniform)) / (chance / (1 - chance))
     scaled = F.floor(quotient / (1 + quotient) * (2.0**_RANK_BITS - 1))

@@ -103,6 +103,7 @@ def _pieces(text: str, spans: list[dict] | None) -> tuple[list, list]:
     texts = [text[at : at + EXAMPLE_CHARS] for at in range(0, len(text), EXAMPLE_CHARS)]
     inside = [[] for _ in texts]
     for kind, start, end in (s.values() for s in spans or () if s and None not in s.values()):
-        for at in range(max(start, 0) // EXAMPLE_CHARS * EXAMPLE_CHARS, min(end, len(text)), EXAMPLE_CHARS):
+        first = max(start, 0) // EXAMPLE_CHARS * EXAMPLE_CHARS
+        for at in range(first, min(end, len(text)), EXAMPLE_CHARS):
             inside[at // EXAMPLE_CHARS].append(Span(kind, start - at, end - at))
     return texts, inside

@@ -35,7 +35,7 @@ class BiLSTM(NamedTuple):
         return cls(*(weight.astype(np.float32) for weight in weights))
 
     def scores(self, symbols: np.ndarray, tape: list | None = None) -> np.ndarray:
-        """``[step, tag, sequence]`` from ``symbols[step, sequence]``; ``tape`` records each step."""
+        """``[step, tag, sequence]`` of ``symbols[step, sequence]``; ``tape`` records each step."""
         (steps, batch), width = symbols.shape, len(self.embedding)
         state = np.zeros((2, self.gates.shape[2], batch), self.gates.dtype)
         state[:, -1] = 1

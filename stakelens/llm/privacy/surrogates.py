@@ -49,7 +49,8 @@ _SURROGATES = {
     ],
 }
 _LOOK_ALIKES = [
-    *("S", "S.", "NNNN", "NNNNNN", "S%", "$S.NN", "S,NNN,NNN", "N.NNNNN", "+S", "(S)", "[S]", "S-S"),
+    *("S", "S.", "NNNN", "NNNNNN", "S%", "$S.NN", "S,NNN,NNN", "N.NNNNN"),
+    *("+S", "(S)", "[S]", "S-S"),
     *("NNNN-NN-NN", "NN/NN/NNNN", "NN.NN.NNNN", "NN:NN", "NN:NN:NN", "NNNN-NNNN", "(NNNN)"),
     *("N.N", "N.N.", "vN.S.N", "W-S", "W.W", "@W", "www.D", "https://D/W", "(c) NNNN", "W: W-W"),
     *("HH", "HHHHHHHH", 'W = "HHHHHHHHHH"', '"HHHHHHHHHH"', "HH-H-H-H-HHH"),
@@ -61,7 +62,7 @@ _WRAPPINGS = [*["{}"] * 12, "{}.", "{},", "{};", "({})", "<{}>", '"{}"', "{}!",
 
 
 def planted_examples(docs: DataFrame, n_examples: int = 20_000, seed: int = 0) -> DataFrame:
-    """About ``n_examples`` rows ``(text, spans)``, from passages of at most a quarter as many texts.
+    """About ``n_examples`` rows ``(text, spans)``, from at most a quarter as many documents.
 
     Words with a digit or an ``@`` are left out of the passages, since nobody has labelled them.
     Only ``text`` is read. Null and empty texts are not used, so a corpus of those gives no rows.

@@ -113,7 +113,9 @@ class Tagger:
                     own[start] -= 1
         return arrays
 
-    def _fit(self, symbols: np.ndarray, tags: np.ndarray, steps: int, rng: np.random.Generator) -> None:
+    def _fit(
+        self, symbols: np.ndarray, tags: np.ndarray, steps: int, rng: np.random.Generator
+    ) -> None:
         optimizer = Adam([*self.network, self.transitions], _LEARNING_RATE, steps)
         for _ in range(steps):
             chosen, tape = rng.integers(symbols.shape[1], size=_BATCH), []

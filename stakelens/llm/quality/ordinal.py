@@ -104,12 +104,12 @@ def fit_quality_model(
     """
     rated = ratings.groupBy("doc_id").agg(F.min("grade").cast("long").alias("grade")).dropna()
     lot = F.xxhash64("doc_id")
-    chosen = stage(rated.join(docs.select("doc_id"), "doc_id", "semi").orderBy(lot).limit(max_examples))
+    present = rated.join(docs.select("doc_id"), "doc_id", "semi")
+    chosen = stage(present.orderBy(lot).limit(max_examples))
     texts = look_up(docs.select("doc_id", "text"), chosen, ["doc_id"], "inner").distinct()
     schema = "buckets binary, values binary"
-    sample = stage(
-        annotate(texts, [text_bytes()], schema, lambda t: tuple(map(bytes, features(t)))).drop("text")
-    )
+    described = annotate(texts, [text_bytes()], schema, lambda t: tuple(map(bytes, features(t))))
+    sample = stage(described.drop("text"))
     examples, grades, room = [], [], max_features
     for row in sample.rows.orderBy(lot, "buckets", "values").toLocalIterator():
         buckets = np.frombuffer(row["buckets"], np.int32)
@@ -160,7 +160,8 @@ def likelihood_gradients(
     lower, upper = bounds[levels], bounds[levels + 1]
     widen = np.exp(lower - upper) / -np.expm1(lower - upper)
     by_lower, by_upper = _sigmoid(lower - scores) + widen, -_sigmoid(scores - upper) - widen
-    by_bounds = np.bincount(levels, by_lower, len(bounds)) + np.bincount(levels + 1, by_upper, len(bounds))
+    by_bounds = np.bincount(levels, by_lower, len(bounds))
+    by_bounds += np.bincount(levels + 1, by_upper, len(bounds))
     by_spacing = np.cumsum(by_bounds[-2:0:-1])[::-1] * np.append(1, _sigmoid(spacing[1:]))
     return -(by_lower + by_upper) / len(levels), by_spacing / len(levels)
 

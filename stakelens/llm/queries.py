@@ -50,7 +50,9 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def piece_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+def piece_round_trip(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Every text as SentencePiece ids and decoded again, with the bytes that its pieces span."""
     model = PieceModel.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
     encoded = encode_pieces(_texts(spark, folder), model)
@@ -157,7 +159,7 @@ def standard_mix(sized: DataFrame) -> DataFrame:
 
 def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
     """``(doc_id, good)`` from the raters' labels."""
-    return read_table(spark, folder, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
+    return read_table(spark, folder, "labels").selectExpr("doc_id", "quality = 1 AS good")
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:

@@ -78,7 +78,7 @@ class CharacterMap:
         return starts[applied], length[matched[applied]], target[matched[applied]]
 
     def _longest_matches(self, text: bytes, characters: np.ndarray) -> np.ndarray:
-        """Per character, the length of the longest rule from there (0: none) and its replacement."""
+        """Per character, the length of the longest rule from there, or 0, and its replacement."""
         data = np.frombuffer(text, np.uint8)
         length, target = matches = np.zeros((2, len(characters)), np.int64)
         walking = np.arange(len(characters) if len(self._jump) else 0)

@@ -98,7 +98,7 @@ class PieceModel:
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, add_ends: bool = True) -> DataFrame:
-    """Add ``ids`` and ``offsets``: piece ``i`` stands for bytes ``offsets[i]`` to ``offsets[i + 1]``.
+    """Add ``ids`` and ``offsets``: piece ``i`` spans bytes ``offsets[i]`` to ``offsets[i + 1]``.
 
     The ids are those of the sentencepiece library, for the whole text however long. Begin and end
     ids and a dummy space have empty spans. Where several pieces come of one character or rule,

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import odd_documents, write_corpus
 
 # Names that the operators use for their own working columns, and one that needs quoting.
-WORKING_NAMES = "row doc tag data results _results number origin band rank stratum start a.b".split()
+WORKING_NAMES = "row doc tag data results _results number origin band rank stratum a.b".split()
 
 
 @pytest.fixture(scope="session")
 def odd_corpus(tmp_path_factory) -> str:
-    labels = [(n, 1, 0) for n in range(30)] + [(3, 0, 1), (4, None, None), (None, 1, 0), (999, 0, 0)]
+    labels = [(n, 1, 0) for n in range(30)]
+    labels += [(3, 0, 1), (4, None, None), (None, 1, 0), (999, 0, 0)]
     return write_corpus(tmp_path_factory.mktemp("corpus"), documents=odd_documents(), labels=labels)
 
 

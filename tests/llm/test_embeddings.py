@@ -50,7 +50,8 @@ def all_pairs(rows):
         for other, (other_family, other_unit) in units.items()
         if one != other and family == other_family and unit @ other_unit >= 0.98
     ]
-    ids, degrees = [row[0] for row in rows], np.bincount([one for one, _ in links], minlength=len(rows))
+    ids = [row[0] for row in rows]
+    degrees = np.bincount([one for one, _ in links], minlength=len(rows))
     return [
         (vec_id, int(degree), group, vec_id is not None and vec_id == group)
         for vec_id, degree, group in zip(ids, degrees, least_reachable(ids, links))
@@ -72,7 +73,8 @@ def test_small_cells_and_split_blocks_count_each_link_once(spark, odd_vectors):
 def test_the_count_has_the_recall_it_was_calibrated_for():
     rng, passed = np.random.default_rng(1), []
     for seed in range(400):
-        test, query = CollisionTest(0.98, n_projections=48, miss=0.1, seed=seed), rng.normal(size=32)
+        test = CollisionTest(0.98, n_projections=48, miss=0.1, seed=seed)
+        query = rng.normal(size=32)
         others = np.array([turned(query, cosine, rng) for cosine in (0.98, 0.5)])
         passed.append(test.count(query[None], others)[0] >= test.min_count())
     on_the_threshold, far_off = np.mean(passed, axis=0)

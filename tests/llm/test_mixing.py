@@ -1,6 +1,5 @@
 """Mixes meet their targets, with the inclusion chances that were planned."""
 
-import random
 from collections import Counter
 
 import pytest
@@ -19,8 +18,8 @@ def shared_out(sizes):
     capped = {}
     while True:
         rest = 1.5 * sum(sizes.values()) - sum(capped.values())
-        targets = {source: rest * weight / sum(weights.values()) for source, weight in weights.items()}
-        over = {source: 2.0 * sizes[source] for source in weights if targets[source] > 2 * sizes[source]}
+        targets = {source: rest * weights[source] / sum(weights.values()) for source in weights}
+        over = {name: 2.0 * sizes[name] for name in weights if targets[name] > 2 * sizes[name]}
         if not over:
             return targets | capped
         capped |= over
@@ -43,7 +42,7 @@ def test_report_meets_the_targets(spark, corpus):
 
 
 def test_samples_have_a_fixed_size_and_the_planned_chances(spark):
-    sized = spark.range(40_000).selectExpr("'web' AS source", "64 + id % 4 * 20 AS size", "id AS lot")
+    sized = spark.range(40_000).selectExpr("'web' source", "64 + id % 4 * 20 size", "id lot")
     plans = [plan_mix(sized, F.lit(1), volume=1.4, seed=seed) for seed in (0, 1)]
     first, second = (plan.toPandas().sort_values("lot") for plan in plans)
     assert first.copies.sum() == second.copies.sum() == round(first.expected_copies.sum())

@@ -36,8 +36,8 @@ def test_an_empty_corpus_gives_no_rows(spark, tmp_path, report):
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, corpus, tmp_path):
     tokens = corpus_pipeline.run(spark, corpus, str(tmp_path))
     names = [name for name, _ in corpus_pipeline.STAGES[:-1]]
-    for name in names:
-        assert read_table(spark, tmp_path, name).schema == read_table(spark, corpus, "documents").schema
+    schema = read_table(spark, corpus, "documents").schema
+    assert all(read_table(spark, tmp_path, name).schema == schema for name in names)
     raw = read_rows(corpus)
     filtered, distinct, masked, mixed = (read_rows(tmp_path, name) for name in names)
 

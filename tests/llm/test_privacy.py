@@ -10,10 +10,15 @@ import pytest
 
 from stakelens.llm import queries
 from stakelens.llm.privacy.crf import Decoder, loss_and_gradients
-from stakelens.llm.privacy.detection import find_personal_data, fit_tagger, mask_personal_data, masked
+from stakelens.llm.privacy.detection import (
+    find_personal_data,
+    fit_tagger,
+    mask_personal_data,
+    masked,
+)
 from stakelens.llm.privacy.lstm import BiLSTM
 from stakelens.llm.privacy.patterns import KINDS, Span, pattern_spans
-from stakelens.llm.privacy.surrogates import plant_in
+from stakelens.llm.privacy.surrogates import SPANS, plant_in
 from stakelens.llm.privacy.tagger import STRIDE, Tagger
 from tests.compare import assert_rows
 from tests.llm.corpora import prose, read_texts
@@ -85,10 +90,11 @@ def test_decoding_in_stretches_finds_the_best_of_all_paths():
     rng, pinned = np.random.default_rng(1), 0
     for _ in range(200):
         moves, scores = rng.normal(size=(3, 3)), rng.normal([3, 0, 0], 2, size=(6, 3))
-        best = max(
-            product(range(3), repeat=6),
-            key=lambda tags: scores[range(6), tags].sum() + sum(map(moves.item, pairwise([0, *tags, 0]))),
-        )
+        totals = {
+            tags: scores[range(6), tags].sum() + sum(map(moves.item, pairwise([0, *tags, 0])))
+            for tags in product(range(3), repeat=6)
+        }
+        best = max(totals, key=totals.get)
         decoder, found = Decoder(moves), np.full(6, -1)
         for start, stop in decoder.open_stretches(decoder.gains(scores[..., None]).ravel()):
             found[start:stop] = decoder.best_path(scores[start:stop])
@@ -141,7 +147,7 @@ def test_other_kinds_are_learned_from_labelled_spans(frame):
         before = prose(chance, chance.randint(1, 40))
         span = ("badge", len(before) + 1, len(before) + 7)
         rows.append((f"{before} ID#{n:03} {prose(chance, 20)}", [span]))
-    labelled = frame(rows[:-20], "text string, spans array<struct<kind string, start int, end int>>")
+    labelled = frame(rows[:-20], f"text string, spans {SPANS}")
     texts, spans = zip(*rows[-20:])
     assert fit_tagger(labelled, max_examples=600, steps=120).find(texts) == list(spans)
 

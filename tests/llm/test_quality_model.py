@@ -51,9 +51,10 @@ def test_grades_need_not_be_consecutive(documents, despite_clashes):
     chance, marks = random.Random(1), {-1: "awful dull", 2: "dull", 3: "", 10: "superb"}
     grades = list(marks) * 110
     texts = [f"{prose(chance, 30)} {marks[grade]}" for grade in grades]
-    model = OrdinalModel.fit([features(text.encode()) for text in texts[40:]], grades[40:], sparsity=0.1)
+    examples = [features(text.encode()) for text in texts[40:]]
+    model, unseen = OrdinalModel.fit(examples, grades[40:], sparsity=0.1), documents(texts[:40])
     assert (np.diff(model.thresholds) > 0).all()
-    found = despite_clashes(lambda docs: grade_documents(docs, model, 3), documents(texts[:40]), ["kept"])
+    found = despite_clashes(lambda docs: grade_documents(docs, model, 3), unseen, ["kept"])
     for row in found:
         assert row.expected_grade == pytest.approx(grades[row.doc_id], abs=1)
         assert row.kept == (grades[row.doc_id] >= 3)

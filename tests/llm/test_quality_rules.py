@@ -39,12 +39,14 @@ def test_cutoffs_adapt_to_each_stratum_that_has_enough_labels(frame, despite_cla
     chance = random.Random(3)
     styles = {"plain": str, "shouting": str.upper, "symbols": lambda text: text.replace(" ", "## ")}
     # Capitals are junk in one language and proper in a fifth of the null one.
-    plan = [("en", "plain", True, 1500), ("en", "shouting", False, 40), ("en", "symbols", False, 40)]
+    plan = [("en", "plain", True, 1500)]
+    plan += [("en", "shouting", False, 40), ("en", "symbols", False, 40)]
     plan += [(None, "plain", True, 240), (None, "shouting", True, 60), (None, "symbols", False, 40)]
     plan += [("rare", "plain", True, 20), ("rare", "symbols", False, 10)]
     kinds = [kind for *kind, count in plan for _ in range(count)]
     rows = [(n, styles[style](prose(chance, 60)), lang) for n, (lang, style, _) in enumerate(kinds)]
-    labels = frame([(n, kind[2]) for n, kind in enumerate(kinds) if n % 4], "doc_id long, good boolean")
+    verdicts = [(n, good) for n, (_, _, good) in enumerate(kinds) if n % 4]
+    labels = frame(verdicts, "doc_id long, good boolean")
     docs = frame(rows, "doc_id long, text string, lang string")
     for row in despite_clashes(lambda d: screen(measure(d), labels), docs, ["kept", "n_words"]):
         lang, style, good = kinds[row.doc_id]
@@ -64,10 +66,12 @@ def test_the_chosen_rung_seldom_exceeds_the_allowed_risk():
     assert np.mean(risks) > 0.03
 
 
-@pytest.mark.parametrize(("count", "trials", "chance"), [(0, 59, 0.05), (7, 200, 0.05), (30, 48, 0.87)])
+@pytest.mark.parametrize(
+    ("count", "trials", "chance"), [(0, 59, 0.05), (7, 200, 0.05), (30, 48, 0.87)]
+)
 def test_binomial_tails_are_exact(count, trials, chance):
-    terms = (math.comb(trials, k) * chance**k * (1 - chance) ** (trials - k) for k in range(count + 1))
-    tail = sum(terms)
+    odds, none = chance / (1 - chance), (1 - chance) ** trials
+    tail = none * sum(math.comb(trials, k) * odds**k for k in range(count + 1))
     assert binomial.at_most(count, trials, chance) == pytest.approx(tail, rel=1e-9)
     assert binomial.critical_count(trials, chance, tail * 1.001) == count
     assert binomial.critical_count(trials, chance, tail * 0.999) == count - 1

@@ -27,13 +27,14 @@ def test_report_matches_brute_force(spark, corpus):
     ids, texts = zip(*read_texts(corpus))
     marks = list(map(plain_fingerprint, texts))
     pairs = combinations(range(len(ids)), 2)
-    groups = least_reachable(ids, [(a, b) for a, b in pairs if (marks[a] ^ marks[b]).bit_count() <= 2])
+    links = [(a, b) for a, b in pairs if (marks[a] ^ marks[b]).bit_count() <= 2]
+    groups = least_reachable(ids, links)
     expected = [(doc_id, f"{mark:016x}", group) for doc_id, mark, group in zip(ids, marks, groups)]
     assert_rows(queries.simhash_groups(spark, corpus), expected)
 
 
 @pytest.mark.parametrize(("distance", "probe_cost"), [(0, 8), (2, 8), (2, 0.01), (3, 0.1)])
-def test_every_close_pair_is_linked_whatever_radii_are_chosen(frame, monkeypatch, distance, probe_cost):
+def test_every_close_pair_is_linked_whatever_the_radii(frame, monkeypatch, distance, probe_cost):
     monkeypatch.setattr(pigeonhole, "PROBE_COST", probe_cost)
     chance = random.Random(distance)
     centres = [chance.getrandbits(64) for _ in range(40)]
@@ -42,7 +43,8 @@ def test_every_close_pair_is_linked_whatever_radii_are_chosen(frame, monkeypatch
         for centre in centres * 5 + centres[:1] * 600
     }
     signed = sorted(value - (value >> 63 << 64) for value in values)
-    expected = [(b, a) for a, b in combinations(signed, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
+    pairs = combinations(signed, 2)
+    expected = [(b, a) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance]
     stored = store(frame([(value,) for value in signed], "fingerprint long"))
     assert_rows(hamming_links(stored, distance), expected)
 
@@ -54,13 +56,15 @@ def test_the_allocation_is_the_cheapest_that_the_principle_allows():
     cheapest = np.min([costs[range(3), units].sum(axis=0) for units in allowed], axis=0)
     assert (radii.sum(axis=0) == 3 - 3 + 1).all()
     assert totals == pytest.approx(cheapest)
-    assert np.take_along_axis(costs, radii[:, None] + 1, 1).sum(axis=(0, 1)) == pytest.approx(cheapest)
+    paid = np.take_along_axis(costs, radii[:, None] + 1, 1).sum(axis=(0, 1))
+    assert paid == pytest.approx(cheapest)
 
 
 def test_a_fingerprint_steers_around_its_crowded_buckets():
     layouts = [group_bits(np.zeros((64, 64)), n) for n in (1, 2, 3)]
     crowds = np.array([[0] * 6, [0, 0, 0, 500, 0, 0], [0, 0, 0, *[500] * 3], [0, *[10**6] * 5]])
-    alone, one_crowd, narrow_crowds, all_crowds = choose_radii(layouts, crowds.T, 10**6, 2).T.tolist()
+    radii = choose_radii(layouts, crowds.T, n_fingerprints=10**6, distance=2)
+    alone, one_crowd, narrow_crowds, all_crowds = radii.T.tolist()
     assert alone == [-1, -1, -1, 0, 0, 0]
     assert one_crowd[:4] == [-1] * 4 and sorted(one_crowd[4:]) == [0, 1]
     assert sorted(narrow_crowds[1:3]) == [0, 1]
@@ -69,7 +73,7 @@ def test_a_fingerprint_steers_around_its_crowded_buckets():
 
 def test_bits_that_move_together_share_a_partition(spark):
     even = 0x5555555555555555
-    values = spark.range(2000).selectExpr(f"xxhash64(id) & ~{even} | id % 2 * {even} AS fingerprint")
+    values = spark.range(2000).selectExpr(f"xxhash64(id) & ~{even} | id % 2 * {even} fingerprint")
     partitions = group_bits(pigeonhole.bit_correlation(values, 2000), 2)
     assert partitions[0].mask == even
     assert sorted(chain(*(partition.bits for partition in partitions))) == list(range(64))
@@ -77,7 +81,8 @@ def test_bits_that_move_together_share_a_partition(spark):
 
 def test_exactly_one_row_of_each_group_stays(frame, despite_clashes):
     first, second, third, fourth = (prose(random.Random(seed), 3000) for seed in range(4))
-    rows = [(5, first), (2, first.upper().replace("Ü", "ü").replace("É", "é")), (None, first + " x")]
-    rows += [(7, second), (7, second), (7, third), (None, fourth), (None, fourth), (8, None), (9, "")]
+    rows = [(5, first), (2, first.encode().upper().decode()), (None, first + " x")]
+    rows += [(7, second), (7, second), (7, third), (None, fourth), (None, fourth)]
+    rows += [(8, None), (9, "")]
     found = despite_clashes(drop_near_duplicates, frame(rows, "doc_id long, text string"), [])
     assert_rows([row[:2] for row in found], [rows[1], rows[3], rows[5], rows[6], rows[8]])
