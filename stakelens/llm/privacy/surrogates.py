@@ -65,9 +65,9 @@ def planted_examples(docs: DataFrame, n_examples: int = 20_000, seed: int = 0) -
     """About ``n_examples`` rows ``(text, spans)``, from at most a quarter as many documents.
 
     Words with a digit or an ``@`` are left out of the passages, since nobody has labelled them.
-    Only ``text`` is read. Null and empty texts are not used, so a corpus of those gives no rows.
+    Documents are chosen by hash. Empty ones are not used, so a corpus of those gives no rows.
     """
-    lot = F.xxhash64(F.lit(seed), "text")
+    lot = F.xxhash64(F.lit(seed), "doc_id", "text")
     start = F.pmod("lot", F.greatest(F.length("text") - _PASSAGE_CHARS, F.lit(1))) + 1
     passages = stage(
         docs.select(whole_text().alias("text"), lot.alias("lot"))
