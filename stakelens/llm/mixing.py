@@ -50,7 +50,9 @@ def plan_mix(
     """Add ``source_size``, the source's ``target``, ``expected_copies`` and the drawn ``copies``.
 
     ``sized`` has a ``source`` and the columns of :func:`with_sizes`. It is stored once, so drop
-    what is not needed. ``weight`` is evaluated on one row ``(source, source_size)`` per source.
+    what is not needed. ``weight`` is evaluated on one row ``(source, source_size)`` per source;
+    only these rows meet in one task, which is enough for some millions of sources.
+
     The sources share ``volume`` times all words by weight. No target exceeds ``max_copies`` times
     its source, the excess going to the others, and no document gets more copies than that.
 
