@@ -1,6 +1,6 @@
 """Columns of ``yyyyMMdd`` business days.
 
-Nothing here passes through a timestamp, so the session's time zone has no effect.
+Days are UTC days unless another zone is named; the session's time zone has no effect.
 """
 
 from __future__ import annotations
@@ -51,7 +51,10 @@ def floor_div(millis: Column, period_ms: int) -> Column:
     return towards_zero - (millis % period_ms < 0).cast("long")
 
 
-def date_of_millis(millis: Column) -> Column:
-    """The UTC date that contains an epoch millisecond; null outside the supported years."""
+def date_of_millis(millis: Column, zone: str | None = None) -> Column:
+    """The date of an epoch millisecond, in UTC or in ``zone``; null outside the supported years."""
     supported = millis.between(start_ms(f"{FIRST_YEAR}0101"), end_ms(f"{LAST_YEAR}1231") - 1)
-    return F.date_from_unix_date(F.when(supported, floor_div(millis, DAY_MS)).cast("int"))
+    millis = F.when(supported, millis)
+    if zone is not None:
+        millis = F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(millis), zone))
+    return F.date_from_unix_date(floor_div(millis, DAY_MS).cast("int"))

@@ -75,6 +75,13 @@ def test_milliseconds_fall_on_utc_days(evaluate):
     assert evaluate(lambda ms: format_day(date_of_millis(ms)), expected, "bigint") == expected
 
 
+def test_milliseconds_fall_on_the_days_of_a_named_zone(evaluate):
+    midnight = days.start_ms("20210101") - 8 * 3_600_000
+    expected = {midnight: "20210101", midnight - 1: "20201231", 2**63 - 1: None}
+    found = evaluate(lambda ms: format_day(date_of_millis(ms, "Asia/Shanghai")), expected, "bigint")
+    assert found == expected
+
+
 def test_maps_add_key_by_key(frame):
     pairs = [({1: 0.5, 2: 0.25}, {2: 0.25, 3: 1.0}), ({1: 0.5}, None), (None, {}), (None, None)]
     rows = frame(pairs, "a map<bigint,double>, b map<bigint,double>")
