@@ -192,16 +192,21 @@ class Warehouse:
 
     @contextmanager
     def _staged(self, table: Table, rows: DataFrame, partition_by: list[str]) -> Iterator[str]:
-        """A new folder beside the table's, with the rows in the table's format and types."""
+        """A new folder beside the table's, with the rows in the table's format and types.
+
+        If moving the files in fails, the folder is left for whoever repairs the table.
+        """
         names = [_quoted(name) for name in table.columns + partition_by]
         typed = rows.select(*names).to(self.read(table).select(*names).schema)
         staging = f"{self._folder_of(table)}.staging-{uuid4().hex}"
+        files, location = filesystem.resolve(self.spark, staging)
         try:
             typed.write.save(staging, table.file_format, partitionBy=partition_by)
-            yield staging
-        finally:
-            files, location = filesystem.resolve(self.spark, staging)
+        except Exception:
             files.delete(location, True)
+            raise
+        yield staging
+        files.delete(location, True)
         self.spark.catalog.refreshTable(self.name_of(table))
 
     def _no_rows(self, columns: Sequence[str]) -> DataFrame:
