@@ -174,7 +174,7 @@ def choose_rung(tally: Sequence[dict], max_false_rejection: float, level: float)
     }
 
 
-def judge(measured: DataFrame, calibration: Calibration, stratum: str = "lang") -> DataFrame:
+def apply_rules(measured: DataFrame, calibration: Calibration, stratum: str = "lang") -> DataFrame:
     """Add ``kept``, the calibrated rules broken as ``failed_rules``, and their ``risk_bound``.
 
     A stratum with too few good labels for any certificate has only the base rules, and a null
@@ -195,13 +195,13 @@ def judge(measured: DataFrame, calibration: Calibration, stratum: str = "lang")
 
 
 def screen(measured: DataFrame, labels: DataFrame, stratum: str = "lang", **options) -> DataFrame:
-    """:func:`calibrate` and :func:`judge` in one go, with one result row per input row.
+    """:func:`calibrate` and :func:`apply_rules` in one go, with one result row per input row.
 
     The input is stored so that it is measured only once; drop the columns that are not needed.
     Rows with null or repeated ids are judged like any other, and no rows give no rows.
     """
     rows = stage(measured).rows
-    return judge(rows, calibrate(rows, labels, stratum, **options), stratum)
+    return apply_rules(rows, calibrate(rows, labels, stratum, **options), stratum)
 
 
 def _count(text: bytes) -> tuple[int, ...]:
