@@ -18,6 +18,14 @@ from uuid import uuid4
 import numpy as np
 from numpy.typing import DTypeLike
 
+# Arrays are worked on in blocks of this many items, whose temporaries stay in the CPU's cache.
+_BLOCK = 1 << 15
+
+
+def index_type(size: int) -> type:
+    """The narrower integer type that can count this far; spilled bytes are what costs time."""
+    return np.int32 if size < 1 << 30 else np.int64
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -48,7 +56,7 @@ class Workspace:
 
     def blocks(self, size: int) -> list[slice]:
         """Consecutive ranges that cover an array, each small enough for memory."""
-        return [slice(*pair) for pair in pairwise([*range(0, size, self.memory_items), size])]
+        return _cut(size, min(self.memory_items, _BLOCK))
 
 
 class SuffixQueue:
@@ -59,15 +67,14 @@ class SuffixQueue:
     tuple is written and read once at most, and always in bulk.
     """
 
-    _TYPES = (np.int64, np.int64, np.uint16)
-
-    def __init__(self, size: int, workspace: Workspace):
+    def __init__(self, size: int, position_type: DTypeLike, workspace: Workspace):
         self._size = size
         self._workspace = workspace
-        self._page = slice(0, 0)
+        self._types = (index_type(size), position_type, np.uint16)
         page_size = min(size, workspace.memory_items)
+        self._page = slice(0, page_size)
         self._present = np.zeros(page_size + 1, bool)
-        self._positions, self._common = (np.empty(page_size, kind) for kind in self._TYPES[1:])
+        self._positions, self._common = (np.empty(page_size, kind) for kind in self._types[1:])
         self._buffer: list[tuple[np.ndarray, ...]] = []
         self._buffered = 0
         self._file = workspace.spill_file()
@@ -75,13 +82,12 @@ class SuffixQueue:
 
     def push(self, ranks: np.ndarray, positions: np.ndarray, common: np.ndarray) -> None:
         """Add tuples, whose ranks must not have been popped yet."""
-        is_later = ranks >= self._page.stop
-        if len(later := is_later.nonzero()[0]):
+        if self._page.stop < self._size and len(later := (ranks >= self._page.stop).nonzero()[0]):
             self._buffer.append((ranks[later], positions[later], common[later]))
             self._buffered += len(later)
-            if self._buffered >= self._workspace.memory_items:
+            if self._buffered >= self._workspace.memory_items // 16:
                 self._spill()
-            now = (~is_later).nonzero()[0]
+            now = (ranks < self._page.stop).nonzero()[0]
             ranks, positions, common = ranks[now], positions[now], common[now]
         self._place(ranks, positions, common)
 
@@ -92,8 +98,9 @@ class SuffixQueue:
         for. Its arrays are valid until then.
         """
         with self._file:
-            for number, page in enumerate(self._workspace.blocks(self._size)):
-                self._load(number, page)
+            for number, page in enumerate(_cut(self._size, self._workspace.memory_items)):
+                if number:
+                    self._load(number, page)
                 at = 0
                 while page.start + at < page.stop:
                     present = self._present[at : at + batch_size]
@@ -104,7 +111,7 @@ class SuffixQueue:
                     at = stop
 
     def _place(self, ranks: np.ndarray, positions: np.ndarray, common: np.ndarray) -> None:
-        places = ranks - self._page.start
+        places = ranks - np.intp(self._page.start)
         self._present[places] = True
         self._positions[places] = positions
         self._common[places] = common
@@ -115,7 +122,7 @@ class SuffixQueue:
         self._present[:] = False
         for offset, count in self._extents.pop(number, ()):
             self._file.seek(offset)
-            self._place(*(np.fromfile(self._file, kind, count) for kind in self._TYPES))
+            self._place(*(np.fromfile(self._file, kind, count) for kind in self._types))
 
     def _spill(self) -> None:
         if not self._buffer:
@@ -127,5 +134,9 @@ class SuffixQueue:
         self._file.seek(0, os.SEEK_END)
         for chosen in np.split(order, np.flatnonzero(np.diff(pages[order])) + 1):
             self._extents[int(pages[chosen[0]])].append((self._file.tell(), len(chosen)))
-            for column, kind in zip(columns, self._TYPES):
+            for column, kind in zip(columns, self._types):
                 self._file.write(column[chosen].astype(kind, copy=False))
+
+
+def _cut(size: int, step: int) -> list[slice]:
+    return [slice(*bounds) for bounds in pairwise([*range(0, size, step), size])]

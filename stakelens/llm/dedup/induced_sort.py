@@ -7,7 +7,7 @@ rising suffix after a falling one. Given the valleys in order, one sweep upwards
 suffixes in order, and one sweep downwards all rising ones. The valleys are put in order by naming
 the stretches between them and sorting the suffixes of the string of names, recursively.
 
-Every array and queue comes from a :class:`Workspace`, and is worked on in blocks, so memory does not
+Every array and queue comes from a :class:`Workspace` and is worked on in blocks, so memory does not
 grow with the text. Queues are read and written in bulk; symbols are looked up in mapped files.
 """
 
@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from stakelens.llm.dedup.external import SuffixQueue, Workspace
+from stakelens.llm.dedup.external import SuffixQueue, Workspace, index_type
 
 MAX_COMMON = np.iinfo(np.uint16).max - 1
 # A sweep takes at most this many suffixes from its queue at once.
@@ -75,13 +75,14 @@ class _Level:
 
     def __init__(self, text: np.ndarray, alphabet: int, limit: int, workspace: Workspace):
         self.text, self.alphabet, self.limit, self.workspace = text, alphabet, limit, workspace
+        self.index = index_type(len(text))
         self.rises = workspace.zeros(len(text), bool)
         self.falling, self.rising, self.valley = (_Kind(alphabet, workspace) for _ in range(3))
         self.valleys = self._classify()
 
     def new_list(self, size: int) -> Sorted:
         zeros = self.workspace.zeros
-        return Sorted(zeros(size, np.int64), zeros(size + 1, np.uint16))
+        return Sorted(zeros(size, self.index), zeros(size + 1, np.uint16))
 
     def induce(self, valleys: Sorted, limit: int) -> Sorted:
         """All suffixes, in order as far as the given valleys are."""
@@ -89,20 +90,20 @@ class _Level:
         return _Sweep(self, self.rising, self.falling, limit).run(falling.reversed()).reversed()
 
     def name_stretches(self) -> tuple[np.ndarray, int]:
-        """The rank of each stretch from a valley to the next among the distinct ones; their number."""
+        """Each stretch between valleys by its rank among the distinct ones, and their number."""
         valleys, workspace = self.valleys, self.workspace
         unordered = Sorted(valleys, workspace.zeros(len(valleys) + 1, np.uint16))
         by_stretch = self.induce(unordered, limit=0).positions
         # No two valleys are neighbours, so half the position tells them apart.
-        number_at = workspace.zeros(len(self.text) // 2 + 1, np.int64)
+        number_at = workspace.zeros(len(self.text) // 2 + 1, self.index)
         for block in workspace.blocks(len(valleys)):
             number_at[valleys[block] // 2] = np.arange(block.start, block.stop)
 
         names = workspace.zeros(len(valleys), np.min_scalar_type(len(valleys)))
         previous = len(valleys) - 1
         for block in workspace.blocks(len(by_stretch) - 1):
-            positions = by_stretch[1:][block]
-            positions = positions[self.rises[positions] > self.rises[positions - 1]]
+            positions = by_stretch[1:][block].astype(np.intp)
+            positions = positions.compress(self.rises[positions] > self.rises[positions - 1])
             numbers = np.append(previous, number_at[positions // 2])
             starts = valleys[numbers]
             sizes = valleys.take(numbers + 1, mode="clip") - starts + 1
@@ -128,7 +129,7 @@ class _Level:
     def _classify(self) -> np.ndarray:
         """Fill in ``rises`` and the kinds, from right to left and run by run; give the valleys."""
         text, size = self.text, len(self.text)
-        valleys = self.workspace.zeros(size // 2, np.int64)
+        valleys = self.workspace.zeros(size // 2, self.index)
         next_run = size
         for block in reversed(self.workspace.blocks(size)):
             part = text[block]
@@ -176,7 +177,7 @@ class _Sweep:
         self.level, self.induced, self.seeds, self.limit = level, induced, seeds, limit
         self.downwards = induced is level.rising
         workspace = level.workspace
-        self.queue = SuffixQueue(induced.total + seeds.total, workspace)
+        self.queue = SuffixQueue(induced.total + seeds.total, level.index, workspace)
         self.next_rank = workspace.zeros(level.alphabet, np.int64)
         # Per symbol, one more than the rank whose pop pushed it last; per length, likewise for the
         # last pop with that common prefix.
@@ -194,6 +195,7 @@ class _Sweep:
             self.queue.push(last, last, np.zeros(1, np.uint16))
         result, size = level.new_list(len(level.text) if self.downwards else self.induced.total), 0
         for first_rank, positions, common in self.queue.drain(_BATCH):
+            positions = positions.astype(np.intp)
             self._push_predecessors(first_rank, positions, common)
             if not self.downwards:
                 falling = (~level.rises[positions]).nonzero()[0]
@@ -214,7 +216,8 @@ class _Sweep:
     def _push_seeds(self, seeds: Sorted) -> None:
         placed = self.level.workspace.zeros(self.level.alphabet, np.int64)
         for block in self.level.workspace.blocks(len(seeds.positions)):
-            order, symbols, heads, places = _by_symbol(self.level.text[seeds.positions[block]], placed)
+            positions = seeds.positions[block]
+            order, symbols, heads, places = _by_symbol(self.level.text[positions], placed)
             common = seeds.common[block][order]
             # A symbol's first seed follows its last induced suffix; they share only a run of it.
             first = heads[places[heads] == 0]
@@ -222,14 +225,17 @@ class _Sweep:
                 self.induced.longest_run[symbols[first]], self.seeds.longest_run[symbols[first]]
             )
             ranks = self.next_rank[symbols] + self.induced.count[symbols] + places
-            self.queue.push(ranks, seeds.positions[block][order], common)
+            self.queue.push(ranks, positions[order], common)
 
-    def _push_predecessors(self, first_rank: int, positions: np.ndarray, common: np.ndarray) -> None:
+    def _push_predecessors(
+        self, first_rank: int, positions: np.ndarray, common: np.ndarray
+    ) -> None:
         before = positions - 1
         rises = self.level.rises[before]
         sources = (rises & (before >= 0) if self.downwards else ~rises).nonzero()[0]
         if len(sources):
-            order, symbols, heads, ranks = _by_symbol(self.level.text[before[sources]], self.next_rank)
+            unsorted = self.level.text[before[sources]]
+            order, symbols, heads, ranks = _by_symbol(unsorted, self.next_rank)
             sources = sources[order]
             if self.limit:
                 shared = self._shared_prefixes(first_rank, common, sources, symbols, heads)

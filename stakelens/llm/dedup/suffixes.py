@@ -41,8 +41,10 @@ _STRETCH_BITS = 13
 _FOLLOWERS = 64
 # A route is sharded again if it would fill more than this part of a shard. Each time, the room
 # that a minimizer has to move within its window shrinks by the given factor.
-_ROUTES_PER_SHARD = 4
+_ROUTES_PER_SHARD = 2
 _SLACK_FACTOR = 20
+# Beyond this many tasks, shards grow instead; the sorter does not need them to fit in memory.
+_MAX_SHARDS = 100_000
 # In a shard, 0 ends the text and 1 a stretch; bytes come after these.
 _END, _SEPARATOR, _FIRST_BYTE = 0, 1, 2
 _STRETCH = np.dtype([("doc", "i8"), ("tag", "i4"), ("size", "i8"), ("copies", "i8")])
@@ -60,9 +62,9 @@ class _Sharding:
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, window: int = 400, shard_bytes: int = 4 << 20, memory_items: int = 1 << 20
+    docs: DataFrame, window: int = 400, shard_bytes: int = 2 << 20, memory_items: int = 1 << 20
 ) -> DataFrame:
-    """Find the bytes of ``text`` that lie in a string of ``window`` bytes which also starts elsewhere.
+    """Find the bytes of ``text`` in any string of ``window`` bytes that also starts elsewhere.
 
     Adds ``n_bytes``, ``removed``, the longest runs of such bytes as ``(start, end)``, and ``kept``,
     the other bytes. ``kept`` is binary, since a run may end inside a character. Every occurrence
@@ -95,13 +97,14 @@ def _repeated_windows(texts: DataFrame, sharding: _Sharding) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies")),
         n_bytes=F.coalesce(F.sum(F.length("data")), F.lit(0)),
     )
-    too_large = F.col("n_bytes") > sharding.shard_bytes // _ROUTES_PER_SHARD
+    shard_bytes = max(sharding.shard_bytes, distinct.metrics["n_bytes"] // _MAX_SHARDS)
+    too_large = F.col("n_bytes") > shard_bytes // _ROUTES_PER_SHARD
     heavy = stage(
         distinct.rows.groupBy("route")
         .agg(F.sum(F.length("data")).alias("n_bytes"))
         .where(too_large & F.lit(sharding.slack > 0))
     )
-    n_shards = max(1, math.ceil(distinct.metrics["n_bytes"] / sharding.shard_bytes))
+    n_shards = max(1, math.ceil(distinct.metrics["n_bytes"] / shard_bytes))
     found = (
         look_up(distinct.rows, heavy, ["route"], "anti")
         .repartition(n_shards, "route")
@@ -149,7 +152,8 @@ def _routed_stretches(texts: DataFrame, sharding: _Sharding) -> DataFrame:
 
 def _per_text(rows: DataFrame, *columns: str) -> DataFrame:
     """A text's distinct rows as one, with an array per column, in the order of the first."""
-    gathered = rows.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set(F.struct(*columns))).alias("all"))
+    in_order = F.sort_array(F.collect_set(F.struct(*columns)))
+    gathered = rows.groupBy(*ROW_KEY).agg(in_order.alias("all"))
     return gathered.select(*ROW_KEY, *(F.col("all")[name].alias(name) for name in columns))
 
 
@@ -184,7 +188,9 @@ def _stretches(
     return tuple(map(list, zip(*pieces)))
 
 
-def _search_shard(sharding: _Sharding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_shard(
+    sharding: _Sharding, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The repeated windows among a task's stretches, as ranges of starts within each stretch."""
     workspace, window = Workspace.of_task(sharding.memory_items), sharding.window
     text, stretches = _load_shard(batches, workspace)
@@ -203,7 +209,7 @@ def _search_shard(sharding: _Sharding, batches: Iterator[pa.RecordBatch]) -> Ite
             found += [(doc, tag, start, stop) for start, stop in zip(*runs(marks))]
             at += size + 1
         docs, tags, starts, stops = np.array(found, np.int64).reshape(-1, 4).T
-        yield pa.record_batch({"doc": docs, "tag": tags.astype("i4"), "start": starts, "stop": stops})
+        yield pa.record_batch([docs, tags.astype("i4"), starts, stops], [*ROW_KEY, "start", "stop"])
 
 
 def _load_shard(
@@ -216,7 +222,8 @@ def _load_shard(
             sizes = list(map(len, pieces))
             symbols = np.frombuffer(b"".join(pieces), np.uint8) + np.uint16(_FIRST_BYTE)
             text.write(np.insert(symbols, offsets(sizes)[1:], _SEPARATOR))
-            table.write(np.rec.fromarrays([part["doc"], part["tag"], sizes, part["copies"]], _STRETCH))
+            columns = [part["doc"], part["tag"], sizes, part["copies"]]
+            table.write(np.rec.fromarrays(columns, _STRETCH))
         text.write(np.array([_END], np.uint16))
         text.flush()
         table.flush()

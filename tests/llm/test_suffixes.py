@@ -36,8 +36,8 @@ def test_suffixes_and_common_prefixes_match_a_plain_sort(tmp_path, memory_items)
     chance = random.Random(memory_items)
     for _ in range(60):
         unit = chance.choices(range(1, chance.randint(2, 5)), k=chance.choice([0, 1, 3, 9, 40]))
-        symbols = [s for s in unit for _ in range(chance.choice([1, 1, 1, 6]))] * chance.randint(1, 4)
-        symbols.append(0)
+        symbols = [symbol for symbol in unit for _ in range(chance.choice([1, 1, 1, 6]))]
+        symbols = [*symbols * chance.randint(1, 4), 0]
         limit, workspace = chance.choice([1, 4, 400]), Workspace(str(tmp_path), memory_items)
         found = sort_suffixes(np.array(symbols, np.uint16), 5, limit, workspace)
         order = sorted(range(len(symbols)), key=lambda at: symbols[at:])
@@ -59,7 +59,7 @@ def test_a_text_is_sorted_in_far_less_memory_than_its_suffix_array(tmp_path):
 
 def test_the_queue_pops_in_order_of_rank_and_notices_a_gap(tmp_path):
     ranks = np.random.default_rng(0).permutation(100)
-    queue, popped = SuffixQueue(101, Workspace(str(tmp_path), memory_items=8)), []
+    queue, popped = SuffixQueue(101, np.int64, Workspace(str(tmp_path), memory_items=8)), []
     for some in np.split(ranks, 20):
         queue.push(some, some * 2, np.zeros(5, np.uint16))
     with pytest.raises(LookupError, match="rank 100"):
