@@ -8,7 +8,7 @@ than going level by level, so its size is counted first, and doubling ends when
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -45,6 +45,11 @@ class _Stretch:
         self.table.release()
         return successor
 
+    def continued(self, frontier: DataFrame, stride: _Stretch) -> DataFrame:
+        """Join some of this stretch's rows, keyed by the ``id`` they end at, with a stride."""
+        ends = replace(self.table, rows=frontier)
+        return spread_join(stride.table, ends, ["id"], scale=self.table)
+
     def doubles_within(self, budget: float) -> bool:
         """Whether the self-join makes at most this many rows, counted without running it."""
         if self.open_rows * self.table.size <= budget:
@@ -182,7 +187,7 @@ def _extend_distances(known: _Stretch, stride: _Stretch) -> _Stretch:
     frontier = known.table.rows.where(known.is_open).selectExpr(
         "id AS start", "company AS id", "min_hops AS so_far"
     )
-    further = spread_join(stride.table, frontier, ["id"]).selectExpr(
+    further = known.continued(frontier, stride).selectExpr(
         "start AS id", "company", "so_far + min_hops AS min_hops"
     )
     shortest = merge(known.table.rows.unionByName(further), (MIN_HOPS,))
@@ -211,7 +216,7 @@ def _extend_series(known: _Stretch, stride: _Stretch, is_late: bool) -> _Stretch
     frontier = known.table.rows.where(known.is_open).selectExpr(
         "id AS start", "company AS id", "power AS weight"
     )
-    further = spread_join(stride.table, frontier, ["id"]).selectExpr(
+    further = known.continued(frontier, stride).selectExpr(
         "start AS id",
         "company",
         "weight * total AS total",

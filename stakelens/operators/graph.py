@@ -17,10 +17,14 @@ class Graph:
 
     Building a graph runs a job: the edges are computed once and stored, because operators read
     them many times. Its hubs are found on first need and split in every join.
+
+    A few edges that are ``part_of`` a large graph can still meet huge results from the rest, so
+    :attr:`scale`, by which a graph counts as small, is the table of the whole.
     """
 
-    def __init__(self, edges: DataFrame):
+    def __init__(self, edges: DataFrame, part_of: Graph | None = None):
         self.table = store(edges)
+        self.scale = part_of.scale if part_of else self.table
         self.edges = self.table.rows
         self.size = self.table.size
 
@@ -78,13 +82,13 @@ class Graph:
         weight: Column | None = None,
     ) -> DataFrame:
         """Join the edges with any number of rows per key, splitting keys by what they produce."""
-        return spread_join(self.table, other, keys, how, weight)
+        return spread_join(self.table, other, keys, how, weight, self.scale)
 
     def join_derived(
         self, left: DataFrame, right: DataFrame, key: str, how: str = "inner"
     ) -> DataFrame:
         """Join rows that were computed from this graph, and so have its hubs, with others."""
-        return spread_join(left, right, [key], how, scale=self.table)
+        return spread_join(left, right, [key], how, scale=self.scale)
 
     def join_on_both(self, attributes: DataFrame) -> DataFrame:
         """The edges with both ends in ``attributes``, which has one row per ``id``.
@@ -113,6 +117,7 @@ class Subgraph(Graph):
     def __init__(self, whole: Graph, edges: DataFrame):
         self._whole = whole
         self.table = replace(whole.table, rows=edges)
+        self.scale = whole.scale
         self.edges = edges
         self.size = whole.size
 
@@ -126,7 +131,7 @@ class Subgraph(Graph):
 
     def stored(self) -> Graph:
         """These edges as a graph of their own, worth it if they are few or are read often."""
-        return Graph(self.edges)
+        return Graph(self.edges, part_of=self)
 
     def release(self) -> None:
         """There is nothing to free; the whole graph stays usable."""

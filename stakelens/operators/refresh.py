@@ -38,6 +38,6 @@ def refresh_routes(
         touched = holders_above(graph, changed, max_hops - 1)
         stale = stale.union(graph.into(touched).edges.select("srcid", "dstid"))
     stale = materialize(stale)
-    first = Graph(graph.edges.join(stale, ["srcid", "dstid"], "semi"))
+    first = Graph(graph.edges.join(stale, ["srcid", "dstid"], "semi"), part_of=graph)
     carried = stored.join(stale.toDF("id", "child"), ["id", "child"], "anti")
     return carried.unionByName(routes(graph, max_hops=max_hops, first=first))

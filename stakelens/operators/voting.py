@@ -18,9 +18,9 @@ from stakelens.sources.scratch import materialize, store
 BALLOTS = 2**14
 # A company's holders are dealt over benches of about this many. That changes no one's power.
 BENCH_SIZE = 1_000
-# The increment and the two rounds of the SplitMix64 generator.
+# The increment and the two mixing steps of the SplitMix64 generator.
 _INCREMENT = 0x9E3779B97F4A7C15
-_ROUNDS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
+_MIXING_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
 
 
 def banzhaf_power(edges: DataFrame, bench_size: int = BENCH_SIZE) -> DataFrame:
@@ -85,7 +85,7 @@ def _ballots() -> tuple[Callable[..., Column], Callable[..., Column]]:
 
     def says_yes(lot: int) -> np.ndarray:
         state = np.arange(BALLOTS // 64, dtype=np.uint64) * _INCREMENT + int(lot) % 2**64
-        for shift, factor in _ROUNDS:
+        for shift, factor in _MIXING_STEPS:
             state = (state ^ state >> shift) * factor
         return np.unpackbits((state ^ state >> 31).view(np.uint8)).view(bool)
 
