@@ -78,13 +78,8 @@ class Tagger:
 
     def _find_together(self, texts: Sequence[str]) -> Iterator[list[Span]]:
         windows = np.concatenate(list(map(_windows, texts)))
-        blocks = [
-            self.network.scores(block.T.astype(np.intp, order="C"))[MARGIN:-MARGIN]
-            for block in np.array_split(windows, math.ceil(len(windows) / _WINDOWS_AT_ONCE))
-        ]
-        scores = blocks[0] if len(blocks) == 1 else np.concatenate(blocks, axis=2)
-        decoder = Decoder(self.transitions)
-        gains, first = decoder.gains(scores).T.ravel(), 0
+        decoder, first = Decoder(self.transitions), 0
+        scores, gains = self._score(windows, decoder)
         for text in texts:
             spans = []
             for start, stop in decoder.open_stretches(gains[first : first + len(text)]):
@@ -93,6 +88,16 @@ class Tagger:
             yield spans
             first += _n_windows(text) * STRIDE
 
+    def _score(self, windows: np.ndarray, decoder: Decoder) -> tuple[np.ndarray, np.ndarray]:
+        """Without the margins: ``scores[step, tag, window]``, and the gains end to end."""
+        scores = np.empty((STRIDE, len(self.transitions), len(windows)), np.float32)
+        gains = np.empty((len(windows), STRIDE), np.float32)
+        for at in range(0, len(windows), _WINDOWS_AT_ONCE):
+            some = slice(at, at + _WINDOWS_AT_ONCE)
+            central = self.network.scores(windows[some].T.astype(np.intp, "C"))[MARGIN:-MARGIN]
+            scores[..., some], gains[some] = central, decoder.gains(central).T
+        return scores, gains.ravel()
+
     def _spans(self, tags: np.ndarray, offset: int) -> Iterator[Span]:
         kinds = (tags - 1) // 2
         opens = (tags % 2 == 1) | (np.diff(kinds, prepend=-2) != 0)
