@@ -17,7 +17,7 @@ from stakelens.llm.batches import annotate_slices, expand
 from stakelens.llm.privacy.patterns import KINDS, Span, passes_luhn, pattern_spans
 from stakelens.llm.privacy.surrogates import EXAMPLE_CHARS, SPANS
 from stakelens.llm.privacy.tagger import Tagger
-from stakelens.llm.tables import stage, whole_text
+from stakelens.llm.tables import lowest_lots, stage, whole_text
 
 
 def fit_tagger(labelled: DataFrame, max_examples: int = 30_000, **options) -> Tagger:
@@ -29,13 +29,9 @@ def fit_tagger(labelled: DataFrame, max_examples: int = 30_000, **options) -> Ta
     """
     rows = labelled.select(whole_text().alias("text"), F.col("spans").cast(SPANS))
     pieces = stage(expand(rows, [], ["text", "spans"], f"text string, spans {SPANS}", _pieces))
-    examples = [
-        example
-        for wanted in (F.size("spans") > 0, F.size("spans") == 0)
-        for example in pieces.rows.where(wanted)
-        .orderBy(F.xxhash64("text", "spans"))
-        .take(max_examples // 2)
-    ]
+    lot, examples = F.xxhash64("text", "spans"), []
+    for wanted in (F.size("spans") > 0, F.size("spans") == 0):
+        examples += lowest_lots(pieces.rows.where(wanted), lot, max_examples // 2).collect()
     pieces.release()
     return Tagger.train(examples, **options)
 

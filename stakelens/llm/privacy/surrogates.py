@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stakelens.llm.batches import expand
 from stakelens.llm.privacy.patterns import Span
-from stakelens.llm.tables import stage, whole_text
+from stakelens.llm.tables import lowest_lots, stage, whole_text
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 EXAMPLE_CHARS = 80
@@ -69,14 +69,10 @@ def planted_examples(docs: DataFrame, n_examples: int = 20_000, seed: int = 0) -
     """
     lot = F.xxhash64(F.lit(seed), "doc_id", "text")
     start = F.pmod("lot", F.greatest(F.length("text") - _PASSAGE_CHARS, F.lit(1))) + 1
-    passages = stage(
-        docs.select(whole_text().alias("text"), lot.alias("lot"))
-        .where(F.col("text") != "")
-        .select(F.substring("text", start, _PASSAGE_CHARS).alias("passage"), "lot")
-        .orderBy("lot")
-        .limit(math.ceil(n_examples / 4))
-        .distinct()
-    )
+    texts = docs.select(whole_text().alias("text"), lot.alias("lot"))
+    cut = texts.select(F.substring("text", start, _PASSAGE_CHARS).alias("passage"), "lot")
+    chosen = lowest_lots(cut, F.col("lot"), math.ceil(n_examples / 4))
+    passages = stage(chosen.where(F.col("passage") != "").distinct())
     plant = partial(_examples, math.ceil(n_examples / max(1, passages.size)))
     return expand(passages.rows, [], ["passage", "lot"], f"text string, spans {SPANS}", plant)
 

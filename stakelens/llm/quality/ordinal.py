@@ -19,7 +19,7 @@ from xxhash import xxh32_intdigest
 
 from stakelens.llm.adam import Adam
 from stakelens.llm.batches import annotate, offsets
-from stakelens.llm.tables import look_up, stage, text_bytes
+from stakelens.llm.tables import look_up, lowest_lots, stage, text_bytes
 
 BUCKETS = 1 << 20
 _NO_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -104,8 +104,8 @@ def fit_quality_model(
     """
     rated = ratings.groupBy("doc_id").agg(F.min("grade").cast("long").alias("grade")).dropna()
     lot = F.xxhash64("doc_id")
-    present = rated.join(docs.select("doc_id"), "doc_id", "semi")
-    chosen = stage(present.orderBy(lot).limit(max_examples))
+    present = stage(rated.join(docs.select("doc_id"), "doc_id", "semi"))
+    chosen = stage(lowest_lots(present.rows, lot, max_examples))
     texts = look_up(docs.select("doc_id", "text"), chosen, ["doc_id"], "inner").distinct()
     schema = "buckets binary, values binary"
     described = annotate(texts, [text_bytes()], schema, lambda t: tuple(map(bytes, features(t))))

@@ -60,6 +60,16 @@ def look_up(rows: DataFrame, table: Stored, keys: Sequence[str], how: str = "lef
     return rows.join(F.broadcast(table.rows) if small else table.rows, list(keys), how)
 
 
+def lowest_lots(rows: DataFrame, lot: Column, size: int) -> DataFrame:
+    """A sample that reruns agree on: the ``size`` rows with the lowest ``lot``, a 64-bit hash.
+
+    Hashes far above where the sample will end are dropped first. Otherwise every partition would
+    send ``size`` rows to the one task that picks the lowest.
+    """
+    share = (2 * size + 100) / max(1, rows.count())
+    return rows.where(lot <= (2 * share - 1) * 2.0**63).orderBy(lot).limit(size)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name`` behind as many underscores as set it apart from the columns of ``rows``."""
     taken = {column.lower() for column in rows.columns}
