@@ -90,3 +90,9 @@ def test_a_cluster_must_name_a_shared_folder():
     )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(cluster)
+
+
+def test_a_plain_local_session_works_below_its_warehouse():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    plain = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/tables/"}, sparkContext=context)
+    assert shared_root(plain) == "file:/tables/stakelens-checkpoints"
