@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakelens.llm.batches import annotate_slices, expand
-from stakelens.llm.privacy.patterns import KINDS, Span, passes_luhn, pattern_spans
+from stakelens.llm.privacy.patterns import KINDS, Span, could_be, pattern_spans
 from stakelens.llm.privacy.surrogates import EXAMPLE_CHARS, SPANS
 from stakelens.llm.privacy.tagger import Tagger
 from stakelens.llm.tables import lowest_lots, stage, whole_text
@@ -40,8 +40,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Add ``base_spans``, the patterns' matches, and ``spans``, those and what the tagger adds.
 
     Both are lists of ``(kind, start, end)`` in code points, by kind and then by start. A tagged
-    span is added if it covers a character that no match does, and a card only if its check digit
-    is right, which a tagger cannot learn.
+    span is added if it covers a character that no match does, and if it could be of its kind at
+    all: a tagger cannot learn check digits, and may stray on text unlike any that it has seen.
 
     Texts are read whole however long, and null or empty ones have no spans. Only the text is read,
     so ids and other columns may be anything, and repeated rows get the same spans. No rows give
@@ -89,7 +89,7 @@ def _find(tagger: Tagger, texts: Sequence[str]) -> Iterator[tuple[list[Span], li
         added = [
             Span(kind, start, end)
             for kind, start, end in tagged
-            if not matched[start:end].all() and (kind != "card" or passes_luhn(text[start:end]))
+            if not matched[start:end].all() and could_be(kind, text[start:end])
         ]
         yield base, sorted(base + added, key=lambda span: (order.index(span.kind), *span))
 

@@ -26,7 +26,7 @@ def passes_luhn(number: str) -> bool:
 
 def _is_ip(match: str) -> bool:
     parts = [part.lstrip("0").zfill(3) for part in match.split(".")]
-    return len(parts) == 4 and all(len(part) == 3 and part <= "255" for part in parts)
+    return len(parts) == 4 and all(re.fullmatch("[0-9]{3}", p) and p <= "255" for p in parts)
 
 
 def _digits(text: str) -> list[int]:
@@ -48,6 +48,18 @@ _PATTERNS = {
     "phone": (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda match: 8 <= len(_digits(match)) <= 15),
 }
 KINDS = tuple(_PATTERNS)
+# What a value of each kind has in any spelling.
+_NECESSARY = {
+    "email": lambda value: len(value) <= 254 and re.search(r"(?i)@|[\[(]at[\])]", value),
+    "ip": lambda value: _is_ip(value) or re.fullmatch(r"(?i)([0-9a-f]{0,4}:){3,7}[0-9a-f]*", value),
+    "card": lambda value: 13 <= len(_digits(value)) <= 19 and passes_luhn(value),
+    "phone": lambda value: 7 <= len(_digits(value)) <= 15 and len(value) <= 32,
+}
+
+
+def could_be(kind: str, value: str) -> bool:
+    """False if the value cannot be of this kind however it is spelled; other kinds always can."""
+    return kind not in _NECESSARY or bool(_NECESSARY[kind](value))
 
 
 def pattern_spans(text: str) -> list[Span]:

@@ -50,7 +50,7 @@ _SURROGATES = {
 }
 _LOOK_ALIKES = [
     *("S", "S.", "NNNN", "NNNNNN", "S%", "$S.NN", "S,NNN,NNN", "N.NNNNN"),
-    *("+S", "(S)", "[S]", "S-S"),
+    *("+S", "(S)", "[S]", "S-S", "WWWW", "WWWWWWWW", "W_W_W"),
     *("NNNN-NN-NN", "NN/NN/NNNN", "NN.NN.NNNN", "NN:NN", "NN:NN:NN", "NNNN-NNNN", "(NNNN)"),
     *("N.N", "N.N.", "vN.S.N", "W-S", "W.W", "@W", "www.D", "https://D/W", "(c) NNNN", "W: W-W"),
     *("HH", "HHHHHHHH", 'W = "HHHHHHHHHH"', '"HHHHHHHHHH"', "HH-H-H-H-HHH"),

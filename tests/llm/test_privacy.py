@@ -17,7 +17,7 @@ from stakelens.llm.privacy.detection import (
     masked,
 )
 from stakelens.llm.privacy.lstm import BiLSTM
-from stakelens.llm.privacy.patterns import KINDS, Span, pattern_spans
+from stakelens.llm.privacy.patterns import KINDS, Span, could_be, pattern_spans
 from stakelens.llm.privacy.surrogates import SPANS, plant_in
 from stakelens.llm.privacy.tagger import STRIDE, Tagger
 from tests.compare import assert_rows
@@ -71,6 +71,12 @@ def test_patterns_take_long_runs_in_one_step():
     assert pattern_spans("a" * 10**6 + " @ " + "1" * 10**6 + ".2.3.4") == []
 
 
+def test_every_planted_value_but_no_plain_word_could_be_of_its_kind():
+    values = [(kind, text[a:b]) for text, spans in planted(500, 2) for kind, a, b in spans]
+    assert all(could_be(kind, value) for kind, value in values if kind != "card")
+    assert not any(could_be(kind, word) for kind in KINDS for word in ("", "cafe", "漢字" * 40))
+
+
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
     network = BiLSTM(*(weight.astype(float) * 1.5 for weight in BiLSTM.random(5, 3, 4, 3, rng)))
