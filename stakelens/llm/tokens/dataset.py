@@ -56,8 +56,12 @@ def write_tokens(
         raise FileExistsError(f"{folder} already holds tokens")
     make_folder(spark, folder)
     content = whole_text() if encoder else F.col("ids")
-    ordered = docs.select(F.col("doc_id").cast("long"), content.alias("content")).orderBy(
-        F.asc_nulls_last("doc_id"), "content"
+    # Spark gathers a sample of the sort keys to place the cuts, so whole texts are no part of them.
+    opening = F.substring("content", 1, 16) if encoder else F.slice("content", 1, 4)
+    ordered = (
+        docs.select(F.col("doc_id").cast("long"), content.alias("content"))
+        .repartitionByRange(F.asc_nulls_last("doc_id"), opening)
+        .sortWithinPartitions(F.asc_nulls_last("doc_id"), "content")
     )
     write = partial(_write_files, folder, encoder, percentile, file_tokens)
     files = stage(ordered.mapInArrow(write, _FILES)).rows

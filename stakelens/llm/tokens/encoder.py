@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 from itertools import batched, chain
 from pathlib import Path
@@ -13,21 +14,27 @@ from tokenizers import Tokenizer
 
 from stakelens.llm.batches import offsets
 
-_WORDS_PER_CALL = 1_000
+# Words are encoded this many at a time, joined by a noncharacter that is given an id of its own.
+_WORDS_PER_CALL = 200
+_JOINER = "\U0010ffff"
+# A task remembers the ids of the first this many distinct words, among which are the frequent ones.
+_REMEMBERED_WORDS = 1_000_000
 
 
 class TextEncoder:
     """Turns texts into lists of ids, without special tokens but with ``end_id`` after each.
 
     Set ``by_word`` only for a tokenizer that cuts at white space and drops it. A text's ids are
-    then those of its words, so each distinct word of a slice is encoded just once, which is
-    several times faster. The vocabulary travels with the tasks.
+    then those of its words, so a task encodes each distinct word just once, which is several
+    times faster. The vocabulary travels with the tasks.
     """
 
     def __init__(self, tokenizer_file: str | Path, end_id: int, by_word: bool = False):
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self._end_id = end_id
         self._by_word = by_word
+        self._words = pa.array([], pa.string())
+        self._word_ids = pa.array([], pa.list_(pa.uint32()))
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The ids of texts that are not null."""
@@ -36,24 +43,46 @@ class TextEncoder:
         return pa.ListArray.from_arrays(bounds + np.arange(len(bounds)), ended)
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
+    def _plain(self) -> Tokenizer:
+        return self._load()
+
+    @cached_property
+    def _with_joiner(self) -> Tokenizer:
+        return self._load(_JOINER)
+
+    def _load(self, *extra_tokens: str) -> Tokenizer:
+        # Spark runs a task on every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.add_tokens(list(extra_tokens))
         return tokenizer
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self._tokenizer.encode(t, add_special_tokens=False).ids for t in texts.to_pylist()]
-        return np.fromiter(chain(*ids), np.uint32), offsets(list(map(len, ids)))
+        return _encode(self._plain, texts.to_pylist())
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        ids, sizes = [], []
-        for some in batched(coded.dictionary.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.uint32))
-            sizes.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        of_distinct = pa.ListArray.from_arrays(offsets(np.concatenate(sizes)), np.concatenate(ids))
-        of_words = of_distinct.take(coded.indices)
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        n_known = len(self._words)
+        coded = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
+        ids, bounds = self._encode_words(coded.dictionary[n_known:])
+        of_distinct = pa.concat_arrays([self._word_ids, pa.ListArray.from_arrays(bounds, ids)])
+        self._words = coded.dictionary[:_REMEMBERED_WORDS]
+        self._word_ids = of_distinct[:_REMEMBERED_WORDS]
+        of_words = of_distinct.take(coded.indices[n_known:])
         return of_words.values.to_numpy(), of_words.offsets.to_numpy()[words.offsets.to_numpy()]
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if pc.match_substring(words, _JOINER).true_count:
+            return self._encode_whole(words)
+        calls = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        ids, _ = _encode(self._with_joiner, [_JOINER.join(some) + _JOINER for some in calls])
+        ends = np.flatnonzero(ids == self._with_joiner.token_to_id(_JOINER))
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+
+
+def _encode(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids end to end, and the bounds between texts."""
+    ids = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+    return np.fromiter(chain(*ids), np.uint32), offsets(list(map(len, ids)))
