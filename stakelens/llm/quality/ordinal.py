@@ -111,7 +111,7 @@ def fit_quality_model(
     described = annotate(texts, [text_bytes()], schema, lambda t: tuple(map(bytes, features(t))))
     sample = stage(described.drop("text"))
     examples, grades, room = [], [], max_features
-    for row in sample.rows.orderBy(lot, "buckets", "values").toLocalIterator():
+    for row in sample.rows.orderBy(lot, F.xxhash64("buckets", "values")).toLocalIterator():
         buckets = np.frombuffer(row["buckets"], np.int32)
         room -= len(buckets)
         if room < 0 or len(examples) == max_examples:
