@@ -8,6 +8,7 @@ leaves at worst a file that nobody reads, and a folder without a manifest is unf
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
@@ -15,7 +16,7 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -63,7 +64,10 @@ def write_tokens(
         .repartitionByRange(F.asc_nulls_last("doc_id"), opening)
         .sortWithinPartitions(F.asc_nulls_last("doc_id"), "content")
     )
-    write = partial(_write_files, folder, encoder, percentile, file_tokens)
+    # An encoder is the size of its vocabulary. As a broadcast it stays loaded between a worker's
+    # tasks, along with whatever it remembers.
+    shared = spark.sparkContext.broadcast(_ByValue(encoder))
+    write = partial(_write_files, folder, shared, percentile, file_tokens)
     files = stage(ordered.mapInArrow(write, _FILES)).rows
 
     before = F.sum("total").over(Window.orderBy("task")) - F.col("total")
@@ -87,16 +91,26 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+class _ByValue:
+    """Unpickles as the wrapped object, code included; a broadcast would only name its class."""
+
+    def __init__(self, wrapped: object):
+        self._pickled = cloudpickle.dumps(wrapped)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 def _write_files(
     folder: str,
-    encoder: Encoder | None,
+    shared: Broadcast[Encoder | None],
     percentile: float,
     file_tokens: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Write a task's documents, and describe each file; ``start`` counts from the task's first."""
     storage, path = _storage(folder)
-    task, start = TaskContext.get().partitionId(), 0
+    encoder, task, start = shared.value, TaskContext.get().partitionId(), 0
     parts = (batch[part] for batch in batches for part in slices(batch["content"], _WRITE_SLICE))
     for first in parts:
         name = f"{task:06}-{start:012}-{uuid4().hex}.tokens"

@@ -17,7 +17,7 @@ from stakelens.llm.batches import offsets
 # Words are encoded this many at a time, joined by a noncharacter that is given an id of its own.
 _WORDS_PER_CALL = 200
 _JOINER = "\U0010ffff"
-# A task remembers the ids of the first this many distinct words, among which are the frequent ones.
+# The ids of the first this many distinct words are remembered; the frequent ones are among them.
 _REMEMBERED_WORDS = 1_000_000
 
 
@@ -25,8 +25,8 @@ class TextEncoder:
     """Turns texts into lists of ids, without special tokens but with ``end_id`` after each.
 
     Set ``by_word`` only for a tokenizer that cuts at white space and drops it. A text's ids are
-    then those of its words, so a task encodes each distinct word just once, which is several
-    times faster. The vocabulary travels with the tasks.
+    then those of its words, so each distinct word is encoded just once, which is several times
+    faster. The vocabulary travels with the encoder, so executors need no copy of its file.
     """
 
     def __init__(self, tokenizer_file: str | Path, end_id: int, by_word: bool = False):
