@@ -91,6 +91,14 @@ class SuffixQueue:
             ranks, positions, common = ranks[now], positions[now], common[now]
         self._place(ranks, positions, common)
 
+    def push_one(self, rank: int, position: int, common: int) -> None:
+        """Like :meth:`push`, for a single tuple."""
+        if rank < self._page.stop:
+            at = rank - self._page.start
+            self._present[at], self._positions[at], self._common[at] = True, position, common
+        else:
+            self.push(*np.array([[rank], [position], [common]]))
+
     def drain(self, batch_size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Pop all tuples in rank order, as ``(first rank, positions, common)``.
 

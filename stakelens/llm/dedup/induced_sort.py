@@ -22,6 +22,9 @@ from stakelens.llm.dedup.external import SuffixQueue, Workspace, index_type
 MAX_COMMON = np.iinfo(np.uint16).max - 1
 # A sweep takes at most this many suffixes from its queue at once.
 _BATCH = 1 << 14
+# In a run of one symbol, each suffix waits for the next. Batches up to this size, as a repeated
+# word gives them, are quicker without arrays.
+_FEW = 12
 
 
 class Sorted(NamedTuple):
@@ -196,7 +199,8 @@ class _Sweep:
         result, size = level.new_list(len(level.text) if self.downwards else self.induced.total), 0
         for first_rank, positions, common in self.queue.drain(_BATCH):
             positions = positions.astype(np.intp)
-            self._push_predecessors(first_rank, positions, common)
+            push = self._push_one_by_one if len(positions) <= _FEW else self._push_predecessors
+            push(first_rank, positions, common)
             if not self.downwards:
                 falling = (~level.rises[positions]).nonzero()[0]
                 positions, common = positions[falling], common[falling]
@@ -227,9 +231,23 @@ class _Sweep:
             ranks = self.next_rank[symbols] + self.induced.count[symbols] + places
             self.queue.push(ranks, positions[order], common)
 
+    def _push_one_by_one(self, first_rank: int, positions: np.ndarray, common: np.ndarray) -> None:
+        popped = zip(positions.tolist(), common.tolist())
+        for stamp, (position, least) in enumerate(popped, first_rank + 1):
+            self.last_seen[min(least, self.limit)] = stamp
+            if position and self.level.rises.item(position - 1) == self.downwards:
+                symbol = self.level.text.item(position - 1)
+                rank, pushed_at = self.next_rank.item(symbol), self.last_push.item(symbol)
+                self.next_rank[symbol], self.last_push[symbol] = rank + 1, stamp
+                if pushed_at < stamp - 1:
+                    least = int((self.last_seen > pushed_at).argmax())
+                shared = min(least + 1, self.limit) if pushed_at else 0
+                self.queue.push_one(rank, position - 1, shared)
+
     def _push_predecessors(
         self, first_rank: int, positions: np.ndarray, common: np.ndarray
     ) -> None:
+        """What :meth:`_push_one_by_one` does, for a whole batch at once."""
         before = positions - 1
         rises = self.level.rises[before]
         sources = (rises & (before >= 0) if self.downwards else ~rises).nonzero()[0]

@@ -31,8 +31,10 @@ def kept_bytes(texts, window):
         yield len(doc), kept, int((gone[:-1] & ~gone[1:]).sum())
 
 
+@pytest.mark.parametrize("few", [0, 2, 12])
 @pytest.mark.parametrize("memory_items", [3, 16, 1000])
-def test_suffixes_and_common_prefixes_match_a_plain_sort(tmp_path, memory_items):
+def test_suffixes_and_common_prefixes_match_a_plain_sort(tmp_path, monkeypatch, memory_items, few):
+    monkeypatch.setattr("stakelens.llm.dedup.induced_sort._FEW", few)
     chance = random.Random(memory_items)
     for _ in range(60):
         unit = chance.choices(range(1, chance.randint(2, 5)), k=chance.choice([0, 1, 3, 9, 40]))
