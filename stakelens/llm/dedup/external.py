@@ -8,7 +8,6 @@ rebuilds them from its input.
 from __future__ import annotations
 
 import os
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -78,7 +77,8 @@ class SuffixQueue:
         self._buffer: list[tuple[np.ndarray, ...]] = []
         self._buffered = 0
         self._file = workspace.spill_file()
-        self._extents: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        # Per page, where its last extent starts. On disk, each extent points to the one before.
+        self._last_extent: dict[int, int] = {}
 
     def push(self, ranks: np.ndarray, positions: np.ndarray, common: np.ndarray) -> None:
         """Add tuples, whose ranks must not have been popped yet."""
@@ -128,9 +128,14 @@ class SuffixQueue:
         self._spill()
         self._page = page
         self._present[:] = False
-        for offset, count in self._extents.pop(number, ()):
+        offset = self._last_extent.pop(number, -1)
+        while offset >= 0:
             self._file.seek(offset)
-            self._place(*(np.fromfile(self._file, kind, count) for kind in self._types))
+            offset, count = self._read(np.int64, 2).tolist()
+            self._place(*(self._read(kind, count) for kind in self._types))
+
+    def _read(self, kind: DTypeLike, count: int) -> np.ndarray:
+        return np.frombuffer(self._file.read(count * np.dtype(kind).itemsize), kind)
 
     def _spill(self) -> None:
         if not self._buffer:
@@ -141,7 +146,10 @@ class SuffixQueue:
         order = np.argsort(pages.astype(np.min_scalar_type(pages.max())), kind="stable")
         self._file.seek(0, os.SEEK_END)
         for chosen in np.split(order, np.flatnonzero(np.diff(pages[order])) + 1):
-            self._extents[int(pages[chosen[0]])].append((self._file.tell(), len(chosen)))
+            page = int(pages[chosen[0]])
+            header = np.array([self._last_extent.get(page, -1), len(chosen)], np.int64)
+            self._last_extent[page] = self._file.tell()
+            self._file.write(header)
             for column, kind in zip(columns, self._types):
                 self._file.write(column[chosen].astype(kind, copy=False))
 
