@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stakelens.operators import screening
+from stakelens.operators.connections import connection_paths
 from stakelens.operators.edges import decode
 from stakelens.operators.owners import large_stakes
 from stakelens.plans.definitions import EDGE_ROWS, ONE_DAY, day_of, walks
@@ -60,6 +61,11 @@ FROM examined
 """
 
 
+def party_connection_paths(spark: SparkSession, folder: str, dt: str = REPORT_DAY) -> DataFrame:
+    """The shortest route between each requested pair, up and down through significant holdings."""
+    return connection_paths(day_edges(spark, folder, dt), table(spark, folder, "pair_checks"))
+
+
 def watchlist_exposure(spark: SparkSession, folder: str, dt: str = REPORT_DAY) -> DataFrame:
     """The companies that each risk list's members hold within five levels, and how strongly."""
     members = screening.list_members(table(spark, folder, "watchlist"))

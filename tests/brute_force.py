@@ -78,6 +78,13 @@ def components(edges: Edges) -> list[tuple[int, int, int]]:
     return [(member, min(part), len(part)) for member, part in parts.items()]
 
 
+def distances(ties: dict[int, set[int]], start: int, max_hops: int = 5) -> dict[int, int]:
+    found = {start: 0}
+    for hops in range(1, max_hops + 1):
+        found = {far: hops for near in found for far in ties.get(near, ())} | found
+    return found
+
+
 def banzhaf(ratios: Sequence[float]) -> list[float]:
     """Each holder's power from all ballots, or from very many where there are too many holders."""
     weights, size = np.array(ratios), len(ratios)
