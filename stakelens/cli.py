@@ -6,11 +6,12 @@ import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
-from stakelens.days import check_day
-from stakelens.jobs import disclosure, holdings, intake, scoring, upkeep
+from stakelens.days import check_day, check_zone
+from stakelens.jobs import disclosure, holdings, intake, risk, scoring, upkeep
 from stakelens.operators.walks import MAX_HOPS
 from stakelens.plans import reports
 from stakelens.session import build_session
@@ -37,13 +38,17 @@ _STREAMS = {
 }
 
 
-def _day(text: str) -> str:
+def _checked(check: Callable[[str], str], text: str) -> str:
     try:
-        return check_day(text)
+        return check(text)
     except ValueError as error:
         raise ArgumentTypeError(str(error)) from None
 
 
+_day = partial(_checked, check_day)
+_zone = partial(_checked, check_zone)
+
+
 def _positive(text: str) -> int:
     if not (text.isascii() and text.isdigit() and int(text) >= 1):
         raise ArgumentTypeError(f"{text!r} is not a whole number of at least 1")
@@ -62,6 +67,7 @@ _PARAMETERS = {
     "dt": {"type": _day, "required": True, "help": "the business day, yyyyMMdd"},
     "first_day": {"type": _day, "required": True, "help": "the first day, yyyyMMdd"},
     "last_day": {"type": _day, "required": True, "help": "the last day, included"},
+    "zone": {"type": _zone, "required": True, "help": "the days' time zone, e.g. Europe/Paris"},
     "degree": {"type": _positive, "default": MAX_HOPS, "help": "levels (default %(default)s)"},
     "max_days": {"type": _positive, "help": "stop after this many days"},
     "days": {"type": int, "required": True, "help": "days to shift by"},
@@ -81,6 +87,8 @@ _JOBS = {
     "history": upkeep.build_history,
     "owners": disclosure.publish_beneficial_owners,
     "charts": disclosure.export_charts,
+    "close-period": risk.close_period,
+    "stress-test": risk.run_stress_test,
     "ratios": scoring.publish_ratio_estimates,
     "shells": scoring.publish_shell_scores,
     "anomalies": scoring.publish_anomalies,

@@ -1,4 +1,4 @@
-"""Business days as job parameters: ``yyyyMMdd`` text, each standing for one UTC day.
+"""Business days as job parameters: ``yyyyMMdd`` text, in UTC unless a time zone is named.
 
 For days held in columns see :mod:`stakelens.functions.dates`.
 """
@@ -6,7 +6,8 @@ For days held in columns see :mod:`stakelens.functions.dates`.
 from __future__ import annotations
 
 import re
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, time, timedelta, tzinfo
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 DAY_MS = 86_400_000
 
@@ -20,6 +21,19 @@ def _to_date(day: str) -> date:
         raise ValueError(f"{day!r} is not a calendar day") from None
 
 
+def _to_zone(zone: str) -> tzinfo:
+    try:
+        return UTC if zone == "UTC" else ZoneInfo(zone)
+    except (ZoneInfoNotFoundError, ValueError, OSError):
+        raise ValueError(f"{zone!r} is not the name of a time zone, like Europe/Paris") from None
+
+
+def check_zone(zone: str) -> str:
+    """Return the name unchanged, or raise ``ValueError`` if no time zone has it."""
+    _to_zone(zone)
+    return zone
+
+
 def check_day(day: str) -> str:
     """Return the day unchanged, or raise ``ValueError`` if the calendar has no such day."""
     _to_date(day)
@@ -49,11 +63,17 @@ def day_range(first: str, last: str) -> list[str]:
     return [add_days(first, offset) for offset in range(length)]
 
 
-def start_ms(day: str) -> int:
+def start_ms(day: str, zone: str = "UTC") -> int:
     """The first epoch millisecond of the day."""
-    return (_to_date(day) - date(1970, 1, 1)).days * DAY_MS
+    return int(datetime.combine(_to_date(day), time(), _to_zone(zone)).timestamp()) * 1000
 
 
 def end_ms(day: str) -> int:
     """The first epoch millisecond after the day."""
     return start_ms(day) + DAY_MS
+
+
+def period_ms(first: str, last: str, zone: str = "UTC") -> range:
+    """The epoch milliseconds of these whole days. Where clocks change, a day is not 24 hours."""
+    days = day_range(first, last)
+    return range(start_ms(days[0], zone), start_ms(tomorrow(days[-1]), zone))

@@ -13,7 +13,7 @@ from stakelens.sources.scratch import Stored, store
 
 
 class Graph:
-    """Edges ``(srcid, dstid, ...)`` with non-null ids and at most one row per pair.
+    """Edges ``(srcid, dstid, ...)`` with non-null ids and at most one row per pair at any time.
 
     Building a graph runs a job: the edges are computed once and stored, because operators read
     them many times. Its hubs are found on first need and split in every join.

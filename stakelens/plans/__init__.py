@@ -18,6 +18,7 @@ from stakelens.plans import (
     history,
     holdings,
     owners,
+    risk,
     screening,
     streams,
     structure,
@@ -31,6 +32,7 @@ _TOPICS = (
     structure,
     filings,
     screening,
+    risk,
     history,
     tables,
     streams,

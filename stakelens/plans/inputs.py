@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stakelens.days import tomorrow
 from stakelens.operators.edges import collapse, decode, persons
 from stakelens.operators.graph import Graph
 from stakelens.sources.register import FolderRegister
@@ -11,7 +12,10 @@ from stakelens.sources.register import FolderRegister
 # The day and the period that a report covers unless it is given others.
 REPORT_DAY = "20240301"
 FIRST_DAY = "20240227"
+SECOND_DAY = tomorrow(FIRST_DAY)
 LAST_DAY = "20240302"
+# The time zone in which a reporting period is closed unless another is given.
+REPORT_ZONE = "America/New_York"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakelens.days import end_ms, start_ms, tomorrow, yesterday
+from stakelens.days import end_ms, start_ms, yesterday
 from stakelens.functions.dates import is_day_text
 from stakelens.jobs import holdings, intake, upkeep
 from stakelens.operators.checksums import mismatched_holders
@@ -22,12 +22,10 @@ from stakelens.plans.definitions import (
     one_day,
     walks,
 )
-from stakelens.plans.inputs import FIRST_DAY, LAST_DAY, REPORT_DAY, day_graph, table
+from stakelens.plans.inputs import FIRST_DAY, LAST_DAY, REPORT_DAY, SECOND_DAY, day_graph, table
 from stakelens.sources.register import FolderRegister
 from stakelens.sources.warehouse import Warehouse
 
-SECOND_DAY = tomorrow(FIRST_DAY)
-
 
 def daily_holdings_job(
     spark: SparkSession, folder: str, dt: str = LAST_DAY, degree: int = MAX_HOPS

@@ -37,6 +37,8 @@ def source(tmp_path):
         "daily --source-database x --dt 20240101 --table people=y",
         "publish --source x --dt 20240101 --degree many",
         "backfill --source x --first-day 20240102 --last-day 20240101",
+        "close-period --source x --first-day 20240101 --last-day 20240102",
+        "close-period --source x --first-day 20240101 --last-day 20240102 --zone Mars/Olympus",
         "stream stakes --source x --output y",
         "report unheard_of --source x --output y",
     ],
@@ -71,6 +73,15 @@ def test_catalog_tables_under_other_names(spark, source):
     assert_rows(spark.table("cli_named.holdings_depth5"), expected)
 
 
+def test_closing_a_period(spark, source, tmp_path):
+    period = "--first-day 20240102 --last-day 20240103 --zone Asia/Shanghai"
+    target = f"--database cli_period --location {tmp_path}/out"
+    main(f"close-period {period} --degree 1 --source {source} {target}".split())
+    partition = ("20240102", "20240103", "Asia/Shanghai")
+    expected = [(1, 2, 1.0, 1.0, 1.0, *partition), (2, 3, 0.5, 0.5, 0.5, *partition)]
+    assert_rows(spark.table("cli_period.period_stakes_depth1"), expected)
+
+
 def test_report(spark, source, tmp_path):
     main(f"report vertices --dt {DAY} --source {source} --output {tmp_path}/out".split())
     assert_rows(spark.read.parquet(f"{tmp_path}/out"), [(1,), (2,), (3,)])
