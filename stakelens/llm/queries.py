@@ -33,8 +33,9 @@ from stakelens.sources.scratch import new_output_folder
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
-# The grades that the raters' two labels make.
-JUNK, TOXIC, CLEAN = range(3)
+# The grades that the raters' two labels make. Toxic is the lowest, as a grade in the middle would
+# have to hold texts with one insult and with twenty, and so keep the weights of insults small.
+TOXIC, JUNK, CLEAN = range(3)
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,10 +78,10 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's expected grade from junk to clean; those more likely clean than not stay."""
+    """Every document's expected grade from toxic to clean; those likely to be clean stay."""
     docs, quality, toxic = _texts(spark, folder), F.col("quality"), F.col("toxic")
-    if_well_formed = F.when(toxic == 1, TOXIC).when(toxic == 0, CLEAN)
-    grade = F.when(quality == 0, JUNK).when(quality == 1, if_well_formed)
+    is_clean = (quality == 1) & (toxic == 0)
+    grade = F.when(toxic == 1, TOXIC).when(quality == 0, JUNK).when(is_clean, CLEAN)
     ratings = read_table(spark, folder, "labels").select("doc_id", grade.alias("grade"))
     return grade_documents(docs, fit_quality_model(docs, ratings), min_grade=CLEAN).drop("text")
 

@@ -37,14 +37,14 @@ def test_held_out_documents_are_graded_in_order(spark, data_root, tmp_path):
     labels = read_rows(sample, "labels")
     folder = write_corpus(tmp_path, documents=read_rows(sample), labels=labels[1000:])
     graded = {row.doc_id: row for row in queries.quality_grades(spark, folder).collect()}
-    junk, toxic, clean = (
-        [graded[doc_id] for doc_id, quality, rude in labels[:1000] if quality * (2 - rude) == grade]
+    toxic, junk, clean = (
+        [graded[doc] for doc, quality, rude in labels[:1000] if (1 - rude) * (1 + quality) == grade]
         for grade in range(3)
     )
-    means = [np.mean([row.expected_grade for row in rows]) for rows in (junk, toxic, clean)]
+    means = [np.mean([row.expected_grade for row in rows]) for rows in (toxic, junk, clean)]
     assert means == pytest.approx([0, 1, 2], abs=0.4)
     kept = [np.mean([row.kept for row in rows]) for rows in (junk, toxic, clean)]
-    assert kept[0] < 0.02 and kept[1] < 0.4 and kept[2] > 0.98
+    assert kept[0] < 0.02 and kept[1] < 0.1 and kept[2] > 0.98
 
 
 def test_grades_need_not_be_consecutive(documents, despite_clashes):
