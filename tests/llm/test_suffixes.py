@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from stakelens.llm import queries
+from stakelens.llm.dedup import suffixes
 from stakelens.llm.dedup.external import SuffixQueue, Workspace
 from stakelens.llm.dedup.induced_sort import sort_suffixes
 from stakelens.llm.dedup.suffixes import remove_repeated_bytes
@@ -90,6 +91,21 @@ def test_overfull_routes_are_sharded_again_with_the_same_result(documents):
     assert_rows(found.select("doc_id", "kept"), expected)
 
 
+def test_copies_on_an_overfull_route_are_not_paired_with_their_parts(documents, monkeypatch):
+    counts, per_text = [], suffixes._per_text
+
+    def counted(rows, *columns):
+        counts.append(rows.count())
+        return per_text(rows, *columns)
+
+    monkeypatch.setattr(suffixes, "_per_text", counted)
+    passage = random.Random(3).randbytes(100).hex()
+    texts = [passage] * 20 + [passage[:-30]] * 20
+    found = remove_repeated_bytes(documents(texts), window=40, shard_bytes=2 * len(passage))
+    assert_rows(found.select("doc_id", "kept"), [(n, b"") for n in range(40)])
+    assert counts[-1] == len(texts)
+
+
 def test_matches_overlap_but_do_not_cross_texts(documents, despite_clashes):
     docs = documents(["ab", "cd", "abcd", "xzzzzzy", "1234é", "1234è", "wwww"])
     found = despite_clashes(lambda rows: remove_repeated_bytes(rows, window=4), docs, ["kept"])
