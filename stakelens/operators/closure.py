@@ -17,11 +17,23 @@ from pyspark.sql import functions as F
 from stakelens.functions.ratios import above
 from stakelens.operators.graph import Graph, Subgraph
 from stakelens.operators.skew import balanced_join, spread_join
-from stakelens.operators.walks import MAX_HOPS, MIN_HOPS, merge, prepend, single_edges
+from stakelens.operators.walks import (
+    MAX_HOPS,
+    MIN_HOPS,
+    STAKE,
+    append,
+    merge,
+    prepend,
+    single_edges,
+)
 from stakelens.sources.scratch import Stored, materialize, store
 
 # A joined row is merged where it is made; a stored row is shuffled, written and read again.
 _JOINED_ROWS_PER_STORED_ROW = 8
+# The ends of walks are taken off for as long as that leaves less than this share of the edges.
+_WORTH_PEELING = 0.85
+# A stake, and the part of it that the deepest levels add.
+_DEEP_STAKE = (STAKE, replace(STAKE, name="late"))
 
 
 @dataclass(frozen=True)
@@ -166,17 +178,35 @@ def converged_stakes(
     if not 0 < last_hops < max_hops:
         raise ValueError("last_hops must be at least 1 and less than max_hops")
     graph = Graph(edges.where(F.col("ratio").between(0, 1)))
-    below = _series(graph, max_hops - last_hops, max_hops).withColumnRenamed("id", "dstid")
-    return (
-        graph.multiply(below.where(F.col("total").isNotNull()), ["dstid"])
-        .groupBy(F.col("srcid").alias("id"), "company")
-        .agg(
-            F.sum(F.col("ratio") * F.col("total")).alias("ratio"),
-            (~above(F.sum(F.col("ratio") * F.col("late")), tolerance)).alias("settled"),
-        )
+    return _deep_stakes(graph, max_hops - last_hops, max_hops).select(
+        "id", "company", "ratio", (~above(F.col("late"), tolerance)).alias("settled")
     )
 
 
+def _deep_stakes(graph: Graph, late_from: int, levels: int) -> DataFrame:
+    """``(id, company, ratio, late)``; ``late`` sums the walks of more than ``late_from`` edges.
+
+    Between its first and last edge, a walk passes only ids that both hold and are held. Those form
+    a smaller graph, of which the same is true. So the many passes run on little more than loops and
+    long chains, and what hangs above and below them is joined on once.
+    """
+
+    def with_edges(edges: Graph, longer: DataFrame) -> DataFrame:
+        single = single_edges(edges).withColumn("late", F.lit(0.0))
+        return merge(single.union(longer.select(single.columns)), _DEEP_STAKE, first=edges)
+
+    inner = graph.inner
+    middle = inner.into(inner.holders()).stored()
+    if late_from > 2 and middle.size < _WORTH_PEELING * graph.size:
+        between = _deep_stakes(middle, late_from - 2, levels - 2)
+        below = with_edges(inner, append(between, inner, _DEEP_STAKE))
+        return with_edges(graph, prepend(graph, below, _DEEP_STAKE))
+    middle.release()
+    below = _series(graph, late_from, levels).withColumnRenamed("total", "ratio")
+    walks = prepend(graph, below.where(F.col("ratio").isNotNull()), _DEEP_STAKE)
+    return merge(walks, _DEEP_STAKE, first=graph)
+
+
 def _distances_within(levels: int, rows: DataFrame) -> _Stretch:
     apart = rows.where(F.col("id") != F.col("company"))
     return _Stretch.of(levels, apart, is_open=F.col("min_hops") == levels)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stakelens.functions.ratios import at_least
 from stakelens.operators.graph import Graph
+from stakelens.operators.skew import in_even_tasks
 from stakelens.sources.scratch import materialize
 
 MAX_HOPS = 5
@@ -25,6 +26,8 @@ LEVELS_PER_PLAN = 4
 # Below this share of all edges, the chosen first edges are followed forward instead of working
 # out the whole graph.
 _SELECTIVE_SHARE = 0.25
+# Tasks that merge walks are sized for this many walks per first edge.
+_WALKS_PER_EDGE = 4
 # Bounds on stakes are widened by this factor, which is more than sums of doubles can be off by.
 _ROUNDING_ROOM = 1 + 1e-6
 
@@ -218,10 +221,18 @@ def append(walks: DataFrame, graph: Graph, measures: Sequence[Measure] = (STAKE,
 
 
 def merge(
-    walks: DataFrame, measures: Sequence[Measure] = (STAKE,), keep: Column | None = None
+    walks: DataFrame,
+    measures: Sequence[Measure] = (STAKE,),
+    keep: Column | None = None,
+    first: Graph | None = None,
 ) -> DataFrame:
-    """Combine the walks that have the same ends, and drop the rows that then fail ``keep``."""
+    """Combine the walks that have the same ends, and drop the rows that then fail ``keep``.
+
+    ``first`` has the edges that the walks start with; the number of tasks grows with it.
+    """
     keys = ["id", "company", *(m.name for m in measures if m.across is None)]
+    if first:
+        walks = in_even_tasks(walks, keys, _WALKS_PER_EDGE * first.size)
     totals = [F.expr(f"{m.across}({m.name}) AS {m.name}") for m in measures if m.across]
     merged = walks.groupBy(*keys).agg(*totals) if totals else walks.select(*keys).distinct()
     return merged if keep is None else merged.where(keep)
@@ -257,7 +268,7 @@ def _outermost_level(
     walks = single_edges(first if into is None else first.into(into), measures)
     if below is not None:
         walks = walks.unionByName(prepend(first, below, measures).drop("child"))
-    return merge(walks, measures, keep)
+    return merge(walks, measures, keep, first)
 
 
 def _below(
@@ -278,7 +289,7 @@ def _below(
     last = second if selective or into is None else second.into(into).stored()
     walks = single = single_edges(last, measures)
     for level in range(1, lengths[-1]):
-        shorter = walks if level == 1 else merge(walks, measures, keep)
+        shorter = walks if level == 1 else merge(walks, measures, keep, second)
         if level % LEVELS_PER_PLAN == 0:
             shorter = materialize(shorter)
         if selective:
@@ -292,4 +303,4 @@ def _below(
         values = [f"{measure.of_no_edge} AS {measure.name}" for measure in measures]
         in_place = second.holders().selectExpr("id", "id AS company", *values)
         walks = in_place.unionByName(walks) if 1 in lengths else in_place
-    return merge(walks, measures, keep)
+    return merge(walks, measures, keep, second)
