@@ -16,13 +16,15 @@ from stakelens.functions.dates import floor_div
 from stakelens.operators.changes import PAIR, apply_changes
 from stakelens.operators.graph import Graph
 from stakelens.operators.signals import with_previous
-from stakelens.operators.skew import spread_join
+from stakelens.operators.skew import in_even_tasks, spread_join
 from stakelens.operators.walks import MAX_HOPS, STAKE, Measure, check_hops, stakes
 from stakelens.sources.scratch import Stored, materialize, store
 
 _HOLDING = ["id", "company"]
 # The moves of one stake are sorted in blocks of this length, so a busy one is shared by many tasks.
 _BLOCK_MS = 60 * 60 * 1000
+# A span counts as this many rows of a task: its three moves are grouped and sorted several times.
+_SWEEP_LOAD = 10
 # Running totals are kept in this type, as parts of a stake's largest span. Unlike doubles, it takes
 # back exactly what it added, so a large holding that ends leaves no rounding error in a tiny one.
 # With all 38 digits, Spark would round the sum of two values.
@@ -71,7 +73,7 @@ def period_stakes(
     )
     length = F.col("end_ms") - F.col("start_ms")
     graph = Graph(edge_spans(edges, changes, period))
-    spans = materialize(stakes(graph, (STAKE, *overlap), max_hops, keep=length > 0))
+    spans = store(stakes(graph, (STAKE, *overlap), max_hops, keep=length > 0))
 
     lasts = length == len(period)
     lasting = F.when(lasts, F.col("ratio")).otherwise(0.0)
@@ -80,9 +82,10 @@ def period_stakes(
         "min_ratio": lasting,
         "max_ratio": lasting,
     }
+    extremes = _extremes(store(spans.rows.where(~lasts)), period)
+    parts = spans.rows.withColumns(figures).unionByName(extremes, allowMissingColumns=True)
     return (
-        spans.withColumns(figures)
-        .unionByName(_extremes(store(spans.where(~lasts)), period), allowMissingColumns=True)
+        in_even_tasks(parts, _HOLDING, spans.size)
         .groupBy(*_HOLDING)
         .agg(*(F.sum(name).alias(name) for name in figures))
     )
@@ -94,8 +97,9 @@ def _extremes(spans: Stored, period: range) -> DataFrame:
     A span raises the running total when it starts and lowers it when it ends. Each block of time
     is swept on its own, and then shifted by the total of the blocks before it.
     """
-    units = spans.rows.groupBy(*_HOLDING).agg(F.max(F.abs("ratio")).alias("unit"))
-    scaled = spread_join(spans, units.where(F.col("unit") > 0), _HOLDING)
+    by_holding = in_even_tasks(spans.rows, _HOLDING, spans.size).groupBy(*_HOLDING)
+    units = by_holding.agg(F.max(F.abs("ratio")).alias("unit"))
+    scaled = spread_join(spans, units.where(F.col("unit") > 0), _HOLDING, load=_SWEEP_LOAD)
     keys = [*_HOLDING, "unit"]
     # The move by nothing makes the time before a stake's first span count.
     moments = F.expr(f"stack(3, start_ms, 1, end_ms, -1, {period.start}L, 0) AS (at_ms, way)")

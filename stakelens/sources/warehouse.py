@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stakelens.sources import filesystem
-from stakelens.sources.scratch import new_output_folder
+from stakelens.sources.scratch import PARQUET_COMPRESSION, new_output_folder
 
 log = logging.getLogger(__name__)
 
@@ -200,8 +200,9 @@ class Warehouse:
         typed = rows.select(*names).to(self.read(table).select(*names).schema)
         staging = f"{self._folder_of(table)}.staging-{uuid4().hex}"
         files, location = filesystem.resolve(self.spark, staging)
+        options = PARQUET_COMPRESSION if table.file_format == "parquet" else {}
         try:
-            typed.write.save(staging, table.file_format, partitionBy=partition_by)
+            typed.write.save(staging, table.file_format, partitionBy=partition_by, **options)
         except Exception:
             files.delete(location, True)
             raise

@@ -1,9 +1,13 @@
 """What is stored and shuffled follows what a result needs, and tasks keep their size."""
 
+import re
+
 import numpy as np
 import pytest
 
 from stakelens.operators.closure import converged_stakes
+from stakelens.operators.periods import period_stakes
+from stakelens.operators.skew import TASK_ROWS_SETTING
 from stakelens.sources import scratch
 from tests.compare import assert_rows
 
@@ -33,3 +37,24 @@ def test_what_hangs_below_a_loop_stays_out_of_the_deep_passes(edges, stored_size
     expected = [(a, b, float(total[a, b]), bool(late[a, b] <= 0.001)) for a, b in linked]
     assert_rows(converged_stakes(edges(rows)), expected)
     assert max(stored_sizes) <= len(rows)
+
+
+@pytest.fixture
+def most_tasks(configure, capsys):
+    """With room for ten rows in a task: the most partitions of a plan's shuffles by a column."""
+    configure(TASK_ROWS_SETTING, 10)
+
+    def count(rows, column):
+        rows.explain()
+        shuffles = re.findall(rf"hashpartitioning\({column}#.*?, (\d+)\)", capsys.readouterr().out)
+        return max(map(int, shuffles))
+
+    return count
+
+
+def test_a_period_gets_more_tasks_for_more_stakes(edges, frame, as_if_large, most_tasks):
+    schema = "srcid long, dstid long, ratio double, event_ms long, change_id long, logged_ms long"
+    changes = frame([(n, -n, 0.75, 50, n, 50) for n in range(1, 21)], schema)
+    found = period_stakes(edges((n, -n, 0.25) for n in range(1, 21)), changes, range(100))
+    assert most_tasks(found, "id") >= 40
+    assert_rows(found, [(n, -n, 0.5, 0.25, 0.75) for n in range(1, 21)])
