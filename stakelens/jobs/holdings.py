@@ -143,9 +143,13 @@ def backfill(
     for some_days in batched(pending, days_per_pass):
         with scratch_scope():
             graph = Graph(side_by_side(decode(register.raw_edges(*some_days)), some_days))
-            all_days = materialize(stakes(graph, [stake_on(day) for day in some_days], degree))
-            for day in some_days:
-                rows = all_days.select("id", "company", F.col(ratio_on(day)).alias("ratio"))
+            found = stakes(graph, [stake_on(day) for day in some_days], degree)
+            # A stake is the same on most days, and equal values that lie together take little room.
+            ratios = F.array(*map(ratio_on, some_days)).alias("ratios")
+            in_order = found.sortWithinPartitions("company", "id")
+            all_days = materialize(in_order.select("id", "company", ratios))
+            for position, day in enumerate(some_days):
+                rows = all_days.select("id", "company", F.col("ratios")[position].alias("ratio"))
                 warehouse.overwrite_partition(totals, rows.where(F.col("ratio").isNotNull()), day)
                 warehouse.overwrite_partitions(progress, record.withColumn("dt", F.lit(day)))
     return pending

@@ -1,14 +1,18 @@
 """What is stored and shuffled follows what a result needs, and tasks keep their size."""
 
 import re
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from stakelens.jobs.holdings import backfill
 from stakelens.operators.closure import converged_stakes
 from stakelens.operators.periods import period_stakes
 from stakelens.operators.skew import TASK_ROWS_SETTING
 from stakelens.sources import scratch
+from stakelens.sources.register import FolderRegister
 from tests.compare import assert_rows
 
 
@@ -58,3 +62,13 @@ def test_a_period_gets_more_tasks_for_more_stakes(edges, frame, as_if_large, mos
     found = period_stakes(edges((n, -n, 0.25) for n in range(1, 21)), changes, range(100))
     assert most_tasks(found, "id") >= 40
     assert_rows(found, [(n, -n, 0.5, 0.25, 0.75) for n in range(1, 21)])
+
+
+def test_backfilled_days_are_written_in_order_and_packed(spark, odd_folder, warehouse):
+    backfill(FolderRegister(spark, odd_folder), warehouse, "20240227", "20240228", degree=2)
+    files = list(Path(warehouse.location.removeprefix("file:")).glob("*depth2/dt=*/*.parquet"))
+    assert len({file.parent for file in files}) == 2
+    for file in map(pq.ParquetFile, files):
+        companies = file.read()["company"].to_pylist()
+        assert companies == sorted(companies)
+        assert file.metadata.row_group(0).column(0).compression == "ZSTD"
