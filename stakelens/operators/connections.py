@@ -4,7 +4,8 @@ Searching outwards from every request would list a fund's holdings once for each
 near it. So the largest hubs are searched from instead, each of them once, which finds all routes
 through a hub. The other routes are searched for without the hubs, from both ends, always on the
 side that has fewer ties to follow. The shorter of the two answers wins, so which ids count as hubs
-affects only the cost.
+affects only the cost. An id with a single tie can only be the end of a route, so no search enters
+one unless it is asked about.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ def connection_paths(
     low, high = F.least(left, right).alias("low"), F.greatest(left, right).alias("high")
     asked = store(checks.select("check_id", left, right, low, high))
     pairs = store(asked.rows.where(left != right).select(*_PAIR).distinct())
-    graph, degrees = _ties(edges.where(F.col("ratio") >= min_ratio))
+    graph, degrees = _ties(edges.where(F.col("ratio") >= min_ratio), pairs)
 
     largest = [row.degree for row in degrees.orderBy(F.desc("degree")).take(MAX_HUBS + 1)]
     cutoff = max([hub_degree, *largest[MAX_HUBS:]])
@@ -69,14 +70,30 @@ def connection_paths(
     )
 
 
-def _ties(edges: DataFrame) -> tuple[Graph, DataFrame]:
-    """The edges in both directions, each with the ``degree`` of its end; and ``(id, degree)``."""
-    both_ways = ends(edges.where(F.col("srcid") != F.col("dstid")))
-    ties = Graph(both_ways.selectExpr("id AS srcid", "other AS dstid").distinct())
-    degrees = materialize(ties.edges.groupBy("dstid").count().toDF("id", "degree"))
-    graph = Graph(ties.join_on_company(degrees.withColumnRenamed("id", "dstid")))
+def _ties(edges: DataFrame, pairs: Stored) -> tuple[Graph, DataFrame]:
+    """The edges that a route can use, in both directions; and ``(id, degree)`` of their ids.
+
+    Each has the ``degree`` of its end, and says if it runs ``from_party`` or ``to_party``.
+    """
+    apart = edges.where(F.col("srcid") != F.col("dstid"))
+    undirected = apart.select(F.least("srcid", "dstid"), F.greatest("srcid", "dstid"))
+    ties = Graph(undirected.toDF("srcid", "dstid").distinct())
+    parties = pairs.rows.select(F.explode(F.array(*_PAIR)), F.lit(True))
+    passable = materialize(
+        ends(ties.edges)
+        .selectExpr("id", "false AS is_party")
+        .union(parties)
+        .groupBy("id")
+        .agg(F.expr("count_if(NOT is_party) AS degree"), F.bool_or("is_party").alias("is_party"))
+        .where("degree > if(is_party, 0, 1)")
+    )
+    both_ways = """stack(2,
+        srcid, dstid, dst_degree, src_is_party, dst_is_party,
+        dstid, srcid, src_degree, dst_is_party, src_is_party
+    ) AS (srcid, dstid, degree, from_party, to_party)"""
+    graph = Graph(ties.join_on_both(passable).selectExpr(both_ways))
     ties.release()
-    return graph, degrees
+    return graph, passable.drop("is_party")
 
 
 def _shortest(name: str) -> Column:
@@ -100,8 +117,9 @@ def _through_hubs(graph: Graph, hubs: DataFrame, pairs: Stored, max_hops: int) -
     reached = store(starts)
     for hops in range(1, max_hops + 1):
         frontier = reached.rows.where(F.array_size("chain") == hops)
+        ties = graph if hops < max_hops else graph.where(F.col("to_party"))
         further = (
-            graph.join_on_holder(frontier.withColumnRenamed("id", "srcid"))
+            ties.join_on_holder(frontier.withColumnRenamed("id", "srcid"))
             .where(F.col("degree") <= F.col("hub_degree"))
             .selectExpr("hub", "hub_degree", "dstid AS id", "array_prepend(chain, dstid) AS chain")
         )
@@ -131,7 +149,7 @@ def _from_both_ends(
     tied = spread_join(parties, degrees, ["id"], scale=pairs)
     reached = store(tied.selectExpr("*", *chains, "true AS is_frontier"))
     for hops in range(1, max_hops + 1):
-        wider = _widen(graph, reached)
+        wider = _widen(graph if hops > 1 else graph.where(F.col("from_party")), reached)
         reached = store(wider if hops < max_hops else wider.where(_HAVE_MET))
         yield reached.rows.where(_HAVE_MET).select(*_PAIR, _whole_chain())
         if not reached.size:
@@ -152,10 +170,15 @@ def _widen(graph: Graph, reached: Stored) -> DataFrame:
     moves = F.col("is_frontier") & (F.col("low_moves") == F.col("from_low").isNotNull())
     frontier = searching.where(moves).selectExpr(*_PAIR, "id AS srcid", "from_low", "from_high")
     chains = [f"array_append(from_{end}, dstid) AS from_{end}" for end in _PAIR]
-    further = graph.multiply(frontier, ["srcid"]).selectExpr(
-        *_PAIR, "dstid AS id", "degree", *chains, "true AS is_frontier"
+    further = (
+        graph.multiply(frontier, ["srcid"])
+        .where("degree > 1 OR dstid IN (low, high)")
+        .selectExpr(*_PAIR, "dstid AS id", "degree", *chains, "true AS is_frontier")
     )
-    earlier = searching.withColumn("is_frontier", F.col("is_frontier") & ~moves).drop("low_moves")
+    # The sides can meet only at their frontiers, so the ids behind those need no chains.
+    waits = F.col("is_frontier") & ~moves
+    kept = [F.when(waits, F.col(f"from_{end}")).alias(f"from_{end}") for end in _PAIR]
+    earlier = searching.select(*_PAIR, "id", "degree", *kept, waits.alias("is_frontier"))
     is_frontier = F.bool_and("is_frontier").alias("is_frontier")
     return (
         earlier.unionByName(further)

@@ -9,6 +9,7 @@ import pytest
 
 from stakelens.jobs.holdings import backfill
 from stakelens.operators.closure import converged_stakes
+from stakelens.operators.connections import connection_paths
 from stakelens.operators.periods import period_stakes
 from stakelens.operators.skew import TASK_ROWS_SETTING
 from stakelens.sources import scratch
@@ -72,3 +73,14 @@ def test_backfilled_days_are_written_in_order_and_packed(spark, odd_folder, ware
         companies = file.read()["company"].to_pylist()
         assert companies == sorted(companies)
         assert file.metadata.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_searches_do_not_enter_dead_ends(edges, frame, stored_sizes):
+    rows = [(0, leaf, 0.5) for leaf in range(100, 160)] + [(0, 1, 0.5), (1, 2, 0.5)]
+    rows += [(2, leaf, 0.5) for leaf in range(200, 260)]
+    checks = frame(
+        [(n, 100 + n, 200 + n) for n in range(20)], "check_id long, left_id long, right_id long"
+    )
+    found = connection_paths(edges(rows), checks)
+    assert_rows(found, [(n, 4, [100 + n, 0, 1, 2, 200 + n]) for n in range(20)])
+    assert max(stored_sizes) <= len(rows)
