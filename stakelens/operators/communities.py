@@ -8,6 +8,8 @@ size of the graph, so circles do not coarsen as the register grows.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,8 +45,13 @@ def business_circles(edges: DataFrame) -> DataFrame:
     ties = _ties_between(graph.edges, "srcid", "dstid")
     circles = materialize(alone.selectExpr("*", "1L AS members"))
     unmerged, merges = circles.selectExpr("id", "id AS label"), []
-    while (choices := store(_closest_neighbours(circles, ties))).size:
-        merges.append(_join_chosen(circles, choices))
+    while True:
+        choices = store(_closest_neighbours(circles, ties), made=F.count("parent"))
+        if not choices.metrics["made"]:
+            break
+        if merges:
+            circles = circles.join(choices.rows, "id", "semi")
+        merges.append(_join_chosen(circles, replace(choices, rows=choices.rows.dropna())))
         labels = merges[-1].rows
         circles = labels.groupBy(F.col("label").alias("id")).agg(
             F.sum("strength").alias("strength"), F.sum("members").alias("members")
@@ -77,18 +84,23 @@ def _join_chosen(circles: DataFrame, choices: Stored) -> Stored:
 
 
 def _closest_neighbours(circles: DataFrame, ties: Graph) -> DataFrame:
-    """``(id, parent)``: of the ties that clear both bars, the one that both ends need most."""
+    """``(id, parent)``: of the ties that clear both bars, the one that both ends need most.
+
+    A circle with dense ties but no such one has a null parent. One without a dense tie has no row,
+    and is final: its tie to merged neighbours is never denser than that to the densest of them.
+    """
     tie = F.col("tie").cast("double")
     is_dense = tie / F.col("src_members") / F.col("dst_members") >= MIN_DENSITY * _UNITS
     is_material = tie >= MIN_SHARE * F.least("src_strength", "dst_strength")
     mutual_share = (tie / F.col("src_strength")) * (tie / F.col("dst_strength"))
-    eligible = (
-        ties.join_on_both(circles)
-        .where(is_dense & is_material)
-        .withColumn("closeness", F.struct(mutual_share, "srcid", "dstid"))
+    dense = (
+        ties.where(tie >= MIN_DENSITY * _UNITS)
+        .join_on_both(circles)
+        .where(is_dense)
+        .withColumn("closeness", F.when(is_material, mutual_share))
     )
-    closest = F.max_by("other", "closeness").alias("parent")
-    return ends(eligible, "closeness").groupBy("id").agg(closest)
+    closest = F.max(F.when(F.col("closeness").isNotNull(), F.struct("closeness", "other")))
+    return ends(dense, "closeness").groupBy("id").agg(closest["other"].alias("parent"))
 
 
 def _inside_shares(graph: Graph, communities: DataFrame) -> DataFrame:

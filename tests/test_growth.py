@@ -9,6 +9,7 @@ import pytest
 
 from stakelens.jobs.holdings import backfill
 from stakelens.operators.closure import converged_stakes
+from stakelens.operators.communities import business_circles
 from stakelens.operators.connections import connection_paths
 from stakelens.operators.periods import period_stakes
 from stakelens.operators.skew import TASK_ROWS_SETTING
@@ -84,3 +85,11 @@ def test_searches_do_not_enter_dead_ends(edges, frame, stored_sizes):
     found = connection_paths(edges(rows), checks)
     assert_rows(found, [(n, 4, [100 + n, 0, 1, 2, 200 + n]) for n in range(20)])
     assert max(stored_sizes) <= len(rows)
+
+
+def test_circles_that_cannot_grow_leave_the_later_stages(edges, stored_sizes):
+    rows = [(n, n + step, 1 / step) for step in (1, 2, 4) for n in range(0, 8, 2 * step)]
+    rows += [(1, 5, 0.25), (2, 6, 0.25), *((holder, 0, 1e-6) for holder in range(100, 600))]
+    found = business_circles(edges(rows)).select("id", "community")
+    assert_rows(found, [(n, 0) for n in range(8)] + [(n, n) for n in range(100, 600)])
+    assert sum(size >= 500 for size in stored_sizes) <= 7
