@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from stakelens.operators.skew import semi_join
 from stakelens.sources import filesystem
-from stakelens.sources.scratch import store
+from stakelens.sources.scratch import PARQUET_COMPRESSION, Stored, store
 
 # The batch number of what a table holds before its stream starts.
 INITIAL_BATCH = -1
@@ -75,20 +75,13 @@ class BatchTable:
 
     def read(self, before: float = math.inf, buckets: Collection[int] | None = None) -> DataFrame:
         """The table now, or as it was before a batch that came after the last snapshot."""
-        written, withdrawn = self._folders(self._newest())
-        live = sorted(batch for batch in written if batch < before)
-        rows = self._load([written[batch] for batch in live], buckets)
-        if withdrawals := [withdrawn[batch] for batch in live[1:] if batch in withdrawn]:
-            keys = self._load(withdrawals, buckets)
-            same_key = [rows[name] == keys[name] for name in self.key]
-            rows = rows.join(keys, [*same_key, rows["_batch"] < keys["_batch"]], "anti")
-        return rows.drop("_batch")
+        return self._read(before, buckets)
 
     def rows_of(self, ids: DataFrame) -> DataFrame:
         """The rows whose ``bucket_by`` is in the one column of ``ids``, read from their buckets."""
         distinct = ids.toDF(self.bucket_by).distinct()
         wanted = store(distinct, buckets=F.collect_set(self._bucket(_MAX_BUCKETS)))
-        return semi_join(self.read(buckets=wanted.metrics["buckets"]), wanted)
+        return self._read(math.inf, wanted.metrics["buckets"], wanted)
 
     def superseded_folders(self) -> list[str]:
         """Folders that new reads no longer use, for the warehouse's retention tooling to expire."""
@@ -96,6 +89,28 @@ class BatchTable:
         folders = filesystem.glob(self.spark, f"{self.path}/generation-*")
         return [folder for folder in folders if _number(folder) < newest]
 
+    def _read(
+        self, before: float, buckets: Collection[int] | None, wanted: Stored | None = None
+    ) -> DataFrame:
+        """The anti-join gets just the wanted rows, or else those older than some withdrawal."""
+        written, withdrawn = self._folders(self._newest())
+        live = sorted(batch for batch in written if batch < before)
+        withdrawing = [batch for batch in live[1:] if batch in withdrawn]
+        rows = self._load([written[batch] for batch in live], buckets)
+        if wanted:
+            rows = semi_join(rows, wanted)
+        if not withdrawing:
+            return rows.drop("_batch")
+        keys = self._load([withdrawn[batch] for batch in withdrawing], buckets).alias("keys")
+        rows = rows.alias("rows")
+        same_key = [F.col(f"rows.{name}") == F.col(f"keys.{name}") for name in self.key]
+        replaced = [*same_key, F.col("rows._batch") < F.col("keys._batch")]
+        if wanted:
+            return rows.join(keys, replaced, "anti").drop("_batch")
+        is_older = F.col("_batch") < withdrawing[-1]
+        standing = rows.where(is_older).join(keys, replaced, "anti")
+        return standing.union(rows.where(~is_older)).drop("_batch")
+
     def _newest(self) -> int:
         """The newest generation. All are listed only once; after that, just the next is tried."""
         if self._generation is None or not self._folders(self._generation)[0]:
@@ -136,6 +151,7 @@ class BatchTable:
         if n_buckets > 1:
             dealt = rows.withColumn("bucket", self._bucket(n_buckets)).hint("rebalance", "bucket")
             writer = dealt.write.partitionBy("bucket")
+        writer = writer.options(**PARQUET_COMPRESSION)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
             f"{self.path}/generation-{generation}/{kind}-{batch_id}/{uuid4().hex}-{n_buckets}"
         )

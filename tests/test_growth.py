@@ -15,6 +15,7 @@ from stakelens.operators.periods import period_stakes
 from stakelens.operators.skew import TASK_ROWS_SETTING
 from stakelens.sources import scratch
 from stakelens.sources.register import FolderRegister
+from stakelens.streaming.tables import BatchTable
 from tests.compare import assert_rows
 
 
@@ -93,3 +94,14 @@ def test_circles_that_cannot_grow_leave_the_later_stages(edges, stored_sizes):
     found = business_circles(edges(rows)).select("id", "community")
     assert_rows(found, [(n, 0) for n in range(8)] + [(n, n) for n in range(100, 600)])
     assert sum(size >= 500 for size in stored_sizes) <= 7
+
+
+def test_the_newest_rows_of_a_stream_table_skip_the_anti_join(spark, frame, tmp_path, capsys):
+    schema = "id bigint, version int"
+    table = BatchTable(spark, str(tmp_path), schema, ["id"])
+    for batch, ids in enumerate([(1, 2, 3), (2, 3), (3,)]):
+        rows = frame([(n, batch) for n in ids], schema)
+        table.write(batch, rows, replacing=rows)
+    assert_rows(table.read(), [(1, 0), (2, 1), (3, 2)])
+    table.read().explain("formatted")
+    assert "LessThan(_batch,2)" in capsys.readouterr().out
