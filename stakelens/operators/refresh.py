@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stakelens.operators.graph import Graph
+from stakelens.operators.skew import MAX_BROADCAST_IDS, in_even_tasks
 from stakelens.operators.walks import LEVELS_PER_PLAN, MAX_HOPS, check_hops, routes
-from stakelens.sources.scratch import materialize
+from stakelens.sources.scratch import materialize, store
 
 
 def holders_above(graph: Graph, changed: DataFrame, max_hops: int) -> DataFrame:
@@ -37,7 +38,13 @@ def refresh_routes(
     if check_hops(max_hops) > 1:
         touched = holders_above(graph, changed, max_hops - 1)
         stale = stale.union(graph.into(touched).edges.select("srcid", "dstid"))
-    stale = materialize(stale)
+    branches = store(stale)
+    # Each task looks its rows up in a bounded part of the branches, so the stakes are not sorted.
+    if branches.size <= MAX_BROADCAST_IDS:
+        stale = branches.rows.hint("broadcast")
+    else:
+        stale = in_even_tasks(branches.rows, ["srcid", "dstid"], graph.size + branches.size)
+        stale = stale.hint("shuffle_hash")
     first = Graph(graph.edges.join(stale, ["srcid", "dstid"], "semi"), part_of=graph)
     carried = stored.join(stale.toDF("id", "child"), ["id", "child"], "anti")
     return carried.unionByName(routes(graph, max_hops=max_hops, first=first))

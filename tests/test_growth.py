@@ -11,8 +11,11 @@ from stakelens.jobs.holdings import backfill
 from stakelens.operators.closure import converged_stakes
 from stakelens.operators.communities import business_circles
 from stakelens.operators.connections import connection_paths
+from stakelens.operators.graph import Graph
 from stakelens.operators.periods import period_stakes
+from stakelens.operators.refresh import refresh_routes
 from stakelens.operators.skew import TASK_ROWS_SETTING
+from stakelens.operators.walks import routes
 from stakelens.sources import scratch
 from stakelens.sources.register import FolderRegister
 from stakelens.streaming.tables import BatchTable
@@ -105,3 +108,15 @@ def test_the_newest_rows_of_a_stream_table_skip_the_anti_join(spark, frame, tmp_
     assert_rows(table.read(), [(1, 0), (2, 1), (3, 2)])
     table.read().explain("formatted")
     assert "LessThan(_batch,2)" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(("few", "join"), [(0, "ShuffledHashJoin"), (9, "BroadcastHashJoin")])
+def test_carried_stakes_are_not_sorted(edges, configure, capsys, monkeypatch, few, join):
+    monkeypatch.setattr("stakelens.operators.refresh.MAX_BROADCAST_IDS", few)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    kept, changed = [(1, 2, 0.5), (4, 5, 0.5)], [(2, 3, 0.5)]
+    earlier = scratch.materialize(routes(Graph(edges(kept)), max_hops=2))
+    found = refresh_routes(earlier, Graph(edges(kept + changed)), edges(changed), max_hops=2)
+    found.explain()
+    assert re.findall(r"(\w+Join) .*LeftAnti", capsys.readouterr().out) == [join]
+    assert_rows(found, [(1, 2, 2, 0.5), (1, 2, 3, 0.25), (2, 3, 3, 0.5), (4, 5, 5, 0.5)])
