@@ -94,7 +94,7 @@ def owners_by_last_hop(graph: Graph, max_hops: int = MAX_HOPS) -> DataFrame:
 
 def person_coverage(graph: Graph, persons: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
     """``(company, persons, traced, largest)``: how much of each company leads back to persons."""
-    traced = stakes(graph, max_hops=max_hops, first=graph.held_by(persons))
+    traced = stakes(graph, max_hops=max_hops, first=graph.held_by(persons).stored())
     return (
         traced.unionByName(graph.companies().toDF("company"), allowMissingColumns=True)
         .groupBy("company")

@@ -12,6 +12,7 @@ from stakelens.operators.closure import converged_stakes
 from stakelens.operators.communities import business_circles
 from stakelens.operators.connections import connection_paths
 from stakelens.operators.graph import Graph
+from stakelens.operators.owners import person_coverage
 from stakelens.operators.periods import period_stakes
 from stakelens.operators.refresh import refresh_routes
 from stakelens.operators.skew import TASK_ROWS_SETTING
@@ -120,3 +121,10 @@ def test_carried_stakes_are_not_sorted(edges, configure, capsys, monkeypatch, fe
     found.explain()
     assert re.findall(r"(\w+Join) .*LeftAnti", capsys.readouterr().out) == [join]
     assert_rows(found, [(1, 2, 2, 0.5), (1, 2, 3, 0.25), (2, 3, 3, 0.5), (4, 5, 5, 0.5)])
+
+
+def test_coverage_gets_more_tasks_for_more_persons(edges, frame, most_tasks):
+    graph = Graph(edges([(0, -1, 0.5), *((n, 0, 0.01) for n in range(1, 51))]))
+    found = person_coverage(graph, frame([(n,) for n in range(1, 51)], "id bigint"), max_hops=2)
+    assert most_tasks(found, "id") >= 20
+    assert_rows(found, [(0, 50, 0.5, 0.01), (-1, 50, 0.25, 0.005)])
