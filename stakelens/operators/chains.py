@@ -18,6 +18,7 @@ from stakelens.operators.walks import (
     STAKE,
     Measure,
     check_hops,
+    possible_holders,
     prepend,
     reach,
     stakes,
@@ -63,7 +64,10 @@ def evidence_chains(
     """
     measures = (STAKE, MIN_HOPS, FIRST_RATIO)
     below = materialize(reach(graph, measures, check_hops(max_hops) - 1))
-    of_persons = _Signposts(prepend(graph.held_by(persons), below, measures, with_leaves=True))
+    first = graph.held_by(persons).stored()
+    through_edges = below.withColumn("ratio", F.expr("ratio - int(id = company)"))
+    first = first.held_by(possible_holders(first, through_edges, threshold)).stored()
+    of_persons = _Signposts(prepend(first, below, measures, with_leaves=True))
     of_companies = _Signposts(prepend(graph.inner, below, measures[1:], with_leaves=True))
     owners = (
         of_persons.rows.groupBy("id", "company")
@@ -74,8 +78,8 @@ def evidence_chains(
         "id", "company", "id AS person", "string(id) AS chain", "0 AS hops", "1D AS product"
     )
     by_length = []
-    for signposts in [of_persons] + [of_companies] * (max_hops - 1):
-        chains = materialize(signposts.follow(chains, max_hops))
+    for hops, signposts in enumerate([of_persons] + [of_companies] * (max_hops - 1)):
+        chains = materialize(signposts.follow(chains, max_hops - hops))
         by_length.append(chains)
     return (
         reduce(DataFrame.unionByName, by_length)
@@ -92,17 +96,14 @@ class _Signposts:
         self.rows = table.rows
         self._hot_pairs = HotKeys.of(table, ["id", "company"], spread_by="child")
 
-    def follow(self, chains: DataFrame, max_hops: int) -> DataFrame:
+    def follow(self, chains: DataFrame, hops_left: int) -> DataFrame:
         """Move chains that stand at ``id`` one edge on, if they can still arrive in time."""
-        return (
-            self._hot_pairs.join(self.rows, chains)
-            .where(F.col("hops") + F.col("min_hops") <= max_hops)
-            .select(
-                F.col("child").alias("id"),
-                "company",
-                "person",
-                F.concat_ws(">", "chain", "child").alias("chain"),
-                (F.col("hops") + 1).alias("hops"),
-                times(F.col("product"), F.col("first_ratio")).alias("product"),
-            )
+        in_time = self.rows.where(F.col("min_hops") <= hops_left)
+        return self._hot_pairs.join(in_time, chains).select(
+            F.col("child").alias("id"),
+            "company",
+            "person",
+            F.concat_ws(">", "chain", "child").alias("chain"),
+            (F.col("hops") + 1).alias("hops"),
+            times(F.col("product"), F.col("first_ratio")).alias("product"),
         )

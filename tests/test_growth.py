@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stakelens.jobs.holdings import backfill
+from stakelens.operators.chains import evidence_chains
 from stakelens.operators.closure import converged_stakes
 from stakelens.operators.communities import business_circles
 from stakelens.operators.connections import connection_paths
@@ -128,3 +129,12 @@ def test_coverage_gets_more_tasks_for_more_persons(edges, frame, most_tasks):
     found = person_coverage(graph, frame([(n,) for n in range(1, 51)], "id bigint"), max_hops=2)
     assert most_tasks(found, "id") >= 20
     assert_rows(found, [(0, 50, 0.5, 0.01), (-1, 50, 0.25, 0.005)])
+
+
+def test_the_routes_of_tiny_holders_are_not_stored_as_evidence(edges, frame, stored_sizes):
+    rows = [(1, 0, 0.5), *((holder, 0, 0.001) for holder in range(2, 100))]
+    rows += [(0, -n, 0.5) for n in range(1, 21)]
+    persons = frame([(n,) for n in range(1, 100)], "id bigint")
+    found = evidence_chains(Graph(edges(rows)), persons, max_hops=2).select("chain", "ratio")
+    assert_rows(found, [("1>0", 0.5), *((f"1>0>{-n}", 0.25) for n in range(1, 21))])
+    assert max(stored_sizes) <= len(rows)
