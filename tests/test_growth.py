@@ -12,6 +12,7 @@ from stakelens.operators.chains import evidence_chains
 from stakelens.operators.closure import converged_stakes
 from stakelens.operators.communities import business_circles
 from stakelens.operators.connections import connection_paths
+from stakelens.operators.edges import audit
 from stakelens.operators.graph import Graph
 from stakelens.operators.owners import person_coverage
 from stakelens.operators.periods import period_stakes
@@ -138,3 +139,12 @@ def test_the_routes_of_tiny_holders_are_not_stored_as_evidence(edges, frame, sto
     found = evidence_chains(Graph(edges(rows)), persons, max_hops=2).select("chain", "ratio")
     assert_rows(found, [("1>0", 0.5), *((f"1>0>{-n}", 0.25) for n in range(1, 21))])
     assert max(stored_sizes) <= len(rows)
+
+
+def test_the_audit_gets_more_tasks_for_more_rows(frame, most_tasks):
+    rows = [("person", "20240301", n % 150, 0, "0.5") for n in range(200)]
+    schema = "holder_kind string, dt string, srcid long, dstid long, stock_ratio string"
+    found = audit(frame([*rows, ("company", "20240301", None, 1, None)], schema))
+    assert most_tasks(found, "dt") >= 20
+    expected = [("person", 200, 0, 0, 0, 0, 2, 50), ("company", 1, 1, 1, 0, 0, 0, 0)]
+    assert_rows(found.drop("dt"), expected)
