@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from stakelens.functions.ratios import is_finite, times
 from stakelens.operators.edges import ends
 from stakelens.operators.graph import Graph, Subgraph
+from stakelens.operators.skew import semi_join
 from stakelens.operators.walks import MAX_HOPS, check_hops, stakes
-from stakelens.sources.scratch import materialize
+from stakelens.sources.scratch import materialize, store
 
 # Trimming goes on while a pass leaves less than this share of the edges.
 _WORTH_TRIMMING = 0.5
@@ -161,7 +162,9 @@ def loop_free_stakes(graph: Graph, max_hops: int = MAX_HOPS) -> DataFrame:
     merged = _add_up(detailed, "id", "company").selectExpr(
         "*", f"{_NOBODY} AS visited", "false AS on_loop"
     )
-    walks = _one_edge_earlier(_marked(graph, loop_edges), detailed.unionByName(merged), "on_loop")
+    on_loops = semi_join(detailed, store(loop_edges.selectExpr("dstid AS id").distinct()))
+    marked = _marked(graph, loop_edges).stored()
+    walks = _one_edge_earlier(marked, on_loops.unionByName(merged), "on_loop")
     return _add_up(walks.where("id <> company"), "id", "company")
 
 

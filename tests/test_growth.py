@@ -14,6 +14,7 @@ from stakelens.operators.communities import business_circles
 from stakelens.operators.connections import connection_paths
 from stakelens.operators.edges import audit
 from stakelens.operators.graph import Graph
+from stakelens.operators.loops import loop_free_stakes
 from stakelens.operators.owners import person_coverage
 from stakelens.operators.periods import period_stakes
 from stakelens.operators.refresh import refresh_routes
@@ -148,3 +149,12 @@ def test_the_audit_gets_more_tasks_for_more_rows(frame, most_tasks):
     assert most_tasks(found, "dt") >= 20
     expected = [("person", 200, 0, 0, 0, 0, 2, 50), ("company", 1, 1, 1, 0, 0, 0, 0)]
     assert_rows(found.drop("dt"), expected)
+
+
+def test_visited_ids_are_kept_only_for_companies_on_loops(edges, stored_sizes):
+    leaves = range(10, 210)
+    rows = [(0, 1, 0.5), (2, 3, 0.5), (3, 2, 0.5), *((1, leaf, 0.5) for leaf in leaves)]
+    expected = [*rows, *((0, leaf, 0.25) for leaf in leaves)]
+    found = loop_free_stakes(Graph(edges(rows)), max_hops=2)
+    assert_rows(found, [(a, b, 1, ratio, ratio) for a, b, ratio in expected])
+    assert max(stored_sizes) < 3 * len(leaves)
