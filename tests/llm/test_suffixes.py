@@ -10,7 +10,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from stakelens.llm import queries
+from stakelens.llm import queries, tables
 from stakelens.llm.dedup import suffixes
 from stakelens.llm.dedup.external import SuffixQueue, Workspace
 from stakelens.llm.dedup.induced_sort import sort_suffixes
@@ -106,6 +106,57 @@ def test_copies_on_an_overfull_route_are_not_paired_with_their_parts(documents,
     assert counts[-1] == len(texts)
 
 
+def test_periodic_text_on_an_overfull_route_is_not_cut_into_single_windows(documents, monkeypatch):
+    sizes = []
+
+    def counted(rows, **metrics):
+        stored = tables.stage(rows, **metrics)
+        sizes.append(stored.size)
+        return stored
+
+    monkeypatch.setattr(suffixes, "stage", counted)
+    # Made up for the test: junk that repeats one phrase, a different number of times in each text.
+    texts = [f"<{n}>{'buy now. ' * (40 + n)}<{n}>" for n in range(60)]
+    found = remove_repeated_bytes(documents(texts), window=40, shard_bytes=8000)
+    expected = [(n, kept) for n, (_, kept, _) in enumerate(kept_bytes(texts, 40))]
+    assert_rows(found.select("doc_id", "kept"), expected)
+    assert max(sizes) <= 10 * len(texts)
+
+
+def test_repeats_are_found_between_the_parts_of_an_overfull_route(documents):
+    chance = random.Random(4)
+    passage, letters = chance.randbytes(19).hex(), "ghijklmnopqr"
+    sides = ["".join(chance.choices(letters, k=6)) for _ in range(200)]
+    texts = [left + passage + right for left, right in zip(sides[::2], sides[1::2])]
+    found = remove_repeated_bytes(documents(texts), window=40, shard_bytes=600, memory_items=64)
+    expected = [(n, kept) for n, (_, kept, _) in enumerate(kept_bytes(texts, 40))]
+    assert {len(kept) for _, kept in expected} == {7, 8, 9, 10, 50}
+    assert_rows(found.select("doc_id", "kept"), expected)
+
+
+def test_texts_without_repeats_are_not_shuffled(spark, documents):
+    def shuffled_bytes():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    chance = random.Random(5)
+    texts = [chance.randbytes(2500).hex() for _ in range(200)]
+    before = shuffled_bytes()
+    found = remove_repeated_bytes(documents([*texts, texts[0]])).select("doc_id", "kept")
+    assert_rows(found, list(enumerate([b"", *(text.encode() for text in texts[1:]), b""])))
+    assert 0 < shuffled_bytes() - before < sum(map(len, texts)) / 2
+
+
+@pytest.mark.parametrize("most_words", [1, 1000])
+def test_sifting_loses_no_row_however_full_the_filter_is(spark, monkeypatch, most_words):
+    monkeypatch.setattr(tables, "_MAX_FILTER_WORDS", most_words)
+    parts = tables.sift(spark.range(-500, 500), tables.stage(spark.range(-500, 500, 20)), ["id"])
+    likely, others = ([row.id for row in part.collect()] for part in parts)
+    assert sorted(likely + others) == list(range(-500, 500))
+    assert set(range(-500, 500, 20)) <= set(likely)
+
+
 def test_matches_overlap_but_do_not_cross_texts(documents, despite_clashes):
     docs = documents(["ab", "cd", "abcd", "xzzzzzy", "1234é", "1234è", "wwww"])
     found = despite_clashes(lambda rows: remove_repeated_bytes(rows, window=4), docs, ["kept"])
