@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stakelens.functions.ratios import at_least
 from stakelens.operators.graph import Graph
 from stakelens.operators.skew import in_even_tasks
-from stakelens.sources.scratch import materialize
+from stakelens.sources.scratch import Stored, materialize
 
 MAX_HOPS = 5
 # Deeper look-throughs store their state after this many levels, to keep plans small.
@@ -187,7 +187,7 @@ def single_edges(graph: Graph, measures: Sequence[Measure] = (STAKE,)) -> DataFr
 
 def prepend(
     graph: Graph,
-    walks: DataFrame,
+    walks: Stored | DataFrame,
     measures: Sequence[Measure] = (STAKE,),
     with_leaves: bool = False,
 ) -> DataFrame:
@@ -196,7 +196,11 @@ def prepend(
     Returns ``(id, child, company, *measures)``, where ``child`` is the former ``id``. If
     ``with_leaves``, an edge into a company without rows is a walk of its own.
     """
-    rest = walks.selectExpr("id AS dstid", "company", *_prefixed(measures, "rest"))
+    columns = ["id AS dstid", "company", *_prefixed(measures, "rest")]
+    if isinstance(walks, DataFrame):
+        rest = walks.selectExpr(*columns)
+    else:
+        rest = replace(walks, rows=walks.rows.selectExpr(*columns))
     values = []
     for measure in measures:
         value = measure.of_both(measure.of_edge, f"rest_{measure.name}")
@@ -295,7 +299,9 @@ def _below(
         if selective:
             longer = append(shorter, graph, measures).drop("shareholder")
         else:
-            longer = prepend(second, shorter, measures).drop("child")
+            # Single edges are stored already, so the join needs no copy of them.
+            rest = replace(last.table, rows=shorter) if level == 1 else shorter
+            longer = prepend(second, rest, measures).drop("child")
         walks = single.unionByName(longer)
     if selective and into is not None:
         walks = graph.join_derived(walks, into.toDF("company"), "company")

@@ -73,6 +73,12 @@ def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
+def _parquet_options(rows: DataFrame) -> dict:
+    """Ids and ratios are too varied for dictionaries, and pack faster and tighter without."""
+    numbers = [name for name, kind in rows.dtypes if kind in ("bigint", "double")]
+    return PARQUET_COMPRESSION | {f"parquet.enable.dictionary#{name}": False for name in numbers}
+
+
 class Warehouse:
     """A catalog database that jobs write to.
 
@@ -200,7 +206,7 @@ class Warehouse:
         typed = rows.select(*names).to(self.read(table).select(*names).schema)
         staging = f"{self._folder_of(table)}.staging-{uuid4().hex}"
         files, location = filesystem.resolve(self.spark, staging)
-        options = PARQUET_COMPRESSION if table.file_format == "parquet" else {}
+        options = _parquet_options(typed) if table.file_format == "parquet" else {}
         try:
             typed.write.save(staging, table.file_format, partitionBy=partition_by, **options)
         except Exception:

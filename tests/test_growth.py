@@ -2,12 +2,13 @@
 
 import re
 from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from stakelens.jobs.holdings import backfill
+from stakelens.jobs.holdings import backfill, routes_table
 from stakelens.operators.chains import evidence_chains
 from stakelens.operators.closure import converged_stakes
 from stakelens.operators.communities import business_circles
@@ -53,6 +54,32 @@ def test_what_hangs_below_a_loop_stays_out_of_the_deep_passes(edges, stored_size
     assert max(stored_sizes) <= len(rows)
 
 
+def test_the_inner_edges_are_stored_once(edges, as_if_large, monkeypatch):
+    sizes = []
+
+    def counted(rows):
+        stored = scratch.store(rows)
+        sizes.append(stored.size)
+        return stored
+
+    monkeypatch.setattr("stakelens.operators.skew.store", counted)
+    graph = Graph(edges((n, n + 1, 0.5) for n in range(30)))
+    expected = [(n, n + 1, n + hops, 0.5**hops) for hops in (1, 2, 3) for n in range(31 - hops)]
+    assert_rows(routes(graph, max_hops=3), expected)
+    assert sizes and graph.inner.size not in sizes
+
+
+def test_published_ids_and_ratios_get_no_dictionaries(frame, warehouse):
+    table, rows = routes_table(3), [(n // 50, 7, n % 50, 0.5) for n in range(500)]
+    schema = "id long, child long, company long, ratio double"
+    warehouse.overwrite_partition(table, frame(rows, schema), "20240301")
+    published = warehouse.read_partition(table, "20240301")
+    assert_rows(published, rows)
+    for path in published.inputFiles():
+        group = pq.read_metadata(urlparse(path).path).row_group(0)
+        assert not any(group.column(n).has_dictionary_page for n in range(group.num_columns))
+
+
 @pytest.fixture
 def most_tasks(configure, capsys):
     """With room for ten rows in a task: the most partitions of a plan's shuffles by a column."""
