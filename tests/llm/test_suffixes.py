@@ -134,7 +134,7 @@ def test_repeats_are_found_between_the_parts_of_an_overfull_route(documents):
     assert_rows(found.select("doc_id", "kept"), expected)
 
 
-def test_texts_without_repeats_are_not_shuffled(spark, documents):
+def test_texts_without_repeats_are_not_shuffled(spark, documents, as_if_large):
     def shuffled_bytes():
         context = spark.sparkContext._jsc.sc()
         context.listenerBus().waitUntilEmpty()
